@@ -1,0 +1,16 @@
+"""Every ready-made query of the library."""
+
+import inspect
+
+from martwright.plans.app_store import queries as app_store
+from martwright.plans.lodging import queries as lodging
+from martwright.plans.movies import queries as movies
+from martwright.plans.products import queries as products
+from martwright.plans.retail import queries as retail
+
+QUERIES = {
+    name: function
+    for module in (movies, app_store, lodging, products, retail)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
