@@ -4,13 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.keys import hash_key, random_key
-from martwright.functions.text import list_items
+from martwright.functions.text import MISSING, list_items
 from martwright.operators.joins import balanced_join
 
 
-def explode_list(rows: DataFrame, column: str, item: str, owner: str) -> DataFrame:
-    """One ``(item, owner)`` row per list item, empty and repeated ones included. Null gives none."""
-    return rows.select(F.explode(list_items(F.col(column))).alias(item), owner)
+def explode_list(
+    rows: DataFrame, column: str, item: str, owner: str, clean: bool = False
+) -> DataFrame:
+    """One ``(item, owner)`` row per item of a list. A null list gives none.
+
+    Empty and repeated items and the missing mark count as items, unless ``clean`` drops them.
+    """
+    items = list_items(F.col(column))
+    if clean:
+        items = F.array_except(items, F.lit(["", MISSING]))
+    return rows.select(F.explode(items).alias(item), owner)
 
 
 def build_dimension(links: DataFrame, value: str, key: str, repeatable: bool = True) -> DataFrame:

@@ -1,7 +1,8 @@
 """Property graphs as two tables, and the joins that match fixed-length patterns in them.
 
-A pattern is a chain of :func:`leaving` and :func:`entering` over edges, best begun at its most
-selective node. Both spread the edges of a hub over many tasks.
+A pattern is built edge by edge, best begun at its most selective node::
+
+    graph.match("HOSTS").leaving(hosts).entering(listings, listing_name="node_name").rows
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,6 +16,42 @@ from martwright.operators.unions import union_all
 from martwright.sources.warehouse import Layer
 
 
+@dataclass(frozen=True)
+class EdgeMatch:
+    """The ``rows`` of the ``candidates`` edges whose ends have passed every test so far.
+
+    Each test is a join that spreads the edges of a hub over many tasks.
+    """
+
+    rows: DataFrame
+    candidates: DataFrame
+
+    def leaving(self, nodes: DataFrame, **properties: str) -> "EdgeMatch":
+        """Keep the edges that start at one of the nodes, adding its properties under new names."""
+        return self._joined("src_id", nodes, "inner" if properties else "left_semi", properties)
+
+    def entering(self, nodes: DataFrame, **properties: str) -> "EdgeMatch":
+        """Keep the edges that end at one of the nodes, adding its properties under new names."""
+        return self._joined("dst_id", nodes, "inner" if properties else "left_semi", properties)
+
+    def between(self, nodes: DataFrame) -> "EdgeMatch":
+        """Keep the edges that have both ends among the nodes."""
+        return self.leaving(nodes).entering(nodes)
+
+    def avoiding(self, nodes: DataFrame) -> "EdgeMatch":
+        """Keep the edges that have neither end among the nodes."""
+        starting_elsewhere = self._joined("src_id", nodes, "left_anti", {})
+        return starting_elsewhere._joined("dst_id", nodes, "left_anti", {})
+
+    def _joined(
+        self, end: str, nodes: DataFrame, how: str, properties: Mapping[str, str]
+    ) -> "EdgeMatch":
+        columns = (F.col(column).alias(name) for name, column in properties.items())
+        lookup = nodes.select(F.col("element_id").alias(end), *columns)
+        rows = balanced_join(self.rows, lookup, end, how, profile=self.candidates)
+        return EdgeMatch(rows, self.candidates)
+
+
 @dataclass(frozen=True)
 class PropertyGraph:
     """A directed multigraph. Any further columns of the two tables are properties.
@@ -42,17 +79,22 @@ class PropertyGraph:
             nodes = nodes.where(F.col(name) == value)
         return nodes
 
-    def typed(self, *edge_types: str) -> DataFrame:
-        """The edges of any of the given types."""
-        return self.edges.where(F.col("edge_type").isin(*edge_types))
+    def match(self, *edge_types: str) -> EdgeMatch:
+        """Begin a pattern with the two ends of every edge of the given types."""
+        ends = self.edges.where(F.col("edge_type").isin(*edge_types)).select("src_id", "dst_id")
+        return EdgeMatch(ends, ends)
+
+    def match_all(self) -> EdgeMatch:
+        """Begin a pattern with every edge and all its columns."""
+        return EdgeMatch(self.edges, self.edges)
 
     def without_dangling_edges(self) -> "PropertyGraph":
         """The graph without the edges that have a null or unknown end."""
-        return PropertyGraph(self.nodes, _filter_both_ends(self.edges, self.nodes, "left_semi"))
+        return PropertyGraph(self.nodes, self.match_all().between(self.nodes).rows)
 
     def detach(self, where: Column) -> "PropertyGraph":
         """The graph without the nodes for which the condition is true, and without their edges."""
-        kept_edges = _filter_both_ends(self.edges, self.nodes.where(where), "left_anti")
+        kept_edges = self.match_all().avoiding(self.nodes.where(where)).rows
         return PropertyGraph(self.nodes.where(~where.eqNullSafe(True)), kept_edges)
 
     def with_degrees(self) -> DataFrame:
@@ -81,7 +123,7 @@ class NodeTable:
 
 @dataclass(frozen=True)
 class EdgeTable:
-    """A table whose rows become edges between the nodes that two of its columns refer to."""
+    """A table in which two columns refer to nodes. Each distinct pair becomes an edge."""
 
     edge_type: str
     rows: DataFrame
@@ -108,10 +150,10 @@ def graph_from_tables(
 
     def edges_of(table: EdgeTable) -> DataFrame:
         rows = links = table.rows.select(table.source_column, table.target_column)
-        for end, column in ((table.source, table.source_column), (table.target, table.target_column)):
+        for end, column in zip((table.source, table.target), links.columns):
             keys = end.rows.select(F.col(end.key).alias(column))
             rows = balanced_join(rows, keys, column, "left_semi", profile=links)
-        return rows.select(
+        return rows.distinct().select(
             table.source.node_id(table.source_column).alias("src_id"),
             table.target.node_id(table.target_column).alias("dst_id"),
             F.lit(table.edge_type).alias("edge_type"),
@@ -134,32 +176,8 @@ def label_set() -> Column:
     return F.concat_ws(":", F.sort_array(F.array_distinct("node_labels")))
 
 
-def leaving(edges: DataFrame, nodes: DataFrame, **properties: str) -> DataFrame:
-    """The edges that start at one of the nodes, with the node's properties under new names."""
-    return _attach(edges, "src_id", nodes, properties)
-
-
-def entering(edges: DataFrame, nodes: DataFrame, **properties: str) -> DataFrame:
-    """The edges that end at one of the nodes, with the node's properties under new names."""
-    return _attach(edges, "dst_id", nodes, properties)
-
-
 def count_incoming(edges: DataFrame, nodes: DataFrame, name: str, **group: str) -> DataFrame:
     """Count as ``name`` the edges that enter the nodes, per value of the ``group`` properties."""
     per_node = edges.groupBy(F.col("dst_id").alias("element_id")).agg(F.count("*").alias(name))
     keys = (F.col(column).alias(alias) for alias, column in group.items())
     return per_node.join(nodes, "element_id").groupBy(*keys).agg(F.sum(name).alias(name))
-
-
-def _attach(edges: DataFrame, end: str, nodes: DataFrame, properties: Mapping[str, str]) -> DataFrame:
-    columns = (F.col(column).alias(name) for name, column in properties.items())
-    lookup = nodes.select(F.col("element_id").alias(end), *columns)
-    return balanced_join(edges, lookup, end, "inner" if properties else "left_semi")
-
-
-def _filter_both_ends(edges: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
-    kept = edges
-    for end in ("src_id", "dst_id"):
-        ids = nodes.select(F.col("element_id").alias(end))
-        kept = balanced_join(kept, ids, end, how, profile=edges)
-    return kept

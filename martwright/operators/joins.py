@@ -1,21 +1,73 @@
 """Equi-joins that stay balanced when one key, or null, holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both inputs come straight from a shuffle, and never
-on the optional side of an outer join. The joins here spread hot keys themselves, so they also
-work when a side is an aggregate or another join.
+on the optional side of an outer join. The joins here spread hot keys themselves, so they also work
+when a side is an aggregate or another join.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-_SHARD = "_shard"
-_SPREADABLE = ("inner", "left", "left_semi", "left_anti")
+SHARD = "_shard"
 
-# Roughly how much input the search for hot keys aggregates; the rest is skipped by sampling.
-_PROFILE_BYTES = 256 * 2**20
-_MIN_PROFILE_FRACTION = 1e-4
+_SPREADABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
+
+# The search for hot keys samples about this much input, and at least this share of it.
+_PROFILE_BYTES = 8 * 2**20
+_MIN_PROFILE_FRACTION = 1e-3
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys of a table that alone would fill more than half of an average shuffle partition.
+
+    There are fewer than two per partition. They come from a sample, which is safe: salting a key
+    that is not hot, or missing one that is, changes the speed of a join but never its rows.
+    """
+
+    key_schema: StructType
+    hashes: list[int]
+    shards: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Run one job to find the hot keys, or none if the rows are too few to overload a task."""
+        shards = _settings(rows).numShufflePartitions()
+        key_rows = rows.select(*keys)
+        hashes = [] if is_small(rows) else _frequent_hashes(key_rows, one_in=2 * shards)
+        return cls(key_rows.schema, hashes, shards)
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    @property
+    def join_columns(self) -> list[str]:
+        """The columns on which spread rows meet copied ones."""
+        return [*self.key_schema.fieldNames(), SHARD]
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Deal the rows of hot keys out over all shards. Other rows go to shard 0."""
+        # The partition id separates identical rows. Unlike rand(), it repeats in a retried task.
+        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(self.shards))
+        return rows.withColumn(SHARD, F.when(self._is_hot(), salt).otherwise(0))
+
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """Copy the rows of hot keys to every shard. Other rows go to shard 0."""
+        last_shard = F.when(self._is_hot(), self.shards - 1).otherwise(0)
+        return lookup.withColumn(SHARD, F.explode(F.sequence(F.lit(0), last_shard)))
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        """Join the spread rows to the copied lookup."""
+        return self.spread(rows).join(self.copy(lookup), self.join_columns, how).drop(SHARD)
+
+    def _is_hot(self) -> Column:
+        # An int and a bigint of equal value hash differently, so both sides hash the same types.
+        keys = (F.col(field.name).try_cast(field.dataType) for field in self.key_schema)
+        return F.xxhash64(*keys).isin(self.hashes)
 
 
 def balanced_join(
@@ -25,21 +77,18 @@ def balanced_join(
     how: str = "inner",
     profile: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows of ``rows.join(lookup, on, how)``, without sending a hot key of ``rows`` to one task.
+    """The rows of ``rows.join(lookup, on, how)``, with no hot key of ``rows`` sent to one task.
 
-    If Spark's size estimate puts either side under the broadcast threshold, this is a plain join.
-    Otherwise one job finds the hot keys; their rows are salted over all shuffle partitions and only
-    their lookup rows are copied to each. That job reads ``profile`` if given: a cheaper DataFrame
-    whose keys are distributed like those of ``rows``.
+    A lookup small enough for Spark to broadcast needs no help. Otherwise the hot keys are salted.
+    They are sought in ``profile`` if given: a cheaper DataFrame with similarly distributed keys.
 
     The result has the columns of ``rows``, in order, then the other columns of ``lookup``.
     """
-    if how not in _SPREADABLE:
-        raise ValueError(f"how must be one of {_SPREADABLE}, not {how!r}")
+    if how not in _SPREADABLE_JOINS:
+        raise ValueError(f"how must be one of {_SPREADABLE_JOINS}, not {how!r}")
     keys = _as_list(on)
-    profile = rows if profile is None else profile
-    hot = [] if is_small(lookup) or is_small(profile) else hot_key_hashes(profile, keys)
-    joined = _salted_join(rows, lookup, keys, how, hot) if hot else rows.join(lookup, keys, how)
+    hot = not is_small(lookup) and HotKeys.find(rows if profile is None else profile, keys)
+    joined = hot.join(rows, lookup, how) if hot else rows.join(lookup, keys, how)
     own = rows.columns
     return joined.select(*own, *(name for name in joined.columns if name not in own))
 
@@ -49,54 +98,39 @@ def join_optional_children(
 ) -> DataFrame:
     """Parents left-joined to their children, or full-outer-joined with ``keep_orphans``.
 
-    The children of one parent cannot be split inside an outer join, so the matches and the
-    childless parents are found separately.
+    The children of a hot parent cannot be split inside an outer join. If there is such a parent,
+    the matches and the childless parents are found separately.
     """
     keys = _as_list(on)
-    matches = balanced_join(children, parents, keys, "left" if keep_orphans else "inner")
+    joined = parents.join(children, keys, "full" if keep_orphans else "left")
+    if not (hot := HotKeys.find(children, keys)):
+        return joined
+    matches = hot.join(children, parents, "left" if keep_orphans else "inner")
     childless = parents.join(children.select(*keys).distinct(), keys, "left_anti")
-    return childless.unionByName(matches, allowMissingColumns=True)
+    return childless.unionByName(matches, allowMissingColumns=True).select(joined.columns)
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for the rows is within the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= limit
-
+    return _estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that alone would fill more than half of an average shuffle partition.
 
-    There are fewer than two per partition. They come from a sample, which is safe: salting a key
-    that is not hot, or missing one that is, changes the speed of a join but never its rows.
-    """
-    most = 2 * _shuffle_partitions(rows)
-    fraction = min(1.0, max(_MIN_PROFILE_FRACTION, _PROFILE_BYTES / max(_estimated_bytes(rows), 1)))
-    hashes = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
+def _frequent_hashes(keys: DataFrame, one_in: int) -> list[int]:
+    """The hashes of the keys that more than one in ``one_in`` sampled rows have."""
+    fraction = min(1.0, max(_MIN_PROFILE_FRACTION, _PROFILE_BYTES / (_estimated_bytes(keys) + 1)))
+    hashes = keys.select(F.xxhash64(*keys.columns).alias("key")).sample(fraction, seed=0)
     # The grand total of the rollup has a null key and sorts first.
-    heaviest = hashes.rollup("key").count().orderBy(F.desc("count"), "key").take(most + 1)
-    return [key for key, count in heaviest[1:] if count * most > heaviest[0]["count"]]
-
-
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: list[int]
-) -> DataFrame:
-    shards = _shuffle_partitions(rows)
-    is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(hot)
-    # The partition id separates identical rows. Unlike rand(), it repeats when a task is retried.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(shards))
-    salted = rows.withColumn(_SHARD, F.when(is_hot, salt).otherwise(0))
-    last_shard = F.when(is_hot, shards - 1).otherwise(0)
-    copied = lookup.withColumn(_SHARD, F.explode(F.sequence(F.lit(0), last_shard)))
-    return salted.join(copied, [*keys, _SHARD], how).drop(_SHARD)
+    heaviest = hashes.rollup("key").count().orderBy(F.desc("count"), "key").take(one_in + 1)
+    return [key for key, count in heaviest[1:] if count * one_in > heaviest[0]["count"]]
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+def _settings(rows: DataFrame):
+    """The session's SQL settings as Spark has parsed them, with sizes in bytes."""
+    return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
 def _as_list(on: str | Sequence[str]) -> list[str]:

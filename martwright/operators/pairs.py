@@ -1,15 +1,17 @@
-"""Questions about pairs of rows, answered exactly without forming all pairs of a group."""
+"""Questions about pairs of rows, answered exactly without pairing up the rows of a hot key."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import balanced_join
-from martwright.operators.ranking import first_per_group, nulls_last
-from martwright.sources.storage import materialize
+from martwright.operators.ranking import first_per_group, nulls_last, one_per_key
+from martwright.sources.storage import materialize, materialize_counted
 
-# A group with more members than this is paired block by block, in separate tasks.
+# Pairing a group of up to this many members costs a small constant per member.
+SMALL_GROUP = 32
+# What has to be paired in a larger group is cut into blocks of this many members, one per task.
 BLOCK_SIZE = 1000
 
 
@@ -18,20 +20,27 @@ def first_matches(
 ) -> DataFrame:
     """The first ``k`` rows of a many-to-many join, by ``order`` ascending with nulls last.
 
-    The order must reach the join key before any column of ``right``. Then a left row outside the
-    first ``k`` matched ones has ``k`` pairs ahead of all its own, and so has a right row outside
-    the first ``k`` of its key. At most ``k * k`` pairs are formed, however hot a key is.
+    The order must reach the join key before any column of ``right``. Then only the ``k`` keys with
+    the earliest left rows matter, and of each only the first ``k`` rows of either side. At most
+    ``k * k`` pairs are formed, however hot a key is.
     """
     left_order = [column for column in order if column in left.columns]
     right_order = [column for column in order if column in right.columns]
     if right_order[:1] != [on]:
         raise ValueError(f"The order must reach {on} before any other column of the right side")
 
-    matched = balanced_join(left, right.select(on).distinct(), on, "left_semi")
-    leaders = matched.orderBy(*nulls_last(*left_order)).limit(k)
-    partners = right.join(F.broadcast(leaders.select(on)), on, "left_semi")
-    partners = first_per_group(partners, [on], nulls_last(*right_order), k)
-    return partners.join(F.broadcast(leaders), on).orderBy(*nulls_last(*order)).limit(k)
+    up_to_key = left_order[: left_order.index(on) + 1]
+    leading_keys = F.broadcast(
+        one_per_key(left.select(*up_to_key), [on])
+        .join(right.select(on).distinct(), on)
+        .orderBy(*nulls_last(*up_to_key))
+        .limit(k)
+        .select(on)
+    )
+    lefts = left.join(leading_keys, on, "left_semi").orderBy(*nulls_last(*left_order)).limit(k)
+    rights = right.join(leading_keys, on, "left_semi")
+    rights = first_per_group(rights, [on], nulls_last(*right_order), k)
+    return rights.join(F.broadcast(lefts), on).orderBy(*nulls_last(*order)).limit(k)
 
 
 def first_pairs_within_groups(members: DataFrame, group: str, key: str, k: int) -> DataFrame:
@@ -62,52 +71,68 @@ def first_pairs_within_groups(members: DataFrame, group: str, key: str, k: int)
 
 
 def recurring_pairs(
-    memberships: DataFrame, group: str, member: str, block_size: int = BLOCK_SIZE
+    memberships: DataFrame,
+    group: str,
+    member: str,
+    small_group: int = SMALL_GROUP,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Ordered pairs of members that share two or more groups: ``first``, ``second``, ``shared``.
 
-    This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). With groups ranked by size,
-    the smaller of two shared groups is neither member's largest, so every member's largest group
-    can be left out of the pairing. A huge group therefore pairs only members who are also in a
-    larger one. The one shared group that the pairing may have missed is then looked up.
+    Large groups are handled by prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). The
+    smaller of two shared groups is neither member's largest, so each member can sit out their
+    largest group and no pair is lost. A huge group thus pairs only those members who are also in a
+    larger one. The single shared group that a pair may have sat out is looked up afterwards.
     """
-    links = memberships.select(F.col(group).alias("grp"), F.col(member).alias("member"))
-    links = materialize(links.dropna().distinct(), "memberships")
-    sizes = links.groupBy("grp").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sized = balanced_join(links, sizes, "grp")
-    largest = sized.groupBy("member").agg(F.max(F.struct("size", "grp")).alias("largest"))
-    prefix = balanced_join(sized, largest, "member", profile=links)
-    prefix = materialize(prefix.where(F.col("grp") != F.col("largest.grp")), "prefixes")
-
-    # Of two members' largest groups, only the smaller can hold them both.
-    first_is_smaller = F.col("first_largest") < F.col("second_largest")
-    candidates = (
-        _pair_by_blocks(prefix, block_size)
-        .groupBy(
-            "first",
-            "second",
-            F.least("first_largest", "second_largest")["grp"].alias("grp"),
-            F.when(first_is_smaller, F.col("second")).otherwise(F.col("first")).alias("member"),
-        )
-        .agg(F.count("*").alias("paired"))
-    )
-    pairs = (
-        candidates.join(links.withColumn("missed", F.lit(1)), ["grp", "member"], "left")
-        .select("first", "second", (F.col("paired") + F.zeroifnull("missed")).alias("shared"))
-        .where(F.col("shared") > 1)
-    )
+    rows = memberships.select(F.col(group).alias("grp"), F.col(member).alias("member")).dropna()
+    links = materialize(rows.distinct(), "memberships")
+    sizes = links.groupBy("grp").agg(F.count("*").alias("size"))
+    large, large_count = materialize_counted(sizes.where(F.col("size") > small_group), "groups")
+
+    if large_count:
+        pairs = _count_shared_by_prefix(links, large, block_size)
+    else:
+        pairs = _pair_up(links.toDF("grp", "first"), links.toDF("grp", "second"), ["grp"])
+        pairs = pairs.groupBy("first", "second").agg(F.count("*").alias("shared"))
     mirrored = F.struct(F.col("second").alias("first"), F.col("first").alias("second"))
-    return pairs.select(F.inline(F.array(F.struct("first", "second"), mirrored)), "shared")
+    both_orders = F.inline(F.array(F.struct("first", "second"), mirrored))
+    return pairs.where(F.col("shared") > 1).select(both_orders, "shared")
 
 
-def _pair_by_blocks(prefix: DataFrame, block_size: int) -> DataFrame:
-    """Pair each member with the greater members of the same group, one block of them at a time."""
-    blocks = F.ceil(F.col("size") / block_size)
+def _count_shared_by_prefix(links: DataFrame, large: DataFrame, block_size: int) -> DataFrame:
+    """The ``shared`` groups of at least every ``first < second`` that share two or more."""
+    sized = materialize(balanced_join(links, large, "grp", "left"), "sized-memberships")
+    in_large = sized.where(F.col("size").isNotNull())
+    largest = in_large.groupBy("member").agg(F.max(F.struct("size", "grp")).alias("sat_out"))
+    prefix = balanced_join(sized, largest, "member", "left")
+    prefix = materialize(prefix.where(~F.col("grp").eqNullSafe(F.col("sat_out.grp"))), "prefixes")
 
-    def side(name: str, block):
-        largest = F.col("largest").alias(f"{name}_largest")
-        return prefix.select("grp", block.alias("block"), F.col("member").alias(name), largest)
+    def side(name: str, block: Column) -> DataFrame:
+        sat_out = F.col("sat_out").alias(f"{name}_sat_out")
+        return prefix.select("grp", block.alias("block"), F.col("member").alias(name), sat_out)
 
+    blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
     firsts = side("first", F.explode(F.sequence(F.lit(0), blocks - 1)))
     seconds = side("second", F.pmod(F.xxhash64("member"), blocks))
-    return firsts.join(seconds, ["grp", "block"]).where(F.col("first") < F.col("second"))
+
+    # Of the two groups sat out, only the smaller can hold both members. If a member sat out
+    # nothing, they are in no large group and nothing was missed.
+    one, other = F.col("first_sat_out"), F.col("second_sat_out")
+    unchecked_group = F.when(one < other, one["grp"]).when(one >= other, other["grp"])
+    unchecked_member = F.when(one < other, F.col("second")).otherwise(F.col("first"))
+    candidates = (
+        _pair_up(firsts, seconds, ["grp", "block"])
+        .groupBy("first", "second", unchecked_group.alias("grp"), unchecked_member.alias("member"))
+        .agg(F.count("*").alias("paired"))
+        .where((F.col("paired") > 1) | F.col("grp").isNotNull())
+    )
+    missed = in_large.select("grp", "member", F.lit(1).alias("missed"))
+    checked = balanced_join(materialize(candidates, "pairs"), missed, ["grp", "member"], "left")
+    return checked.withColumn("shared", F.col("paired") + F.zeroifnull("missed"))
+
+
+def _pair_up(firsts: DataFrame, seconds: DataFrame, on: list[str]) -> DataFrame:
+    """Each unordered pair once. The output outgrows the input, so no partitions are merged."""
+    partitions = int(firsts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = firsts.repartition(partitions, *on).join(seconds, on)
+    return pairs.where(F.col("first") < F.col("second"))

@@ -12,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.graph import PropertyGraph, leaving
+from martwright.operators.graph import EdgeMatch, PropertyGraph
 from martwright.operators.joins import balanced_join
 from martwright.operators.ranking import first_per_group
 from martwright.operators.unions import union_labelled
@@ -48,7 +48,7 @@ def _three_edge_paths(graph: PropertyGraph, starts: DataFrame, goals: DataFrame)
         return balanced_join(steps, onward, "dst_id", profile=edges).drop("dst_id")
 
     def from_real_nodes(ways: DataFrame) -> DataFrame:
-        return ways.join(graph.nodes.select(F.col("element_id").alias("src_id")), "src_id", "left_semi")
+        return ways.join(graph.nodes.select("element_id").toDF("src_id"), "src_id")
 
     lasts = prepend(edges, "last", goals.withColumnRenamed("element_id", "src_id"))
     lasts = first_per_group(lasts, ["src_id", "goal"], ["last"], _LAST_EDGES_PER_NODE)
@@ -58,7 +58,8 @@ def _three_edge_paths(graph: PropertyGraph, starts: DataFrame, goals: DataFrame)
     endings = first_per_group(endings, ["src_id", "goal"], ["middle", "last"], _ENDINGS_PER_NODE)
     endings = materialize(from_real_nodes(endings), "path-endings")
 
-    return prepend(leaving(edges, starts), "opening", endings).where("opening NOT IN (middle, last)")
+    openings = EdgeMatch(edges, edges).leaving(starts).rows
+    return prepend(openings, "opening", endings).where("opening NOT IN (middle, last)")
 
 
 def _starts_of_disjoint_paths(paths: DataFrame) -> DataFrame:

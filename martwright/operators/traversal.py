@@ -9,40 +9,45 @@ from posixpath import join
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import balanced_join
-from martwright.sources.storage import materialize, materialize_counted, scratch_folder
+from martwright.operators.joins import HotKeys, balanced_join
+from martwright.sources.storage import (
+    materialize,
+    materialize_counted,
+    scratch_folder,
+    write_counted,
+)
 
 
 def hop_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The least number of ``hops`` from any source to each ``element_id`` that can be reached.
 
-    This is a breadth-first search. An undirected edge never skips a level, so a new level is
-    checked against the last two only, not against everything seen so far.
+    This is a breadth-first search. The edges are partitioned once, with those of hubs spread out,
+    so a level shuffles only its own nodes and their neighbors. An undirected edge never skips a
+    level, so new nodes are checked against the last two levels, not against all seen so far.
     """
     spark = edges.sparkSession
     neighbors = materialize(_both_directions(edges), "neighbors")
+    hubs = HotKeys.find(neighbors, ["src_id"])
+    on = hubs.join_columns
+    neighbors = hubs.spread(neighbors).repartition(hubs.shards, *on).sortWithinPartitions(*on)
+
     folder = scratch_folder(spark, "levels")
     level = sources.select("element_id").distinct()
     previous = level.limit(0)
-    for hops in count():
-        size = Observation()
-        level.observe(size, F.count("*").alias("nodes")).write.parquet(join(folder, f"hops={hops}"))
-        if size.get["nodes"] == 0:
-            break
-        frontier = spark.read.schema(level.schema).parquet(join(folder, f"hops={hops}"))
-        reached = balanced_join(neighbors, frontier.toDF("src_id"), "src_id", "left_semi")
-        level = (
-            reached.select(F.col("dst_id").alias("element_id"), F.lit(True).alias("new"))
-            .union(frontier.union(previous).withColumn("new", F.lit(False)))
-            .groupBy("element_id")
-            .agg(F.bool_and("new").alias("new"))
-            .where("new")
-            .select("element_id")
-        )
-        previous = frontier
+    neighbors.persist()
+    try:
+        for hops in count():
+            frontier, size = write_counted(level, join(folder, f"hops={hops}"))
+            if size == 0:
+                break
+            reached = neighbors.join(hubs.copy(frontier.toDF("src_id")), on, "left_semi")
+            level = _unseen(reached.select("dst_id"), seen=frontier.union(previous))
+            previous = frontier
+    finally:
+        neighbors.unpersist()
     schema = level.withColumn("hops", F.lit(0).cast("bigint")).schema
     return spark.read.schema(schema).parquet(folder)
 
@@ -83,6 +88,13 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src_id") != F.col("dst_id")).select(F.inline(both))
 
 
+def _unseen(reached: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct reached ids that are not among those seen, in one aggregation and no join."""
+    marked = seen.selectExpr("element_id", "false AS new").union(reached.selectExpr("*", "true"))
+    unseen = marked.groupBy("element_id").agg(F.bool_and("new").alias("new")).where("new")
+    return unseen.select("element_id")
+
+
 def _relabel(labels: DataFrame, merged: DataFrame) -> DataFrame:
     """Replace each label that a later pass merged with the label it got there."""
     later = merged.toDF("label", "later")

@@ -6,7 +6,7 @@ Every pattern checks the label at both ends of each edge, so it may run on a raw
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.graph import PropertyGraph, count_incoming, entering, label_set, leaving
+from martwright.operators.graph import PropertyGraph, count_incoming, label_set
 from martwright.operators.paths import reaching_both
 from martwright.operators.ranking import nulls_last, random_draws
 from martwright.operators.unions import union_labelled
@@ -40,21 +40,24 @@ def sample_elements(graph: PropertyGraph, n: int, seed: int) -> DataFrame:
 
 def count_hosted(graph: PropertyGraph, host_location: str) -> DataFrame:
     """One ``match_count`` of the host and listing pairs whose host is in one location."""
-    hosted = leaving(graph.typed("HOSTS"), graph.labelled("Host", host_location=host_location))
-    return entering(hosted, graph.labelled("Listing")).agg(F.count("*").alias("match_count"))
+    hosts = graph.labelled("Host", host_location=host_location)
+    hosted = graph.match("HOSTS").leaving(hosts).entering(graph.labelled("Listing"))
+    return hosted.rows.agg(F.count("*").alias("match_count"))
 
 
 def cheapest_of_host(graph: PropertyGraph, host_id: str, k: int) -> DataFrame:
     """The ``k`` cheapest listings of one host."""
-    hosted = leaving(graph.typed("HOSTS"), graph.labelled("Host", node_key=host_id))
-    return _cheapest(entering(hosted, graph.labelled("Listing"), **LISTING_DETAILS), "dst_id", k)
+    host, listings = graph.labelled("Host", node_key=host_id), graph.labelled("Listing")
+    hosted = graph.match("HOSTS").leaving(host).entering(listings, **LISTING_DETAILS)
+    return _cheapest(hosted.rows, "dst_id", k)
 
 
 def cheapest_in_neighborhood(graph: PropertyGraph, name: str, bedrooms: int, k: int) -> DataFrame:
     """The ``k`` cheapest listings of one size in the neighborhoods of one name."""
-    located = entering(graph.typed("IN_NEIGHBORHOOD"), graph.labelled("Neighborhood", node_name=name))
-    sized = leaving(located, graph.labelled("Listing", bedrooms=bedrooms), **LISTING_DETAILS)
-    return _cheapest(sized, "src_id", k)
+    neighborhoods = graph.labelled("Neighborhood", node_name=name)
+    listings = graph.labelled("Listing", bedrooms=bedrooms)
+    located = graph.match("IN_NEIGHBORHOOD").entering(neighborhoods)
+    return _cheapest(located.leaving(listings, **LISTING_DETAILS).rows, "src_id", k)
 
 
 def first_review_authors(graph: PropertyGraph, listing_id: str, k: int) -> DataFrame:
@@ -62,14 +65,17 @@ def first_review_authors(graph: PropertyGraph, listing_id: str, k: int) -> DataF
 
     Parallel edges into the listing are carried as a count until just ``k`` rows are left.
     """
-    about = entering(graph.typed("REVIEWS"), graph.labelled("Listing", node_key=listing_id))
-    reviews = about.groupBy(F.col("src_id").alias("element_id")).count()
+    about = graph.match("REVIEWS").entering(graph.labelled("Listing", node_key=listing_id))
+    reviews = about.rows.groupBy(F.col("src_id").alias("element_id")).count()
     reviews = reviews.join(graph.labelled("Review").select("element_id"), "element_id")
-    written = entering(graph.typed("WROTE"), reviews, paths="count")
+    written = (
+        graph.match("WROTE")
+        .entering(reviews, paths="count")
+        .leaving(graph.labelled("User"), user_id="node_key", user_name="node_name")
+    )
     by_name = nulls_last("user_name", "user_id")
     return (
-        leaving(written, graph.labelled("User"), user_id="node_key", user_name="node_name")
-        .orderBy(*by_name)
+        written.rows.orderBy(*by_name)
         .limit(k)
         .withColumn("path", F.explode(F.sequence(F.lit(1), F.least("paths", F.lit(k)))))
         .select("user_id", "user_name")
@@ -98,8 +104,7 @@ def top_neighborhoods(graph: PropertyGraph, k: int) -> DataFrame:
 
 def social_edges(graph: PropertyGraph) -> DataFrame:
     """The two ends of every hosting and reviewing edge that runs between known nodes."""
-    ends = graph.typed(*SOCIAL_EDGES).select("src_id", "dst_id")
-    return PropertyGraph(graph.nodes, ends).without_dangling_edges().edges
+    return graph.match(*SOCIAL_EDGES).between(graph.nodes).rows
 
 
 def _cheapest(matches: DataFrame, listing_end: str, k: int) -> DataFrame:
@@ -107,6 +112,6 @@ def _cheapest(matches: DataFrame, listing_end: str, k: int) -> DataFrame:
 
 
 def _most_listed(graph: PropertyGraph, edge_type: str, label: str, k: int, **group: str) -> DataFrame:
-    from_listings = leaving(graph.typed(edge_type), graph.labelled("Listing"))
+    from_listings = graph.match(edge_type).leaving(graph.labelled("Listing")).rows
     counts = count_incoming(from_listings, graph.labelled(label), "listing_count", **group)
     return counts.orderBy(F.desc("listing_count"), *nulls_last(*group)).limit(k)

@@ -8,8 +8,7 @@ def credit_graph(staging: Tables) -> PropertyGraph:
     """People point at the titles that credit them, once each, and episodes at their series."""
     titles = NodeTable("Title", staging["title_basics"], "tconst", {"node_name": "primary_title"})
     people = NodeTable("Person", staging["name_basics"], "nconst", {"node_name": "primary_name"})
-    credits = staging["title_principals"].select("nconst", "tconst").distinct()
-    episodes = staging["title_episode"]
+    credits, episodes = staging["title_principals"], staging["title_episode"]
     return graph_from_tables(
         [titles, people],
         [

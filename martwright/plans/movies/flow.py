@@ -1,12 +1,18 @@
 """The whole movie flow: raw inputs, staging, mart, normalized tables, audits and report views."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.concurrency import run_together
-from martwright.operators.integrity import key_uniqueness, require_integrity
-from martwright.plans.movies import mart as mart_tables
+from martwright.operators.integrity import (
+    ForeignKey,
+    PrimaryKeys,
+    key_uniqueness,
+    require_integrity,
+)
 from martwright.plans.movies import normalize, staging, views
-from martwright.plans.movies.mart import Mart
+from martwright.plans.movies.mart import FOREIGN_KEYS, PRIMARY_KEYS, SOURCES, Mart
 from martwright.sources.tables import Tables
 from martwright.sources.warehouse import Layer, Warehouse
 
@@ -30,23 +36,19 @@ def run_movie_flow(
     staged, mart_layer, normalized, audit, reports = map(
         warehouse.layer, ("staging", "mart", "normalized", "audit", "reports")
     )
-    mart = Mart(staged, mart_layer)
+    inputs = INPUT_FORMATS[input_format](spark, input_folder)
+    staging.stage(inputs, staged, staged.lacking(staging.SCHEMAS))
+    Mart(staged, mart_layer).build(mart_layer.lacking(SOURCES))
 
-    staging.stage(INPUT_FORMATS[input_format](spark, input_folder), staged, staged.lacking(staging.SCHEMAS))
-    mart.build(mart_layer.lacking(mart_tables.SOURCES))
-    normalize.normalize_mart(mart_layer, normalized)
+    def normalize_and_audit() -> None:
+        normalize.normalize_mart(mart_layer, normalized)
+        _audit(normalized, normalize.PRIMARY_KEYS, normalize.FOREIGN_KEYS, audit, "normalized_keys")
 
-    key_audits = {
-        "mart_keys": key_uniqueness(mart_layer, mart_tables.PRIMARY_KEYS),
-        "normalized_keys": key_uniqueness(normalized, normalize.PRIMARY_KEYS),
-    }
     run_together(
         spark,
-        lambda: audit.replace_all({name: key_audits[name] for name in audit.lacking(key_audits)}),
-        lambda: require_integrity(mart_layer, foreign_keys=mart_tables.FOREIGN_KEYS),
-        lambda: require_integrity(normalized, foreign_keys=normalize.FOREIGN_KEYS),
+        normalize_and_audit,
+        lambda: _audit(mart_layer, PRIMARY_KEYS, FOREIGN_KEYS, audit, "mart_keys"),
     )
-
     for view in views.VIEWS:
         views.publish(view, mart_layer, normalized, reports)
     return reports
@@ -58,7 +60,7 @@ def rebuild_mart(staged: Tables, warehouse: Warehouse) -> DataFrame:
     run_together(
         warehouse.spark, mart.build, lambda: audit.replace("staged_keys", mart.staged_key_audit())
     )
-    mart.verify()
+    require_integrity(mart.layer, foreign_keys=FOREIGN_KEYS)
     return mart.ledger(audit["staged_keys"])
 
 
@@ -71,3 +73,13 @@ def publish_one_report(staged: Tables, warehouse: Warehouse, view: str) -> DataF
     mart.build(mart_layer.lacking(needed.intersection(views.MART_TABLES)))
     normalize.normalize_mart(mart, normalized, names=needed.difference(views.MART_TABLES))
     return views.publish(view, mart_layer, normalized, reports)
+
+
+def _audit(
+    layer: Layer, keys: PrimaryKeys, references: Sequence[ForeignKey], audit: Layer, table: str
+) -> None:
+    """Record each table's rows and distinct keys in an audit table; raise if a reference dangles."""
+    checks = [lambda: require_integrity(layer, foreign_keys=references)]
+    if table not in audit:
+        checks.append(lambda: audit.create(table, key_uniqueness(layer, keys)))
+    run_together(layer.spark, *checks)

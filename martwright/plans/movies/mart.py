@@ -17,6 +17,7 @@ from martwright.operators.integrity import (
     parents_first,
     require_integrity,
 )
+from martwright.operators.joins import balanced_join
 from martwright.operators.profiling import count_rows
 from martwright.operators.ranking import nulls_last, one_per_key
 from martwright.plans.movies.staging import staged
@@ -91,8 +92,8 @@ class Mart:
     def __getitem__(self, name: str) -> DataFrame:
         return self.layer[name] if self._is_stored(name) else self.derive(name)
 
-    def derive(self, name: str) -> DataFrame:
-        """The plan that computes a mart table from staging."""
+    def derive(self, name: str, **parents: DataFrame) -> DataFrame:
+        """The plan that computes a mart table from staging, against other ``parents`` if given."""
         if name == "title":
             return consolidate_titles(self.staging)
         rows = self.source(name)
@@ -102,12 +103,18 @@ class Mart:
             rows = rows.select(*CREDIT_COLUMNS)
         # A key's rows are orphans together or not at all, so orphans can go first. The
         # deduplication then sees fewer rows and can reuse the partitioning of the last join.
-        references = _references_of([name])
-        rows = drop_orphans(rows, self.parents(references), references)
+        references = _references_of(name)
+        rows = drop_orphans(rows, self.parents(references) | parents, references)
         if name in SURVIVOR_ORDER:
             return one_per_key(rows, PRIMARY_KEYS[name], nulls_last(*SURVIVOR_ORDER[name]))
         return rows
 
+    def credits_of(self, people: DataFrame) -> DataFrame:
+        """The mart credits of some of its people, with no work spent on anyone else's."""
+        if not self._is_stored("principals"):
+            return self.derive("principals", name_basics=people)
+        return balanced_join(self["principals"], people.select("nconst"), "nconst", "left_semi")
+
     def source(self, name: str) -> DataFrame:
         """The staged rows behind a mart table, before any repair."""
         return staged(self.staging, SOURCES[name])
@@ -128,12 +135,11 @@ class Mart:
         for batch in parents_first(names, FOREIGN_KEYS):
             run_for_each(layer.spark, batch, lambda name: layer.replace(name, self.derive(name)))
 
-    def verify(self, names: Iterable[str] = SOURCES) -> None:
-        """Raise unless the stored tables are as free of duplicates and orphans as promised."""
-        stored = {name: self.layer[name] for name in names}
-        references = _references_of(stored)
-        keys = {name: PRIMARY_KEYS[name] for name in stored if name in SURVIVOR_ORDER}
-        require_integrity({**self.parents(references), **stored}, keys, references)
+    def verify(self, name: str) -> None:
+        """Raise unless a stored table is as free of duplicates and orphans as promised."""
+        references = _references_of(name)
+        keys = {name: PRIMARY_KEYS[name]} if name in SURVIVOR_ORDER else {}
+        require_integrity(self.parents(references) | {name: self.layer[name]}, keys, references)
 
     def staged_key_audit(self) -> DataFrame:
         """Per mart table, how many rows were staged for it and how many distinct keys they hold."""
@@ -156,8 +162,8 @@ class Mart:
         return self.layer is not None and name in self.layer
 
 
-def _references_of(children: Iterable[str]) -> list[ForeignKey]:
-    return [reference for reference in FOREIGN_KEYS if reference.child in children]
+def _references_of(child: str) -> list[ForeignKey]:
+    return [reference for reference in FOREIGN_KEYS if reference.child == child]
 
 
 def _with_integers(rows: DataFrame, *columns: str) -> DataFrame:

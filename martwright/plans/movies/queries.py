@@ -391,7 +391,7 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored_mart_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     mart = Mart(ParquetInputs(spark, data_dir), Warehouse.scratch(spark).layer("mart"))
     mart.build([name])
-    mart.verify([name])
+    mart.verify(name)
     return mart[name]
 
 

@@ -20,7 +20,7 @@ from martwright.operators.profiling import count_rows
 from martwright.operators.ranking import repeatable_sample
 from martwright.operators.unions import union_all
 from martwright.plans.movies import normalize
-from martwright.sources.tables import Tables
+from martwright.plans.movies.mart import Mart
 from martwright.sources.warehouse import Layer
 
 logger = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ _DEBUT = ForeignKey("actresses", "actresses", "debut_title", "films", "title")
 _GENRE = ForeignKey("genres", "genre_join", "genre_id", "genre", "genre_id")
 
 
-def run_trial(mart: Tables, layer: Layer, log_folder: str, size: int = TRIAL_ROWS) -> DataFrame:
+def run_trial(mart: Mart, layer: Layer, log_folder: str, size: int = TRIAL_ROWS) -> DataFrame:
     """Run every job on at most ``size`` source rows, into an empty layer.
 
     Returns per ``job_name`` the rows it could have taken, those it took and the orphans it stored.
@@ -47,19 +47,20 @@ def run_trial(mart: Tables, layer: Layer, log_folder: str, size: int = TRIAL_ROW
         "genres": mart["title"].where(F.col("average_rating").isNotNull()).select("tconst", "genres"),
     }
 
-    def store(name: str, rows: DataFrame) -> None:
-        normalize.store(layer, name, rows.limit(size), log_folder)
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return normalize.store(layer, name, rows.limit(size), log_folder)
 
     def people_and_credits() -> None:
-        store("people", normalize.split_people(eligible["people"]))
-        store("credits", drop_orphans(mart["principals"], layer, [_PERSON]))
+        people = store("people", normalize.split_people(eligible["people"]))
+        store("credits", mart.credits_of(people))
 
     def actors() -> None:
         store("actors", normalize.split_performers(eligible["actors"]))
 
     def films_and_actresses() -> None:
         store("films", normalize.date_films(eligible["films"]))
-        store("actresses", normalize.split_performers(drop_orphans(mart["actresses"], layer, [_DEBUT])))
+        debutantes = drop_orphans(mart.source("actresses"), layer, [_DEBUT])
+        store("actresses", normalize.split_performers(debutantes))
 
     def genres() -> None:
         titles = layer.create("title", eligible["genres"].limit(size))
@@ -72,12 +73,12 @@ def run_trial(mart: Tables, layer: Layer, log_folder: str, size: int = TRIAL_ROW
 
 
 def sample_people_with_credits(
-    mart: Tables, layer: Layer, log_folder: str, size: int = TRIAL_ROWS
+    mart: Mart, layer: Layer, log_folder: str, size: int = TRIAL_ROWS
 ) -> DataFrame:
     """Store a repeatable sample of people and all of their credits, and return the credits."""
-    layer.replace("people", normalize.split_people(repeatable_sample(mart["name_basics"], "nconst", size)))
-    credits = drop_orphans(mart["principals"], layer, [_PERSON])
-    stored = normalize.store(layer, "credits", credits, log_folder)
+    sample = repeatable_sample(mart["name_basics"], "nconst", size)
+    people = layer.replace("people", normalize.split_people(sample))
+    stored = normalize.store(layer, "credits", mart.credits_of(people), log_folder)
     require_integrity(layer, foreign_keys=[_PERSON])
     return stored
 

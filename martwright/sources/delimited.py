@@ -16,12 +16,14 @@ class Dialect:
     """How a file separates and quotes its fields.
 
     With ``multiline``, quoted fields may hold line breaks. Spark then reads each file in a single
-    task, so such data should arrive as many files.
+    task, so such data should arrive as many files. A ``null_mark`` is read as null, as an empty
+    field always is.
     """
 
     separator: str
     quoted: bool
     multiline: bool = False
+    null_mark: str = ""
 
     def options(self) -> dict[str, str | bool]:
         """The dialect as options of Spark's CSV source. Inside quotes, a quote is doubled."""
@@ -32,6 +34,7 @@ class Dialect:
             "quote": quote,
             "escape": quote,
             "multiLine": self.multiline,
+            "nullValue": self.null_mark,
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
             "mode": "FAILFAST",

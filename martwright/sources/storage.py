@@ -30,23 +30,32 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return join(shared_folder(spark), "martwright", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def write_folder(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
+    """Write rows to a folder that does not exist yet, mark it as committed, and read it back."""
+    marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    marked.save(folder, file_format)
+    return rows.sparkSession.read.load(folder, file_format, rows.schema)
+
+
+def write_counted(rows: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """Like :func:`write_folder`, and count the rows while they are written."""
+    written = Observation()
+    stored = write_folder(rows.observe(written, F.count("*").alias("rows")), folder)
+    return stored, written.get["rows"]
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to a scratch folder and read them back.
 
     This cuts the lineage, fixes random values, survives the loss of any executor and gives Spark
     the true size of the rows for planning the next join.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return write_folder(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and count the rows while they are written."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")), purpose)
-    return stored, written.get["rows"]
+    """Like :func:`materialize`, with the number of rows."""
+    return write_counted(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 def subfolders(spark: SparkSession, folder: str) -> list[str]:

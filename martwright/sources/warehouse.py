@@ -79,9 +79,9 @@ class Layer:
         if name in self.schemas:
             rows = conform(rows, self.schemas[name])
         folder = self._folder(name, max(self._versions(name), default=0) + 1)
-        rows.write.format(self.file_format).save(folder)
-        self._register(name, folder, rows.schema)
-        return self._read(folder, rows.schema)
+        stored = storage.write_folder(rows, folder, self.file_format)
+        self._register(name, folder, stored.schema)
+        return stored
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Create or replace several tables side by side."""
@@ -95,7 +95,7 @@ class Layer:
         if name not in self:
             return self.replace(name, rows)
         folder, schema = self._attach(name)
-        conform(rows, schema).write.format(self.file_format).mode("append").save(folder)
+        conform(rows, schema).write.save(folder, self.file_format, mode="append")
         self.spark.catalog.refreshTable(self._qualified(name))
         return self._read(folder, schema)
 
@@ -142,13 +142,18 @@ class Layer:
         return self._registered[name]
 
     def _register(self, name: str, folder: str, schema: StructType) -> None:
+        """Point the catalog at a folder: in one step, unless the table's columns have changed."""
         catalog, table = self.spark.catalog, self._qualified(name)
-        if catalog.tableExists(table):
-            # Dropping a managed table would delete files that someone else made.
-            if catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} exists and is not an external table")
-            self.spark.sql(f"DROP TABLE {table}")
-        catalog.createTable(table, folder, self.file_format, schema)
+        exists = catalog.tableExists(table)
+        # Dropping a managed table would delete files that someone else made.
+        if exists and catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not an external table")
+        if exists and self.spark.table(table).schema == schema:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", args={"folder": folder})
+        else:
+            if exists:
+                self.spark.sql(f"DROP TABLE {table}")
+            catalog.createTable(table, folder, self.file_format, schema)
         self._registered[name] = (folder, schema)
 
 

@@ -17,6 +17,8 @@ from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.operators.joins import is_small
+from martwright.operators.unions import union_all
 from martwright.sources import storage
 from martwright.sources.tables import conform
 
@@ -57,7 +59,7 @@ class RunningTable:
 
     def read(self) -> DataFrame:
         """The table after all merges that have finished."""
-        return self._combined(self._live_folders())
+        return conform(self._combined(self._live_folders()), self.schema)
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a micro-batch into the table, unless an earlier attempt already has."""
@@ -79,16 +81,22 @@ class RunningTable:
             kind, content = "changes", self.combine(changes)
         # The suffix keeps this attempt clear of whatever a failed one left behind.
         folder = join(self.location, f"{batch_id:012d}-{kind}-{uuid.uuid4().hex}")
-        conform(content, self.schema).write.parquet(folder)
+        storage.write_folder(conform(content, self.schema), folder)
 
     def _combined(self, live: list[str], unwritten: DataFrame | None = None) -> DataFrame:
-        """The snapshot with all changes applied. Only the rows that changed are combined again."""
-        snapshot, changes = self._read(live[:1]), self._read(live[1:])
-        if unwritten is not None:
-            changes = changes.unionByName(unwritten)
-        elif len(live) < 2:
+        """The snapshot with all changes applied."""
+        snapshot = self._read(live[:1])
+        pending = [self._read(live[1:])] if live[1:] else []
+        pending += [] if unwritten is None else [unwritten]
+        if not pending:
             return snapshot
-        return self.combine(snapshot.unionByName(changes))
+        changes = union_all(pending)
+        keys = changes.select(*self.key)
+        if is_small(snapshot) or not is_small(keys):
+            return self.combine(snapshot.unionByName(changes))
+        # The few changed keys are broadcast, so the rest of a large table is never shuffled.
+        touched = snapshot.join(keys, self.key, "left_semi").unionByName(changes)
+        return snapshot.join(keys, self.key, "left_anti").unionByName(self.combine(touched))
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
