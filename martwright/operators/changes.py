@@ -1,7 +1,7 @@
 """Bulk ``INSERT``, ``UPDATE`` and ``DELETE`` on stored tables. Each returns the rows it affected.
 
 An insert only adds files. An update or delete rewrites the table in one pass, and readers see the
-old rows until that pass has finished. Affected rows are counted during the write.
+old rows until that pass has finished.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from martwright.concurrency import run_for_each
+from martwright.concurrency import run_for_each, run_together
 from martwright.operators.integrity import ForeignKey
 from martwright.operators.joins import balanced_join
 from martwright.sources.storage import materialize
@@ -38,18 +38,15 @@ def update_rows(layer: Layer, table: str, where: Column, values: Mapping[str, Co
 
 def delete_rows(layer: Layer, table: str, where: Column) -> int:
     """Delete the rows where the condition is true. A null condition keeps the row."""
-    counted, affected = _count_where(layer[table], where)
-    layer.replace(table, counted.where(~where.eqNullSafe(True)))
-    return affected.get["rows"]
+    before = layer[table]
+    return _keep_only(layer, table, before, before.where(~where.eqNullSafe(True)))
 
 
 def delete_keys(layer: Layer, table: str, keys: DataFrame) -> int:
     """Delete the rows that match a row of ``keys`` in all its columns, however many keys there are."""
-    listed = keys.distinct().withColumn("_listed", F.lit(True))
-    marked = balanced_join(layer[table], listed, keys.columns, "left")
-    counted, affected = _count_where(marked, F.col("_listed"))
-    layer.replace(table, counted.where(F.isnull("_listed")).drop("_listed"))
-    return affected.get["rows"]
+    before = layer[table]
+    kept = balanced_join(before, keys.distinct(), keys.columns, "left_anti")
+    return _keep_only(layer, table, before, kept)
 
 
 def delete_with_children(
@@ -69,6 +66,21 @@ def delete_with_children(
     return {table: delete_keys(layer, table, keys), **deleted}
 
 
+def drop_columns(layer: Layer, table: str, *columns: str) -> None:
+    """Rewrite a table without some of its columns."""
+    before = layer[table]
+    if unknown := set(columns) - set(before.columns):
+        raise ValueError(f"Table {table} has no columns {sorted(unknown)}")
+    layer.replace(table, before.drop(*columns))
+
+
+def _keep_only(layer: Layer, table: str, before: DataFrame, kept: DataFrame) -> int:
+    """Store the kept rows and return how many went. Spark may skip those without reading them."""
+    counted, remaining = _count_where(kept, F.lit(True))
+    total, _ = run_together(layer.spark, before.count, lambda: layer.replace(table, counted))
+    return total - remaining.get["rows"]
+
+
 def _count_where(rows: DataFrame, condition: Column) -> tuple[DataFrame, Observation]:
     observation = Observation()
     return rows.observe(observation, F.count_if(condition).alias("rows")), observation

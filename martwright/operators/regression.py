@@ -1,4 +1,4 @@
-"""Least squares and correlation from sums that Spark gathers in a single pass."""
+"""Least squares and correlation, from sums that Spark gathers across the cluster."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.sources.storage import materialize
+
 # Directions of the scaled normal equations weaker than this are taken as exact collinearity.
 _COLLINEAR = 1e-12
 
@@ -70,25 +72,25 @@ def correlate_across_join(
         )
         return rows.groupBy(on).agg(F.count("*").alias(count), *summaries)
 
+    per_key = moments(left, [x], "_left_rows").join(moments(right, ys, "_right_rows"), on)
+    per_key = materialize(per_key.drop(on), "moments")
     pairs = F.col("_left_rows") * F.col("_right_rows")
 
-    def mean(per_key: Column) -> Column:
-        return F.sum(pairs * per_key) / F.sum(pairs)
+    def over_pairs(figure: Column) -> Column:
+        return F.sum(pairs * figure) / F.sum(pairs)
+
+    # Subtracting the overall means first keeps large, nearly constant values from cancelling out.
+    means = per_key.agg(*(over_pairs(F.col(v)["mean"]).alias(v) for v in (x, *ys))).first()
 
-    def covariance_of_means(a: str, b: str) -> Column:
-        first, second = F.col(a)["mean"], F.col(b)["mean"]
-        return mean(first * second) - mean(first) * mean(second)
+    def offset(value: str) -> Column:
+        return F.col(value)["mean"] - F.lit(means[value])
 
     def deviation(value: str) -> Column:
         varies = F.min(F.col(value)["least"]) < F.max(F.col(value)["greatest"])
-        variance = covariance_of_means(value, value) + mean(F.col(value)["variance"])
-        return F.when(varies, F.sqrt(variance))
+        return F.when(varies, F.sqrt(over_pairs(offset(value) ** 2 + F.col(value)["variance"])))
 
     coefficients = (
-        F.try_divide(covariance_of_means(x, y), deviation(x) * deviation(y)).alias(y) for y in ys
-    )
-    return (
-        moments(left, [x], "_left_rows")
-        .join(moments(right, ys, "_right_rows"), on)
-        .agg(F.zeroifnull(F.sum(pairs)).alias("pair_count"), *coefficients)
+        F.try_divide(over_pairs(offset(x) * offset(y)), deviation(x) * deviation(y)).alias(y)
+        for y in ys
     )
+    return per_key.agg(F.zeroifnull(F.sum(pairs)).alias("pair_count"), *coefficients)

@@ -4,13 +4,3 @@ Every data set has a ``queries`` module whose functions take ``(spark, data_dir)
 on a folder of Parquet tables, storing whatever they write in a scratch warehouse. Where SQL can
 state a query's result, ``sql/<query>.sql`` beside it does so in DuckDB's dialect.
 """
-
-import inspect
-from collections.abc import Callable
-from pathlib import Path
-
-
-def expected_sql(query: Callable, name: str | None = None) -> str | None:
-    """The SQL that states what a query returns, or the one called ``name`` beside it, if any."""
-    path = Path(inspect.getfile(query)).parent / "sql" / f"{name or query.__name__}.sql"
-    return path.read_text(encoding="utf-8") if path.exists() else None

@@ -1,6 +1,7 @@
 """Changes that span the stored app store tables.
 
-Each table changes all at once, but there is no transaction across tables.
+There is no transaction across tables. Instead, a change that stopped halfway can be finished:
+run a deletion again as it is, and an insertion again with ``resume``.
 """
 
 from dataclasses import dataclass
@@ -56,14 +57,23 @@ def judge_offer(stored: Tables, offered: Tables) -> DataFrame:
     )
 
 
-def add_apps(layer: Layer, offered: Tables) -> Admission:
-    """Insert the acceptable units of an offer. Every verdict is fixed before the first write."""
-    verdicts = materialize(judge_offer(layer, offered), "verdicts")
+def add_apps(layer: Layer, offered: Tables, resume: bool = False) -> Admission:
+    """Insert the acceptable units of an offer. Every verdict is fixed before the first write.
+
+    With ``resume``, lines of this offer that are already stored neither count against their unit
+    nor are inserted again.
+    """
+    stored = {table: layer[table] for table in (*APP_COLUMNS, "categories")}
+    pending = {table: offered[table] for table in APP_COLUMNS}
+    if resume:
+        pending = {table: _other_lines(offered[table], stored[table]) for table in APP_COLUMNS}
+        stored |= {table: _other_lines(stored[table], offered[table]) for table in APP_COLUMNS}
+    verdicts = materialize(judge_offer(stored, offered), "verdicts")
     accepted = verdicts.where("accepted").select("app_id")
 
     def insert(table: str) -> int:
         column = APP_COLUMNS[table]
-        rows = balanced_join(offered[table], accepted.toDF(column), column, "left_semi")
+        rows = balanced_join(pending[table], accepted.toDF(column), column, "left_semi")
         return insert_rows(layer, table, rows)
 
     return Admission(verdicts, run_for_each(layer.spark, APP_COLUMNS, insert))
@@ -96,16 +106,20 @@ def delete_apps(layer: Layer, ids: DataFrame) -> dict[str, int]:
     return delete_with_children(layer, "apps", ids.select("id"), APP_PARTS)
 
 
-def append_reviews(layer: Layer, reviews: DataFrame, apps: DataFrame) -> DataFrame:
+def append_reviews(
+    layer: Layer, reviews: DataFrame, apps: DataFrame, resume: bool = False
+) -> DataFrame:
     """Append reviews, merge in delivered apps, and recount the apps that were just reviewed.
 
-    Returns the app table afterwards, with whether each app was ``refreshed``.
+    With ``resume``, reviews that are already stored are not appended again. Returns the app table
+    afterwards, with whether each app was ``refreshed``.
     """
     reviewed = reviews.select(F.col("app_id").alias("id")).distinct()
+    recount = F.struct(F.avg("stars").alias("rating"), F.count("*").alias("reviews_count"))
     totals = (
-        layer.append("reviews", reviews)
+        layer.append("reviews", _other_lines(reviews, layer["reviews"]) if resume else reviews)
         .groupBy(F.col("app_id").alias("id"))
-        .agg(F.struct(F.avg("stars").alias("rating"), F.count("*").alias("reviews_count")).alias("fresh"))
+        .agg(recount.alias("fresh"))
         .join(reviewed, "id", "left_semi")
     )
     fresh = F.col("fresh")
@@ -117,3 +131,7 @@ def append_reviews(layer: Layer, reviews: DataFrame, apps: DataFrame) -> DataFra
     updated = merged.join(totals, "id", "left").withColumns(figures).select(merged.columns)
     flags = reviewed.withColumn("refreshed", F.lit(True))
     return layer.replace("apps", updated).join(flags, "id", "left").fillna({"refreshed": False})
+
+
+def _other_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
+    return lines.join(known.select("record_no"), "record_no", "left_anti")

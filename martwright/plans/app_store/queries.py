@@ -120,6 +120,19 @@ def most_reviewed_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.most_reviewed(current(StoreRecords.read(spark, data_dir)["apps"]), k=10)
 
 
+def app_category_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store's directory: every category with every app filed under it."""
+    files = StoreRecords.read(spark, data_dir)
+    categories, apps = current(files["categories"]), current(files["apps"])
+    return reports.apps_by_category(categories, files["apps_categories"], apps)
+
+
+def apps_with_stale_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The apps whose pages show a count, or a one-decimal rating, that their reviews contradict."""
+    files = StoreRecords.read(spark, data_dir)
+    return reports.stale_figures(current(files["apps"]), files["reviews"], rating_tolerance=0.05)
+
+
 def well_rated_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The productivity apps rated 4 or better by at least 50 reviews."""
     files = StoreRecords.read(spark, data_dir)

@@ -53,6 +53,23 @@ def reviews_by_author(reviews: DataFrame, apps: DataFrame, author: str, min_rati
     return balanced_join(reviews.where(F.col("author") == author), well_rated, "app_id")
 
 
+def stale_figures(apps: DataFrame, reviews: DataFrame, rating_tolerance: float) -> DataFrame:
+    """The apps whose stated review count or rating is not what their reviews add up to."""
+    actual = reviews.groupBy(F.col("app_id").alias("id")).agg(
+        F.count("*").alias("actual_count"), F.avg("stars").alias("actual_rating")
+    )
+    rating_differs = F.coalesce(
+        F.abs(F.col("rating") - F.col("actual_rating")) > rating_tolerance,
+        F.isnull("rating") != F.isnull("actual_rating"),
+    )
+    return (
+        apps.join(actual, "id", "left")
+        .fillna({"actual_count": 0})
+        .where(~F.col("reviews_count").eqNullSafe(F.col("actual_count")) | rating_differs)
+        .select("id", "title", "reviews_count", "actual_count", "rating", "actual_rating")
+    )
+
+
 def app_lines(stored: Tables) -> DataFrame:
     """Every line that belongs to an app or one of its parts: ``record_no``, ``file_name``, ``app_id``."""
     lines = {

@@ -78,11 +78,19 @@ def current(lines: DataFrame) -> DataFrame:
     return latest_per_key(lines, "id", "record_no").drop("record_no")
 
 
-def bulk_load(folder: str, layer: Layer) -> dict[str, DataFrame]:
-    """Append each ``<table>.csv`` in a folder to its typed table, binding fields by position."""
+def bulk_load(folder: str, layer: Layer, numbered: bool = False) -> dict[str, DataFrame]:
+    """Append each ``<table>.csv`` in a folder to its typed table, binding fields by position.
+
+    With ``numbered``, lines get the ``record_no`` that the other jobs use to tell old from new. It
+    rises within each file and from one load to the next.
+    """
 
     def load(name: str) -> DataFrame:
         lines = read_declared(layer.spark, join(folder, f"{name}.csv"), CSV, SCHEMAS[name])
+        if numbered:
+            newest = layer[name].agg(F.max("record_no")).first()[0] if name in layer else None
+            record_no = F.monotonically_increasing_id() + (newest or 0) + 1
+            lines = lines.select(record_no.alias("record_no"), "*")
         return layer.append(name, lines)
 
     return run_for_each(layer.spark, SCHEMAS, load)

@@ -29,6 +29,17 @@ def count_label_sets(nodes: DataFrame) -> DataFrame:
     return nodes.groupBy(label_set().alias("label_set")).agg(F.count("*").alias("node_count"))
 
 
+def count_edge_shapes(graph: PropertyGraph) -> DataFrame:
+    """The ``edge_count`` per ``edge_type`` and the label sets at its two ends."""
+    nodes = graph.nodes.select("element_id", label_set().alias("label_set"))
+    matches = graph.match_all().leaving(nodes, source_labels="label_set")
+    return (
+        matches.entering(nodes, target_labels="label_set")
+        .rows.groupBy("source_labels", "edge_type", "target_labels")
+        .agg(F.count("*").alias("edge_count"))
+    )
+
+
 def sample_elements(graph: PropertyGraph, n: int, seed: int) -> DataFrame:
     """``n`` random nodes and ``n`` random edges of an export, numbered within their ``kind``."""
     shown = ["element_id", "node_labels", "node_name", "src_id", "dst_id", "edge_type"]

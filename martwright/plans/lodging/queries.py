@@ -45,6 +45,11 @@ def graph_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled(counts, "node_scope")
 
 
+def graph_edge_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of node each edge type really connects, and how often."""
+    return patterns.count_edge_shapes(read_export(spark, data_dir))
+
+
 def graph_random_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten nodes and ten edges, drawn anew on each call."""
     export = read_export(spark, data_dir, whole_rows=True)

@@ -10,6 +10,8 @@ from martwright.functions.dates import date_from_parts, day_ordinal, month_numbe
 from martwright.functions.text import first_word, last_word, second_word
 from martwright.operators.dimensions import build_dimension, explode_list, rekey_links
 from martwright.operators.integrity import ForeignKey, drop_orphans, parents_first, require_integrity
+from martwright.operators.joins import balanced_join
+from martwright.operators.unions import union_labelled
 from martwright.sources.tables import Tables, conform
 from martwright.sources.text_log import append_and_log
 from martwright.sources.warehouse import Layer
@@ -23,6 +25,7 @@ SCHEMAS = {
     "genre": "genre_id string, genre string",
     "genre_join": "genre_id string, tconst string",
     "genre_pairs": "genre string, tconst string",
+    "crew_links": "crew_role string, nconst string, tconst string",
     "credits": "tconst string, ordering bigint, nconst string, category string, job string",
 }
 
@@ -71,6 +74,16 @@ def pair_genres(titles: DataFrame) -> DataFrame:
     return explode_list(titles, "genres", "genre", "tconst")
 
 
+def link_crew(titles: DataFrame, people: DataFrame) -> DataFrame:
+    """One ``(crew_role, nconst, tconst)`` row per known director and writer of each title."""
+    lists = {
+        role: explode_list(titles, column, "nconst", "tconst", clean=True)
+        for role, column in {"director": "directors", "writer": "writers"}.items()
+    }
+    links = union_labelled(lists, "crew_role")
+    return balanced_join(links, people.select("nconst"), "nconst", "left_semi")
+
+
 def genre_table(pairs: DataFrame, repeatable: bool = True) -> DataFrame:
     """The distinct genres of the pairs, each with its ``genre_id``."""
     return build_dimension(pairs, "genre", "genre_id", repeatable)

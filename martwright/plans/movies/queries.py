@@ -91,6 +91,11 @@ def audit_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.orphans(ParquetInputs(spark, data_dir))
 
 
+def audit_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare, exactly, the raw rows behind each mart table with their distinct keys."""
+    return Mart(ParquetInputs(spark, data_dir)).staged_key_audit()
+
+
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct keys of the large raw tables, scanning each table once."""
     raw = ParquetInputs(spark, data_dir)
@@ -177,6 +182,13 @@ def genre_junction(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.rekey_stored_links(layer)
 
 
+def crew_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and log the director and writer lists of the mart titles as links to known people."""
+    raw = ParquetInputs(spark, data_dir)
+    crews = raw["title_crew"].join(raw["title_basics"], "tconst", "left_semi")
+    return _stored_and_logged("crew_links", normalize.link_crew(crews, raw["name_basics"]))
+
+
 def credits_of_sampled_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a repeatable sample of 500 people with all of their mart credits."""
     mart, warehouse = Mart(ParquetInputs(spark, data_dir)), Warehouse.scratch(spark)
@@ -358,6 +370,13 @@ def cast_list_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return regional_reports.cast_list_matches(raw["films"], raw["actors"])
 
 
+def film_catalog_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many regional films match no, one or many mart titles: how far a join by name holds."""
+    raw = ParquetInputs(spark, data_dir)
+    films = raw["films"].select("title", "director").distinct()
+    return regional_reports.title_match_histogram(films, listed_titles(raw))
+
+
 def release_date_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether later regional films are rated better, or by more people."""
     mart = Mart(ParquetInputs(spark, data_dir))

@@ -11,9 +11,6 @@ from martwright.operators.regression import correlate_across_join
 # What the film file says when it does not know the director.
 UNKNOWN_DIRECTOR = "Unknown"
 
-# Counting days from the year 2000 keeps their squares small and leaves a correlation unchanged.
-_ORDINAL_ORIGIN = 2000 * 365
-
 
 def directors_starting_after(films: DataFrame, year: int, k: int) -> DataFrame:
     """The first ``k`` directors by name whose earliest film came after ``year``."""
@@ -79,13 +76,25 @@ def cast_list_matches(films: DataFrame, actors: DataFrame) -> DataFrame:
     return balanced_join(billed, names.distinct(), "actor_name", "left_semi").distinct()
 
 
+def title_match_histogram(films: DataFrame, titles: DataFrame) -> DataFrame:
+    """How many films have each number of ``catalog_matches``, the titles named exactly like them."""
+    per_name = films.groupBy("title").agg(F.count("*").alias("films"))
+    namesakes = titles.groupBy(F.col("primary_title").alias("title")).count()
+    return (
+        per_name.join(namesakes, "title", "left")
+        .groupBy(F.zeroifnull("count").alias("catalog_matches"))
+        .agg(F.sum("films").alias("film_count"))
+        .orderBy("catalog_matches")
+    )
+
+
 def release_date_correlation(dated_films: DataFrame, titles: DataFrame) -> DataFrame:
     """How a film's day ordinal correlates with the rating and votes of the titles named like it."""
-    days = dated_films.select("title", (F.col("numerical_date") - _ORDINAL_ORIGIN).alias("day"))
+    days = dated_films.select("title", "numerical_date")
     rated = titles.select(F.col("primary_title").alias("title"), "average_rating", "num_votes")
     correlations = correlate_across_join(
-        days.where(F.col("day").isNotNull()),
-        "day",
+        days.where(F.col("numerical_date").isNotNull()),
+        "numerical_date",
         rated.where(F.col("average_rating").isNotNull()),
         ["average_rating", "num_votes"],
         on="title",

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import join_optional_children
+from martwright.operators.integrity import ForeignKey, check_constraints
+from martwright.operators.joins import balanced_join, join_optional_children
 from martwright.operators.pairs import first_pairs_within_groups
 from martwright.operators.profiling import count_rows
 from martwright.sources.tables import ParquetFolder
@@ -19,6 +20,16 @@ SCHEMAS = {
     "lineitem": "l_orderkey bigint, l_linenumber int, l_partkey bigint, l_suppkey bigint",
 }
 
+FOREIGN_KEYS = (
+    ForeignKey("nation_region", "nation", "n_regionkey", "region", "r_regionkey"),
+    ForeignKey("customer_nation", "customer", "c_nationkey", "nation", "n_nationkey"),
+    ForeignKey("supplier_nation", "supplier", "s_nationkey", "nation", "n_nationkey"),
+    ForeignKey("order_customer", "orders", "o_custkey", "customer", "c_custkey"),
+    ForeignKey("line_order", "lineitem", "l_orderkey", "orders", "o_orderkey"),
+    ForeignKey("line_part", "lineitem", "l_partkey", "part", "p_partkey"),
+    ForeignKey("line_supplier", "lineitem", "l_suppkey", "supplier", "s_suppkey"),
+)
+
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each table, which Parquet footers answer without reading a value."""
@@ -26,6 +37,26 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_rows({name: tables[name] for name in SCHEMAS})
 
 
+def retail_foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each of the seven references between the tables survived the load."""
+    return check_constraints(ParquetFolder(spark, data_dir, SCHEMAS), FOREIGN_KEYS)
+
+
+def first_customers_of_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten customers by name who live in a nation of America, with that nation."""
+    tables = ParquetFolder(spark, data_dir, SCHEMAS)
+    regions = tables["region"].where(F.col("r_name") == "AMERICA")
+    in_region = F.col("n_regionkey") == F.col("r_regionkey")
+    nations = tables["nation"].join(regions, in_region, "left_semi")
+    homes = nations.select(F.col("n_nationkey").alias("c_nationkey"), "n_name")
+    return (
+        balanced_join(tables["customer"], homes, "c_nationkey")
+        .select("c_custkey", "c_name", "n_name")
+        .orderBy(F.asc_nulls_last("c_name"), "c_custkey")
+        .limit(10)
+    )
+
+
 def open_orders_with_optional_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each open order with each of its line items, or once with ``has_line`` false if it has none."""
     tables = ParquetFolder(spark, data_dir, SCHEMAS)

@@ -56,3 +56,9 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("empty"), seed=1, empty=True)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    """Each folder of tables in turn."""
+    return request.getfixturevalue(request.param)

@@ -2,8 +2,7 @@
 
 import pytest
 
-from martwright.plans import expected_sql
-from tests.support.catalog import QUERIES
+from martwright.plans.catalog import QUERIES, expected_sql
 from tests.support.compare import assert_matches_sql
 
 pytestmark = pytest.mark.parametrize(
