@@ -42,7 +42,9 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 def _movie_flow(spark: SparkSession, options: Namespace) -> None:
     """Build or resume the movie mart and publish its report views."""
-    reports = flow.run_movie_flow(spark, options.input, options.output, options.name, options.format)
+    reports = flow.run_movie_flow(
+        spark, options.input, options.output, name=options.name, input_format=options.format
+    )
     for view in views.VIEWS:
         print(f"Published {reports.database}.{view}")
 

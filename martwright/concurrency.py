@@ -1,4 +1,4 @@
-"""Submit independent Spark actions side by side, so one table's last tasks do not idle the cluster."""
+"""Submit independent Spark actions side by side, so that no job's last tasks idle the cluster."""
 
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor

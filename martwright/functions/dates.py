@@ -13,7 +13,7 @@ def month_number(name: Column) -> Column:
 
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
-    """The Gregorian date, or null if a part is null, the year is not 1 to 9999 or no such day exists.
+    """The Gregorian date; null if a part is null, the year is not 1 to 9999 or no such day exists.
 
     ``make_date`` fails the job on 30 February in ANSI mode, so the date is parsed from text.
     """

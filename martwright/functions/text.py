@@ -1,4 +1,4 @@
-"""Expressions for the text conventions of the raw dumps: missing marks, numbers, lists and names."""
+"""Expressions for the text conventions of raw dumps: missing marks, numbers, lists and names."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

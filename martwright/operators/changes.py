@@ -43,7 +43,7 @@ def delete_rows(layer: Layer, table: str, where: Column) -> int:
 
 
 def delete_keys(layer: Layer, table: str, keys: DataFrame) -> int:
-    """Delete the rows that match a row of ``keys`` in all its columns, however many keys there are."""
+    """Delete the rows that match a row of ``keys`` in all its columns. It may be of any size."""
     before = layer[table]
     kept = balanced_join(before, keys.distinct(), keys.columns, "left_anti")
     return _keep_only(layer, table, before, kept)

@@ -22,7 +22,7 @@ def explode_list(
 
 
 def build_dimension(links: DataFrame, value: str, key: str, repeatable: bool = True) -> DataFrame:
-    """The distinct values, each with a surrogate key: its SHA-1 if repeatable, else a fresh UUID."""
+    """The distinct values, each with a surrogate key: its SHA-1 if repeatable, else a new UUID."""
     surrogate = hash_key(F.col(value)) if repeatable else random_key()
     return links.select(value).distinct().select(surrogate.alias(key), value)
 

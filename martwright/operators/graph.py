@@ -99,7 +99,8 @@ class PropertyGraph:
 
     def with_degrees(self) -> DataFrame:
         """Every node with its ``out_degree`` and ``in_degree``."""
-        ends = self.edges.select(F.posexplode(F.array("src_id", "dst_id")).alias("end", "element_id"))
+        each_end = F.posexplode(F.array("src_id", "dst_id")).alias("end", "element_id")
+        ends = self.edges.select(each_end)
         degrees = ends.groupBy("element_id").agg(
             F.count_if(F.col("end") == 0).alias("out_degree"),
             F.count_if(F.col("end") == 1).alias("in_degree"),

@@ -76,7 +76,7 @@ def dangling_references(tables: Tables, foreign_keys: Sequence[ForeignKey]) -> D
     return (
         _reference_counts(tables, foreign_keys)
         .where(~F.col("found"))
-        .select("relationship", F.col("key").alias("missing_key"), F.col("uses").alias("orphan_rows"))
+        .selectExpr("relationship", "key AS missing_key", "uses AS orphan_rows")
     )
 
 

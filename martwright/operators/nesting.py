@@ -7,13 +7,20 @@ from martwright.operators.joins import balanced_join
 
 
 def embed(
-    rows: DataFrame, reference: str, parents: DataFrame, parent_id: str, field: str
+    rows: DataFrame,
+    reference: str,
+    parents: DataFrame,
+    parent_id: str,
+    field: str,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Copy into each row, as the struct ``field``, the parent whose unique id it refers to.
 
-    A row with a null or unknown reference stays, with a null struct.
+    A row with a null or unknown reference stays, with a null struct. When embedding several
+    parents in turn, give the flat rows as ``profile`` so that hot keys are sought there.
     """
-    return balanced_join(rows, _as_field(parents, parent_id, reference, field), reference, "left")
+    copies = _as_field(parents, parent_id, reference, field)
+    return balanced_join(rows, copies, reference, "left", profile)
 
 
 def subcollection(

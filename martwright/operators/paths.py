@@ -29,7 +29,7 @@ _ENDINGS_PER_NODE = 4 * (_LAST_EDGES_PER_NODE + _MIDDLE_EDGES_PER_LAST) + 1
 def reaching_both(
     graph: PropertyGraph, starts: DataFrame, first_targets: DataFrame, second_targets: DataFrame
 ) -> DataFrame:
-    """The ``starts`` with a directed three-edge path to each set of targets, on six different edges.
+    """The ``starts`` with a directed three-edge path to each set of targets, on six distinct edges.
 
     Edge types and the nodes on the way do not matter, and parallel edges are different edges.
     """
@@ -54,7 +54,8 @@ def _three_edge_paths(graph: PropertyGraph, starts: DataFrame, goals: DataFrame)
     lasts = first_per_group(lasts, ["src_id", "goal"], ["last"], _LAST_EDGES_PER_NODE)
 
     endings = prepend(edges, "middle", from_real_nodes(lasts)).where("middle != last")
-    endings = first_per_group(endings, ["src_id", "goal", "last"], ["middle"], _MIDDLE_EDGES_PER_LAST)
+    same_last = ["src_id", "goal", "last"]
+    endings = first_per_group(endings, same_last, ["middle"], _MIDDLE_EDGES_PER_LAST)
     endings = first_per_group(endings, ["src_id", "goal"], ["middle", "last"], _ENDINGS_PER_NODE)
     endings = materialize(from_real_nodes(endings), "path-endings")
 

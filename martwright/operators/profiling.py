@@ -1,4 +1,4 @@
-"""Figures that show at a glance whether a load worked: row counts, column profiles, key estimates."""
+"""Figures that show whether a load worked: row counts, column profiles and key estimates."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -60,7 +60,7 @@ def data_type(field: StructField) -> Column:
 
 
 def profile_columns(tables: Mapping[str, DataFrame], **measures: Measure) -> DataFrame:
-    """One row per ``table_name`` and ``column_name`` with the given measures, in one scan a table."""
+    """The given measures per ``table_name`` and ``column_name``, from one scan of each table."""
 
     def describe(field: StructField) -> Column:
         figures = (measure(field).alias(name) for name, measure in measures.items())

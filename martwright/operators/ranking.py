@@ -42,7 +42,7 @@ def latest_per_key(rows: DataFrame, key: str, version: str) -> DataFrame:
 
 
 def repeatable_sample(rows: DataFrame, key: str, n: int) -> DataFrame:
-    """The ``n`` rows with the least SHA-1 of a unique text key: the same in every run and engine."""
+    """The ``n`` rows with the least SHA-1 of a unique text key, which are the same in every run."""
     return rows.orderBy(hash_key(F.col(key))).limit(n)
 
 

@@ -29,7 +29,7 @@ class LinearFit:
 
 
 def least_squares(rows: DataFrame, features: Sequence[str], target: str) -> LinearFit | None:
-    """Fit ``target`` on a handful of non-null features without a penalty; None if there are no rows.
+    """Fit ``target`` on a few non-null features without a penalty; None if there are no rows.
 
     Only the matrix of cross products leaves the cluster. With constant or collinear features, where
     MLlib falls back on an iterative approximation, this still returns one of the exact best fits.

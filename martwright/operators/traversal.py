@@ -128,5 +128,5 @@ def _cluster_within_tasks(edges: DataFrame) -> DataFrame:
             left, right = root[left[apart]], root[right[apart]]
         yield pa.record_batch({"element_id": ids, "root": ids[root]})
 
-    ends = _both_directions(edges).select(F.col("src_id").cast("bigint"), F.col("dst_id").cast("bigint"))
+    ends = _both_directions(edges).selectExpr("bigint(src_id) src_id", "bigint(dst_id) dst_id")
     return ends.hint("rebalance", "src_id").mapInArrow(cluster, "element_id bigint, root bigint")

@@ -22,7 +22,7 @@ from martwright.sources.warehouse import Layer
 
 @dataclass(frozen=True)
 class Admission:
-    """The outcome of an offer: ``verdicts`` of ``(app_id, accepted)``, and rows inserted by table."""
+    """What became of an offer: ``(app_id, accepted)`` verdicts, and the rows inserted by table."""
 
     verdicts: DataFrame
     inserted: dict[str, int]
@@ -36,14 +36,15 @@ def judge_offer(stored: Tables, offered: Tables) -> DataFrame:
     """
     links = offered["apps_categories"].select("app_id", "category_id").dropna(subset="category_id")
     categories = stored["categories"].select(F.col("id").alias("category_id")).distinct()
+    stray_links = balanced_join(links, categories, "category_id", "left_anti")
     plans = offered["pricing_plans"].select("app_id", "id")
     plan_ids = stored["pricing_plans"].select("id").union(plans.select("id"))
     unshared_plan_ids = plan_ids.groupBy("id").count().where("count = 1").select("id")
 
     lines = {name: offered[name].select(column) for name, column in APP_COLUMNS.items()}
     faults = {
-        "id taken": lines["apps"].distinct().join(stored["apps"].select("id").distinct(), "id", "left_semi"),
-        "unknown category": balanced_join(links, categories, "category_id", "left_anti").select("app_id"),
+        "id taken": lines["apps"].distinct().join(stored["apps"].select("id").distinct(), "id"),
+        "unknown category": stray_links.select("app_id"),
         "bad plan id": balanced_join(plans, unshared_plan_ids, "id", "left_anti").select("app_id"),
     }
     findings = {finding: rows.toDF("app_id") for finding, rows in {**lines, **faults}.items()}
@@ -80,7 +81,7 @@ def add_apps(layer: Layer, offered: Tables, resume: bool = False) -> Admission:
 
 
 def with_part_counts(apps: DataFrame, stored: Tables) -> DataFrame:
-    """Add to each unique ``app_id`` its stored ``links``, ``benefits``, ``plans`` and ``features``."""
+    """Count the stored ``links``, ``benefits``, ``plans`` and ``features`` of each ``app_id``."""
     parts = {
         "links": stored["apps_categories"],
         "benefits": stored["key_benefits"],
@@ -102,7 +103,7 @@ def scale_paid_prices(layer: Layer, factor: float) -> int:
 
 
 def delete_apps(layer: Layer, ids: DataFrame) -> dict[str, int]:
-    """Delete the apps with the given ``id`` and their parts, and return the rows deleted by table."""
+    """Delete the apps with a listed ``id`` and their parts; return the rows deleted by table."""
     return delete_with_children(layer, "apps", ids.select("id"), APP_PARTS)
 
 

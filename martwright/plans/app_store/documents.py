@@ -54,17 +54,21 @@ def build_collection(name: str, files: Tables) -> DataFrame:
         return files[name]
     if name == "category_apps":
         links = files["apps_categories"]
-        return subcollection(links, files["categories"], "category_id", files["apps"], "app_id", "app")
+        categories, apps = files["categories"], files["apps"]
+        return subcollection(links, categories, "category_id", apps, "app_id", field="app")
     documents = embed(files[name], "app_id", files["apps"], "id", "app")
     if name == "pricing_plan_features":
-        documents = embed(documents, "pricing_plan_id", files["pricing_plans"], "id", "pricing_plan")
+        plans = files["pricing_plans"]
+        documents = embed(documents, "pricing_plan_id", plans, "id", "pricing_plan", files[name])
     return documents if name in _KEYED_FILES else documents.withColumn("doc_id", random_key())
 
 
 def write_collections(files: Tables, collections: Layer, *names: str) -> dict[str, DataFrame]:
     """Write the named collections from :func:`current_files` and return them as stored."""
     return run_for_each(
-        collections.spark, names, lambda name: collections.replace(name, build_collection(name, files))
+        collections.spark,
+        names,
+        lambda name: collections.replace(name, build_collection(name, files)),
     )
 
 

@@ -89,7 +89,8 @@ def app_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the categories with their apps nested under them, and list both."""
-    return documents.categories_with_apps(_collections(spark, data_dir, "categories", "category_apps"))
+    collections = _collections(spark, data_dir, "categories", "category_apps")
+    return documents.categories_with_apps(collections)
 
 
 def review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,4 +170,5 @@ def _stored(spark: SparkSession, files: StoreRecords, names: Iterable[str]) -> L
 
 def _collections(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     files = documents.current_files(StoreRecords.read(spark, data_dir))
-    return documents.write_collections(files, documents.open_collections(Warehouse.scratch(spark)), *names)
+    collections = documents.open_collections(Warehouse.scratch(spark))
+    return documents.write_collections(files, collections, *names)

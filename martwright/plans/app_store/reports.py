@@ -22,7 +22,9 @@ def apps_by_category(categories: DataFrame, links: DataFrame, apps: DataFrame) -
     """Each category with each app linked to it, once however often the link repeats."""
     pairs = links.select("category_id", "app_id")
     titled = balanced_join(pairs, _category_titles(categories), "category_id").distinct()
-    details = apps.select(F.col("id").alias("app_id"), "title", "developer", "url", "rating", "reviews_count")
+    details = apps.select(
+        F.col("id").alias("app_id"), "title", "developer", "url", "rating", "reviews_count"
+    )
     listed = balanced_join(titled, details, "app_id", profile=pairs)
     return listed.select("category_id", "category_title", *details.columns)
 
@@ -41,11 +43,13 @@ def reconcile_categories(categories: DataFrame, links: DataFrame) -> DataFrame:
 
 def features_of_plans(features: DataFrame, plans: DataFrame, price_above: float) -> DataFrame:
     """The feature lines of the plans that cost more than ``price_above``, with that price."""
-    paid = plans.where(F.col("price") > price_above).select(F.col("id").alias("pricing_plan_id"), "price")
+    paid = plans.where(F.col("price") > price_above).selectExpr("id AS pricing_plan_id", "price")
     return balanced_join(features.drop("app_id"), paid, "pricing_plan_id")
 
 
-def reviews_by_author(reviews: DataFrame, apps: DataFrame, author: str, min_rating: float) -> DataFrame:
+def reviews_by_author(
+    reviews: DataFrame, apps: DataFrame, author: str, min_rating: float
+) -> DataFrame:
     """One author's reviews of the apps rated at least ``min_rating``, with those apps' details."""
     well_rated = apps.where(F.col("rating") >= min_rating).select(
         F.col("id").alias("app_id"), "title", "developer", "rating", "reviews_count"
@@ -71,7 +75,7 @@ def stale_figures(apps: DataFrame, reviews: DataFrame, rating_tolerance: float)
 
 
 def app_lines(stored: Tables) -> DataFrame:
-    """Every line that belongs to an app or one of its parts: ``record_no``, ``file_name``, ``app_id``."""
+    """The ``record_no``, ``file_name`` and ``app_id`` of every line of an app or of its parts."""
     lines = {
         name: stored[name].select("record_no", F.col(column).alias("app_id"))
         for name, column in APP_COLUMNS.items()
@@ -80,4 +84,4 @@ def app_lines(stored: Tables) -> DataFrame:
 
 
 def _category_titles(categories: DataFrame) -> DataFrame:
-    return categories.select(F.col("id").alias("category_id"), F.col("title").alias("category_title"))
+    return categories.selectExpr("id AS category_id", "title AS category_title")

@@ -102,7 +102,7 @@ def store_tables(source: Tables, layer: Layer, names: Iterable[str] = SCHEMAS) -
 
 
 def write_lookup_copies(source: Tables, layer: Layer) -> dict[str, DataFrame]:
-    """Write sorted copies, named like ``reviews_by_author``, that stand in for secondary indexes."""
+    """Write sorted copies, named like ``reviews_by_author``, that stand in for indexes."""
     lookups = [("reviews", "author"), ("reviews", "app_id"), ("apps", "rating")]
     copies = {
         f"{table}_by_{column}": cluster_by(source[table], [F.asc_nulls_first(column), "record_no"])

@@ -37,10 +37,12 @@ def load_report(export: PropertyGraph, stored: PropertyGraph) -> DataFrame:
     """The rows loaded and rejected: one line for the nodes and one for each exported edge type."""
 
     def tally(exported: DataFrame, loaded: DataFrame, *group: str) -> DataFrame:
-        both = union_labelled({"export": exported.select(*group), "store": loaded.select(*group)}, "seen_in")
+        sides = {"export": exported.select(*group), "store": loaded.select(*group)}
+        both = union_labelled(sides, "seen_in")
         kept = F.count_if(F.col("seen_in") == "store")
         rejected = F.count_if(F.col("seen_in") == "export") - kept
         return both.groupBy(*group).agg(kept.alias("loaded_rows"), rejected.alias("rejected_rows"))
 
     nodes = tally(export.nodes, stored.nodes).withColumn("edge_type", F.lit(None))
-    return union_labelled({"edge": tally(export.edges, stored.edges, "edge_type"), "node": nodes}, "kind")
+    edges = tally(export.edges, stored.edges, "edge_type")
+    return union_labelled({"edge": edges, "node": nodes}, "kind")

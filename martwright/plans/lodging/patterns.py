@@ -43,7 +43,8 @@ def count_edge_shapes(graph: PropertyGraph) -> DataFrame:
 def sample_elements(graph: PropertyGraph, n: int, seed: int) -> DataFrame:
     """``n`` random nodes and ``n`` random edges of an export, numbered within their ``kind``."""
     shown = ["element_id", "node_labels", "node_name", "src_id", "dst_id", "edge_type"]
-    whole = PropertyGraph(graph.nodes.select(shown), graph.edges.select(shown)).without_dangling_edges()
+    narrowed = PropertyGraph(graph.nodes.select(shown), graph.edges.select(shown))
+    whole = narrowed.without_dangling_edges()
     elements = {"node": whole.nodes, "edge": whole.edges}
     draws = {kind: random_draws(rows, "element_id", n, seed) for kind, rows in elements.items()}
     return union_labelled(draws, "kind")
@@ -72,7 +73,7 @@ def cheapest_in_neighborhood(graph: PropertyGraph, name: str, bedrooms: int, k:
 
 
 def first_review_authors(graph: PropertyGraph, listing_id: str, k: int) -> DataFrame:
-    """The users on the first ``k`` paths, by user name, from a user through a review to one listing.
+    """The users on the first ``k`` paths, by name, from a user through a review to one listing.
 
     Parallel edges into the listing are carried as a count until just ``k`` rows are left.
     """
@@ -99,7 +100,7 @@ def users_reaching_amenities(graph: PropertyGraph, first: str, second: str) -> D
     """The users who are three edges from each of two amenities, along paths that share no edge."""
     targets = [graph.labelled("Amenity", node_name=name) for name in (first, second)]
     users = reaching_both(graph, graph.labelled("User"), *targets)
-    return users.select("element_id", F.col("node_key").alias("user_id"), F.col("node_name").alias("user_name"))
+    return users.selectExpr("element_id", "node_key AS user_id", "node_name AS user_name")
 
 
 def top_amenities(graph: PropertyGraph, k: int) -> DataFrame:
@@ -122,7 +123,9 @@ def _cheapest(matches: DataFrame, listing_end: str, k: int) -> DataFrame:
     return matches.orderBy(*nulls_last("price", listing_end)).limit(k).select(*LISTING_DETAILS)
 
 
-def _most_listed(graph: PropertyGraph, edge_type: str, label: str, k: int, **group: str) -> DataFrame:
+def _most_listed(
+    graph: PropertyGraph, edge_type: str, label: str, k: int, **group: str
+) -> DataFrame:
     from_listings = graph.match(edge_type).leaving(graph.labelled("Listing")).rows
     counts = count_incoming(from_listings, graph.labelled(label), "listing_count", **group)
     return counts.orderBy(F.desc("listing_count"), *nulls_last(*group)).limit(k)

@@ -34,7 +34,8 @@ def graph_detach_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     never_available = has_label("Listing") & (F.col("availability_365") == 0)
     stored = reload_graph(read_export(spark, data_dir, whole_rows=True), layer)
     left = stored.detach(never_available).store(layer)
-    return left.nodes.unionByName(left.edges).select("element_id", "kind", "src_id", "dst_id", "edge_type")
+    elements = left.nodes.unionByName(left.edges)
+    return elements.select("element_id", "kind", "src_id", "dst_id", "edge_type")
 
 
 def graph_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +73,10 @@ def graph_listing_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_users_reaching_both(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All users with separate three-edge paths to a washer and a dryer; the first ten are logged."""
+    """All users with separate three-edge paths to a washer and a dryer. Logs the first ten."""
     users = patterns.users_reaching_amenities(read_export(spark, data_dir), "Washer", "Dryer")
     users = materialize(users, "users")
-    first_ten = users.select("user_id", "user_name").orderBy(*nulls_last("user_name", "user_id")).take(10)
+    first_ten = users.drop("element_id").orderBy(*nulls_last("user_name", "user_id")).take(10)
     logger.info("First users by name who reach both: %s", [tuple(user) for user in first_ten])
     return users
 
@@ -99,7 +100,8 @@ def graph_top_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hosting and reviewing edges separate each node from the listing ``LISTING_ID``."""
     graph = read_export(spark, data_dir)
-    return hop_distances(patterns.social_edges(graph), graph.labelled("Listing", node_key=LISTING_ID))
+    sources = graph.labelled("Listing", node_key=LISTING_ID)
+    return hop_distances(patterns.social_edges(graph), sources)
 
 
 def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:

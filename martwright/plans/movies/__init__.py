@@ -1 +1 @@
-"""The movie mart: a title catalog and regional cinema files, from raw dumps to published reports."""
+"""The movie mart: a title catalog and regional cinema files, from raw dumps to report views."""

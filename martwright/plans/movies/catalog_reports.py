@@ -15,7 +15,7 @@ CAST_CATEGORIES = ("actor", "actress")
 
 
 def longest_series(episodes: DataFrame, titles: DataFrame, more_than: int, k: int) -> DataFrame:
-    """The ``k`` series with the most episodes. An episode counts if it and its series are titles."""
+    """The ``k`` series with the most episodes. Episode and series must both be among the titles."""
     return (
         episodes.join(titles, "tconst", "left_semi")
         .groupBy("parent_tconst")
@@ -28,7 +28,7 @@ def longest_series(episodes: DataFrame, titles: DataFrame, more_than: int, k: in
 
 
 def rating_by_series_length(episodes: DataFrame, titles: DataFrame) -> DataFrame:
-    """Per number of episodes: how many series have it, their mean rating and that of their episodes."""
+    """Per number of episodes: the series that have it, their mean rating and their episodes'."""
     ratings = titles.select("tconst", "average_rating")
     series = (
         episodes.join(ratings, "tconst")
@@ -61,7 +61,10 @@ def rating_by_adult_flag(titles: DataFrame, started_after: int) -> DataFrame:
     return (
         titles.where(F.col("start_year") > started_after)
         .groupBy("is_adult")
-        .agg(F.avg("average_rating").alias("average_rating"), F.sum("num_votes").alias("total_attention"))
+        .agg(
+            F.avg("average_rating").alias("average_rating"),
+            F.sum("num_votes").alias("total_attention"),
+        )
     )
 
 
@@ -119,19 +122,24 @@ def people_per_region(aliases: DataFrame, credits: DataFrame) -> DataFrame:
     )
 
 
-def first_episode_credits(credits: DataFrame, episodes: DataFrame, category: str, k: int) -> DataFrame:
+def first_episode_credits(
+    credits: DataFrame, episodes: DataFrame, category: str, k: int
+) -> DataFrame:
     """The first ``k`` credits of one category on episodes, by billing order."""
     wanted = credits.where(F.col("category") == category)
     return balanced_join(wanted, episodes, "tconst").orderBy("ordering", "tconst").limit(k)
 
 
-def first_regional_credits(credits: DataFrame, aliases: DataFrame, region: str, k: int) -> DataFrame:
-    """The first ``k`` pairs of a credit and an alias of its title in one region, by billing order."""
+def first_regional_credits(
+    credits: DataFrame, aliases: DataFrame, region: str, k: int
+) -> DataFrame:
+    """The ``k`` top-billed pairs of a credit and an alias of its title in one region."""
     billed = credits.withColumnRenamed("ordering", "credit_ordering")
     regional = aliases.where(F.col("region_code") == region).withColumnsRenamed(
         {"title_id": "tconst", "ordering": "alias_ordering", "title": "alias_title"}
     )
-    pairs = first_matches(billed, regional, "tconst", ["credit_ordering", "tconst", "alias_ordering"], k)
+    order = ["credit_ordering", "tconst", "alias_ordering"]
+    pairs = first_matches(billed, regional, "tconst", order, k)
     return pairs.select(*regional.columns, *billed.drop("tconst").columns)
 
 
@@ -162,7 +170,8 @@ def rating_by_contributor(
         return rated.select(person.alias("nconst"), *figures)
 
     roles = _cast_roles(credits)
-    cast = balanced_join(roles.distinct(), rated.select("tconst", *figures), "tconst", profile=roles)
+    ratings = rated.select("tconst", *figures)
+    cast = balanced_join(roles.distinct(), ratings, "tconst", profile=roles)
     contributions = {
         "director": listed_in("directors"),
         "writer": listed_in("writers"),

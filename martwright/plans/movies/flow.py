@@ -78,7 +78,7 @@ def publish_one_report(staged: Tables, warehouse: Warehouse, view: str) -> DataF
 def _audit(
     layer: Layer, keys: PrimaryKeys, references: Sequence[ForeignKey], audit: Layer, table: str
 ) -> None:
-    """Record each table's rows and distinct keys in an audit table; raise if a reference dangles."""
+    """Store each table's rows and distinct keys as an audit table; raise if a reference dangles."""
     checks = [lambda: require_integrity(layer, foreign_keys=references)]
     if table not in audit:
         checks.append(lambda: audit.create(table, key_uniqueness(layer, keys)))

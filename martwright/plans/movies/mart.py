@@ -60,7 +60,9 @@ FOREIGN_KEYS = (
     ForeignKey("episode_title", "episode", "tconst", "title", "tconst"),
     ForeignKey("episode_parent", "episode", "parent_tconst", "title", "tconst"),
     ForeignKey("alias_title", "title_akas", "title_id", "title", "tconst"),
-    ForeignKey("actress_debut", "actresses", "debut_title", "films", "title", parent_is_unique=False),
+    ForeignKey(
+        "actress_debut", "actresses", "debut_title", "films", "title", parent_is_unique=False
+    ),
 )
 
 CREDIT_COLUMNS = ("tconst", "ordering", "nconst", "category", "job")
@@ -74,7 +76,8 @@ def listed_titles(staging: Tables) -> DataFrame:
 def consolidate_titles(staging: Tables) -> DataFrame:
     """Join basics to crew, which a title must have, and to ratings, which it may lack."""
     basics = _with_integers(staging["title_basics"], "start_year", "end_year", "runtime_minutes")
-    return basics.join(staging["title_crew"], "tconst").join(staging["title_ratings"], "tconst", "left")
+    crew, ratings = staging["title_crew"], staging["title_ratings"]
+    return basics.join(crew, "tconst").join(ratings, "tconst", "left")
 
 
 def type_people(people: DataFrame) -> DataFrame:

@@ -9,7 +9,12 @@ from martwright.concurrency import run_for_each
 from martwright.functions.dates import date_from_parts, day_ordinal, month_number
 from martwright.functions.text import first_word, last_word, second_word
 from martwright.operators.dimensions import build_dimension, explode_list, rekey_links
-from martwright.operators.integrity import ForeignKey, drop_orphans, parents_first, require_integrity
+from martwright.operators.integrity import (
+    ForeignKey,
+    drop_orphans,
+    parents_first,
+    require_integrity,
+)
 from martwright.operators.joins import balanced_join
 from martwright.operators.unions import union_labelled
 from martwright.sources.tables import Tables, conform
@@ -17,7 +22,8 @@ from martwright.sources.text_log import append_and_log
 from martwright.sources.warehouse import Layer
 
 SCHEMAS = {
-    "people": "nconst string, first_name string, last_name string, birth_year bigint, death_year bigint",
+    "people": """nconst string, first_name string, last_name string, birth_year bigint,
+        death_year bigint""",
     "films": """title string, director string, release_month bigint, release_date date,
         numerical_date bigint""",
     "actors": "first_name string, last_name string, height_in_cm bigint",
@@ -40,7 +46,7 @@ PRIMARY_KEYS = {
     "genre_join": ["genre_id", "tconst"],
 }
 
-DEBUT = ForeignKey("actress_debut", "actresses", "debut_title", "films", "title", parent_is_unique=False)
+DEBUT = ForeignKey("debut", "actresses", "debut_title", "films", "title", parent_is_unique=False)
 LINK_GENRE = ForeignKey("link_genre", "genre_join", "genre_id", "genre", "genre_id")
 FOREIGN_KEYS = (DEBUT, LINK_GENRE)
 
@@ -108,9 +114,11 @@ def normalized_rows(name: str, mart: Tables, normalized: Tables) -> DataFrame:
 
 
 def store(layer: Layer, name: str, rows: DataFrame, log_folder: str | None = None) -> DataFrame:
-    """Create or append to a table under its declared schema, with a text log if a folder is given."""
+    """Create or append to a table under its declared schema, and log the rows if given a folder."""
     typed = conform(rows, SCHEMAS[name])
-    return append_and_log(layer, name, typed, log_folder) if log_folder else layer.append(name, typed)
+    if log_folder is None:
+        return layer.append(name, typed)
+    return append_and_log(layer, name, typed, log_folder)
 
 
 def normalize_mart(

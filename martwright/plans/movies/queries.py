@@ -43,7 +43,7 @@ def movie_mart_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         "rating_by_month": "release_month",
     }
     means = {
-        view: reports.view(view).select(F.col(key).cast("string").alias("group_key"), "average_rating")
+        view: reports.view(view).selectExpr(f"string({key}) AS group_key", "average_rating")
         for view, key in groups.items()
     }
     return union_labelled(means, "view_name")
@@ -116,7 +116,8 @@ def people_change_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a roster of people, reconcile it with the credits and return what is left of it."""
     raw, layer = ParquetInputs(spark, data_dir), Warehouse.scratch(spark).layer("roster")
     roster.create_roster(layer, raw["name_basics"])
-    affected = roster.reconcile_roster(layer, raw["title_principals"], datetime(2021, 2, 2, 4, 22, 40))
+    stamp = datetime(2021, 2, 2, 4, 22, 40)
+    affected = roster.reconcile_roster(layer, raw["title_principals"], stamp)
     logger.info("Roster rows changed: %s", affected)
     return layer[roster.TABLE]
 
@@ -129,7 +130,8 @@ def normalize_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, warehouse = ParquetInputs(spark, data_dir), Warehouse.scratch(spark)
     mart = {name: Mart(raw)[name] for name in ("name_basics", "films", "actors", "actresses")}
     layer = warehouse.layer("normalized")
-    normalize.normalize_mart({**mart, "title": listed_titles(raw)}, layer, run_folder(warehouse.log_folder))
+    log_folder = run_folder(warehouse.log_folder)
+    normalize.normalize_mart(mart | {"title": listed_titles(raw)}, layer, log_folder)
     require_integrity(layer, foreign_keys=normalize.FOREIGN_KEYS)
     return key_uniqueness(layer, normalize.PRIMARY_KEYS)
 
@@ -192,7 +194,8 @@ def crew_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def credits_of_sampled_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a repeatable sample of 500 people with all of their mart credits."""
     mart, warehouse = Mart(ParquetInputs(spark, data_dir)), Warehouse.scratch(spark)
-    return trial.sample_people_with_credits(mart, warehouse.layer("sample"), run_folder(warehouse.log_folder))
+    log_folder = run_folder(warehouse.log_folder)
+    return trial.sample_people_with_credits(mart, warehouse.layer("sample"), log_folder)
 
 
 # Published views
@@ -239,7 +242,8 @@ def rating_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def longest_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten longest series of more than ten episodes."""
     raw = ParquetInputs(spark, data_dir)
-    return catalog_reports.longest_series(raw["title_episode"], listed_titles(raw), more_than=10, k=10)
+    episodes, titles = raw["title_episode"], listed_titles(raw)
+    return catalog_reports.longest_series(episodes, titles, more_than=10, k=10)
 
 
 def rating_by_series_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,7 +276,8 @@ def regions_by_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regions_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-rated regions that have more than 1,000 votes."""
-    return catalog_reports.best_rated_regions(_region_totals(spark, data_dir), more_votes_than=1000, k=10)
+    totals = _region_totals(spark, data_dir)
+    return catalog_reports.best_rated_regions(totals, more_votes_than=1000, k=10)
 
 
 def approx_people_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,13 +289,15 @@ def approx_people_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def episode_actor_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten top-billed actor credits on episodes."""
     raw = ParquetInputs(spark, data_dir)
-    return catalog_reports.first_episode_credits(raw["title_principals"], raw["title_episode"], "actor", k=10)
+    credits, episodes = raw["title_principals"], raw["title_episode"]
+    return catalog_reports.first_episode_credits(credits, episodes, category="actor", k=10)
 
 
 def regional_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten top-billed credits on titles with a French alias, beside that alias."""
     raw = ParquetInputs(spark, data_dir)
-    return catalog_reports.first_regional_credits(raw["title_principals"], raw["title_akas"], "FR", k=10)
+    credits, aliases = raw["title_principals"], raw["title_akas"]
+    return catalog_reports.first_regional_credits(credits, aliases, region="FR", k=10)
 
 
 def credits_with_optional_person(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,7 +309,8 @@ def credits_with_optional_person(spark: SparkSession, data_dir: str) -> DataFram
 def actor_filmography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every actor and actress with each title they played in."""
     raw = ParquetInputs(spark, data_dir)
-    return catalog_reports.filmography(raw["title_principals"], raw["name_basics"], raw["title_basics"])
+    credits, people, titles = raw["title_principals"], raw["name_basics"], raw["title_basics"]
+    return catalog_reports.filmography(credits, people, titles)
 
 
 def frequent_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,7 +330,8 @@ def rating_by_contributor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store titles and people as a graph and return each node with its degrees."""
-    graph = credit_graph(ParquetInputs(spark, data_dir)).store(Warehouse.scratch(spark).layer("graph"))
+    layer = Warehouse.scratch(spark).layer("graph")
+    graph = credit_graph(ParquetInputs(spark, data_dir)).store(layer)
     return graph.with_degrees().select(
         F.col("element_id").alias("node_id"),
         F.col("node_labels")[0].alias("node_label"),
@@ -380,7 +389,8 @@ def film_catalog_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_date_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether later regional films are rated better, or by more people."""
     mart = Mart(ParquetInputs(spark, data_dir))
-    return regional_reports.release_date_correlation(normalize.date_films(mart["films"]), mart["title"])
+    dated_films = normalize.date_films(mart["films"])
+    return regional_reports.release_date_correlation(dated_films, mart["title"])
 
 
 # Models
@@ -416,7 +426,8 @@ def _stored_mart_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
 
 def _stored_and_logged(name: str, rows: DataFrame) -> DataFrame:
     warehouse = Warehouse.scratch(rows.sparkSession)
-    return normalize.store(warehouse.layer("normalized"), name, rows, run_folder(warehouse.log_folder))
+    log_folder = run_folder(warehouse.log_folder)
+    return normalize.store(warehouse.layer("normalized"), name, rows, log_folder)
 
 
 def _genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def title_factors(staging: Tables) -> DataFrame:
     aliases = staging["title_akas"].where(F.col("region_code") != MISSING)
     related = {
         "regions": aliases.select("title_id", "region_code").distinct().select("title_id"),
-        "people": staging["title_principals"].select("tconst", "nconst").distinct().select("tconst"),
+        "people": staging["title_principals"].select("tconst", "nconst").distinct().drop("nconst"),
         "episodes": staging["title_episode"].select("parent_tconst"),
     }
     counts = (
@@ -70,7 +70,8 @@ def factor_weights(factors: DataFrame) -> DataFrame:
     weights = {"intercept": fit.intercept, **fit.weights} if fit else {}
     title_count = fit.row_count if fit else 0
     rows = [(factor, weights.get(factor), title_count) for factor in ("intercept", *FACTORS)]
-    return summary_table(factors.sparkSession, rows, "factor string, weight double, title_count bigint")
+    schema = "factor string, weight double, title_count bigint"
+    return summary_table(factors.sparkSession, rows, schema)
 
 
 def predict_ratings(
@@ -85,7 +86,10 @@ def predict_ratings(
     """
     known_rating = F.when(~held_out, F.col("average_rating"))
     titles = titles.select(
-        "tconst", "average_rating", known_rating.alias("known_rating"), _own_traits().alias("traits")
+        "tconst",
+        "average_rating",
+        known_rating.alias("known_rating"),
+        _own_traits().alias("traits"),
     )
     titles = materialize(titles, "titles")
     mean = titles.agg(F.avg("known_rating")).first()[0]
@@ -100,7 +104,7 @@ def predict_ratings(
     predictions = features.where("known_rating IS NULL").select(
         "tconst",
         F.col("average_rating").alias("actual_rating"),
-        F.least(F.greatest(estimate, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING)).alias("predicted_rating"),
+        _on_the_scale(estimate).alias("predicted_rating"),
     )
     return predictions, _held_out_error(predictions, mean)
 
@@ -125,7 +129,8 @@ def _traits(titles: DataFrame, credits: DataFrame, aliases: DataFrame) -> DataFr
         "cast": credits.where(F.col("category").isin(*CAST_CATEGORIES)).select("tconst", "nconst"),
         "region": aliases.select("title_id", "region_code"),
     }
-    linked = union_labelled({kind: r.toDF("tconst", "trait") for kind, r in related.items()}, "kind")
+    related = {kind: rows.toDF("tconst", "trait") for kind, rows in related.items()}
+    linked = union_labelled(related, "kind")
     ratings = titles.select("tconst", "known_rating")
     linked = balanced_join(linked.distinct(), ratings, "tconst", profile=linked)
     return materialize(union_all([own, linked]).where(F.col("trait") != MISSING), "traits")
@@ -141,14 +146,22 @@ def _effects_per_title(traits: DataFrame, mean: float) -> DataFrame:
     )
     others = F.col("rated") - lift.isNotNull().cast("int")
     effect = F.zeroifnull((F.col("lift_sum") - F.zeroifnull(lift)) / (others + PRIOR_TITLES))
+
+    def mean_effect(kind: str) -> Column:
+        return F.avg(F.when(F.col("kind") == kind, F.col("effect"))).alias(kind)
+
     return (
         balanced_join(traits, totals, ["kind", "trait"], "left")
         .select("tconst", "kind", effect.alias("effect"))
         .groupBy("tconst")
-        .agg(*(F.avg(F.when(F.col("kind") == kind, F.col("effect"))).alias(kind) for kind in TRAIT_KINDS))
+        .agg(*map(mean_effect, TRAIT_KINDS))
     )
 
 
+def _on_the_scale(rating: Column) -> Column:
+    return F.least(F.greatest(rating, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
+
+
 def _held_out_error(predictions: DataFrame, mean: float) -> HeldOutError:
     actual = F.col("actual_rating")
 

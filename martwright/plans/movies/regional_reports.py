@@ -47,7 +47,7 @@ def common_heights(actors: DataFrame, min_actors: int, k: int) -> DataFrame:
 
 
 def earliest_debuts(films: DataFrame, actresses: DataFrame, genre: str, k: int) -> DataFrame:
-    """The ``k`` earliest pairs of a film of one genre and an actress who debuted under its title."""
+    """The ``k`` earliest pairs of a film of one genre and an actress whose debut has its title."""
     order = ["release_year", "title", "director", "full_name", "height_in_cm"]
     order += ["release_month", "release_day", "cast_list"]
     debuts = actresses.withColumnRenamed("debut_title", "title")
@@ -56,7 +56,7 @@ def earliest_debuts(films: DataFrame, actresses: DataFrame, genre: str, k: int)
 
 
 def debut_match_counts(films: DataFrame, actresses: DataFrame, k: int) -> DataFrame:
-    """The ``k`` actress names whose debuts match the most film rows, counted without pairing them."""
+    """The ``k`` actress names whose debuts match the most film rows, counted without pairing."""
     namesakes = films.groupBy(F.col("title").alias("debut_title")).agg(F.count("*").alias("films"))
     debuts = actresses.select("full_name", "debut_title")
     return (
@@ -70,14 +70,15 @@ def debut_match_counts(films: DataFrame, actresses: DataFrame, k: int) -> DataFr
 
 def cast_list_matches(films: DataFrame, actors: DataFrame) -> DataFrame:
     """Each film with each known actor whom its cast list names, outer spaces aside."""
-    billed = films.select("title", "director", F.explode(list_items(F.col("cast_list"))).alias("item"))
+    items = F.explode(list_items(F.col("cast_list")))
+    billed = films.select("title", "director", items.alias("item"))
     billed = billed.select("title", "director", F.trim("item").alias("actor_name"))
     names = actors.select(F.trim("full_name").alias("actor_name")).where(F.col("actor_name") != "")
     return balanced_join(billed, names.distinct(), "actor_name", "left_semi").distinct()
 
 
 def title_match_histogram(films: DataFrame, titles: DataFrame) -> DataFrame:
-    """How many films have each number of ``catalog_matches``, the titles named exactly like them."""
+    """How many films have each number of ``catalog_matches``: titles named exactly like them."""
     per_name = films.groupBy("title").agg(F.count("*").alias("films"))
     namesakes = titles.groupBy(F.col("primary_title").alias("title")).count()
     return (

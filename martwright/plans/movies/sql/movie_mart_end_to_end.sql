@@ -15,8 +15,10 @@ films AS (
 ),
 dated AS (
     SELECT title, director,
-           list_position(['JAN', 'FEB', 'MAR', 'APR', 'MAY', 'JUN',
-                          'JUL', 'AUG', 'SEP', 'OCT', 'NOV', 'DEC'], release_month)::BIGINT AS month_no,
+           list_position(
+               ['JAN', 'FEB', 'MAR', 'APR', 'MAY', 'JUN', 'JUL', 'AUG', 'SEP', 'OCT', 'NOV', 'DEC'],
+               release_month
+           )::BIGINT AS month_no,
            CASE WHEN release_year BETWEEN 1 AND 9999
                 THEN try(make_date(release_year, month_no, release_day)) END AS release_date,
            release_year * 365 + (month_no - 1) * 30 + release_day AS numerical_date

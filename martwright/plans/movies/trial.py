@@ -44,7 +44,7 @@ def run_trial(mart: Mart, layer: Layer, log_folder: str, size: int = TRIAL_ROWS)
         "people": mart["name_basics"],
         "actors": mart["actors"],
         "films": mart["films"].dropna(subset=["release_month", "release_day"]),
-        "genres": mart["title"].where(F.col("average_rating").isNotNull()).select("tconst", "genres"),
+        "genres": mart["title"].where("average_rating IS NOT NULL").select("tconst", "genres"),
     }
 
     def store(name: str, rows: DataFrame) -> DataFrame:

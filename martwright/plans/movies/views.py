@@ -14,11 +14,13 @@ from martwright.sources.warehouse import Layer
 # The placeholders that name mart tables. All others name normalized tables.
 MART_TABLES = ("title", "title_akas")
 
+# Grouping by a struct makes Spark shuffle these totals afresh for the join that follows. Only then
+# can adaptive execution split a title that very many films or debuts share.
 _NAMESAKES = """
-    SELECT primary_title, count(*) AS titles, count(average_rating) AS rated,
+    SELECT name.primary_title, count(*) AS titles, count(average_rating) AS rated,
            sum(average_rating) AS rating_sum, sum(num_votes) AS votes
-    FROM {title}
-    GROUP BY primary_title
+    FROM (SELECT struct(primary_title) AS name, average_rating, num_votes FROM {title})
+    GROUP BY name
 """
 
 VIEWS = {

@@ -11,8 +11,8 @@ from martwright.sources.warehouse import Layer
 
 TABLE = "products"
 ID = "product_id"
-SCHEMA = """product_id string, code string, product_name string, categories string, packaging string,
-    manufacturing_places string, stores string, creator string, brands string,
+SCHEMA = """product_id string, code string, product_name string, categories string,
+    packaging string, manufacturing_places string, stores string, creator string, brands string,
     last_modified_t bigint"""
 
 

@@ -50,7 +50,8 @@ def products_by_place_and_store(spark: SparkSession, data_dir: str) -> DataFrame
     """The products made in Austin and sold by Halvrek Foods."""
     return (
         read_products(spark, data_dir)
-        .where((F.col("manufacturing_places") == "Austin, TX") & (F.col("stores") == "Halvrek Foods"))
+        .where(F.col("manufacturing_places") == "Austin, TX")
+        .where(F.col("stores") == "Halvrek Foods")
         .select("product_id", "code", "creator", "product_name", "brands")
     )
 

@@ -58,10 +58,11 @@ def first_customers_of_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_orders_with_optional_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each open order with each of its line items, or once with ``has_line`` false if it has none."""
+    """Each open order with each of its line items, or alone with ``has_line`` false."""
     tables = ParquetFolder(spark, data_dir, SCHEMAS)
     orders = tables["orders"].where(F.col("o_orderstatus") == "O").select("o_orderkey", "o_custkey")
-    lines = tables["lineitem"].withColumnRenamed("l_orderkey", "o_orderkey").withColumn("has_line", F.lit(True))
+    lines = tables["lineitem"].withColumnRenamed("l_orderkey", "o_orderkey")
+    lines = lines.withColumn("has_line", F.lit(True))
     return join_optional_children(orders, lines, "o_orderkey").fillna({"has_line": False})
 
 

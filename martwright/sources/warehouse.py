@@ -30,7 +30,7 @@ _IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 class Layer:
     """The tables and views of one catalog database, stored under one folder.
 
-    ``schemas`` declares table schemas by name. JSON tables need them, as their files carry no types.
+    ``schemas`` declares table schemas by name. JSON tables need them, as their files have no types.
     """
 
     def __init__(

@@ -18,11 +18,13 @@ class ReviewTotals:
     """Each app's review count, mean stars and latest review date, stored under ``location``."""
 
     # The mean is kept as a sum and a count, which add up across deliveries.
-    SCHEMA = "app_id string, reviews_count bigint, star_sum bigint, starred bigint, last_posted_at date"
+    SCHEMA = """app_id string, reviews_count bigint, star_sum bigint, starred bigint,
+        last_posted_at date"""
 
     def __init__(self, spark: SparkSession, location: str):
         self.checkpoint = join(location, "checkpoint")
-        self.table = RunningTable(spark, join(location, "totals"), self.SCHEMA, ["app_id"], _add_totals)
+        folder = join(location, "totals")
+        self.table = RunningTable(spark, folder, self.SCHEMA, ["app_id"], _add_totals)
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume counting the reviews in a stream of store records."""
@@ -52,7 +54,8 @@ class AppCollection:
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume applying the app lines in a stream of store records."""
-        lines = StoreRecords(records)["apps"].dropna(subset="id").withColumn("version_count", F.lit(1))
+        lines = StoreRecords(records)["apps"].dropna(subset="id")
+        lines = lines.withColumn("version_count", F.lit(1))
         return start_merging(lines, self.table.merge, self.checkpoint, interval)
 
     def read(self) -> DataFrame:
@@ -70,6 +73,9 @@ def _keep_newest(lines: DataFrame) -> DataFrame:
     line = F.struct(*lines.drop("id", "version_count").columns)
     return (
         lines.groupBy("id")
-        .agg(F.max_by(line, "record_no").alias("line"), F.sum("version_count").alias("version_count"))
+        .agg(
+            F.max_by(line, "record_no").alias("line"),
+            F.sum("version_count").alias("version_count"),
+        )
         .select("id", "line.*", "version_count")
     )

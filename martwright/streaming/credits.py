@@ -22,7 +22,8 @@ class CreditIntake:
     ``rejected``, with the reason. ``people`` and ``titles`` must have unique ids and stand still.
     """
 
-    SCHEMA = "tconst string, nconst string, ordering bigint, category string, job string, status string"
+    SCHEMA = """tconst string, nconst string, ordering bigint, category string, job string,
+        status string"""
 
     def __init__(self, spark: SparkSession, location: str, people: DataFrame, titles: DataFrame):
         self.checkpoint = join(location, "checkpoint")

@@ -22,7 +22,7 @@ def start_merging(
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Call ``merge(rows, batch_id)`` for each micro-batch, going on from where ``checkpoint`` stands.
+    """Call ``merge(rows, batch_id)`` for each micro-batch, from where ``checkpoint`` left off.
 
     With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped. Without one it
     ends once it has caught up, which suits a scheduled job.

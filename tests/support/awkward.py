@@ -13,18 +13,19 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-TEXTS = [
-    "plain", "Plain", " plain ", "", " ", "\\N", "\\", 'say "hi"', '"open', "a,b", "it's", "#1",
-    "tab\there", "one\ntwo", "one\r\ntwo", "end\r", 'slash\\"', "café", "café", "～",
-    "\U0001f3ac", "null", "long " * 1000,
-]
-NAMES = [
-    "Ana Bell", "Ana Maria Bell", "Ana Maria Cole", "Ana", "Ana  Bell", "Ana ", " Ana", "",
-    "Ana Bell", "Éva K", "Unknown", "unknown",
-]
-YEARS = ["2005", "1990", "1991", "2000", "2001", "\\N", "19??", " 2005", "+2005", "-5", "2005\n", ""]
-YEARS += ["02010", "9" * 18, "9" * 19, "٢٠٠٥"]
-FILM_TITLES = ["Dawn", "dawn", "Dawn ", "Dusk", "Noon", "", "\\N", "café", "café"]
+# One word in two Unicode forms, and two characters that UTF-16 sorts against their code points.
+LOOKALIKES = ["caf\N{LATIN SMALL LETTER E WITH ACUTE}", "cafe\N{COMBINING ACUTE ACCENT}"]
+HIGH_CHARACTERS = ["\N{FULLWIDTH TILDE}", "\N{CLAPPER BOARD}"]
+
+TEXTS = ["plain", "Plain", " plain ", "", " ", "\\N", "\\", 'say "hi"', '"open', "a,b", "it's"]
+TEXTS += ["#1", "tab\there", "one\ntwo", "one\r\ntwo", "end\r", 'slash\\"']
+TEXTS += [*LOOKALIKES, *HIGH_CHARACTERS, "null", "long " * 1000]
+NAMES = ["Ana Bell", "Ana Maria Bell", "Ana Maria Cole", "Ana", "Ana  Bell", "Ana ", " Ana", ""]
+NAMES += ["Ana\N{NO-BREAK SPACE}Bell", "Éva K", "Unknown", "unknown"]
+YEARS = ["2005", "1990", "1991", "2000", "2001", "\\N"]
+YEARS += ["19??", " 2005", "+2005", "-5", "2005\n", ""]
+YEARS += ["02010", "9" * 18, "9" * 19, "\N{ARABIC-INDIC DIGIT TWO}" * 4]
+FILM_TITLES = ["Dawn", "dawn", "Dawn ", "Dusk", "Noon", "", "\\N", *LOOKALIKES]
 PRICES = [9.5, 0.0, 5.0, 5.01, 4.0, -1.0, 1e-7, 1e300, math.inf, math.nan]
 
 LONG_COLUMNS = """is_adult num_votes ordering release_year release_day height_in_cm record_no
@@ -99,7 +100,8 @@ def _catalog(dice: Dice) -> dict[str, list[dict]]:
         "alias_attributes": TEXTS,
         "is_original_title": ["0", "1", "\\N"],
     }
-    roles = {"category": ["actor", "actress", "Actor", "self"], "job": TEXTS, "character_names": TEXTS}
+    categories = ["actor", "actress", "Actor", "self"]
+    roles = {"category": categories, "job": TEXTS, "character_names": TEXTS}
     return {
         "title_basics": [{"tconst": id_, **dice.row(**basics)} for id_ in most_of(titles, 0.9)],
         "title_crew": [
@@ -174,7 +176,8 @@ def _app_store(dice: Dice) -> dict[str, list[dict]]:
     categories = ["c1", "c2", "c3", "C1", "a/b", ""]
     plans = [f"plan{number}" for number in range(150)]
     details = {
-        **dict.fromkeys(["url", "developer", "developer_link", "icon", "description", "feature"], TEXTS),
+        **dict.fromkeys(["url", "developer", "developer_link", "icon"], TEXTS),
+        **dict.fromkeys(["description", "feature"], TEXTS),
         "title": ["Productivity", *TEXTS],
         "rating": [5.0, *PRICES],
         "reviews_count": [50, 0, 49, 1000],
@@ -197,10 +200,12 @@ def _app_store(dice: Dice) -> dict[str, list[dict]]:
                 category_id=categories,
                 pricing_plan_id=plans,
             )
-            lines.append({"file_name": file_name, "batch_no": batch_no, **references, **dice.row(**details)})
+            origin = {"file_name": file_name, "batch_no": batch_no}
+            lines.append(origin | references | dice.row(**details))
     lines += dice.choices(lines, k=40)
     dice.shuffle(lines)
-    return {"store_records": [{"record_no": number - 5, **line} for number, line in enumerate(lines)]}
+    records = [{"record_no": number, **line} for number, line in enumerate(lines, start=-5)]
+    return {"store_records": records}
 
 
 def _products(dice: Dice) -> dict[str, list[dict]]:
@@ -230,7 +235,8 @@ def _lodging(dice: Dice) -> dict[str, list[dict]]:
     elements = []
     for label, group in ids.items():
         for position, id_ in enumerate(group):
-            labels = [[label]] * 9 + [[label, "User"], ["Host", label, None, label], [], [label.lower()]]
+            labels = [[label]] * 9
+            labels += [[label, "User"], ["Host", label, None, label], [], [label.lower()]]
             node = dice.row(
                 node_labels=labels,
                 node_key=TEXTS + list(keys.values()),
@@ -260,9 +266,8 @@ def _lodging(dice: Dice) -> dict[str, list[dict]]:
         for _ in range(count):
             edge = {"src_id": dice.skewed(sources), "dst_id": dice.skewed(targets)}
             kind = "edge" if dice.random() < 0.98 else "Edge"
-            elements.append(
-                {"element_id": unused_ids.pop(), "kind": kind, **edge, **dice.row(edge_type=edge_types)}
-            )
+            edge |= dice.row(edge_type=edge_types)
+            elements.append({"element_id": unused_ids.pop(), "kind": kind, **edge})
     return {"lodging_graph": elements}
 
 
@@ -270,9 +275,10 @@ def _retail(dice: Dice) -> dict[str, list[dict]]:
     nations = range(12)
     lines = {"l_linenumber": [1, 2], "l_partkey": range(12), "l_suppkey": range(6)}
     return {
-        "region": [{"r_regionkey": key, "r_name": name} for key, name in enumerate(["AMERICA", "ASIA"])],
+        "region": [{"r_regionkey": 0, "r_name": "AMERICA"}, {"r_regionkey": 1, "r_name": "ASIA"}],
         "nation": [
-            {"n_nationkey": key, "n_name": f"NATION_{key}", "n_regionkey": key // 4} for key in range(10)
+            {"n_nationkey": key, "n_name": f"NATION_{key}", "n_regionkey": key // 4}
+            for key in range(10)
         ],
         "customer": [
             {"c_custkey": key, **dice.row(c_name=NAMES, c_nationkey=nations, c_mktsegment=TEXTS)}
@@ -284,5 +290,7 @@ def _retail(dice: Dice) -> dict[str, list[dict]]:
             {"o_orderkey": key, **dice.row(o_custkey=range(25), o_orderstatus=["O", "F", "o"])}
             for key in range(60)
         ],
-        "lineitem": [{"l_orderkey": dice.skewed(range(70)), **dice.row(**lines)} for _ in range(120)],
+        "lineitem": [
+            {"l_orderkey": dice.skewed(range(70)), **dice.row(**lines)} for _ in range(120)
+        ],
     }

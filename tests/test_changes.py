@@ -54,7 +54,8 @@ def test_children_go_with_their_parent_and_strays_stay(spark, layer):
     layer.create("features", spark.createDataFrame(features, "plan string"))
     children = [ForeignKey("feature_plan", "features", "plan", "plans", "id")]
     paid = layer["plans"].where("price > 0").select("id")
-    assert changes.delete_with_children(layer, "plans", paid, children) == {"plans": 1, "features": 2}
+    deleted = changes.delete_with_children(layer, "plans", paid, children)
+    assert deleted == {"plans": 1, "features": 2}
     assert_rows(layer["features"], features[2:])
 
 

@@ -60,7 +60,8 @@ def test_store_streams_catch_up_with_their_inbox(spark, awkward_dir, tmp_path):
 
 
 def test_streamed_credits_equal_those_of_the_mart_build(spark, awkward_dir, warehouse, tmp_path):
-    raw, inbox, home = ParquetInputs(spark, awkward_dir), str(tmp_path / "in"), str(tmp_path / "out")
+    raw = ParquetInputs(spark, awkward_dir)
+    inbox, home = str(tmp_path / "inbox"), str(tmp_path / "intake")
     mart = Mart(raw, warehouse.layer("mart"))
     mart.build(["title", "name_basics"])
     raw["title_principals"].repartition(3).write.parquet(inbox)

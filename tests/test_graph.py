@@ -128,7 +128,9 @@ def test_tables_become_one_graph_with_unique_edge_ids(spark, layer):
     people = NodeTable("Person", spark.sql("SELECT 1 AS id, 'Ana' AS n"), "id", {"name": "n"})
     films = NodeTable("Film", spark.sql("SELECT 1 AS id, 1999 AS y"), "id", {"year": "y"})
     roles = spark.createDataFrame([(1, 1), (1, 1), (1, 2), (None, 1)], "person int, film int")
-    edge_tables = [EdgeTable(kind, roles, people, "person", films, "film") for kind in ("IN", "SAW")]
+    edge_tables = [
+        EdgeTable(edge_type, roles, people, "person", films, "film") for edge_type in ("IN", "SAW")
+    ]
     graph_from_tables([people, films], edge_tables).store(layer)
 
     graph = PropertyGraph.load(layer)

@@ -1,7 +1,6 @@
 """Balanced joins give the rows of plain joins and keep a hot key out of any single task."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from martwright.operators.joins import SHARD, HotKeys, balanced_join, join_optional_children
 from tests.support.compare import assert_rows

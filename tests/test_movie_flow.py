@@ -12,6 +12,8 @@ from martwright.plans.movies.mart import SOURCES, Mart
 from martwright.plans.movies.staging import DelimitedInputs, ParquetInputs
 from martwright.sources.warehouse import Layer, Warehouse
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql
+from tests.support.plans import physical_plan
+from tests.support.sessions import NO_BROADCAST, configured
 
 
 def finished_tables(folder: Path) -> list[str]:
@@ -61,6 +63,29 @@ def test_no_view_is_published_over_dangling_references(spark, empty_dir, tmp_pat
     assert not spark.catalog.tableExists(f"{warehouse.name}_reports.rating_by_type")
 
 
+@pytest.mark.parametrize("view", ["rating_by_director", "rating_by_actress", "rating_over_time"])
+def test_views_split_a_title_that_a_third_of_the_rows_share(spark, view):
+    numbers = spark.range(90_000, numPartitions=16).selectExpr("id", "string(id) AS text")
+    titles = numbers.selectExpr("text primary_title", "id % 10 average_rating", "id num_votes")
+    named = numbers.selectExpr("*", "if(id % 3 = 0, '1', text) AS title")
+    tables = {
+        "title": titles,
+        "films": named.selectExpr("title", "text director", "id numerical_date", "id release_date"),
+        "actresses": named.selectExpr("title debut_title", "text first_name", "text last_name"),
+    }
+    # Spark calls a partition skewed at five times the median, which takes more than 8 partitions.
+    tiny_partitions = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with configured(spark, NO_BROADCAST | tiny_partitions):
+        report = spark.sql(views.VIEWS[view], **tables)
+        report.collect()
+    assert "skew=true" in physical_plan(report)
+
+
 @pytest.mark.parametrize("name", ["principals", "episode", "films", "title_akas", "actresses"])
 def test_a_mart_table_is_unchanged_by_its_own_job(spark, awkward_dir, layer, name):
     raw = ParquetInputs(spark, awkward_dir)

@@ -25,7 +25,8 @@ def test_first_matches_equal_the_head_of_the_whole_join(spark, seed, k):
     order = ["early", "key", "middle", "late"]
     lefts = spark.createDataFrame(left, "early int, key int, late int")
     rights = spark.createDataFrame(right, "key int, middle int")
-    assert_rows(first_matches(lefts, rights, "key", order, k).select(order), pairs[:k], ordered=True)
+    first = first_matches(lefts, rights, "key", order, k)
+    assert_rows(first.select(order), pairs[:k], ordered=True)
 
 
 def test_first_matches_refuse_an_order_that_they_cannot_prune(spark):

@@ -1,4 +1,4 @@
-"""Each query against the plain SQL that states its result, on ordinary, awkward and empty tables."""
+"""Each query against the plain SQL that states its result, on sample, awkward and empty tables."""
 
 import pytest
 
@@ -6,7 +6,8 @@ from martwright.plans.catalog import QUERIES, expected_sql
 from tests.support.compare import assert_matches_sql
 
 pytestmark = pytest.mark.parametrize(
-    "query", [pytest.param(query, id=name) for name, query in QUERIES.items() if expected_sql(query)]
+    "query",
+    [pytest.param(query, id=name) for name, query in QUERIES.items() if expected_sql(query)],
 )
 
 

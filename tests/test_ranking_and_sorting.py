@@ -23,7 +23,8 @@ from tests.support.sessions import NO_COALESCING, configured
 
 
 def test_one_whole_row_survives_per_key_with_nulls_last(spark):
-    rows = [("a", None, 1), ("a", 2, 9), ("a", 3, 0), (None, 5, 5), (None, 4, None), (None, 4, None)]
+    rows = [("a", None, 1), ("a", 2, 9), ("a", 3, 0)]
+    rows += [(None, 5, 5), (None, 4, None), (None, 4, None)]
     survivors = one_per_key(spark.createDataFrame(rows, "key string, x int, y int"), ["key"])
     assert_rows(survivors, [("a", 2, 9), (None, 4, None)])
     assert_rows(one_per_key(survivors, ["key"]), survivors.collect())

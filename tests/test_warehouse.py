@@ -111,7 +111,7 @@ def test_table_names_must_be_identifiers(spark, layer, name):
 def test_table_and_log_get_the_same_random_keys(spark, layer, tmp_path):
     logged = []
     for _ in range(2):
-        rows = spark.range(3).select(random_key().alias("key"), F.lit(None).cast("int").alias("gap"))
+        rows = spark.range(3).select(random_key().alias("key"), F.expr("int(NULL) AS gap"))
         folder = run_folder(str(tmp_path / "logs"))
         append_and_log(layer, "keys", rows, folder)
         shards = Path(folder, "keys").glob("part-*")
@@ -138,10 +138,14 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 def test_concurrent_actions_inherit_properties_and_outlive_a_failure(spark):
     context, seen = spark.sparkContext, []
+
+    def note_team():
+        seen.append(context.getLocalProperty("team"))
+
     context.setLocalProperty("team", "mart")
     try:
         with pytest.raises(ZeroDivisionError):
-            run_together(spark, lambda: 1 / 0, lambda: seen.append(context.getLocalProperty("team")))
+            run_together(spark, lambda: 1 / 0, note_team)
     finally:
         context.setLocalProperty("team", None)
     assert seen == ["mart"]
