@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,12 +19,13 @@ def run_for_each(
 ) -> dict[Item, Result]:
     """Call ``action`` on every item concurrently and return the results by item.
 
-    The threads inherit the caller's job group and scheduler pool. If an action fails, the others
-    still finish before the error is raised, so a rerun finds their work done.
+    The threads inherit the caller's job group, scheduler pool and context variables. If an action
+    fails, the others still finish before the error is raised, so a rerun finds their work done.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
         }
     return {item: future.result() for item, future in futures.items()}
 

@@ -2,7 +2,7 @@
 
 A pattern is built edge by edge, best begun at its most selective node::
 
-    graph.match("HOSTS").leaving(hosts).entering(listings, listing_name="node_name").rows
+    graph.edges_from(host, "HOSTS").entering(listings, listing_name="node_name").rows
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import balanced_join
 from martwright.operators.unions import union_all
+from martwright.sources.storage import measured
 from martwright.sources.warehouse import Layer
 
 
@@ -43,6 +44,11 @@ class EdgeMatch:
         starting_elsewhere = self._joined("src_id", nodes, "left_anti", {})
         return starting_elsewhere._joined("dst_id", nodes, "left_anti", {})
 
+    def measured(self) -> "EdgeMatch":
+        """The same match, with its size known to the joins that follow."""
+        rows = measured(self.rows, "matched-edges")
+        return EdgeMatch(rows, rows)
+
     def _joined(
         self, end: str, nodes: DataFrame, how: str, properties: Mapping[str, str]
     ) -> "EdgeMatch":
@@ -84,6 +90,18 @@ class PropertyGraph:
         ends = self.edges.where(F.col("edge_type").isin(*edge_types)).select("src_id", "dst_id")
         return EdgeMatch(ends, ends)
 
+    def edges_from(self, nodes: DataFrame, *edge_types: str) -> EdgeMatch:
+        """Begin a pattern with the edges that leave a selective choice of nodes.
+
+        The nodes and then their edges are measured. While they are few they are broadcast, and the
+        rest of the graph is scanned but not shuffled.
+        """
+        return self.match(*edge_types).leaving(_measured_ids(nodes)).measured()
+
+    def edges_into(self, nodes: DataFrame, *edge_types: str) -> EdgeMatch:
+        """Like :meth:`edges_from`, for the edges that enter the nodes."""
+        return self.match(*edge_types).entering(_measured_ids(nodes)).measured()
+
     def match_all(self) -> EdgeMatch:
         """Begin a pattern with every edge and all its columns."""
         return EdgeMatch(self.edges, self.edges)
@@ -94,7 +112,7 @@ class PropertyGraph:
 
     def detach(self, where: Column) -> "PropertyGraph":
         """The graph without the nodes for which the condition is true, and without their edges."""
-        kept_edges = self.match_all().avoiding(self.nodes.where(where)).rows
+        kept_edges = self.match_all().avoiding(_measured_ids(self.nodes.where(where))).rows
         return PropertyGraph(self.nodes.where(~where.eqNullSafe(True)), kept_edges)
 
     def with_degrees(self) -> DataFrame:
@@ -167,6 +185,16 @@ def graph_from_tables(
     )
 
 
+def detach_delete(layer: Layer, where: Column) -> PropertyGraph:
+    """Delete nodes from a stored graph together with their edges, and return what is left.
+
+    The edges go first, so a stop in between leaves none dangling and a rerun finishes the job.
+    """
+    left = PropertyGraph.load(layer).detach(where)
+    edges = layer.replace("edges", left.edges)
+    return PropertyGraph(layer.replace("nodes", left.nodes), edges)
+
+
 def has_label(label: str) -> Column:
     """Whether a node has the label; null for a node whose label list is null."""
     return F.array_contains("node_labels", label)
@@ -182,3 +210,7 @@ def count_incoming(edges: DataFrame, nodes: DataFrame, name: str, **group: str)
     per_node = edges.groupBy(F.col("dst_id").alias("element_id")).agg(F.count("*").alias(name))
     keys = (F.col(column).alias(alias) for alias, column in group.items())
     return per_node.join(nodes, "element_id").groupBy(*keys).agg(F.sum(name).alias(name))
+
+
+def _measured_ids(nodes: DataFrame) -> DataFrame:
+    return measured(nodes.select("element_id"), "nodes")

@@ -12,13 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwright.sizes import estimated_bytes, is_small, shuffle_partitions
+
 SHARD = "_shard"
 
 _SPREADABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
-# The search for hot keys samples about this much input, and at least this share of it.
-_PROFILE_BYTES = 8 * 2**20
-_MIN_PROFILE_FRACTION = 1e-3
+# The search for hot keys samples about this much input per shard, and at least this share of it.
+_SAMPLE_BYTES_PER_SHARD = 8 * 1024
+_MIN_SAMPLE_FRACTION = 1e-3
+# A key that the sample holds fewer times than this stands out by chance alone.
+_MIN_SIGHTINGS = 5
 
 
 @dataclass(frozen=True)
@@ -36,9 +40,9 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Run one job to find the hot keys, or none if the rows are too few to overload a task."""
-        shards = _settings(rows).numShufflePartitions()
+        shards = shuffle_partitions(rows.sparkSession)
         key_rows = rows.select(*keys)
-        hashes = [] if is_small(rows) else _frequent_hashes(key_rows, one_in=2 * shards)
+        hashes = [] if is_small(rows) else _frequent_hashes(key_rows, shards)
         return cls(key_rows.schema, hashes, shards)
 
     def __bool__(self) -> bool:
@@ -79,7 +83,7 @@ def balanced_join(
 ) -> DataFrame:
     """The rows of ``rows.join(lookup, on, how)``, with no hot key of ``rows`` sent to one task.
 
-    A lookup small enough for Spark to broadcast needs no help. Otherwise the hot keys are salted.
+    A join with a side small enough to broadcast needs no help. Otherwise the hot keys are salted.
     They are sought in ``profile`` if given: a cheaper DataFrame with similarly distributed keys.
 
     The result has the columns of ``rows``, in order, then the other columns of ``lookup``.
@@ -87,7 +91,8 @@ def balanced_join(
     if how not in _SPREADABLE_JOINS:
         raise ValueError(f"how must be one of {_SPREADABLE_JOINS}, not {how!r}")
     keys = _as_list(on)
-    hot = not is_small(lookup) and HotKeys.find(rows if profile is None else profile, keys)
+    both_large = not (is_small(lookup) or is_small(rows))
+    hot = both_large and HotKeys.find(rows if profile is None else profile, keys)
     joined = hot.join(rows, lookup, how) if hot else rows.join(lookup, keys, how)
     own = rows.columns
     return joined.select(*own, *(name for name in joined.columns if name not in own))
@@ -98,39 +103,44 @@ def join_optional_children(
 ) -> DataFrame:
     """Parents left-joined to their children, or full-outer-joined with ``keep_orphans``.
 
-    The children of a hot parent cannot be split inside an outer join. If there is such a parent,
-    the matches and the childless parents are found separately.
+    Inside an outer join, Spark can neither broadcast the parents nor split a hot parent's children.
+    Where either is called for, the matches and the childless parents are found separately.
     """
-    keys = _as_list(on)
+    keys, how = _as_list(on), "left" if keep_orphans else "inner"
     joined = parents.join(children, keys, "full" if keep_orphans else "left")
-    if not (hot := HotKeys.find(children, keys)):
+    if is_small(parents) and not is_small(children):
+        matches = children.join(parents, keys, how)
+    elif hot := HotKeys.find(children, keys):
+        matches = hot.join(children, parents, how)
+    else:
         return joined
-    matches = hot.join(children, parents, "left" if keep_orphans else "inner")
-    childless = parents.join(children.select(*keys).distinct(), keys, "left_anti")
+    named = narrowed_to(children.select(*keys), parents.select(*keys)).distinct()
+    childless = parents.join(named, keys, "left_anti")
     return childless.unionByName(matches, allowMissingColumns=True).select(joined.columns)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for the rows is within the session's broadcast threshold."""
-    return _estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
-
-
-def _frequent_hashes(keys: DataFrame, one_in: int) -> list[int]:
-    """The hashes of the keys that more than one in ``one_in`` sampled rows have."""
-    fraction = min(1.0, max(_MIN_PROFILE_FRACTION, _PROFILE_BYTES / (_estimated_bytes(keys) + 1)))
-    hashes = keys.select(F.xxhash64(*keys.columns).alias("key")).sample(fraction, seed=0)
-    # The grand total of the rollup has a null key and sorts first.
-    heaviest = hashes.rollup("key").count().orderBy(F.desc("count"), "key").take(one_in + 1)
-    return [key for key, count in heaviest[1:] if count * one_in > heaviest[0]["count"]]
-
+def narrowed_to(lookup: DataFrame, keys: DataFrame) -> DataFrame:
+    """A lookup cut down to the rows that some stored ``keys`` can match, where that is cheap.
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    Spark cannot broadcast the kept side of an outer join, however small, and would shuffle a large
+    lookup whole. Broadcasting just the keys first leaves only their matches to be shuffled.
+    """
+    if is_small(keys) and not is_small(lookup):
+        return lookup.join(keys, keys.columns, "left_semi")
+    return lookup
 
 
-def _settings(rows: DataFrame):
-    """The session's SQL settings as Spark has parsed them, with sizes in bytes."""
-    return rows.sparkSession._jsparkSession.sessionState().conf()
+def _frequent_hashes(keys: DataFrame, shards: int) -> list[int]:
+    """The hashes of the keys that fill more than half a shard's share of a sample."""
+    wanted = shards * _SAMPLE_BYTES_PER_SHARD / (estimated_bytes(keys) + 1)
+    sample = keys.sample(min(1.0, max(_MIN_SAMPLE_FRACTION, wanted)), seed=0)
+    counts = sample.select(F.xxhash64(*keys.columns).alias("key")).rollup("key").count()
+    # The grand total of the rollup has a null key and sorts first.
+    heaviest = counts.orderBy(F.desc("count"), "key").take(2 * shards + 1)
+    if not heaviest:
+        return []
+    half_a_share = heaviest[0]["count"] / (2 * shards)
+    return [key for key, count in heaviest[1:] if count > half_a_share and count >= _MIN_SIGHTINGS]
 
 
 def _as_list(on: str | Sequence[str]) -> list[str]:

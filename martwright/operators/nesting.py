@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import balanced_join
+from martwright.sources.storage import measured
 
 
 def embed(
@@ -39,7 +40,7 @@ def subcollection(
     once, and links with an unknown end vanish.
     """
     pairs = links.select(owner_reference, member_reference)
-    owner_ids = owners.select(F.col(id_column).alias(owner_reference))
+    owner_ids = measured(owners.select(F.col(id_column).alias(owner_reference)), "owners")
     owned = balanced_join(pairs, owner_ids, owner_reference, "left_semi").distinct()
     copies = _as_field(members, id_column, member_reference, field)
     return balanced_join(owned, copies, member_reference, profile=pairs)

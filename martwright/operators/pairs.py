@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import balanced_join
 from martwright.operators.ranking import first_per_group, nulls_last, one_per_key
-from martwright.sources.storage import materialize, materialize_counted
+from martwright.sizes import shuffle_partitions
+from martwright.sources.storage import materialize
 
 # Pairing a group of up to this many members costs a small constant per member.
 SMALL_GROUP = 32
@@ -85,20 +86,33 @@ def recurring_pairs(
     larger one. The single shared group that a pair may have sat out is looked up afterwards.
     """
     rows = memberships.select(F.col(group).alias("grp"), F.col(member).alias("member")).dropna()
-    links = materialize(rows.distinct(), "memberships")
-    sizes = links.groupBy("grp").agg(F.count("*").alias("size"))
-    large, large_count = materialize_counted(sizes.where(F.col("size") > small_group), "groups")
-
-    if large_count:
-        pairs = _count_shared_by_prefix(links, large, block_size)
+    if _groups_above(rows, small_group).isEmpty():
+        pairs = _count_shared_small_groups(rows)
     else:
-        pairs = _pair_up(links.toDF("grp", "first"), links.toDF("grp", "second"), ["grp"])
-        pairs = pairs.groupBy("first", "second").agg(F.count("*").alias("shared"))
+        links = materialize(rows.distinct(), "memberships")
+        large = materialize(_groups_above(links, small_group), "large-groups")
+        pairs = _count_shared_by_prefix(links, large, block_size)
     mirrored = F.struct(F.col("second").alias("first"), F.col("first").alias("second"))
     both_orders = F.inline(F.array(F.struct("first", "second"), mirrored))
     return pairs.where(F.col("shared") > 1).select(both_orders, "shared")
 
 
+def _groups_above(rows: DataFrame, size: int) -> DataFrame:
+    return rows.groupBy("grp").agg(F.count("*").alias("size")).where(F.col("size") > size)
+
+
+def _count_shared_small_groups(rows: DataFrame) -> DataFrame:
+    """The ``shared`` groups of every ``first < second``, once all groups are known to be small."""
+    rosters = _spread_out(rows, "grp").groupBy("grp").agg(F.collect_set("member").alias("members"))
+    return (
+        rosters.withColumn("first", F.explode("members"))
+        .select("first", F.explode("members").alias("second"))
+        .where(F.col("first") < F.col("second"))
+        .groupBy("first", "second")
+        .agg(F.count("*").alias("shared"))
+    )
+
+
 def _count_shared_by_prefix(links: DataFrame, large: DataFrame, block_size: int) -> DataFrame:
     """The ``shared`` groups of at least every ``first < second`` that share two or more."""
     sized = materialize(balanced_join(links, large, "grp", "left"), "sized-memberships")
@@ -121,7 +135,9 @@ def _count_shared_by_prefix(links: DataFrame, large: DataFrame, block_size: int)
     unchecked_group = F.when(one < other, one["grp"]).when(one >= other, other["grp"])
     unchecked_member = F.when(one < other, F.col("second")).otherwise(F.col("first"))
     candidates = (
-        _pair_up(firsts, seconds, ["grp", "block"])
+        _spread_out(firsts, "grp", "block")
+        .join(seconds, ["grp", "block"])
+        .where(F.col("first") < F.col("second"))
         .groupBy("first", "second", unchecked_group.alias("grp"), unchecked_member.alias("member"))
         .agg(F.count("*").alias("paired"))
         .where((F.col("paired") > 1) | F.col("grp").isNotNull())
@@ -131,8 +147,6 @@ def _count_shared_by_prefix(links: DataFrame, large: DataFrame, block_size: int)
     return checked.withColumn("shared", F.col("paired") + F.zeroifnull("missed"))
 
 
-def _pair_up(firsts: DataFrame, seconds: DataFrame, on: list[str]) -> DataFrame:
-    """Each unordered pair once. The output outgrows the input, so no partitions are merged."""
-    partitions = int(firsts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = firsts.repartition(partitions, *on).join(seconds, on)
-    return pairs.where(F.col("first") < F.col("second"))
+def _spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that pairing will multiply. A stated count keeps Spark from merging them."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

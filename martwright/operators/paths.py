@@ -12,11 +12,11 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.graph import EdgeMatch, PropertyGraph
+from martwright.operators.graph import PropertyGraph
 from martwright.operators.joins import balanced_join
 from martwright.operators.ranking import first_per_group
 from martwright.operators.unions import union_labelled
-from martwright.sources.storage import materialize
+from martwright.sources.storage import materialize, measured
 
 # The five other edges of a match cannot use up six of a node's last edges.
 _LAST_EDGES_PER_NODE = 6
@@ -35,11 +35,11 @@ def reaching_both(
     """
     targets = {"first": first_targets, "second": second_targets}
     goals = union_labelled({goal: n.select("element_id") for goal, n in targets.items()}, "goal")
-    paths = _three_edge_paths(graph, starts, goals)
+    paths = _three_edge_paths(graph, measured(goals, "goals"))
     return starts.join(_starts_of_disjoint_paths(paths), "element_id", "left_semi")
 
 
-def _three_edge_paths(graph: PropertyGraph, starts: DataFrame, goals: DataFrame) -> DataFrame:
+def _three_edge_paths(graph: PropertyGraph, goals: DataFrame) -> DataFrame:
     edges = graph.edges.select("element_id", "src_id", "dst_id")
 
     def prepend(steps: DataFrame, name: str, onward: DataFrame) -> DataFrame:
@@ -59,8 +59,7 @@ def _three_edge_paths(graph: PropertyGraph, starts: DataFrame, goals: DataFrame)
     endings = first_per_group(endings, ["src_id", "goal"], ["middle", "last"], _ENDINGS_PER_NODE)
     endings = materialize(from_real_nodes(endings), "path-endings")
 
-    openings = EdgeMatch(edges, edges).leaving(starts).rows
-    return prepend(openings, "opening", endings).where("opening NOT IN (middle, last)")
+    return prepend(edges, "opening", endings).where("opening NOT IN (middle, last)")
 
 
 def _starts_of_disjoint_paths(paths: DataFrame) -> DataFrame:

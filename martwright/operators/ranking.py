@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.keys import hash_key
 from martwright.operators.joins import balanced_join
-from martwright.sources.storage import materialize
+from martwright.sources.storage import measured
 
 Order = Sequence[Column | str]
 
@@ -63,7 +63,7 @@ def random_draws(rows: DataFrame, key: str, n: int, seed: int) -> DataFrame:
 
 def above_group_mean(rows: DataFrame, group: str, value: str) -> DataFrame:
     """The rows whose value exceeds the mean of their group. Null groups and values never do."""
-    valued = rows.where(F.col(value).isNotNull())
-    means = materialize(valued.groupBy(group).agg(F.avg(value).alias("_mean")), "means")
+    valued = measured(rows.where(F.col(value).isNotNull()), "valued")
+    means = measured(valued.groupBy(group).agg(F.avg(value).alias("_mean")), "means")
     excess = F.col(value) - F.col("_mean")
     return balanced_join(valued, means, group).where(excess > 10.0**-MEAN_DECIMALS).drop("_mean")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import balanced_join, join_optional_children
 from martwright.operators.unions import union_labelled
 from martwright.plans.app_store.tables import APP_COLUMNS
+from martwright.sources.storage import measured
 from martwright.sources.tables import Tables
 
 
@@ -51,10 +52,11 @@ def reviews_by_author(
     reviews: DataFrame, apps: DataFrame, author: str, min_rating: float
 ) -> DataFrame:
     """One author's reviews of the apps rated at least ``min_rating``, with those apps' details."""
+    written = measured(reviews.where(F.col("author") == author), "reviews")
     well_rated = apps.where(F.col("rating") >= min_rating).select(
         F.col("id").alias("app_id"), "title", "developer", "rating", "reviews_count"
     )
-    return balanced_join(reviews.where(F.col("author") == author), well_rated, "app_id")
+    return balanced_join(written, well_rated, "app_id")
 
 
 def stale_figures(apps: DataFrame, reviews: DataFrame, rating_tolerance: float) -> DataFrame:
@@ -84,4 +86,5 @@ def app_lines(stored: Tables) -> DataFrame:
 
 
 def _category_titles(categories: DataFrame) -> DataFrame:
-    return categories.selectExpr("id AS category_id", "title AS category_title")
+    titles = categories.selectExpr("id AS category_id", "title AS category_title")
+    return measured(titles, "categories")

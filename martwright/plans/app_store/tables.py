@@ -11,6 +11,7 @@ from martwright.operators.integrity import ForeignKey
 from martwright.operators.ranking import latest_per_key
 from martwright.operators.sorting import cluster_by
 from martwright.sources.delimited import CSV, read_declared
+from martwright.sources.storage import measured
 from martwright.sources.tables import ParquetFolder, Tables, column_names
 from martwright.sources.warehouse import Layer
 
@@ -69,8 +70,8 @@ class StoreRecords:
         return StoreRecords(self.records.where(F.col("batch_no") == 0))
 
     def later_deliveries(self) -> "StoreRecords":
-        """The records that came after the first load."""
-        return StoreRecords(self.records.where(F.col("batch_no") != 0))
+        """The records after the first load, set aside so that reading them often costs little."""
+        return StoreRecords(measured(self.records.where(F.col("batch_no") != 0), "deliveries"))
 
 
 def current(lines: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def count_hosted(graph: PropertyGraph, host_location: str) -> DataFrame:
 def cheapest_of_host(graph: PropertyGraph, host_id: str, k: int) -> DataFrame:
     """The ``k`` cheapest listings of one host."""
     host, listings = graph.labelled("Host", node_key=host_id), graph.labelled("Listing")
-    hosted = graph.match("HOSTS").leaving(host).entering(listings, **LISTING_DETAILS)
+    hosted = graph.edges_from(host, "HOSTS").entering(listings, **LISTING_DETAILS)
     return _cheapest(hosted.rows, "dst_id", k)
 
 
@@ -68,7 +68,7 @@ def cheapest_in_neighborhood(graph: PropertyGraph, name: str, bedrooms: int, k:
     """The ``k`` cheapest listings of one size in the neighborhoods of one name."""
     neighborhoods = graph.labelled("Neighborhood", node_name=name)
     listings = graph.labelled("Listing", bedrooms=bedrooms)
-    located = graph.match("IN_NEIGHBORHOOD").entering(neighborhoods)
+    located = graph.edges_into(neighborhoods, "IN_NEIGHBORHOOD")
     return _cheapest(located.leaving(listings, **LISTING_DETAILS).rows, "src_id", k)
 
 
@@ -77,11 +77,11 @@ def first_review_authors(graph: PropertyGraph, listing_id: str, k: int) -> DataF
 
     Parallel edges into the listing are carried as a count until just ``k`` rows are left.
     """
-    about = graph.match("REVIEWS").entering(graph.labelled("Listing", node_key=listing_id))
+    about = graph.edges_into(graph.labelled("Listing", node_key=listing_id), "REVIEWS")
     reviews = about.rows.groupBy(F.col("src_id").alias("element_id")).count()
-    reviews = reviews.join(graph.labelled("Review").select("element_id"), "element_id")
+    labelled = graph.labelled("Review").join(reviews, "element_id", "left_semi")
     written = (
-        graph.match("WROTE")
+        graph.edges_into(labelled, "WROTE")
         .entering(reviews, paths="count")
         .leaving(graph.labelled("User"), user_id="node_key", user_name="node_name")
     )

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.graph import has_label
+from martwright.operators.graph import detach_delete, has_label
 from martwright.operators.ranking import nulls_last
 from martwright.operators.traversal import connected_components, hop_distances
 from martwright.operators.unions import union_labelled
@@ -32,8 +32,8 @@ def graph_detach_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the listings that are never available, with their edges, and list what is left."""
     layer = Warehouse.scratch(spark).layer("graph")
     never_available = has_label("Listing") & (F.col("availability_365") == 0)
-    stored = reload_graph(read_export(spark, data_dir, whole_rows=True), layer)
-    left = stored.detach(never_available).store(layer)
+    reload_graph(read_export(spark, data_dir, whole_rows=True), layer)
+    left = detach_delete(layer, never_available)
     elements = left.nodes.unionByName(left.edges)
     return elements.select("element_id", "kind", "src_id", "dst_id", "edge_type")
 

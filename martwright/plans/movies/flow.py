@@ -33,8 +33,8 @@ def run_movie_flow(
     ``name``. The views are published only if no stored reference dangles.
     """
     warehouse = Warehouse(spark, output_folder, name)
-    staged, mart_layer, normalized, audit, reports = map(
-        warehouse.layer, ("staging", "mart", "normalized", "audit", "reports")
+    staged, mart_layer, normalized, audit = map(
+        warehouse.layer, ("staging", "mart", "normalized", "audit")
     )
     inputs = INPUT_FORMATS[input_format](spark, input_folder)
     staging.stage(inputs, staged, staged.lacking(staging.SCHEMAS))
@@ -49,8 +49,20 @@ def run_movie_flow(
         normalize_and_audit,
         lambda: _audit(mart_layer, PRIMARY_KEYS, FOREIGN_KEYS, audit, "mart_keys"),
     )
+    return publish_reports(warehouse)
+
+
+def is_finished(warehouse: Warehouse) -> bool:
+    """Whether a movie flow has built all its tables in a warehouse and they passed their audits."""
+    has_audits = "audit" in warehouse.layer_names()
+    return has_audits and not warehouse.layer("audit").lacking(["mart_keys", "normalized_keys"])
+
+
+def publish_reports(warehouse: Warehouse) -> Layer:
+    """Create or replace all seven views over a finished flow's tables and return their layer."""
+    mart, normalized, reports = map(warehouse.layer, ("mart", "normalized", "reports"))
     for view in views.VIEWS:
-        views.publish(view, mart_layer, normalized, reports)
+        views.publish(view, mart, normalized, reports)
     return reports
 
 
@@ -78,8 +90,10 @@ def publish_one_report(staged: Tables, warehouse: Warehouse, view: str) -> DataF
 def _audit(
     layer: Layer, keys: PrimaryKeys, references: Sequence[ForeignKey], audit: Layer, table: str
 ) -> None:
-    """Store each table's rows and distinct keys as an audit table; raise if a reference dangles."""
-    checks = [lambda: require_integrity(layer, foreign_keys=references)]
+    """Raise if a reference dangles, else store each table's rows and distinct keys as ``table``.
+
+    That table is the proof of a passed audit, so a resumed run does not repeat the work.
+    """
     if table not in audit:
-        checks.append(lambda: audit.create(table, key_uniqueness(layer, keys)))
-    run_together(layer.spark, *checks)
+        require_integrity(layer, foreign_keys=references)
+        audit.create(table, key_uniqueness(layer, keys))

@@ -1,6 +1,7 @@
 """The eight mart tables: consolidated, typed, deduplicated and free of orphans.
 
-Each table is one lazy plan over staging and is written once.
+Each table is one lazy plan over staging and is written once. Titles and people, which nearly
+everything else is joined to, are bucketed by their ids once they are too many to broadcast.
 """
 
 from collections.abc import Iterable
@@ -22,7 +23,7 @@ from martwright.operators.profiling import count_rows
 from martwright.operators.ranking import nulls_last, one_per_key
 from martwright.plans.movies.staging import staged
 from martwright.sources.tables import Tables
-from martwright.sources.warehouse import Layer
+from martwright.sources.warehouse import Buckets, Layer
 
 # Each mart table and the staging table that its rows come from.
 SOURCES = {
@@ -47,6 +48,9 @@ PRIMARY_KEYS = {
     "actresses": ["full_name"],
 }
 
+# The tables that the others refer to by a unique id, and that id.
+BUCKET_COLUMNS = {"title": "tconst", "name_basics": "nconst"}
+
 # The tables that are cut to one row per key, and the order in which the first row survives.
 # Repeated keys elsewhere are reported but kept.
 SURVIVOR_ORDER = {
@@ -76,7 +80,7 @@ def listed_titles(staging: Tables) -> DataFrame:
 def consolidate_titles(staging: Tables) -> DataFrame:
     """Join basics to crew, which a title must have, and to ratings, which it may lack."""
     basics = _with_integers(staging["title_basics"], "start_year", "end_year", "runtime_minutes")
-    crew, ratings = staging["title_crew"], staging["title_ratings"]
+    crew, ratings = staging["title_crew"], staged(staging, "title_ratings")
     return basics.join(crew, "tconst").join(ratings, "tconst", "left")
 
 
@@ -108,9 +112,11 @@ class Mart:
         # deduplication then sees fewer rows and can reuse the partitioning of the last join.
         references = _references_of(name)
         rows = drop_orphans(rows, self.parents(references) | parents, references)
-        if name in SURVIVOR_ORDER:
-            return one_per_key(rows, PRIMARY_KEYS[name], nulls_last(*SURVIVOR_ORDER[name]))
-        return rows
+        if name not in SURVIVOR_ORDER:
+            return rows
+        # Dumps come ordered by their first columns, so this order of the key is the fastest to sort.
+        key = [column for column in rows.columns if column in PRIMARY_KEYS[name]]
+        return one_per_key(rows, key, nulls_last(*SURVIVOR_ORDER[name]))
 
     def credits_of(self, people: DataFrame) -> DataFrame:
         """The mart credits of some of its people, with no work spent on anyone else's."""
@@ -134,9 +140,8 @@ class Mart:
 
     def build(self, names: Iterable[str] = SOURCES) -> None:
         """Write mart tables, parents before children, replacing earlier ones."""
-        layer = self.layer
         for batch in parents_first(names, FOREIGN_KEYS):
-            run_for_each(layer.spark, batch, lambda name: layer.replace(name, self.derive(name)))
+            run_for_each(self.layer.spark, batch, self._write)
 
     def verify(self, name: str) -> None:
         """Raise unless a stored table is as free of duplicates and orphans as promised."""
@@ -161,6 +166,11 @@ class Mart:
             "mart_rows",
         )
 
+    def _write(self, name: str) -> None:
+        column = BUCKET_COLUMNS.get(name)
+        buckets = Buckets.unless_small(self.source(name), column) if column else None
+        self.layer.replace(name, self.derive(name), buckets)
+
     def _is_stored(self, name: str) -> bool:
         return self.layer is not None and name in self.layer
 

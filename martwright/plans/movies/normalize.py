@@ -18,8 +18,8 @@ from martwright.operators.integrity import (
 from martwright.operators.joins import balanced_join
 from martwright.operators.unions import union_labelled
 from martwright.sources.tables import Tables, conform
-from martwright.sources.text_log import append_and_log
-from martwright.sources.warehouse import Layer
+from martwright.sources.text_log import append_and_log, write_text_shards
+from martwright.sources.warehouse import Buckets, Layer
 
 SCHEMAS = {
     "people": """nconst string, first_name string, last_name string, birth_year bigint,
@@ -113,12 +113,9 @@ def normalized_rows(name: str, mart: Tables, normalized: Tables) -> DataFrame:
     raise KeyError(f"No normalized table {name}")
 
 
-def store(layer: Layer, name: str, rows: DataFrame, log_folder: str | None = None) -> DataFrame:
-    """Create or append to a table under its declared schema, and log the rows if given a folder."""
-    typed = conform(rows, SCHEMAS[name])
-    if log_folder is None:
-        return layer.append(name, typed)
-    return append_and_log(layer, name, typed, log_folder)
+def store(layer: Layer, name: str, rows: DataFrame, log_folder: str) -> DataFrame:
+    """Create or append to a table under its declared schema, and log the same rows as text."""
+    return append_and_log(layer, name, conform(rows, SCHEMAS[name]), log_folder)
 
 
 def normalize_mart(
@@ -126,11 +123,16 @@ def normalize_mart(
 ) -> None:
     """Write the normalized tables that the layer still lacks, parents before children.
 
-    Finished tables are left alone, so running this again after a stop doubles no rows.
+    Finished tables are left alone, so running this again after a stop doubles no rows. The genre
+    links are bucketed like the titles, so the genre report joins the two without a shuffle.
     """
 
     def write(name: str) -> None:
-        store(layer, name, normalized_rows(name, mart, layer), log_folder)
+        rows = conform(normalized_rows(name, mart, layer), SCHEMAS[name])
+        buckets = Buckets.unless_small(mart["title"], "tconst") if name == "genre_join" else None
+        stored = layer.create(name, rows, buckets)
+        if log_folder:
+            write_text_shards(stored, log_folder, name)
 
     for batch in parents_first(layer.lacking(names), FOREIGN_KEYS):
         run_for_each(layer.spark, batch, write)

@@ -12,6 +12,7 @@ from martwright.operators.regression import least_squares
 from martwright.operators.unions import union_all, union_labelled
 from martwright.plans.movies.catalog_reports import CAST_CATEGORIES
 from martwright.plans.movies.mart import listed_titles
+from martwright.plans.movies.staging import staged
 from martwright.sources.storage import materialize
 from martwright.sources.tables import Tables, summary_table
 
@@ -49,7 +50,7 @@ def title_factors(staging: Tables) -> DataFrame:
     return (
         listed_titles(staging)
         .where(F.col("start_year").rlike(r"\A[0-9]{4}\z"))
-        .join(staging["title_ratings"], "tconst")
+        .join(staged(staging, "title_ratings"), "tconst")
         .join(counts, "tconst", "left")
         .fillna(0, list(related))
         .select(

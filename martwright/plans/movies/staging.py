@@ -44,8 +44,10 @@ DECLARED_DUMPS = {
 INFERRED_DUMPS = ("title_principals", "title_ratings")
 REGIONAL_FILES = ("films", "actors", "actresses")
 
-# The regional files' headers, once made identifiers, and the names that the mart gives them.
-REGIONAL_COLUMNS = {
+# The suppliers' headers, once made identifiers, and the names that the mart gives them.
+SUPPLIED_COLUMNS = {
+    "averageRating": "average_rating",
+    "numVotes": "num_votes",
     "Title": "title",
     "Director": "director",
     "Year": "release_year",
@@ -100,9 +102,9 @@ def stage(inputs: Tables, layer: Layer, names: Iterable[str] = SCHEMAS) -> dict[
 
 
 def staged(staging: Tables, name: str) -> DataFrame:
-    """A staging table under the column names and types of ``SCHEMAS``, however it was loaded."""
+    """A staging table with the names and types that the mart expects, however it was loaded."""
     rows = staging[name]
-    if name not in REGIONAL_FILES:
+    if name not in (*REGIONAL_FILES, "title_ratings"):
         return rows
-    renamed = rows.withColumnsRenamed(REGIONAL_COLUMNS).select(column_names(SCHEMAS[name]))
+    renamed = rows.withColumnsRenamed(SUPPLIED_COLUMNS).select(column_names(SCHEMAS[name]))
     return conform(renamed, SCHEMAS[name])

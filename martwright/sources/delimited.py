@@ -50,6 +50,9 @@ _TYPES = ("bigint", "double", "string")
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
+# One value that is no number settles a column as text. Most text columns show one this early.
+_OPENING_ROWS = 100
+
 
 def read_declared(spark: SparkSession, path: str, dialect: Dialect, schema: str) -> DataFrame:
     """Bind fields to the schema's columns by position, whatever the header calls them."""
@@ -68,9 +71,8 @@ def read_inferred(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame
     if len({name.lower() for name in names}) < len(names):
         raise ValueError(f"The headers of {path} do not give distinct column names: {names}")
     text = text.toDF(*names)
-    widest = text.agg(*(F.max(_type_rank(F.col(name))) for name in names)).first()
-    types = ["string" if rank is None else _TYPES[rank] for rank in widest]
-    return text.select([F.col(name).cast(data_type) for name, data_type in zip(names, types)])
+    types = _detect_types(text)
+    return text.select([F.col(name).cast(types.get(name, "string")) for name in names])
 
 
 def header_to_identifier(header: str) -> str:
@@ -78,6 +80,17 @@ def header_to_identifier(header: str) -> str:
     return re.sub(r"[^A-Za-z0-9]", "_", header)
 
 
+def _detect_types(text: DataFrame) -> dict[str, str]:
+    """The type of each column that may be numeric, from all its values. The others are text."""
+    ranks = text.select([_type_rank(F.col(name)).alias(name) for name in text.columns])
+    opening, string = ranks.take(_OPENING_ROWS), _TYPES.index("string")
+    unsettled = [name for name in text.columns if all(row[name] != string for row in opening)]
+    if not unsettled:
+        return {}
+    widest = ranks.agg(*map(F.max, unsettled)).first()
+    return {name: _TYPES[rank] for name, rank in zip(unsettled, widest) if rank is not None}
+
+
 def _type_rank(value: Column) -> Column:
     fits_bigint = value.rlike(_INTEGER) & value.try_cast("bigint").isNotNull()
     return (

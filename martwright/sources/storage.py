@@ -1,14 +1,27 @@
-"""Folders on the cluster's shared file system. Nothing here deletes or overwrites a file."""
+"""Folders on the cluster's shared file system.
+
+No file is ever overwritten, and only :func:`clearing_scratch` removes any.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from posixpath import join
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.sizes import is_small
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The write option that leaves a _SUCCESS file, even on a cluster that has switched them off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
+_folders_to_clear: ContextVar[list[str]] = ContextVar("folders_to_clear")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -27,13 +40,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path inside the shared folder that nothing has used yet."""
-    return join(shared_folder(spark), "martwright", f"{purpose}-{uuid.uuid4().hex}")
+    folder = join(shared_folder(spark), "martwright", f"{purpose}-{uuid.uuid4().hex}")
+    _folders_to_clear.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def clearing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders that the block itself made.
+
+    Results may still read from those folders, so write or show them inside the block.
+    """
+    made: list[str] = []
+    token = _folders_to_clear.set(made)
+    try:
+        yield
+    finally:
+        _folders_to_clear.reset(token)
+        for folder in made:
+            file_system, path = _resolve(spark, folder)
+            file_system.delete(path, True)
 
 
 def write_folder(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
     """Write rows to a folder that does not exist yet, mark it as committed, and read it back."""
-    marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    marked.save(folder, file_format)
+    rows.write.save(folder, file_format, **MARK_SUCCESS)
     return rows.sparkSession.read.load(folder, file_format, rows.schema)
 
 
@@ -58,6 +89,16 @@ def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     return write_counted(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def measured(rows: DataFrame, purpose: str) -> DataFrame:
+    """Rows whose size Spark knows well enough: :func:`materialize` them unless they are small.
+
+    Spark takes a filtered table to be as large as the whole. Once measured, the few rows that a
+    selective filter leaves are broadcast and the other side of their join is never shuffled. If
+    they turn out to be many, the join shuffles as usual.
+    """
+    return rows if is_small(rows) else materialize(rows, purpose)
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders directly inside ``folder``, sorted; none if it does not exist."""
     file_system, path = _resolve(spark, folder)

@@ -14,9 +14,9 @@ def run_folder(parent: str) -> str:
     return join(parent, datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ"))
 
 
-def write_text_shards(rows: DataFrame, folder: str) -> None:
-    """Write one JSON record per line, one shard per task, with null fields spelled out."""
-    rows.write.json(folder, ignoreNullFields=False)
+def write_text_shards(rows: DataFrame, log_folder: str, name: str) -> None:
+    """Write one JSON record per line, nulls spelled out, to shards under ``log_folder/name``."""
+    rows.write.json(join(log_folder, name), ignoreNullFields=False)
 
 
 def append_and_log(layer: Layer, name: str, rows: DataFrame, log_folder: str) -> DataFrame:
@@ -30,5 +30,5 @@ def append_and_log(layer: Layer, name: str, rows: DataFrame, log_folder: str) ->
         table = layer.append(name, added)
     else:
         added = table = layer.replace(name, rows)
-    write_text_shards(added, join(log_folder, name))
+    write_text_shards(added, log_folder, name)
     return table

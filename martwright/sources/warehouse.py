@@ -4,7 +4,7 @@ A layer is a catalog database of external tables. Spark cannot overwrite files t
 so a table is replaced by writing the next numbered folder and pointing the catalog at it::
 
     <warehouse>/<layer>/<table>/v000001
-    <warehouse>/<layer>/<table>/v000002
+    <warehouse>/<layer>/<table>/v000002-by-tconst-200    (in 200 buckets)
 
 The table is the last folder whose write finished. A job that stops halfway therefore leaves the
 previous rows in place, and a new session finds the tables again even without a lasting metastore.
@@ -12,21 +12,43 @@ Each table must have one writer at a time.
 """
 
 import hashlib
+import json
 import re
+import secrets
 from collections.abc import Iterable, Mapping
-from posixpath import join
+from dataclasses import dataclass
+from posixpath import basename, join
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from martwright.concurrency import run_for_each
+from martwright.sizes import is_small, shuffle_partitions
 from martwright.sources import storage
 from martwright.sources.tables import conform
 
-_VERSION_FOLDER = re.compile(r"v([0-9]+)")
+_VERSION_FOLDER = re.compile(r"v(?P<number>[0-9]+)(-by-(?P<column>\w+)-(?P<count>[0-9]+))?")
 _IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A table's files, hashed on one column so that joining or grouping by it shuffles nothing.
+
+    One task handles a whole bucket, so the column must not have hot values.
+    """
+
+    column: str
+    count: int
+
+    @classmethod
+    def unless_small(cls, rows: DataFrame, column: str) -> "Buckets | None":
+        """A bucket per shuffle partition, or None if joins can simply broadcast the column."""
+        if is_small(rows.select(column)):
+            return None
+        return cls(column, shuffle_partitions(rows.sparkSession))
+
+
 class Layer:
     """The tables and views of one catalog database, stored under one folder.
 
@@ -44,7 +66,7 @@ class Layer:
         self.spark = spark
         self.database = _identifier(database)
         self.location = storage.absolute(spark, location)
-        self.file_format = file_format
+        self.file_format = _identifier(file_format)
         self.schemas = schemas or {}
         self._registered: dict[str, tuple[str, StructType]] = {}
         spark.sql(
@@ -57,7 +79,15 @@ class Layer:
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table as it is now. Later changes to the table do not show in this DataFrame."""
-        return self._read(*self._attach(name))
+        folder, schema = self._attach(name)
+        if _buckets_of(folder):
+            return self.spark.table(self._qualified(name))
+        return self.spark.read.load(folder, self.file_format, schema)
+
+    def names(self) -> list[str]:
+        """The names of the stored tables."""
+        folders = filter(_IDENTIFIER.fullmatch, storage.subfolders(self.spark, self.location))
+        return [name for name in folders if name in self]
 
     def lacking(self, names: Iterable[str]) -> list[str]:
         """Those of the named tables that no write has finished yet."""
@@ -68,20 +98,25 @@ class Layer:
         self._attach(name)
         return self._qualified(name)
 
-    def create(self, name: str, rows: DataFrame) -> DataFrame:
+    def create(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Store rows as a new table and return it. Fails if the table exists."""
         if name in self:
             raise ValueError(f"Table {self.database}.{name} already exists")
-        return self.replace(name, rows)
+        return self.replace(name, rows, buckets)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Create or replace a table and return it. The rows may come from the table itself."""
         if name in self.schemas:
             rows = conform(rows, self.schemas[name])
-        folder = self._folder(name, max(self._versions(name), default=0) + 1)
-        stored = storage.write_folder(rows, folder, self.file_format)
-        self._register(name, folder, stored.schema)
-        return stored
+        folder = self._next_folder(name, buckets)
+        if buckets:
+            self._write_buckets(rows, folder, buckets)
+        else:
+            rows.write.save(folder, self.file_format, **storage.MARK_SUCCESS)
+        self._register(name, folder, rows.schema.toNullable())
+        stored = self[name]
+        # Empty buckets leave no file from which a later session could learn the columns.
+        return self.replace(name, stored) if buckets and not stored.inputFiles() else stored
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Create or replace several tables side by side."""
@@ -95,9 +130,13 @@ class Layer:
         if name not in self:
             return self.replace(name, rows)
         folder, schema = self._attach(name)
-        conform(rows, schema).write.save(folder, self.file_format, mode="append")
+        if _buckets_of(folder):
+            raise ValueError(f"Table {self.database}.{name} is bucketed and can only be replaced")
+        # Under a shared attempt id, Hadoop would also publish the tasks of a killed append.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        conform(rows, schema).write.save(folder, self.file_format, mode="append", **attempt)
         self.spark.catalog.refreshTable(self._qualified(name))
-        return self._read(folder, schema)
+        return self[name]
 
     def publish_view(self, name: str, query: str, replace: bool = True) -> DataFrame:
         """Publish a SQL query as a named view and return the view."""
@@ -111,49 +150,61 @@ class Layer:
 
     def superseded_folders(self, name: str) -> list[str]:
         """The folders older than the table's current one, for a retention job to clear."""
-        folders = [self._folder(name, version) for version in self._versions(name)]
-        current = self._current_folder(name)
+        folders, current = self._folders(name), self._current_folder(name)
         return folders[: folders.index(current)] if current else []
 
-    def _read(self, folder: str, schema: StructType | str | None) -> DataFrame:
-        return self.spark.read.load(folder, self.file_format, schema)
-
     def _qualified(self, name: str) -> str:
         return f"`{self.database}`.`{_identifier(name)}`"
 
-    def _folder(self, name: str, version: int) -> str:
-        return join(self.location, name, f"v{version:06d}")
-
-    def _versions(self, name: str) -> list[int]:
-        folders = storage.subfolders(self.spark, join(self.location, _identifier(name)))
-        return sorted(int(match[1]) for match in map(_VERSION_FOLDER.fullmatch, folders) if match)
+    def _folders(self, name: str) -> list[str]:
+        """The table's folders, finished or not, oldest first."""
+        home = join(self.location, _identifier(name))
+        versions = filter(_VERSION_FOLDER.fullmatch, storage.subfolders(self.spark, home))
+        return sorted((join(home, version) for version in versions), key=_number_of)
 
     def _current_folder(self, name: str) -> str | None:
-        newest_first = (self._folder(name, version) for version in reversed(self._versions(name)))
+        newest_first = reversed(self._folders(name))
         return next((f for f in newest_first if storage.is_committed(self.spark, f)), None)
 
+    def _next_folder(self, name: str, buckets: Buckets | None) -> str:
+        number = max(map(_number_of, self._folders(name)), default=0) + 1
+        layout = f"-by-{_identifier(buckets.column)}-{buckets.count}" if buckets else ""
+        return join(self.location, name, f"v{number:06d}{layout}")
+
+    def _write_buckets(self, rows: DataFrame, folder: str, buckets: Buckets) -> None:
+        """Write one file per bucket. Spark only does so for a table, so one is briefly declared."""
+        draft = self._qualified(f"draft_{secrets.token_hex(8)}")
+        writer = rows.repartition(buckets.count, buckets.column).write
+        writer = writer.bucketBy(buckets.count, buckets.column).sortBy(buckets.column)
+        writer.saveAsTable(draft, self.file_format, path=folder, **storage.MARK_SUCCESS)
+        self.spark.sql(f"DROP TABLE {draft}")
+
     def _attach(self, name: str) -> tuple[str, StructType]:
         """The table's folder and schema, after making sure that the catalog points there."""
         folder = self._current_folder(name)
         if folder is None:
             raise KeyError(f"No table {name} in {self.location}")
         if name not in self._registered or self._registered[name][0] != folder:
-            self._register(name, folder, self._read(folder, self.schemas.get(name)).schema)
+            stored = self.spark.read.load(folder, self.file_format, self.schemas.get(name))
+            self._register(name, folder, stored.schema)
         return self._registered[name]
 
     def _register(self, name: str, folder: str, schema: StructType) -> None:
-        """Point the catalog at a folder: in one step, unless the table's columns have changed."""
-        catalog, table = self.spark.catalog, self._qualified(name)
-        exists = catalog.tableExists(table)
-        # Dropping a managed table would delete files that someone else made.
-        if exists and catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and is not an external table")
-        if exists and self.spark.table(table).schema == schema:
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", args={"folder": folder})
-        else:
-            if exists:
+        """Point the catalog at a folder: in one step, unless columns or buckets have changed."""
+        table, buckets = self._qualified(name), _buckets_of(folder)
+        layout = f"CLUSTERED BY (`{buckets.column}`) INTO {buckets.count} BUCKETS" if buckets else ""
+        statement = f"CREATE TABLE {table} ({schema.toDDL()}) USING {self.file_format} {layout}"
+        if self.spark.catalog.tableExists(table):
+            known = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
+            # Dropping a managed table would delete files that someone else made.
+            if known["type"] != "EXTERNAL":
+                raise ValueError(f"{table} exists and is not an external table")
+            same_buckets = _buckets_of(known["location"]) == buckets
+            if same_buckets and self.spark.table(table).schema == schema:
+                statement = f"ALTER TABLE {table} SET"
+            else:
                 self.spark.sql(f"DROP TABLE {table}")
-            catalog.createTable(table, folder, self.file_format, schema)
+        self.spark.sql(f"{statement} LOCATION :folder", args={"folder": folder})
         self._registered[name] = (folder, schema)
 
 
@@ -167,6 +218,7 @@ class Warehouse:
         self.spark = spark
         self.location = storage.absolute(spark, location)
         self.name = name or f"warehouse_{hashlib.sha1(self.location.encode()).hexdigest()[:12]}"
+        self._layers: dict[str, Layer] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -178,15 +230,31 @@ class Warehouse:
         """Where the text logs of this warehouse's tables go."""
         return join(self.location, "logs")
 
+    def layer_names(self) -> list[str]:
+        """The names of the layers that have a folder here."""
+        folders = filter(_IDENTIFIER.fullmatch, storage.subfolders(self.spark, self.location))
+        return [name for name in folders if name != basename(self.log_folder)]
+
     def layer(
         self, name: str, file_format: str = "parquet", schemas: Mapping[str, str] | None = None
     ) -> Layer:
-        """Open a layer, creating its database if it is absent."""
-        location = join(self.location, name)
-        return Layer(self.spark, f"{self.name}_{name}", location, file_format, schemas)
+        """Open a layer, creating its database if it is absent. The first call sets its format."""
+        if name not in self._layers:
+            database, location = f"{self.name}_{name}", join(self.location, name)
+            self._layers[name] = Layer(self.spark, database, location, file_format, schemas)
+        return self._layers[name]
+
+
+def _number_of(folder: str) -> int:
+    return int(_VERSION_FOLDER.fullmatch(basename(folder))["number"])
+
+
+def _buckets_of(folder: str) -> Buckets | None:
+    match = _VERSION_FOLDER.fullmatch(basename(folder))
+    return Buckets(match["column"], int(match["count"])) if match and match["column"] else None
 
 
 def _identifier(name: str) -> str:
     if not _IDENTIFIER.fullmatch(name):
-        raise ValueError(f"Not a valid table or database name: {name!r}")
+        raise ValueError(f"Not a valid name in the catalog: {name!r}")
     return name

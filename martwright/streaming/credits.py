@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.concurrency import run_together
-from martwright.operators.joins import balanced_join
+from martwright.operators.joins import balanced_join, narrowed_to
 from martwright.operators.ranking import one_per_key
 from martwright.streaming.deliveries import start_merging
 from martwright.streaming.running_table import RunningTable
@@ -57,8 +57,10 @@ class CreditIntake:
         return self.accepted.read().unionByName(self.rejected.read())
 
     def _with_status(self, credits: DataFrame) -> DataFrame:
-        known = balanced_join(credits, self.people, "nconst", "left")
-        known = balanced_join(known, self.titles, "tconst", "left", profile=credits)
+        known = credits
+        for key, lookup in {"nconst": self.people, "tconst": self.titles}.items():
+            lookup = narrowed_to(lookup, credits.select(key))
+            known = balanced_join(known, lookup, key, "left", profile=credits)
         status = (
             F.when(F.isnull("person_known"), "unknown_person")
             .when(F.isnull("title_known"), "unknown_title")

@@ -17,8 +17,8 @@ from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators.joins import is_small
 from martwright.operators.unions import union_all
+from martwright.sizes import is_small
 from martwright.sources import storage
 from martwright.sources.tables import conform
 
@@ -83,6 +83,12 @@ class RunningTable:
         folder = join(self.location, f"{batch_id:012d}-{kind}-{uuid.uuid4().hex}")
         storage.write_folder(conform(content, self.schema), folder)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders older than the last snapshot, for a retention job to clear."""
+        live = self._live_folders()
+        names = filter(_FOLDER.fullmatch, storage.subfolders(self.spark, self.location))
+        return [join(self.location, name) for name in names if live and name < live[0]]
+
     def _combined(self, live: list[str], unwritten: DataFrame | None = None) -> DataFrame:
         """The snapshot with all changes applied."""
         snapshot = self._read(live[:1])
