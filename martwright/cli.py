@@ -4,23 +4,29 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.integrity import check_constraints
 from martwright.operators.profiling import count_rows
-from martwright.plans.app_store import documents, tables
+from martwright.plans.app_store import changes, documents, tables
 from martwright.plans.catalog import QUERIES
 from martwright.plans.lodging.loading import load_report, read_export, reload_graph
 from martwright.plans.movies import flow, staging, views
 from martwright.session import build_session
-from martwright.sources.warehouse import Warehouse
+from martwright.sources.storage import clearing_scratch
+from martwright.sources.warehouse import Layer, Warehouse
 from martwright.streaming.app_store import AppCollection, ReviewTotals
 from martwright.streaming.credits import CreditIntake
 from martwright.streaming.deliveries import read_deliveries
 
+Command = Callable[[SparkSession, Namespace], None]
+
+# A ready-made query keeps nothing, so its scratch tables stay out of any shared metastore.
+_PRIVATE_CATALOG = {"spark.sql.catalogImplementation": "in-memory"}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Parse the arguments and run the command that they name."""
+    """Parse the arguments, run the command that they name, and clear its scratch folders."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in QUERIES.items():
@@ -28,22 +34,36 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
-    options.run(SparkSession.getActiveSession() or build_session(), options)
+    settings = _PRIVATE_CATALOG if options.command == "query" else {}
+    spark = SparkSession.getActiveSession() or build_session(settings=settings)
+    with clearing_scratch(spark):
+        options.run(spark, options)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run one ready-made query on a folder of Parquet tables."""
-    result = QUERIES[options.query](spark, options.input)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=60)
+    _hand_over(QUERIES[options.query](spark, options.input), options)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run Spark SQL over a warehouse, whose tables and views are named <name>_<layer>.<table>."""
+    warehouse = _warehouse(spark, options)
+    for name in warehouse.layer_names():
+        is_json = name == documents.LAYER
+        (documents.open_collections(warehouse) if is_json else warehouse.layer(name)).register_all()
+    if flow.is_finished(warehouse):
+        flow.publish_reports(warehouse)
+    result = spark.sql(options.statement)
+    if options.store:
+        layer, table = options.store
+        result = warehouse.layer(layer).replace(table, result)
+    _hand_over(result, options)
 
 
 def _movie_flow(spark: SparkSession, options: Namespace) -> None:
     """Build or resume the movie mart and publish its report views."""
     reports = flow.run_movie_flow(
-        spark, options.input, options.output, name=options.name, input_format=options.format
+        spark, options.input, options.warehouse, name=options.name, input_format=options.format
     )
     for view in views.VIEWS:
         print(f"Published {reports.database}.{view}")
@@ -51,15 +71,46 @@ def _movie_flow(spark: SparkSession, options: Namespace) -> None:
 
 def _store_load(spark: SparkSession, options: Namespace) -> None:
     """Append the seven app store CSV files to their tables, and check the foreign keys."""
-    layer = Warehouse(spark, options.output, options.name).layer("store")
-    loaded = tables.bulk_load(options.input, layer, numbered=True)
+    loaded = tables.bulk_load(options.input, _store(spark, options), numbered=True)
     count_rows(loaded).show(truncate=False)
     check_constraints(loaded, tables.CONSTRAINTS).show(truncate=False)
 
 
+def _store_add_apps(spark: SparkSession, options: Namespace) -> None:
+    """Insert the new apps among some store records, each with all its parts or not at all."""
+    admission = changes.add_apps(_store(spark, options), _records(spark, options), options.resume)
+    admission.verdicts.groupBy("accepted").count().show()
+    print(f"Rows inserted: {admission.inserted}")
+
+
+def _store_add_reviews(spark: SparkSession, options: Namespace) -> None:
+    """Append the reviews among some store records, merge in their apps and recount those apps."""
+    layer, records = _store(spark, options), _records(spark, options)
+    apps = changes.append_reviews(layer, records["reviews"], records["apps"], options.resume)
+    print(f"Apps recounted: {apps.where('refreshed').count()}")
+
+
+def _store_delete_apps(spark: SparkSession, options: Namespace) -> None:
+    """Delete the apps that meet a condition, with their links, benefits, plans and features."""
+    layer = _store(spark, options)
+    chosen = tables.current(layer["apps"]).where(options.where)
+    print(f"Rows deleted: {changes.delete_apps(layer, chosen)}")
+
+
+def _store_reprice(spark: SparkSession, options: Namespace) -> None:
+    """Multiply the price of every paid plan."""
+    print(f"Plans updated: {changes.scale_paid_prices(_store(spark, options), options.factor)}")
+
+
+def _store_sort(spark: SparkSession, options: Namespace) -> None:
+    """Write sorted copies of reviews and apps for fast lookups by author, app and rating."""
+    layer = _store(spark, options)
+    count_rows(tables.write_lookup_copies(layer, layer)).show(truncate=False)
+
+
 def _store_documents(spark: SparkSession, options: Namespace) -> None:
     """Migrate the warehouse that store-load wrote to nested JSON collections."""
-    collections = documents.open_collections(Warehouse(spark, options.output, options.name))
+    collections = documents.open_collections(_warehouse(spark, options))
     documents.migrate(Warehouse(spark, options.input).layer("store"), collections)
     documents.count_documents(collections).show(truncate=False)
 
@@ -67,65 +118,103 @@ def _store_documents(spark: SparkSession, options: Namespace) -> None:
 def _graph_load(spark: SparkSession, options: Namespace) -> None:
     """Replace the stored lodging graph with an export."""
     export = read_export(spark, options.input)
-    stored = reload_graph(export, Warehouse(spark, options.output, options.name).layer("graph"))
+    stored = reload_graph(export, _warehouse(spark, options).layer("graph"))
     load_report(export, stored).show(truncate=False)
 
 
 def _stream_reviews(spark: SparkSession, options: Namespace) -> None:
     """Keep each app's review totals current from an inbox of store records."""
-    records = read_deliveries(spark, options.input, tables.RECORD_SCHEMA, options.files_per_batch)
-    ReviewTotals(spark, options.output).start(records, options.interval).awaitTermination()
+    records = read_deliveries(spark, options.inbox, tables.RECORD_SCHEMA, options.files_per_batch)
+    ReviewTotals(spark, options.home).start(records, options.interval).awaitTermination()
 
 
 def _stream_apps(spark: SparkSession, options: Namespace) -> None:
     """Keep the app collection current from an inbox of store records."""
-    records = read_deliveries(spark, options.input, tables.RECORD_SCHEMA, options.files_per_batch)
-    AppCollection(spark, options.output).start(records, options.interval).awaitTermination()
+    records = read_deliveries(spark, options.inbox, tables.RECORD_SCHEMA, options.files_per_batch)
+    AppCollection(spark, options.home).start(records, options.interval).awaitTermination()
 
 
 def _stream_credits(spark: SparkSession, options: Namespace) -> None:
     """Accept or reject an inbox of credits against the people and titles of a movie mart."""
     mart = Warehouse(spark, options.mart).layer("mart")
-    intake = CreditIntake(spark, options.output, mart["name_basics"], mart["title"])
+    intake = CreditIntake(spark, options.home, mart["name_basics"], mart["title"])
     schema = staging.SCHEMAS["title_principals"]
-    credits = read_deliveries(spark, options.input, schema, options.files_per_batch)
+    credits = read_deliveries(spark, options.inbox, schema, options.files_per_batch)
     intake.start(credits, options.interval).awaitTermination()
 
 
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse, options.name)
+
+
+def _store(spark: SparkSession, options: Namespace) -> Layer:
+    return _warehouse(spark, options).layer("store")
+
+
+def _records(spark: SparkSession, options: Namespace) -> tables.StoreRecords:
+    return tables.StoreRecords(spark.read.schema(tables.RECORD_SCHEMA).parquet(options.input))
+
+
+def _hand_over(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=60)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="martwright", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="List the ready-made queries.")
 
-    def command(name: str, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
+    def command(name: str, run: Command) -> ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added
 
-    def job(name: str, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
+    def job(name: str, run: Command, reads: str | None = None) -> ArgumentParser:
+        added = command(name, run)
+        if reads:
+            added.add_argument("input", help=reads)
+        added.add_argument("warehouse", help="folder that holds the stored tables")
+        added.add_argument("--name", required=run is _sql, help="prefix of the catalog databases")
+        return added
+
+    def stream(name: str, run: Command) -> ArgumentParser:
         added = command(name, run)
-        added.add_argument("input", help="folder to read")
-        added.add_argument("output", help="folder that holds what the job stores")
-        if name.startswith("stream-"):
-            added.add_argument("--interval", help="keep running, for example every '1 minute'")
-            added.add_argument("--files-per-batch", type=int, help="most files in a micro-batch")
-        else:
-            added.add_argument("--name", help="prefix of the catalog databases")
+        added.add_argument("inbox", help="folder in which Parquet files arrive")
+        added.add_argument("home", help="folder that holds the stream's tables and checkpoint")
+        added.add_argument("--interval", help="keep running, for example every '1 minute'")
+        added.add_argument("--files-per-batch", type=int, help="most files in a micro-batch")
         return added
 
     query = command("query", _query)
     query.add_argument("query", choices=QUERIES, metavar="query", help="a name from 'list'")
     query.add_argument("input", help="folder of <table>.parquet")
-    query.add_argument("--output", help="new folder to write the whole result to, as Parquet")
-    query.add_argument("--rows", type=int, default=20, help="rows to preview without --output")
-
-    movie_flow = job("movie-flow", _movie_flow)
+    sql = job("sql", _sql)
+    sql.add_argument("statement", help="the SQL to run")
+    sql.add_argument("--store", nargs=2, metavar=("LAYER", "TABLE"), help="table to replace with it")
+    for asking in (query, sql):
+        asking.add_argument("--output", help="new folder to write the whole result to, as Parquet")
+        asking.add_argument("--rows", type=int, default=20, help="rows to preview without --output")
+
+    movie_flow = job("movie-flow", _movie_flow, "folder of the ten raw inputs")
     movie_flow.add_argument("--format", choices=flow.INPUT_FORMATS, default="parquet")
-    job("store-load", _store_load)
-    job("store-documents", _store_documents)
-    job("graph-load", _graph_load)
-    job("stream-reviews", _stream_reviews)
-    job("stream-apps", _stream_apps)
-    stream_credits = job("stream-credits", _stream_credits)
-    stream_credits.add_argument("--mart", required=True, help="output folder of movie-flow")
+
+    job("store-load", _store_load, "folder of <table>.csv")
+    for name, run in {"apps": _store_add_apps, "reviews": _store_add_reviews}.items():
+        adding = job(f"store-add-{name}", run, "Parquet file or folder of store records")
+        adding.add_argument("--resume", action="store_true", help="finish a run that stopped")
+    deleting = job("store-delete-apps", _store_delete_apps)
+    deleting.add_argument("--where", required=True, help="SQL condition on an app's newest line")
+    job("store-reprice", _store_reprice).add_argument("--factor", type=float, required=True)
+    job("store-sort", _store_sort)
+    job("store-documents", _store_documents, "warehouse that store-load wrote")
+
+    job("graph-load", _graph_load, "folder that holds lodging_graph.parquet")
+
+    stream("stream-reviews", _stream_reviews)
+    stream("stream-apps", _stream_apps)
+    credits = stream("stream-credits", _stream_credits)
+    credits.add_argument("--mart", required=True, help="warehouse that movie-flow wrote")
     return parser

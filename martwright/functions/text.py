@@ -1,5 +1,7 @@
 """Expressions for the text conventions of raw dumps: missing marks, numbers, lists and names."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,13 @@ MISSING = "\\N"
 # Eighteen digits always fit a bigint. Unlike $, \z does not match before a trailing line break.
 _UNSIGNED_INTEGER = r"\A[0-9]{1,18}\z"
 
+# The Latin letters that Unicode can also write as a plain letter followed by accents.
+_PLAIN_LETTERS = {
+    letter: parts[0]
+    for letter in map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)])
+    if len(parts := unicodedata.normalize("NFD", letter)) > 1
+}
+
 
 def replace_missing(text: Column, replacement: str | None) -> Column:
     """``replacement`` where the text is the missing mark, the text itself otherwise."""
@@ -42,3 +51,11 @@ def second_word(name: Column) -> Column:
 def last_word(name: Column) -> Column:
     """What follows the final space of a name; the missing mark if there is no space."""
     return F.when(name.contains(" "), F.substring_index(name, " ", -1)).otherwise(MISSING)
+
+
+def loose_spelling(name: Column) -> Column:
+    """A name in lower case with single spaces and no Latin accents; null if blank or missing."""
+    lowered = F.lower(replace_missing(name, None))
+    plain = F.translate(lowered, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    unaccented = F.regexp_replace(plain, r"\p{InCombiningDiacriticalMarks}", "")
+    return F.nullif(F.trim(F.regexp_replace(unaccented, r"[\s\p{Z}]+", " ")), F.lit(""))

@@ -17,6 +17,8 @@ from martwright.sources.storage import materialize
 from martwright.sources.tables import Tables
 from martwright.sources.warehouse import Layer, Warehouse
 
+LAYER = "documents"
+
 _APP = f"app struct<{tables.SCHEMAS['apps']}>"
 _PLAN = f"pricing_plan struct<{tables.SCHEMAS['pricing_plans']}>"
 _LINE = "record_no bigint, doc_id string"
@@ -37,7 +39,7 @@ _KEYED_FILES = ("apps", "categories", "pricing_plans")
 
 def open_collections(warehouse: Warehouse) -> Layer:
     """The layer that holds the collections."""
-    return warehouse.layer("documents", file_format="json", schemas=SCHEMAS)
+    return warehouse.layer(LAYER, file_format="json", schemas=SCHEMAS)
 
 
 def current_files(files: Tables) -> dict[str, DataFrame]:

@@ -14,6 +14,7 @@ from martwright.plans.movies import (
     audits,
     catalog_reports,
     flow,
+    linkage,
     normalize,
     rating_models,
     regional_reports,
@@ -386,6 +387,12 @@ def film_catalog_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return regional_reports.title_match_histogram(films, listed_titles(raw))
 
 
+def film_title_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each regional film with the one mart title that it most likely is, despite spelling."""
+    mart = Mart(ParquetInputs(spark, data_dir))
+    return linkage.link_films(mart["films"], mart["title"], mart.source("title_akas"))
+
+
 def release_date_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether later regional films are rated better, or by more people."""
     mart = Mart(ParquetInputs(spark, data_dir))

@@ -48,6 +48,9 @@ class Buckets:
             return None
         return cls(column, shuffle_partitions(rows.sparkSession))
 
+    def __str__(self) -> str:
+        return f"CLUSTERED BY (`{self.column}`) INTO {self.count} BUCKETS"
+
 
 class Layer:
     """The tables and views of one catalog database, stored under one folder.
@@ -84,11 +87,6 @@ class Layer:
             return self.spark.table(self._qualified(name))
         return self.spark.read.load(folder, self.file_format, schema)
 
-    def names(self) -> list[str]:
-        """The names of the stored tables."""
-        folders = filter(_IDENTIFIER.fullmatch, storage.subfolders(self.spark, self.location))
-        return [name for name in folders if name in self]
-
     def lacking(self, names: Iterable[str]) -> list[str]:
         """Those of the named tables that no write has finished yet."""
         return [name for name in names if name not in self]
@@ -98,6 +96,12 @@ class Layer:
         self._attach(name)
         return self._qualified(name)
 
+    def register_all(self) -> None:
+        """Let SQL find every stored table, also in a session whose catalog began empty."""
+        for name in storage.subfolders(self.spark, self.location):
+            if _IDENTIFIER.fullmatch(name) and name in self:
+                self._attach(name)
+
     def create(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Store rows as a new table and return it. Fails if the table exists."""
         if name in self:
@@ -191,22 +195,26 @@ class Layer:
 
     def _register(self, name: str, folder: str, schema: StructType) -> None:
         """Point the catalog at a folder: in one step, unless columns or buckets have changed."""
-        table, buckets = self._qualified(name), _buckets_of(folder)
-        layout = f"CLUSTERED BY (`{buckets.column}`) INTO {buckets.count} BUCKETS" if buckets else ""
-        statement = f"CREATE TABLE {table} ({schema.toDDL()}) USING {self.file_format} {layout}"
-        if self.spark.catalog.tableExists(table):
-            known = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
-            # Dropping a managed table would delete files that someone else made.
-            if known["type"] != "EXTERNAL":
-                raise ValueError(f"{table} exists and is not an external table")
-            same_buckets = _buckets_of(known["location"]) == buckets
-            if same_buckets and self.spark.table(table).schema == schema:
-                statement = f"ALTER TABLE {table} SET"
-            else:
+        table, buckets, args = self._qualified(name), _buckets_of(folder), {"folder": folder}
+        before = self._catalog_location(table)
+        if before and _buckets_of(before) == buckets and self.spark.table(table).schema == schema:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", args=args)
+        else:
+            if before:
                 self.spark.sql(f"DROP TABLE {table}")
-        self.spark.sql(f"{statement} LOCATION :folder", args={"folder": folder})
+            definition = f"({schema.toDDL()}) USING {self.file_format} {buckets or ''}"
+            self.spark.sql(f"CREATE TABLE {table} {definition} LOCATION :folder", args=args)
         self._registered[name] = (folder, schema)
 
+    def _catalog_location(self, table: str) -> str | None:
+        if not self.spark.catalog.tableExists(table):
+            return None
+        entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").collect()[0][0])
+        # Dropping a managed table would delete files that someone else made.
+        if entry["type"] != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not an external table")
+        return entry["location"]
+
 
 class Warehouse:
     """A folder of layers. Layer ``mart`` of warehouse ``movies`` is the database ``movies_mart``.

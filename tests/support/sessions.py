@@ -9,6 +9,10 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+def broadcasting_up_to(size: str) -> dict[str, str]:
+    return {"spark.sql.autoBroadcastJoinThreshold": size}
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}

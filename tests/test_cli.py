@@ -46,6 +46,45 @@ def test_flow_and_graph_commands_publish_under_the_given_name(spark, empty_dir,
     assert spark.table("studio_reports.rating_by_genre").isEmpty()
     assert spark.table("studio_graph.nodes").isEmpty()
 
+    # Another name means an empty catalog, as in a new session.
+    main(["sql", str(tmp_path), "SELECT * FROM later_reports.rating_by_month", "--name", "later"])
+    assert "release_month" in capsys.readouterr().out
+
+
+def test_sql_can_replace_the_table_that_it_reads(spark, warehouse, layer):
+    layer.create("numbers", spark.range(3))
+    statement = "SELECT id * 2 AS id FROM mine_tables.numbers WHERE id > 0"
+    main(["sql", warehouse.location, statement, "--name", "mine", "--store", "tables", "numbers"])
+    assert_rows(layer["numbers"], [(2,), (4,)])
+
+
+def test_an_app_is_added_reviewed_repriced_and_deleted(spark, warehouse, tmp_path):
+    def records(name, first_number, *lines):
+        rows = [
+            {"record_no": number, "file_name": file_name, **fields}
+            for number, (file_name, fields) in enumerate(lines, first_number)
+        ]
+        spark.createDataFrame(rows, tables.RECORD_SCHEMA).write.parquet(str(tmp_path / name))
+        return str(tmp_path / name)
+
+    store, home = warehouse.layer("store"), warehouse.location
+    first_load = spark.read.parquet(records("first", 0, ("apps", {"id": "old"})))
+    tables.store_tables(tables.StoreRecords(first_load), store)
+    plan = {"id": "pro", "app_id": "new", "price": 8.0}
+    offer = records("offer", 10, ("apps", {"id": "new"}), ("pricing_plans", plan))
+    reviews = records("reviews", 20, ("reviews", {"app_id": "new", "stars": 1}))
+
+    main(["store-add-apps", offer, home])
+    main(["store-add-reviews", reviews, home])
+    main(["store-reprice", home, "--factor", "0.5"])
+    main(["store-sort", home])
+    assert_rows(store["pricing_plans"].select("price"), [(4.0,)])
+    assert_rows(store["apps_by_rating"].select("id", "rating"), [("old", None), ("new", 1.0)])
+
+    main(["store-delete-apps", home, "--where", "rating < 2"])
+    assert_rows(store["apps"].select("id"), [("old",)])
+    assert store["pricing_plans"].isEmpty()
+
 
 def test_store_streams_catch_up_with_their_inbox(spark, awkward_dir, tmp_path):
     records, inbox = tables.StoreRecords.read(spark, awkward_dir), str(tmp_path / "inbox")

@@ -79,6 +79,12 @@ def test_types_are_detected_from_all_values(spark, file_of):
     assert read_inferred(spark, path, CSV).dtypes == expected
 
 
+def test_a_late_value_still_widens_its_column(spark, file_of):
+    path = file_of("a,b,c,d\n" + "1,1,,x\n" * 5000 + "1.5,late,7,x\n")
+    types = [data_type for _, data_type in read_inferred(spark, path, CSV).dtypes]
+    assert types == ["double", "string", "bigint", "string"]
+
+
 def test_headers_become_identifiers(spark, file_of):
     path = file_of("Height(in cm),a.b,Année\n1,2,3\n")
     assert read_inferred(spark, path, CSV).columns == ["Height_in_cm_", "a_b", "Ann_e"]

@@ -15,6 +15,7 @@ from martwright.functions.text import (
     first_word,
     last_word,
     list_items,
+    loose_spelling,
     parse_integer,
     replace_missing,
     second_word,
@@ -66,6 +67,17 @@ def test_lists_keep_empty_and_padded_items(spark):
     assert_rows(texts(spark, cases).select("text", list_items(F.col("text"))), cases)
 
 
+def test_loose_spelling_ignores_case_accents_and_spacing_only(spark):
+    cases = [
+        (" The  CAF\N{LATIN CAPITAL LETTER E WITH ACUTE}\t", "the cafe"),
+        ("the\N{NO-BREAK SPACE}cafe\N{COMBINING ACUTE ACCENT}", "the cafe"),
+        ("The Cafe!", "the cafe!"),
+        ("दिल", "दिल"),
+        *((text, None) for text in ("", " ", MISSING, None)),
+    ]
+    assert_rows(texts(spark, cases).select("text", loose_spelling(F.col("text"))), cases)
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_bad_date_parts_give_null_and_never_fail(spark, ansi):
     cases = [

@@ -7,13 +7,21 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.graph import EdgeTable, NodeTable, PropertyGraph, graph_from_tables
+from martwright.operators.graph import (
+    EdgeTable,
+    NodeTable,
+    PropertyGraph,
+    detach_delete,
+    graph_from_tables,
+)
 from martwright.operators.paths import reaching_both
 from martwright.operators.traversal import connected_components, hop_distances
-from martwright.plans.lodging import queries
+from martwright.plans.lodging import patterns, queries
 from martwright.plans.lodging.loading import load_report, read_export, reload_graph
+from martwright.sources.warehouse import Layer
 from tests.support.compare import assert_rows
-from tests.support.sessions import NO_BROADCAST, NO_COALESCING, configured
+from tests.support.plans import physical_plan
+from tests.support.sessions import NO_BROADCAST, NO_COALESCING, broadcasting_up_to, configured
 
 WASHER, DRYER = -1, -2
 
@@ -144,6 +152,37 @@ def test_detaching_every_node_clears_the_graph(spark):
     assert cleared.nodes.count() == cleared.edges.count() == 0
 
 
+@pytest.mark.parametrize("unwritten", ["edges", "nodes"])
+def test_a_stopped_delete_leaves_no_dangling_edge_and_can_be_finished(
+    spark, layer, monkeypatch, unwritten
+):
+    graph_of(spark, [1, 2, 3], [(1, 2), (2, 3), (3, 1)]).store(layer)
+    doomed, replace = F.col("element_id") == 2, Layer.replace
+
+    def stop_before_one_table(layer, name, rows):
+        if name == unwritten:
+            raise RuntimeError("stopped")
+        return replace(layer, name, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(Layer, "replace", stop_before_one_table)
+        detach_delete(layer, doomed)
+    halfway = PropertyGraph.load(layer)
+    assert_rows(halfway.without_dangling_edges().edges, halfway.edges.collect())
+
+    left = detach_delete(layer, doomed)
+    assert_rows(left.nodes, [(1,), (3,)])
+    assert_rows(left.edges.select("src_id", "dst_id"), [(3, 1)])
+
+
+def test_a_pattern_about_one_host_shuffles_nothing_of_a_large_graph(spark, sample_dir):
+    graph = read_export(spark, sample_dir)
+    with configured(spark, broadcasting_up_to("4k")):
+        cheapest = patterns.cheapest_of_host(graph, queries.HOST_ID, k=10)
+        assert "hashpartitioning" not in physical_plan(cheapest)
+    assert_rows(cheapest, queries.graph_host_cheapest_listings(spark, sample_dir).collect())
+
+
 def test_a_reload_leaves_nothing_of_the_earlier_graph(spark, layer, sample_dir, awkward_dir):
     reload_graph(read_export(spark, sample_dir), layer)
     export = read_export(spark, awkward_dir)

@@ -2,10 +2,18 @@
 
 import pytest
 
-from martwright.operators.joins import SHARD, HotKeys, balanced_join, join_optional_children
+from martwright.operators.joins import (
+    SHARD,
+    HotKeys,
+    balanced_join,
+    join_optional_children,
+    narrowed_to,
+)
+from martwright.sizes import is_small
+from martwright.sources.storage import measured
 from tests.support.compare import assert_rows
 from tests.support.plans import largest_task_share, physical_plan
-from tests.support.sessions import NO_COALESCING, configured
+from tests.support.sessions import NO_COALESCING, broadcasting_up_to, configured
 
 
 def skewed(spark, hot_key: str):
@@ -60,6 +68,38 @@ def test_a_small_lookup_is_left_to_be_broadcast(spark, lookup):
     assert "BroadcastHashJoin" in plan and SHARD not in plan
 
 
+@pytest.mark.parametrize("how", ["left", "full"])
+def test_few_parents_are_broadcast_even_in_an_outer_join(spark, lookup, how):
+    children = skewed(spark, "NULL")
+    with configured(spark, broadcasting_up_to("8k")):
+        joined = join_optional_children(lookup, children, "key", keep_orphans=how == "full")
+        assert "BroadcastHashJoin" in physical_plan(joined) and SHARD not in physical_plan(joined)
+        assert_rows(joined, lookup.join(children, "key", how).collect())
+
+
+def test_only_few_keys_narrow_a_large_lookup(spark):
+    large = spark.range(3000)
+    with configured(spark, broadcasting_up_to("8k")):
+        assert_rows(narrowed_to(large, spark.range(-1, 2)), [(0,), (1,)])
+        assert narrowed_to(large, large) is large
+
+
+def test_measuring_tells_a_selective_filter_from_a_loose_one(spark):
+    large = spark.range(30_000, numPartitions=1)
+    with configured(spark, broadcasting_up_to("8k")):
+        assert not is_small(large.where("id < 5"))
+        assert is_small(measured(large.where("id < 5"), "few"))
+        assert not is_small(measured(large.where("id > 5"), "many"))
+
+
+@pytest.mark.parametrize(
+    "threshold, small", [("8191", False), ("8192b", True), ("7k", False), ("1MB", True)]
+)
+def test_the_broadcast_threshold_may_have_any_unit(spark, threshold, small):
+    with configured(spark, broadcasting_up_to(threshold)):
+        assert is_small(spark.range(1024)) is small
+
+
 def test_joins_that_keep_the_lookup_side_are_refused(lookup):
     with pytest.raises(ValueError, match="how must be"):
         balanced_join(lookup, lookup, "key", "full")

@@ -7,7 +7,7 @@ import pytest
 
 from martwright.operators.integrity import IntegrityError
 from martwright.plans.catalog import expected_sql
-from martwright.plans.movies import flow, normalize, queries, staging, trial, views
+from martwright.plans.movies import flow, linkage, normalize, queries, staging, trial, views
 from martwright.plans.movies.mart import SOURCES, Mart
 from martwright.plans.movies.staging import DelimitedInputs, ParquetInputs
 from martwright.sources.warehouse import Layer, Warehouse
@@ -25,8 +25,8 @@ def test_a_stopped_flow_resumes_and_writes_each_table_once(
 ):
     replace = Layer.replace
 
-    def stop_before_committing_links(layer, name, rows):
-        stored = replace(layer, name, rows)
+    def stop_before_committing_links(layer, name, *arguments):
+        stored = replace(layer, name, *arguments)
         if name == "genre_join":
             next(tmp_path.glob("normalized/genre_join/*/_SUCCESS")).unlink()
             raise RuntimeError("stopped")
@@ -113,6 +113,51 @@ def test_regional_files_reach_the_mart_under_its_column_names(spark, tmp_path, l
     assert_rows(mart["actresses"], [("Eva K", 170, "Dawn")])
 
 
+def test_ratings_reach_the_mart_from_their_suppliers_headers(spark, tmp_path):
+    dumps = {
+        "title_basics": ["h " * 8 + "h", r"tt1 movie Dawn Dawn 0 1950 \N 90 Drama"],
+        "title_crew": ["h h h", r"tt1 nm1 \N"],
+        "title_ratings": ["tconst averageRating numVotes", "tt1 7 12"],
+    }
+    for name, lines in dumps.items():
+        (tmp_path / f"{name}.tsv").write_text("\n".join(lines).replace(" ", "\t"))
+    titles = Mart(DelimitedInputs(spark, str(tmp_path)))["title"]
+    assert_rows(titles.select("end_year", "average_rating", "num_votes"), [(0, 7.0, 12)])
+
+
+@pytest.mark.usefixtures("without_broadcast")
+def test_the_genre_report_on_large_tables_shuffles_no_titles(spark, awkward_dir):
+    plan = physical_plan(queries.rating_by_genre(spark, awkward_dir))
+    assert "SortMergeJoin [tconst" in plan and "hashpartitioning(tconst" not in plan
+
+
+def test_a_film_links_by_year_then_primary_title_then_votes(spark):
+    films = [("dawn ", "A", 1950), ("Dawn", "B", 1999), ("Dawn", "C", None), ("Soir", None, 1)]
+    films += [("Noon", "D", 1950), (None, "E", 1950)]
+    titles = [
+        ("old", "DAWN", "Dawn", 1950, None),
+        ("famous", "Dawn", None, 2005, 90),
+        ("renamed", "Morning", "Dawn", 2010, 9000),
+        ("dusk", "Dusk", "Dusk", None, 5),
+    ]
+    links = linkage.link_films(
+        spark.createDataFrame(films, ["title", "director", "release_year"]),
+        spark.createDataFrame(
+            titles, ["tconst", "primary_title", "original_title", "start_year", "num_votes"]
+        ),
+        spark.createDataFrame([("dusk", "soir")] * 2 + [("unknown", "Noon")], ["title_id", "title"]),
+    )
+    expected = [
+        ("dawn ", "A", "old", True, False, 1),
+        ("Dawn", "B", "famous", False, False, 3),
+        ("Dawn", "C", "famous", False, False, 3),
+        ("Soir", None, "dusk", False, True, 1),
+        ("Noon", "D", None, False, None, 0),
+        (None, "E", None, False, None, 0),
+    ]
+    assert_rows(links, expected)
+
+
 def test_rekeying_links_twice_changes_nothing(spark, layer):
     titles = spark.sql("SELECT 'tt1' AS tconst, 'A,,A' AS genres")
     layer.create("genre_join", normalize.pair_genres(titles))

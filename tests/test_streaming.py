@@ -119,6 +119,7 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
         assert_rows(table.read().where("key >= 4998"), expected)
     kinds = [folder.name.split("-")[1] for folder in sorted(tmp_path.iterdir())]
     assert kinds == ["snapshot", "changes", "changes", "snapshot"]
+    assert table.superseded_folders() == [str(folder) for folder in sorted(tmp_path.iterdir())[:3]]
 
 
 def test_reading_few_changes_leaves_the_other_rows_unshuffled(spark, tmp_path):

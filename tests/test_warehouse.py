@@ -13,8 +13,10 @@ from martwright.concurrency import run_together
 from martwright.functions.keys import random_key
 from martwright.sources import storage
 from martwright.sources.text_log import append_and_log, run_folder
-from martwright.sources.warehouse import Warehouse
+from martwright.sources.warehouse import Buckets, Warehouse
 from tests.support.compare import assert_rows
+from tests.support.plans import physical_plan
+from tests.support.sessions import NO_BROADCAST, configured
 
 
 def failing(rows):
@@ -82,6 +84,52 @@ def test_append_binds_by_name_under_the_declared_schema(spark, warehouse):
         layer.append("films", spark.sql("SELECT 1 AS stray"))
 
 
+def test_an_append_does_not_publish_the_tasks_of_a_killed_one(spark, layer, tmp_path):
+    layer.create("numbers", spark.range(1))
+    folder = next(tmp_path.glob("warehouse/tables/numbers/*"))
+    abandoned_task = folder / "_temporary" / "0" / "task_202101010000_0001_m_000000"
+    spark.range(5, 6).write.parquet(str(abandoned_task))
+    assert_rows(layer.append("numbers", spark.range(5, 6)), [(0,), (5,)])
+
+
+@pytest.mark.usefixtures("without_broadcast")
+def test_bucketed_tables_join_without_a_shuffle_in_a_later_session(spark, warehouse, layer):
+    for name in ("left", "right"):
+        stored = layer.create(name, spark.range(100, numPartitions=5), Buckets("id", 8))
+        assert len(stored.inputFiles()) == 8
+    reopened = Warehouse(spark, warehouse.location, f"{warehouse.name}_again").layer("tables")
+    joined = reopened["left"].join(reopened["right"], "id")
+    assert_rows(joined, spark.range(100).collect())
+    assert "Exchange" not in physical_plan(joined)
+    assert [table.name for table in spark.catalog.listTables(layer.database)] == ["left", "right"]
+
+
+def test_a_replacement_may_change_the_buckets(spark, layer):
+    versions = []
+    layouts = [None, Buckets("id", 2), Buckets("id", 2), Buckets("id", 3), None]
+    for size, buckets in enumerate(layouts):
+        versions.append(layer.replace("numbers", spark.range(size + 9), buckets))
+        assert_rows(spark.table(layer.sql_name("numbers")).where("id IN (4, 7)"), [(4,), (7,)])
+    assert [version.count() for version in versions] == [9, 10, 11, 12, 13]
+
+
+def test_an_empty_bucketed_table_keeps_its_columns(spark, warehouse, layer):
+    layer.create("numbers", spark.range(0), Buckets("id", 4))
+    assert Warehouse(spark, warehouse.location).layer("tables")["numbers"].columns == ["id"]
+
+
+def test_an_append_cannot_break_the_buckets(spark, layer):
+    layer.create("numbers", spark.range(9), Buckets("id", 4))
+    with pytest.raises(ValueError, match="bucketed"):
+        layer.append("numbers", spark.range(1))
+
+
+def test_only_tables_too_large_to_broadcast_get_buckets(spark):
+    assert Buckets.unless_small(spark.range(9), "id") is None
+    with configured(spark, NO_BROADCAST):
+        assert Buckets.unless_small(spark.range(9), "id") == Buckets("id", 8)
+
+
 def test_a_view_follows_its_tables(spark, warehouse, layer):
     reports = warehouse.layer("reports")
     layer.create("numbers", spark.range(3))
@@ -127,6 +175,20 @@ def test_materialized_rows_live_in_the_shared_folder(spark):
     assert all(storage.absolute(spark, file).startswith(shared) for file in stored.inputFiles())
 
 
+def test_a_block_clears_its_own_scratch_folders_and_no_others(spark):
+    def scratch():
+        folder = storage.scratch_folder(spark, "numbers")
+        storage.write_folder(spark.range(1), folder)
+        return folder
+
+    earlier = scratch()
+    with storage.clearing_scratch(spark):
+        own = [scratch(), *run_together(spark, scratch)]
+        assert all(storage.is_committed(spark, folder) for folder in own)
+    assert not any(storage.is_committed(spark, folder) for folder in own)
+    assert storage.is_committed(spark, earlier)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
