@@ -2,10 +2,12 @@
 
 Adaptive execution splits a skewed join only if both inputs come straight from a shuffle, and never
 on the optional side of an outer join. The joins here spread hot keys themselves, so they also work
-when a side is an aggregate or another join.
+when a side is an aggregate, another join or a bucketed table.
 """
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,35 +20,41 @@ SHARD = "_shard"
 
 _SPREADABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
-# The search for hot keys samples about this much input per shard, and at least this share of it.
-_SAMPLE_BYTES_PER_SHARD = 8 * 1024
+# The search for hot keys samples about this much input per partition, and at least this share.
+_SAMPLE_BYTES_PER_PARTITION = 8 * 1024
 _MIN_SAMPLE_FRACTION = 1e-3
 # A key that the sample holds fewer times than this stands out by chance alone.
 _MIN_SIGHTINGS = 5
+# Shards fall on partitions at random, so each is kept well below the size of one.
+_SHARDS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The keys of a table that alone would fill more than half of an average shuffle partition.
 
-    There are fewer than two per partition. They come from a sample, which is safe: salting a key
-    that is not hot, or missing one that is, changes the speed of a join but never its rows.
+    There are fewer than two per partition, and each gets shards in proportion to its rows. They
+    come from a sample, which is safe: salting a key that is not hot, or missing one that is,
+    changes the speed of a join but never its rows.
     """
 
     key_schema: StructType
-    hashes: list[int]
-    shards: int
+    hashes_by_shards: Mapping[int, list[int]]
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Run one job to find the hot keys, or none if the rows are too few to overload a task."""
-        shards = shuffle_partitions(rows.sparkSession)
-        key_rows = rows.select(*keys)
-        hashes = [] if is_small(rows) else _frequent_hashes(key_rows, shards)
-        return cls(key_rows.schema, hashes, shards)
+        key_rows, partitions = rows.select(*keys), shuffle_partitions(rows.sparkSession)
+        shares = {} if is_small(rows) else _hot_shares(key_rows, partitions)
+        hashes_by_shards = defaultdict(list)
+        for key_hash, share in shares.items():
+            # Rounding up to a power of 8 leaves just a few lists for each row to be looked up in.
+            shards = 8 ** math.ceil(math.log(share * partitions * _SHARDS_PER_PARTITION, 8))
+            hashes_by_shards[shards].append(key_hash)
+        return cls(key_rows.schema, dict(hashes_by_shards))
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.hashes_by_shards)
 
     @property
     def join_columns(self) -> list[str]:
@@ -54,24 +62,24 @@ class HotKeys:
         return [*self.key_schema.fieldNames(), SHARD]
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Deal the rows of hot keys out over all shards. Other rows go to shard 0."""
-        # The partition id separates identical rows. Unlike rand(), it repeats in a retried task.
-        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(self.shards))
-        return rows.withColumn(SHARD, F.when(self._is_hot(), salt).otherwise(0))
+        """Deal the rows of each hot key out over its shards. Other rows go to shard 0."""
+        # Adding the partition id keeps identical rows spread over as many tasks as read them.
+        # Unlike rand(), the salt is the same when a lost task runs again.
+        salt = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
+        return rows.withColumn(SHARD, F.pmod(salt, self._shards()).cast("int"))
 
     def copy(self, lookup: DataFrame) -> DataFrame:
-        """Copy the rows of hot keys to every shard. Other rows go to shard 0."""
-        last_shard = F.when(self._is_hot(), self.shards - 1).otherwise(0)
-        return lookup.withColumn(SHARD, F.explode(F.sequence(F.lit(0), last_shard)))
+        """Copy the rows of each hot key to all its shards. Other rows go to shard 0."""
+        return lookup.withColumn(SHARD, F.explode(F.sequence(F.lit(0), self._shards() - 1)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
         """Join the spread rows to the copied lookup."""
         return self.spread(rows).join(self.copy(lookup), self.join_columns, how).drop(SHARD)
 
-    def _is_hot(self) -> Column:
-        # An int and a bigint of equal value hash differently, so both sides hash the same types.
-        keys = (F.col(field.name).try_cast(field.dataType) for field in self.key_schema)
-        return F.xxhash64(*keys).isin(self.hashes)
+    def _shards(self) -> Column:
+        key_hash = _key_hash(self.key_schema)
+        counts = (F.when(key_hash.isin(hashes), n) for n, hashes in self.hashes_by_shards.items())
+        return F.coalesce(*counts, F.lit(1))
 
 
 def balanced_join(
@@ -85,6 +93,7 @@ def balanced_join(
 
     A join with a side small enough to broadcast needs no help. Otherwise the hot keys are salted.
     They are sought in ``profile`` if given: a cheaper DataFrame with similarly distributed keys.
+    Text keys must have Spark's default, exact collation.
 
     The result has the columns of ``rows``, in order, then the other columns of ``lookup``.
     """
@@ -130,17 +139,23 @@ def narrowed_to(lookup: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup
 
 
-def _frequent_hashes(keys: DataFrame, shards: int) -> list[int]:
-    """The hashes of the keys that fill more than half a shard's share of a sample."""
-    wanted = shards * _SAMPLE_BYTES_PER_SHARD / (estimated_bytes(keys) + 1)
+def _hot_shares(keys: DataFrame, partitions: int) -> dict[int, float]:
+    """The share of a sample that each hot key holds, by the key's hash."""
+    wanted = partitions * _SAMPLE_BYTES_PER_PARTITION / (estimated_bytes(keys) + 1)
     sample = keys.sample(min(1.0, max(_MIN_SAMPLE_FRACTION, wanted)), seed=0)
-    counts = sample.select(F.xxhash64(*keys.columns).alias("key")).rollup("key").count()
+    counts = sample.select(_key_hash(keys.schema).alias("key")).rollup("key").count()
     # The grand total of the rollup has a null key and sorts first.
-    heaviest = counts.orderBy(F.desc("count"), "key").take(2 * shards + 1)
+    heaviest = counts.orderBy(F.desc("count"), "key").take(2 * partitions + 1)
     if not heaviest:
-        return []
-    half_a_share = heaviest[0]["count"] / (2 * shards)
-    return [key for key, count in heaviest[1:] if count > half_a_share and count >= _MIN_SIGHTINGS]
+        return {}
+    total = heaviest[0]["count"]
+    least = max(_MIN_SIGHTINGS, total // (2 * partitions) + 1)
+    return {key: count / total for key, count in heaviest[1:] if count >= least}
+
+
+def _key_hash(key_schema: StructType) -> Column:
+    # An int and a bigint of equal value hash differently, so both sides hash the same types.
+    return F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in key_schema))
 
 
 def _as_list(on: str | Sequence[str]) -> list[str]:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import HotKeys, balanced_join
+from martwright.sizes import is_small, shuffle_partitions
 from martwright.sources.storage import (
     materialize,
     materialize_counted,
@@ -20,36 +21,43 @@ from martwright.sources.storage import (
     write_counted,
 )
 
+# A level is thin if it holds less than this share of the nodes settled with the current edges.
+_THIN_LEVEL = 0.05
+
 
 def hop_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The least number of ``hops`` from any source to each ``element_id`` that can be reached.
 
-    This is a breadth-first search. The edges are partitioned once, with those of hubs spread out,
+    This is a breadth-first search. The edges are kept partitioned, with those of hubs spread out,
     so a level shuffles only its own nodes and their neighbors. An undirected edge never skips a
     level, so new nodes are checked against the last two levels, not against all seen so far.
+
+    A few levels settle most of a graph and many thin ones follow. Once the levels have thinned out,
+    the edges that lead to settled nodes are dropped, so the rest of the search scans little.
     """
     spark = edges.sparkSession
-    neighbors = materialize(_both_directions(edges), "neighbors")
-    hubs = HotKeys.find(neighbors, ["src_id"])
-    on = hubs.join_columns
-    neighbors = hubs.spread(neighbors).repartition(hubs.shards, *on).sortWithinPartitions(*on)
-
     folder = scratch_folder(spark, "levels")
     level = sources.select("element_id").distinct()
-    previous = level.limit(0)
-    neighbors.persist()
+    schema = level.withColumn("hops", F.lit(0).cast("bigint")).schema
+    steps = materialize(_both_directions(edges), "steps")
+    hubs = HotKeys.find(steps, ["src_id"])
+    neighbors, previous, settled = _partitioned(steps, hubs).persist(), level.limit(0), 0
     try:
         for hops in count():
             frontier, size = write_counted(level, join(folder, f"hops={hops}"))
             if size == 0:
-                break
-            reached = neighbors.join(hubs.copy(frontier.toDF("src_id")), on, "left_semi")
-            level = _unseen(reached.select("dst_id"), seen=frontier.union(previous))
-            previous = frontier
+                return spark.read.schema(schema).parquet(folder)
+            settled += size
+            if size < settled * _THIN_LEVEL and not is_small(steps):
+                seen = spark.read.schema(schema).parquet(folder).selectExpr("element_id AS dst_id")
+                steps = materialize(balanced_join(steps, seen, "dst_id", "left_anti"), "steps")
+                neighbors.unpersist()
+                neighbors, settled = _partitioned(steps, hubs).persist(), 0
+            leaving = hubs.copy(frontier.toDF("src_id"))
+            reached = neighbors.join(leaving, hubs.join_columns, "left_semi").select("dst_id")
+            level, previous = _unseen(reached, seen=frontier.union(previous)), frontier
     finally:
         neighbors.unpersist()
-    schema = level.withColumn("hops", F.lit(0).cast("bigint")).schema
-    return spark.read.schema(schema).parquet(folder)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -88,6 +96,15 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src_id") != F.col("dst_id")).select(F.inline(both))
 
 
+def _partitioned(steps: DataFrame, hubs: HotKeys) -> DataFrame:
+    """The steps laid out as a join with a level needs them, unless they are too few to matter."""
+    spread, on = hubs.spread(steps), hubs.join_columns
+    if is_small(steps):
+        return spread
+    partitions = shuffle_partitions(steps.sparkSession)
+    return spread.repartition(partitions, *on).sortWithinPartitions(*on)
+
+
 def _unseen(reached: DataFrame, seen: DataFrame) -> DataFrame:
     """The distinct reached ids that are not among those seen, in one aggregation and no join."""
     marked = seen.selectExpr("element_id", "false AS new").union(reached.selectExpr("*", "true"))

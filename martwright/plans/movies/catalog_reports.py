@@ -81,14 +81,13 @@ def top_rated(basics: DataFrame, ratings: DataFrame, title_type: str, k: int) ->
 
 def region_totals(aliases: DataFrame, ratings: DataFrame) -> DataFrame:
     """Mean rating and total votes per region, a title counting once for each of its alias rows."""
-    known = aliases.groupBy(F.col("title_id").alias("tconst"), "region_code").count()
-    weight = F.col("count")
+    known = aliases.select(F.col("title_id").alias("tconst"), "region_code")
     return (
-        known.join(ratings, "tconst")
+        balanced_join(known, ratings, "tconst")
         .groupBy("region_code")
         .agg(
-            (F.sum(weight * F.col("average_rating")) / F.sum(weight)).alias("average_rating"),
-            F.sum(weight * F.col("num_votes")).alias("total_votes"),
+            F.avg("average_rating").alias("average_rating"),
+            F.sum("num_votes").alias("total_votes"),
         )
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.text import loose_spelling
-from martwright.operators.joins import balanced_join
+from martwright.operators.joins import balanced_join, narrowed_to
 from martwright.sources.storage import measured
 
 
@@ -43,19 +43,22 @@ def link_films(films: DataFrame, titles: DataFrame, aliases: DataFrame) -> DataF
 
 def _best_per_name_and_year(films: DataFrame, titles: DataFrame, aliases: DataFrame) -> DataFrame:
     """Reduce the catalog to a winner per film name and year, so no film meets all its namesakes."""
+    facts = ["tconst", "start_year", "num_votes"]
+    titles = measured(titles.select(*facts, "primary_title", "original_title"), "titles")
     spellings = (
         titles.selectExpr("tconst", "stack(2, primary_title, false, original_title, true)")
         .union(aliases.select("title_id", "title", F.lit(True)))
         .toDF("tconst", "name", "by_alias")
         .withColumn("name", loose_spelling(F.col("name")))
     )
-    wanted = balanced_join(spellings, films.select("name").distinct(), "name", "left_semi")
+    film_names = films.select("name").distinct()
+    spellings = measured(narrowed_to(spellings, film_names), "spellings")
+    wanted = balanced_join(spellings, film_names, "name", "left_semi")
     names = wanted.groupBy("tconst", "name").agg(F.bool_and("by_alias").alias("by_alias"))
-    facts = titles.select("tconst", F.col("start_year").alias("release_year"), "num_votes")
     obscurity = F.struct(F.isnull("num_votes"), -F.col("num_votes")).alias("obscurity")
     best = F.min(F.struct("by_alias", obscurity, "tconst")).alias("best")
     return (
-        balanced_join(measured(names, "title-names"), facts, "tconst")
-        .groupBy("name", "release_year")
+        balanced_join(measured(names, "title-names"), titles.select(facts), "tconst")
+        .groupBy("name", F.col("start_year").alias("release_year"))
         .agg(F.struct(best, F.count("*").alias("candidates")).alias("of_year"))
     )

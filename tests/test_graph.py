@@ -112,6 +112,15 @@ def test_hop_distances_with_a_hub_cycles_and_two_sources(spark, settings):
     assert_rows(hops, distances_by_brute_force(edges, [170, 199]).items())
 
 
+@pytest.mark.usefixtures("without_broadcast")
+def test_hop_distances_go_on_after_the_settled_edges_are_dropped(spark):
+    edges = [(0, leaf) for leaf in range(1, 100)] + [(99, 100), (99, 101), (100, 101)]
+    edges += [(101, 102), (100, 102), (103, 102), (200, 201)]
+    graph = graph_of(spark, [0], edges)
+    hops = hop_distances(graph.edges, graph.nodes)
+    assert_rows(hops, distances_by_brute_force(edges, [0]).items())
+
+
 def test_components_of_a_long_chain_a_hub_and_scraps_across_tasks(spark):
     dice = random.Random(2)
     extremes = [2**63 - 1, -(2**63)]

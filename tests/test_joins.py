@@ -60,7 +60,17 @@ def test_outer_joins_keep_each_childless_parent_once(spark, lookup, how):
 def test_even_and_empty_tables_have_no_hot_keys(spark):
     assert not HotKeys.find(spark.range(1000), ["id"])
     assert not HotKeys.find(spark.range(0), ["id"])
-    assert len(HotKeys.find(skewed(spark, "7"), ["key"]).hashes) == 1
+    hashes_by_shards = HotKeys.find(skewed(spark, "7"), ["key"]).hashes_by_shards
+    assert list(map(len, hashes_by_shards.values())) == [1]
+
+
+@pytest.mark.usefixtures("without_broadcast")
+def test_a_key_is_copied_in_proportion_to_its_rows(spark):
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 3 = 1 THEN 1 + id % 70 ELSE id END AS key"
+    with configured(spark, {"spark.sql.shuffle.partitions": "200"}):
+        hot = HotKeys.find(spark.range(21_000).selectExpr(key), ["key"])
+    copies = hot.copy(spark.range(100).toDF("key")).groupBy("key").count()
+    assert_rows(copies.where("key IN (0, 1, 99)"), [(0, 512), (1, 8), (99, 1)])
 
 
 def test_a_small_lookup_is_left_to_be_broadcast(spark, lookup):
