@@ -135,7 +135,7 @@ def narrowed_to(lookup: DataFrame, keys: DataFrame) -> DataFrame:
     lookup whole. Broadcasting just the keys first leaves only their matches to be shuffled.
     """
     if is_small(keys) and not is_small(lookup):
-        return lookup.join(keys, keys.columns, "left_semi")
+        return lookup.join(keys.distinct(), keys.columns, "left_semi")
     return lookup
 
 

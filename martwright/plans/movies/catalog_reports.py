@@ -9,6 +9,7 @@ from martwright.operators.pairs import first_matches
 from martwright.operators.profiling import key_sketch
 from martwright.operators.ranking import MEAN_DECIMALS, above_group_mean
 from martwright.operators.unions import union_labelled
+from martwright.sources.storage import measured
 
 # The credit categories that make a person a member of a title's cast.
 CAST_CATEGORIES = ("actor", "actress")
@@ -161,20 +162,19 @@ def rating_by_contributor(
     titles: DataFrame, credits: DataFrame, people: DataFrame, min_titles: int
 ) -> DataFrame:
     """Mean rating and total votes of the rated titles of each director, writer and cast member."""
-    rated = titles.where(F.col("average_rating").isNotNull())
     figures = ["average_rating", "num_votes"]
+    rated = titles.where(F.col("average_rating").isNotNull())
+    rated = measured(rated.select("tconst", "directors", "writers", *figures), "rated-titles")
 
     def listed_in(column: str) -> DataFrame:
         person = F.explode(F.array_distinct(list_items(F.col(column))))
         return rated.select(person.alias("nconst"), *figures)
 
-    roles = _cast_roles(credits)
-    ratings = rated.select("tconst", *figures)
-    cast = balanced_join(roles.distinct(), ratings, "tconst", profile=roles)
+    cast = balanced_join(_cast_roles(credits), rated.select("tconst", *figures), "tconst")
     contributions = {
         "director": listed_in("directors"),
         "writer": listed_in("writers"),
-        "cast": cast.drop("tconst"),
+        "cast": cast.distinct().drop("tconst"),
     }
     return (
         union_labelled(contributions, "credit_role")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.text import loose_spelling
-from martwright.operators.joins import balanced_join, narrowed_to
-from martwright.sources.storage import measured
+from martwright.operators.joins import balanced_join
+from martwright.sources.storage import materialize
 
 
 def link_films(films: DataFrame, titles: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -20,9 +20,8 @@ def link_films(films: DataFrame, titles: DataFrame, aliases: DataFrame) -> DataF
     and ``same_year`` is true. A primary title wins over other names, then the most votes, then the
     least id. ``by_alias`` marks a winner found by another name; ``candidates`` counts the rivals.
     """
-    named = films.select("title", "director", "release_year")
-    named = named.withColumn("name", loose_spelling(F.col("title")))
-    per_year = measured(_best_per_name_and_year(named, titles, aliases), "title-matches")
+    named = _with_name(films.select("title", "director", "release_year"), "title")
+    per_year = materialize(_best_per_name_and_year(named, titles, aliases), "title-matches")
     per_name = per_year.groupBy("name").agg(
         F.struct(
             F.min("of_year.best").alias("best"), F.sum("of_year.candidates").alias("candidates")
@@ -44,21 +43,23 @@ def link_films(films: DataFrame, titles: DataFrame, aliases: DataFrame) -> DataF
 def _best_per_name_and_year(films: DataFrame, titles: DataFrame, aliases: DataFrame) -> DataFrame:
     """Reduce the catalog to a winner per film name and year, so no film meets all its namesakes."""
     facts = ["tconst", "start_year", "num_votes"]
-    titles = measured(titles.select(*facts, "primary_title", "original_title"), "titles")
-    spellings = (
-        titles.selectExpr("tconst", "stack(2, primary_title, false, original_title, true)")
-        .union(aliases.select("title_id", "title", F.lit(True)))
-        .toDF("tconst", "name", "by_alias")
-        .withColumn("name", loose_spelling(F.col("name")))
-    )
-    film_names = films.select("name").distinct()
-    spellings = measured(narrowed_to(spellings, film_names), "spellings")
-    wanted = balanced_join(spellings, film_names, "name", "left_semi")
-    names = wanted.groupBy("tconst", "name").agg(F.bool_and("by_alias").alias("by_alias"))
+    titles = materialize(titles.select(*facts, "primary_title", "original_title"), "titles")
+    own = titles.selectExpr("tconst", "stack(2, primary_title, false, original_title, true)")
+    known_as = own.union(aliases.select("title_id", "title", F.lit(True)))
+    names = _with_name(known_as.toDF("tconst", "name", "by_alias"), "name")
+    wanted = balanced_join(names, films.select("name").distinct(), "name", "left_semi")
+
     obscurity = F.struct(F.isnull("num_votes"), -F.col("num_votes")).alias("obscurity")
     best = F.min(F.struct("by_alias", obscurity, "tconst")).alias("best")
     return (
-        balanced_join(measured(names, "title-names"), titles.select(facts), "tconst")
+        balanced_join(wanted, titles.select(facts), "tconst", profile=names)
+        .groupBy(*facts, "name")
+        .agg(F.bool_and("by_alias").alias("by_alias"))
         .groupBy("name", F.col("start_year").alias("release_year"))
         .agg(F.struct(best, F.count("*").alias("candidates")).alias("of_year"))
     )
+
+
+def _with_name(rows: DataFrame, title: str) -> DataFrame:
+    """Store the loose spelling as ``name``. Each join and filter would otherwise work it out anew."""
+    return materialize(rows.withColumn("name", loose_spelling(F.col(title))), "names")

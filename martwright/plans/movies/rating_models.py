@@ -13,11 +13,12 @@ from martwright.operators.unions import union_all, union_labelled
 from martwright.plans.movies.catalog_reports import CAST_CATEGORIES
 from martwright.plans.movies.mart import listed_titles
 from martwright.plans.movies.staging import staged
-from martwright.sources.storage import materialize
+from martwright.sources.storage import materialize, measured
 from martwright.sources.tables import Tables, summary_table
 
 FACTORS = ("decades", "log_votes", "regions", "people", "log_episodes", "is_episode")
 TRAIT_KINDS = ("type", "genre", "decade", "director", "writer", "cast", "region")
+_TITLE_COLUMNS = "tconst average_rating title_type genres start_year directors writers".split()
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 10.0
 
@@ -36,33 +37,35 @@ class HeldOutError:
 
 def title_factors(staging: Tables) -> DataFrame:
     """Each rated mart title with a four-digit year: its ``average_rating`` and ``FACTORS``."""
-    aliases = staging["title_akas"].where(F.col("region_code") != MISSING)
-    related = {
-        "regions": aliases.select("title_id", "region_code").distinct().select("title_id"),
-        "people": staging["title_principals"].select("tconst", "nconst").distinct().drop("nconst"),
-        "episodes": staging["title_episode"].select("parent_tconst"),
-    }
-    counts = (
-        union_labelled({kind: rows.toDF("tconst") for kind, rows in related.items()}, "kind")
-        .groupBy("tconst")
-        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in related))
-    )
-    return (
+    titles = (
         listed_titles(staging)
         .where(F.col("start_year").rlike(r"\A[0-9]{4}\z"))
         .join(staged(staging, "title_ratings"), "tconst")
-        .join(counts, "tconst", "left")
-        .fillna(0, list(related))
         .select(
+            "tconst",
             "average_rating",
             ((F.col("start_year").try_cast("int") - 2000) / 10).alias("decades"),
             F.log1p(F.greatest("num_votes", F.lit(0))).alias("log_votes"),
-            "regions",
-            "people",
-            F.log1p("episodes").alias("log_episodes"),
             F.col("title_type").eqNullSafe("tvEpisode").cast("int").alias("is_episode"),
         )
     )
+    titles = materialize(titles, "fitted-titles")
+
+    def distinct_values(rows: DataFrame, name: str) -> DataFrame:
+        own = balanced_join(rows.toDF("tconst", "value"), titles.select("tconst"), "tconst")
+        return own.groupBy("tconst").agg(F.count_distinct("value").alias(name))
+
+    aliases = staging["title_akas"].where(F.col("region_code") != MISSING)
+    regions = distinct_values(aliases.select("title_id", "region_code"), "regions")
+    people = distinct_values(staging["title_principals"].select("tconst", "nconst"), "people")
+    series = staging["title_episode"].groupBy(F.col("parent_tconst").alias("tconst"))
+    return (
+        titles.join(regions, "tconst", "left")
+        .join(people, "tconst", "left")
+        .join(series.agg(F.log1p(F.count("*")).alias("log_episodes")), "tconst", "left")
+        .fillna(0, ["regions", "people", "log_episodes"])
+        .select("average_rating", *FACTORS)
+    )
 
 
 def factor_weights(factors: DataFrame) -> DataFrame:
@@ -86,19 +89,15 @@ def predict_ratings(
     Held-out ratings are blanked before anything is learned, and vote counts are not used at all.
     """
     known_rating = F.when(~held_out, F.col("average_rating"))
-    titles = titles.select(
-        "tconst",
-        "average_rating",
-        known_rating.alias("known_rating"),
-        _own_traits().alias("traits"),
-    )
+    titles = titles.select(*_TITLE_COLUMNS, known_rating.alias("known_rating"))
     titles = materialize(titles, "titles")
     mean = titles.agg(F.avg("known_rating")).first()[0]
     if mean is None:
         mean = (LOWEST_RATING + HIGHEST_RATING) / 2
 
     effects = _effects_per_title(_traits(titles, credits, aliases), mean)
-    features = titles.drop("traits").join(effects, "tconst", "left").fillna(0.0, list(TRAIT_KINDS))
+    ratings = titles.select("tconst", "average_rating", "known_rating")
+    features = ratings.join(effects, "tconst", "left").fillna(0.0, list(TRAIT_KINDS))
     features = materialize(features, "title-effects")
     fit = least_squares(features.where("known_rating IS NOT NULL"), TRAIT_KINDS, "known_rating")
     estimate = fit.predict() if fit else F.lit(mean)
@@ -123,18 +122,22 @@ def _own_traits() -> Column:
 
 
 def _traits(titles: DataFrame, credits: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The distinct ``(tconst, kind, trait)``, each with the title's ``known_rating``."""
-    own = titles.select("tconst", "known_rating", F.explode("traits").alias("kind", "traits"))
-    own = own.withColumn("trait", F.explode(F.array_distinct("traits"))).drop("traits")
+    """The distinct ``(tconst, kind, trait)``, each with the title's ``known_rating``.
+
+    A trait is kept as a 64-bit hash of its kind and value, which joins much faster than text.
+    """
+    own = titles.select("tconst", "known_rating", F.explode(_own_traits()).alias("kind", "values"))
+    own = own.withColumn("value", F.explode(F.array_distinct("values"))).drop("values")
     related = {
         "cast": credits.where(F.col("category").isin(*CAST_CATEGORIES)).select("tconst", "nconst"),
         "region": aliases.select("title_id", "region_code"),
     }
-    related = {kind: rows.toDF("tconst", "trait") for kind, rows in related.items()}
-    linked = union_labelled(related, "kind")
+    related = {kind: rows.toDF("tconst", "value") for kind, rows in related.items()}
     ratings = titles.select("tconst", "known_rating")
-    linked = balanced_join(linked.distinct(), ratings, "tconst", profile=linked)
-    return materialize(union_all([own, linked]).where(F.col("trait") != MISSING), "traits")
+    linked = balanced_join(union_labelled(related, "kind"), ratings, "tconst").distinct()
+    traits = union_all([own, linked]).where(F.col("value") != MISSING)
+    hashed = traits.withColumn("trait", F.xxhash64("kind", "value")).drop("value")
+    return materialize(hashed, "traits")
 
 
 def _effects_per_title(traits: DataFrame, mean: float) -> DataFrame:
@@ -142,7 +145,7 @@ def _effects_per_title(traits: DataFrame, mean: float) -> DataFrame:
     lift = F.col("known_rating") - mean
     totals = (
         traits.where(lift.isNotNull())
-        .groupBy("kind", "trait")
+        .groupBy("trait")
         .agg(F.sum(lift).alias("lift_sum"), F.count("*").alias("rated"))
     )
     others = F.col("rated") - lift.isNotNull().cast("int")
@@ -152,7 +155,7 @@ def _effects_per_title(traits: DataFrame, mean: float) -> DataFrame:
         return F.avg(F.when(F.col("kind") == kind, F.col("effect"))).alias(kind)
 
     return (
-        balanced_join(traits, totals, ["kind", "trait"], "left")
+        balanced_join(traits, measured(totals, "trait-totals"), "trait", "left")
         .select("tconst", "kind", effect.alias("effect"))
         .groupBy("tconst")
         .agg(*map(mean_effect, TRAIT_KINDS))

@@ -1,6 +1,7 @@
 """The ten raw movie inputs, read from delimited dumps or Parquet, and their staging tables."""
 
 from collections.abc import Iterable
+from itertools import product
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.concurrency import run_for_each
 from martwright.sources.delimited import CSV, QUOTED_TSV, TSV, read_declared, read_inferred
+from martwright.sources.storage import exists
 from martwright.sources.tables import ParquetFolder, Tables, column_names, conform
 from martwright.sources.warehouse import Layer
 
@@ -68,7 +70,11 @@ _PARQUET_SCHEMAS = {
 
 
 class DelimitedInputs:
-    """A folder of ``<table>.tsv`` dumps and ``<table>.csv`` regional files, or folders of them."""
+    """A folder of ``<table>.tsv`` dumps and ``<table>.csv`` regional files, or folders of them.
+
+    A file may also be named as downloaded, like ``title.basics.tsv.gz``. Spark reads each
+    compressed file in a single task, so unpack or split the large ones.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -76,12 +82,18 @@ class DelimitedInputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in REGIONAL_FILES:
-            return read_inferred(self.spark, join(self.folder, f"{name}.csv"), CSV)
-        path = join(self.folder, f"{name}.tsv")
+            return read_inferred(self.spark, self._find(name, "csv"), CSV)
+        path = self._find(name, "tsv")
         if name in INFERRED_DUMPS:
             return read_inferred(self.spark, path, TSV)
         return read_declared(self.spark, path, DECLARED_DUMPS[name], SCHEMAS[name])
 
+    def _find(self, name: str, extension: str) -> str:
+        for stem, packing in product((name, name.replace("_", ".")), ("", ".gz")):
+            if exists(self.spark, path := join(self.folder, f"{stem}.{extension}{packing}")):
+                return path
+        raise FileNotFoundError(f"No {name}.{extension} in {self.folder}")
+
 
 class ParquetInputs:
     """A folder of Parquet tables in which ``regional_performers`` holds actors and actresses."""

@@ -108,10 +108,15 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
-    file_system, marker = _resolve(spark, join(folder, "_SUCCESS"))
-    return file_system.exists(marker)
+    return exists(spark, join(folder, "_SUCCESS"))
 
 
 def folder_bytes(spark: SparkSession, folder: str) -> int:

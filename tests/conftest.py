@@ -14,6 +14,8 @@ from tests.support.sessions import NO_BROADCAST, configured
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        # Test tables are too small to repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

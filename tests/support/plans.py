@@ -1,14 +1,55 @@
 """Looking at how Spark runs a DataFrame."""
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from unittest.mock import patch
+
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+# What no plan may hold, and how each shows in the text of a physical plan.
+UNSCALABLE_STEPS = {
+    "a cross join": r"CartesianProduct|BroadcastNestedLoopJoin",
+    "row-at-a-time Python": r"BatchEvalPython",
+    "a sort or window in one task": r"Sort \[.*\n.*Exchange SinglePartition",
+    "a merge into one task": r"Coalesce 1\b|Exchange SinglePartition, REPARTITION",
+}
+
+_written: ContextVar[list[DataFrame]] = ContextVar("written")
+
 
 def physical_plan(rows: DataFrame) -> str:
     """The physical plan, which is the final adaptive one once the rows have been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def unscalable_steps(rows: DataFrame) -> list[str]:
+    """Those of the ``UNSCALABLE_STEPS`` that computing the rows would take."""
+    plan = physical_plan(rows)
+    return [step for step, pattern in UNSCALABLE_STEPS.items() if re.search(pattern, plan)]
+
+
+@contextmanager
+def recording_writes() -> Iterator[None]:
+    """Let :func:`run_recorded` see which DataFrames get written."""
+    create_writer = DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, rows: DataFrame) -> None:
+        _written.get([]).append(rows)
+        create_writer(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", record):
+        yield
+
+
+def run_recorded(job: Callable[[], DataFrame]) -> tuple[DataFrame, list[DataFrame]]:
+    """A job's result, and the DataFrames that it wrote on the way."""
+    _written.set([])
+    return job(), _written.get()
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
     counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]

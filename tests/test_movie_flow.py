@@ -1,5 +1,6 @@
 """The movie flow as a whole: what it stores, and how it behaves when stopped or repeated."""
 
+import gzip
 import uuid
 from pathlib import Path
 
@@ -113,14 +114,15 @@ def test_regional_files_reach_the_mart_under_its_column_names(spark, tmp_path, l
     assert_rows(mart["actresses"], [("Eva K", 170, "Dawn")])
 
 
-def test_ratings_reach_the_mart_from_their_suppliers_headers(spark, tmp_path):
+def test_dumps_reach_the_mart_with_their_suppliers_file_names_and_headers(spark, tmp_path):
     dumps = {
-        "title_basics": ["h " * 8 + "h", r"tt1 movie Dawn Dawn 0 1950 \N 90 Drama"],
-        "title_crew": ["h h h", r"tt1 nm1 \N"],
-        "title_ratings": ["tconst averageRating numVotes", "tt1 7 12"],
+        "title.basics": ["h " * 8 + "h", r"tt1 movie Dawn Dawn 0 1950 \N 90 Drama"],
+        "title.crew": ["h h h", r"tt1 nm1 \N"],
+        "title.ratings": ["tconst averageRating numVotes", "tt1 7 12"],
     }
     for name, lines in dumps.items():
-        (tmp_path / f"{name}.tsv").write_text("\n".join(lines).replace(" ", "\t"))
+        text = "\n".join(lines).replace(" ", "\t")
+        (tmp_path / f"{name}.tsv.gz").write_bytes(gzip.compress(text.encode()))
     titles = Mart(DelimitedInputs(spark, str(tmp_path)))["title"]
     assert_rows(titles.select("end_year", "average_rating", "num_votes"), [(0, 7.0, 12)])
 

@@ -1,24 +1,39 @@
-"""Each query against the plain SQL that states its result, on sample, awkward and empty tables."""
+"""Each query against the plain SQL that states its result, on sample, awkward and empty tables.
+
+The awkward tables run without broadcasts, so they take the plans that large tables would. No plan
+that a query runs, for its result or for anything it stores, may hold an unscalable step.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from martwright.plans.catalog import QUERIES, expected_sql
 from tests.support.compare import assert_matches_sql
+from tests.support.plans import recording_writes, run_recorded, unscalable_steps
+from tests.support.sessions import NO_BROADCAST, configured
 
-pytestmark = pytest.mark.parametrize(
-    "query",
-    [pytest.param(query, id=name) for name, query in QUERIES.items() if expected_sql(query)],
-)
+SETTINGS = {"sample_dir": {}, "awkward_dir": NO_BROADCAST, "empty_dir": {}}
 
 
-def test_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), expected_sql(query), sample_dir)
+def check(spark, name: str, data_dir: str) -> None:
+    result, written = run_recorded(lambda: QUERIES[name](spark, data_dir))
+    assert [step for rows in [*written, result] for step in unscalable_steps(rows)] == []
+    assert_matches_sql(result, expected_sql(QUERIES[name]), data_dir)
 
 
-@pytest.mark.usefixtures("without_broadcast")
-def test_awkward_tables_with_shuffled_joins(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), expected_sql(query), awkward_dir)
+@pytest.fixture(scope="module", params=SETTINGS)
+def checks(request, spark):
+    """The selected checks on one folder, begun side by side, as each leaves most cores idle."""
+    cases = (item.callspec.params for item in request.session.items if item.parent is request.node)
+    names = [case["name"] for case in cases if case["checks"] == request.param]
+    data_dir = request.getfixturevalue(request.param)
+    with configured(spark, SETTINGS[request.param]), recording_writes():
+        pool = ThreadPoolExecutor(6, initializer=spark.builder.getOrCreate)
+        yield {name: pool.submit(check, spark, name, data_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), expected_sql(query), empty_dir)
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if expected_sql(query)])
+def test_query_matches_its_sql(checks, name):
+    checks[name].result()
