@@ -193,7 +193,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("input", help="folder of <table>.parquet")
     sql = job("sql", _sql)
     sql.add_argument("statement", help="the SQL to run")
-    sql.add_argument("--store", nargs=2, metavar=("LAYER", "TABLE"), help="table to replace with it")
+    sql.add_argument("--store", nargs=2, metavar=("LAYER", "TABLE"), help="table to keep it in")
     for asking in (query, sql):
         asking.add_argument("--output", help="new folder to write the whole result to, as Parquet")
         asking.add_argument("--rows", type=int, default=20, help="rows to preview without --output")

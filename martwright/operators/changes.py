@@ -32,7 +32,7 @@ def update_rows(layer: Layer, table: str, where: Column, values: Mapping[str, Co
     before = layer[table]
     counted, affected = _count_where(before, where)
     updates = {name: F.when(where, value).otherwise(F.col(name)) for name, value in values.items()}
-    layer.replace(table, conform(counted.withColumns(updates), before.schema))
+    layer.rewrite(table, conform(counted.withColumns(updates), before.schema))
     return affected.get["rows"]
 
 
@@ -75,10 +75,9 @@ def drop_columns(layer: Layer, table: str, *columns: str) -> None:
 
 
 def _keep_only(layer: Layer, table: str, before: DataFrame, kept: DataFrame) -> int:
-    """Store the kept rows and return how many went. Spark may skip those without reading them."""
-    counted, remaining = _count_where(kept, F.lit(True))
-    total, _ = run_together(layer.spark, before.count, lambda: layer.replace(table, counted))
-    return total - remaining.get["rows"]
+    """Store the kept rows and return how many went, as the files' row counts tell."""
+    total, after = run_together(layer.spark, before.count, lambda: layer.rewrite(table, kept))
+    return total - after.count()
 
 
 def _count_where(rows: DataFrame, condition: Column) -> tuple[DataFrame, Observation]:

@@ -61,5 +61,5 @@ def _best_per_name_and_year(films: DataFrame, titles: DataFrame, aliases: DataFr
 
 
 def _with_name(rows: DataFrame, title: str) -> DataFrame:
-    """Store the loose spelling as ``name``. Each join and filter would otherwise work it out anew."""
+    """Store the loose spelling as ``name``, which each join and filter would work out anew."""
     return materialize(rows.withColumn("name", loose_spelling(F.col(title))), "names")

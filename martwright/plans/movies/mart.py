@@ -114,7 +114,7 @@ class Mart:
         rows = drop_orphans(rows, self.parents(references) | parents, references)
         if name not in SURVIVOR_ORDER:
             return rows
-        # Dumps come ordered by their first columns, so this order of the key is the fastest to sort.
+        # Dumps come ordered by their first columns, so the key sorts fastest in this order.
         key = [column for column in rows.columns if column in PRIMARY_KEYS[name]]
         return one_per_key(rows, key, nulls_last(*SURVIVOR_ORDER[name]))
 

@@ -13,6 +13,7 @@ Each table must have one writer at a time.
 
 import hashlib
 import json
+import logging
 import re
 import secrets
 from collections.abc import Iterable, Mapping
@@ -27,6 +28,8 @@ from martwright.sizes import is_small, shuffle_partitions
 from martwright.sources import storage
 from martwright.sources.tables import conform
 
+logger = logging.getLogger(__name__)
+
 _VERSION_FOLDER = re.compile(r"v(?P<number>[0-9]+)(-by-(?P<column>\w+)-(?P<count>[0-9]+))?")
 _IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
@@ -118,10 +121,15 @@ class Layer:
         else:
             rows.write.save(folder, self.file_format, **storage.MARK_SUCCESS)
         self._register(name, folder, rows.schema.toNullable())
+        logger.info("Stored %s.%s in %s", self.database, name, folder)
         stored = self[name]
         # Empty buckets leave no file from which a later session could learn the columns.
         return self.replace(name, stored) if buckets and not stored.inputFiles() else stored
 
+    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the rows of an existing table and return it, keeping any buckets that it has."""
+        return self.replace(name, rows, _buckets_of(self._attach(name)[0]))
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Create or replace several tables side by side."""
         return run_for_each(self.spark, tables, lambda name: self.replace(name, tables[name]))
@@ -129,16 +137,18 @@ class Layer:
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return the whole table.
 
-        Columns are matched by name and cast to the table's types; omitted ones are null.
+        Columns are matched by name and cast to the table's types; omitted ones are null. Only files
+        are added, except that a bucketed table is rewritten to keep one file per bucket.
         """
         if name not in self:
             return self.replace(name, rows)
         folder, schema = self._attach(name)
+        added = conform(rows, schema)
         if _buckets_of(folder):
-            raise ValueError(f"Table {self.database}.{name} is bucketed and can only be replaced")
+            return self.rewrite(name, self[name].unionByName(added))
         # Under a shared attempt id, Hadoop would also publish the tasks of a killed append.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        conform(rows, schema).write.save(folder, self.file_format, mode="append", **attempt)
+        added.write.save(folder, self.file_format, mode="append", **attempt)
         self.spark.catalog.refreshTable(self._qualified(name))
         return self[name]
 

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from martwright.operators import changes
 from martwright.operators.integrity import ForeignKey
+from martwright.sources.warehouse import Buckets
 from tests.support.compare import assert_rows
 
 PLANS = [("a", 10.0, 1.0), ("b", 0.0, 2.0), ("c", None, 3.0)]
 
 
-@pytest.fixture(autouse=True)
-def plans(spark, layer):
-    layer.create("plans", spark.createDataFrame(PLANS, "id string, price double, was double"))
+@pytest.fixture(autouse=True, params=[None, Buckets("id", 2)], ids=["plain", "bucketed"])
+def plans(request, spark, layer):
+    rows = spark.createDataFrame(PLANS, "id string, price double, was double")
+    layer.create("plans", rows, request.param)
 
 
 def test_insert_fills_omitted_columns_with_defaults_or_null(spark, layer):

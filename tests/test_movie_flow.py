@@ -142,12 +142,13 @@ def test_a_film_links_by_year_then_primary_title_then_votes(spark):
         ("renamed", "Morning", "Dawn", 2010, 9000),
         ("dusk", "Dusk", "Dusk", None, 5),
     ]
+    aliases = [("dusk", "soir"), ("dusk", "soir"), ("unknown", "Noon")]
     links = linkage.link_films(
         spark.createDataFrame(films, ["title", "director", "release_year"]),
         spark.createDataFrame(
             titles, ["tconst", "primary_title", "original_title", "start_year", "num_votes"]
         ),
-        spark.createDataFrame([("dusk", "soir")] * 2 + [("unknown", "Noon")], ["title_id", "title"]),
+        spark.createDataFrame(aliases, ["title_id", "title"]),
     )
     expected = [
         ("dawn ", "A", "old", True, False, 1),

@@ -119,9 +119,10 @@ def test_an_empty_bucketed_table_keeps_its_columns(spark, warehouse, layer):
 
 
 def test_an_append_cannot_break_the_buckets(spark, layer):
-    layer.create("numbers", spark.range(9), Buckets("id", 4))
-    with pytest.raises(ValueError, match="bucketed"):
-        layer.append("numbers", spark.range(1))
+    layer.create("numbers", spark.range(99), Buckets("id", 4))
+    table = layer.append("numbers", spark.range(9))
+    assert len(table.inputFiles()) == 4
+    assert_rows(table.where("id = 7"), [(7,), (7,)])
 
 
 def test_only_tables_too_large_to_broadcast_get_buckets(spark):
