@@ -11,11 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import balanced_join
+from martwright.operators.joins import balanced_join, narrowed_to
+from martwright.operators.ranking import luckiest, random_draws
 from martwright.operators.unions import union_all
-from martwright.sources.storage import measured
+from martwright.sizes import is_small
+from martwright.sources.storage import materialize, materialize_counted, measured
 from martwright.sources.warehouse import Layer
 
+# How many edges are shortlisted for each random one wanted, to make up for those that dangle.
+_SHORTLISTED_PER_DRAW = 4
+
 
 @dataclass(frozen=True)
 class EdgeMatch:
@@ -110,6 +115,23 @@ class PropertyGraph:
         """The graph without the edges that have a null or unknown end."""
         return PropertyGraph(self.nodes, self.match_all().between(self.nodes).rows)
 
+    def random_edges(self, n: int, seed: int) -> DataFrame:
+        """:func:`random_draws` from the edges that do not dangle.
+
+        In a large graph, only the ends of the luckiest edges are looked up. That gives the same
+        draws as checking every edge, which is done only if too few of those edges are sound.
+        """
+        ids = self.nodes.select("element_id")
+        if not is_small(ids):
+            lucky = luckiest(self.edges, "element_id", n * _SHORTLISTED_PER_DRAW, seed)
+            lucky = materialize(lucky, "lucky-edges")
+            ends = lucky.select(F.explode(F.array("src_id", "dst_id")).alias("element_id"))
+            sound = PropertyGraph(narrowed_to(ids, ends), lucky).without_dangling_edges().edges
+            sound, found = materialize_counted(sound, "sound-edges")
+            if found >= n:
+                return random_draws(sound, "element_id", n, seed)
+        return random_draws(self.without_dangling_edges().edges, "element_id", n, seed)
+
     def detach(self, where: Column) -> "PropertyGraph":
         """The graph without the nodes for which the condition is true, and without their edges."""
         kept_edges = self.match_all().avoiding(_measured_ids(self.nodes.where(where))).rows

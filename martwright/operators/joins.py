@@ -25,6 +25,8 @@ _SAMPLE_BYTES_PER_PARTITION = 8 * 1024
 _MIN_SAMPLE_FRACTION = 1e-3
 # A key that the sample holds fewer times than this stands out by chance alone.
 _MIN_SIGHTINGS = 5
+# Every row is looked up among the hot keys, so only this many of the heaviest are salted.
+_MAX_HOT_KEYS = 10_000
 # Shards fall on partitions at random, so each is kept well below the size of one.
 _SHARDS_PER_PARTITION = 4
 
@@ -145,12 +147,10 @@ def _hot_shares(keys: DataFrame, partitions: int) -> dict[int, float]:
     sample = keys.sample(min(1.0, max(_MIN_SAMPLE_FRACTION, wanted)), seed=0)
     counts = sample.select(_key_hash(keys.schema).alias("key")).rollup("key").count()
     # The grand total of the rollup has a null key and sorts first.
-    heaviest = counts.orderBy(F.desc("count"), "key").take(2 * partitions + 1)
-    if not heaviest:
-        return {}
-    total = heaviest[0]["count"]
-    least = max(_MIN_SIGHTINGS, total // (2 * partitions) + 1)
-    return {key: count / total for key, count in heaviest[1:] if count >= least}
+    ranked = counts.where(F.col("count") >= _MIN_SIGHTINGS).orderBy(F.desc("count"), "key")
+    heaviest = ranked.take(1 + min(2 * partitions, _MAX_HOT_KEYS))
+    shares = {key: count / heaviest[0]["count"] for key, count in heaviest[1:]}
+    return {key: share for key, share in shares.items() if share * partitions > 0.5}
 
 
 def _key_hash(key_schema: StructType) -> Column:

@@ -46,16 +46,20 @@ def repeatable_sample(rows: DataFrame, key: str, n: int) -> DataFrame:
     return rows.orderBy(hash_key(F.col(key))).limit(n)
 
 
-def random_draws(rows: DataFrame, key: str, n: int, seed: int) -> DataFrame:
-    """Draw ``n`` rows uniformly without replacement, numbered from 1 in ``draw_no``.
+def luckiest(rows: DataFrame, key: str, n: int, seed: int) -> DataFrame:
+    """The first ``n`` rows in a random order that depends only on the seed and each unique key.
 
-    The luck of a row is a hash of the seed and its unique key, so a retried task draws the same.
+    A retried task thus draws the same rows, and removing some rows never reorders the others.
     """
-    order = [F.xxhash64(F.lit(seed), key), F.col(key)]
-    drawn = rows.orderBy(*order).limit(n)
-    ticket = F.struct(order[0].alias("luck"), F.struct(*rows.columns).alias("row"))
+    return rows.orderBy(_luck(key, seed), key).limit(n)
+
+
+def random_draws(rows: DataFrame, key: str, n: int, seed: int) -> DataFrame:
+    """Draw ``n`` rows uniformly without replacement, numbered from 1 in ``draw_no``."""
+    ticket = F.struct(_luck(key, seed).alias("luck"), F.struct(*rows.columns).alias("row"))
     return (
-        drawn.agg(F.sort_array(F.collect_list(ticket)).alias("tickets"))
+        luckiest(rows, key, n, seed)
+        .agg(F.sort_array(F.collect_list(ticket)).alias("tickets"))
         .select(F.posexplode("tickets").alias("index", "ticket"))
         .select((F.col("index") + 1).cast("bigint").alias("draw_no"), "ticket.row.*")
     )
@@ -67,3 +71,7 @@ def above_group_mean(rows: DataFrame, group: str, value: str) -> DataFrame:
     means = measured(valued.groupBy(group).agg(F.avg(value).alias("_mean")), "means")
     excess = F.col(value) - F.col("_mean")
     return balanced_join(valued, means, group).where(excess > 10.0**-MEAN_DECIMALS).drop("_mean")
+
+
+def _luck(key: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), key)

@@ -44,10 +44,8 @@ def sample_elements(graph: PropertyGraph, n: int, seed: int) -> DataFrame:
     """``n`` random nodes and ``n`` random edges of an export, numbered within their ``kind``."""
     shown = ["element_id", "node_labels", "node_name", "src_id", "dst_id", "edge_type"]
     narrowed = PropertyGraph(graph.nodes.select(shown), graph.edges.select(shown))
-    whole = narrowed.without_dangling_edges()
-    elements = {"node": whole.nodes, "edge": whole.edges}
-    draws = {kind: random_draws(rows, "element_id", n, seed) for kind, rows in elements.items()}
-    return union_labelled(draws, "kind")
+    nodes = random_draws(narrowed.nodes, "element_id", n, seed)
+    return union_labelled({"node": nodes, "edge": narrowed.random_edges(n, seed)}, "kind")
 
 
 def count_hosted(graph: PropertyGraph, host_location: str) -> DataFrame:

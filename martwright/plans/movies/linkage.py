@@ -49,8 +49,8 @@ def _best_per_name_and_year(films: DataFrame, titles: DataFrame, aliases: DataFr
     names = _with_name(known_as.toDF("tconst", "name", "by_alias"), "name")
     wanted = balanced_join(names, films.select("name").distinct(), "name", "left_semi")
 
-    obscurity = F.struct(F.isnull("num_votes"), -F.col("num_votes")).alias("obscurity")
-    best = F.min(F.struct("by_alias", obscurity, "tconst")).alias("best")
+    most_votes_first = F.isnull("num_votes"), F.bitwise_not("num_votes")
+    best = F.min(F.struct("by_alias", *most_votes_first, "tconst")).alias("best")
     return (
         balanced_join(wanted, titles.select(facts), "tconst", profile=names)
         .groupBy(*facts, "name")

@@ -18,7 +18,7 @@ spellings AS (
 ),
 loose AS (
     SELECT written,
-           nullif(trim(regexp_replace(strip_accents(lower(written)), '[\s\pZ]+', ' ', 'g')), '')
+           nullif(trim(regexp_replace(strip_accents(lower(written)), '[\s\v\pZ]+', ' ', 'g')), '')
                AS name
     FROM (SELECT written FROM spellings UNION SELECT title FROM films)
     WHERE written != '\N'

@@ -23,6 +23,10 @@ _NAMESAKES = """
     GROUP BY name
 """
 
+# One view lists every pair, so a name with few rows on each side could still overload a task. Its
+# films are cut into blocks, which keeps a task's output within this multiple of its input.
+_FILMS_PER_BLOCK = 100
+
 VIEWS = {
     "rating_by_type": """
         SELECT title_type, avg(average_rating) AS average_rating
@@ -86,10 +90,26 @@ VIEWS = {
         WHERE rated > 0
         ORDER BY round(average_rating, {MEAN_DECIMALS}) DESC, primary_title, first_name, last_name
     """,
-    "rating_over_time": """
+    "rating_over_time": f"""
+        WITH dated AS (SELECT * FROM {{films}} WHERE numerical_date IS NOT NULL),
+        crowded AS (
+            SELECT name.title, ceil(count(*) / {_FILMS_PER_BLOCK}) AS blocks
+            FROM (SELECT struct(title) AS name FROM dated)
+            GROUP BY name
+            HAVING blocks > 1
+        ),
+        in_one_block AS (
+            SELECT *, pmod(xxhash64(director), coalesce(blocks, 1)) AS block
+            FROM dated LEFT JOIN crowded USING (title)
+        ),
+        in_every_block AS (
+            SELECT primary_title AS title, average_rating, num_votes,
+                   explode(sequence(0, coalesce(blocks, 1) - 1)) AS block
+            FROM {{title}} LEFT JOIN crowded ON crowded.title = primary_title
+            WHERE average_rating IS NOT NULL
+        )
         SELECT numerical_date, release_date, average_rating, num_votes
-        FROM {films} JOIN {title} ON primary_title = title
-        WHERE numerical_date IS NOT NULL AND average_rating IS NOT NULL
+        FROM in_one_block JOIN in_every_block USING (title, block)
     """,
 }
 

@@ -27,12 +27,15 @@ class Dialect:
 
     def options(self) -> dict[str, str | bool]:
         """The dialect as options of Spark's CSV source. Inside quotes, a quote is doubled."""
-        quote = '"' if self.quoted else ""
+        # Spark takes a quote or escape that is left unset to be NUL, which a value may hold. So all
+        # three are always set: in an unquoted file to CR, which cannot occur inside a line.
+        quote = '"' if self.quoted else "\r"
         return {
             "header": True,
             "sep": self.separator,
             "quote": quote,
             "escape": quote,
+            "charToEscapeQuoteEscaping": quote,
             "multiLine": self.multiline,
             "nullValue": self.null_mark,
             "ignoreLeadingWhiteSpace": False,

@@ -49,7 +49,8 @@ class Buckets:
         """A bucket per shuffle partition, or None if joins can simply broadcast the column."""
         if is_small(rows.select(column)):
             return None
-        return cls(column, shuffle_partitions(rows.sparkSession))
+        most = int(rows.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return cls(column, min(shuffle_partitions(rows.sparkSession), most))
 
     def __str__(self) -> str:
         return f"CLUSTERED BY (`{self.column}`) INTO {self.count} BUCKETS"

@@ -18,7 +18,7 @@ class ReviewTotals:
     """Each app's review count, mean stars and latest review date, stored under ``location``."""
 
     # The mean is kept as a sum and a count, which add up across deliveries.
-    SCHEMA = """app_id string, reviews_count bigint, star_sum bigint, starred bigint,
+    SCHEMA = """app_id string, reviews_count bigint, star_sum double, starred bigint,
         last_posted_at date"""
 
     def __init__(self, spark: SparkSession, location: str):

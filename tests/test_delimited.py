@@ -2,6 +2,7 @@
 
 import csv
 from dataclasses import replace
+from itertools import product
 
 import pytest
 
@@ -28,6 +29,13 @@ def test_unquoted_files_keep_quotes_marks_and_spaces(spark, file_of):
     assert_rows(read_declared(spark, path, TSV, SCHEMA), [*expected, (None, '"both"', "back\\")])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_control_characters_are_data_in_unquoted_files(spark, file_of, line_end):
+    rows = [(1, "\0a", "\0"), (2, "a\0\0b", "\x1a\N{LINE SEPARATOR}"), (3, "last", None)]
+    lines = ["x\ty\tz", *(f"{n}\t{a}\t{b or ''}" for n, a, b in rows), ""]
+    assert_rows(read_declared(spark, file_of(line_end.join(lines)), TSV, SCHEMA), rows)
+
+
 def test_quoted_tab_files_undouble_quotes(spark, file_of):
     path = file_of('x\ty\tz\n1\t"a\t""b"""\t\\N\n')
     assert_rows(read_declared(spark, path, QUOTED_TSV, SCHEMA), [(1, 'a\t"b"', MISSING)])
@@ -48,6 +56,19 @@ def test_csv_written_by_another_tool_round_trips(spark, tmp_path):
     assert_rows(loaded, [(n, a or None, b or None) for n, a, b in rows])
 
 
+@pytest.mark.parametrize(
+    "dialect, more", [(TSV, ","), (QUOTED_TSV, "\t"), (CSV, ",\r\n")], ids=["tsv", "quoted", "csv"]
+)
+def test_every_short_value_of_special_characters_round_trips(spark, file_of, dialect, more):
+    def field(value: str) -> str:
+        return '"' + value.replace('"', '""') + '"' if dialect.quoted else value
+
+    values = ["".join(text) for n in range(1, 5) for text in product('a "\\\0' + more, repeat=n)]
+    lines = [dialect.separator.join(["1", field(value), field(value)]) for value in ["h", *values]]
+    loaded = read_declared(spark, file_of("\n".join(lines)), dialect, SCHEMA)
+    assert_rows(loaded, [(1, value, value) for value in values])
+
+
 def test_only_the_first_line_of_each_file_is_a_header(spark, tmp_path):
     for part in ("one", "two"):
         (tmp_path / part).write_text(f"a\tb\n{part}\t1\na\tb\n")

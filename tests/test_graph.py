@@ -15,6 +15,7 @@ from martwright.operators.graph import (
     graph_from_tables,
 )
 from martwright.operators.paths import reaching_both
+from martwright.operators.ranking import random_draws
 from martwright.operators.traversal import connected_components, hop_distances
 from martwright.plans.lodging import patterns, queries
 from martwright.plans.lodging.loading import load_report, read_export, reload_graph
@@ -200,6 +201,14 @@ def test_a_reload_leaves_nothing_of_the_earlier_graph(spark, layer, sample_dir,
     assert_rows(load_report(export, PropertyGraph.load(layer)), first_time)
 
 
+@pytest.mark.usefixtures("without_broadcast")
+@pytest.mark.parametrize("known_nodes", [190, 12, 4])
+def test_shortlisting_edges_changes_no_draw_however_many_dangle(spark, known_nodes):
+    graph = graph_of(spark, range(known_nodes), pairwise(range(200)))
+    sound = graph.edges.where(F.col("dst_id") < known_nodes)
+    assert_rows(graph.random_edges(10, seed=3), random_draws(sound, "element_id", 10, 3).collect())
+
+
 def test_the_random_sample_draws_real_elements_anew(spark, awkward_dir, empty_dir):
     graph = read_export(spark, awkward_dir, whole_rows=True).without_dangling_edges()
     sample = queries.graph_random_sample(spark, awkward_dir)

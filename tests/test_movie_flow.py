@@ -13,8 +13,8 @@ from martwright.plans.movies.mart import SOURCES, Mart
 from martwright.plans.movies.staging import DelimitedInputs, ParquetInputs
 from martwright.sources.warehouse import Layer, Warehouse
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql
-from tests.support.plans import physical_plan
-from tests.support.sessions import NO_BROADCAST, configured
+from tests.support.plans import largest_task_share, physical_plan
+from tests.support.sessions import NO_BROADCAST, NO_COALESCING, configured
 
 
 def finished_tables(folder: Path) -> list[str]:
@@ -87,6 +87,16 @@ def test_views_split_a_title_that_a_third_of_the_rows_share(spark, view):
     assert "skew=true" in physical_plan(report)
 
 
+def test_the_pairs_of_a_name_that_both_sides_repeat_come_from_many_tasks(spark):
+    films = spark.range(4000).selectExpr("id director", "id numerical_date", "id release_date")
+    titles = spark.range(50).selectExpr("'Dawn' primary_title", "7 average_rating", "id num_votes")
+    tables = {"films": films.selectExpr("*", "'Dawn' title"), "title": titles}
+    with configured(spark, NO_BROADCAST | NO_COALESCING):
+        pairs = spark.sql(views.VIEWS["rating_over_time"], **tables)
+        assert pairs.count() == pairs.distinct().count() == 4000 * 50
+        assert largest_task_share(pairs) < 0.3
+
+
 @pytest.mark.parametrize("name", ["principals", "episode", "films", "title_akas", "actresses"])
 def test_a_mart_table_is_unchanged_by_its_own_job(spark, awkward_dir, layer, name):
     raw = ParquetInputs(spark, awkward_dir)
