@@ -5,13 +5,16 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martwright.operators.graph import detach_delete
 from martwright.operators.integrity import check_constraints
 from martwright.operators.profiling import count_rows
 from martwright.plans.app_store import changes, documents, tables
 from martwright.plans.catalog import QUERIES
 from martwright.plans.lodging.loading import load_report, read_export, reload_graph
 from martwright.plans.movies import flow, staging, views
+from martwright.plans.products import collection
 from martwright.session import build_session
 from martwright.sources.storage import clearing_scratch
 from martwright.sources.warehouse import Layer, Warehouse
@@ -52,7 +55,7 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
         is_json = name == documents.LAYER
         (documents.open_collections(warehouse) if is_json else warehouse.layer(name)).register_all()
     if flow.is_finished(warehouse):
-        flow.publish_reports(warehouse)
+        flow.publish(warehouse)
     result = spark.sql(options.statement)
     if options.store:
         layer, table = options.store
@@ -122,6 +125,26 @@ def _graph_load(spark: SparkSession, options: Namespace) -> None:
     load_report(export, stored).show(truncate=False)
 
 
+def _graph_delete(spark: SparkSession, options: Namespace) -> None:
+    """Delete the nodes that meet a condition from the stored graph, with all their edges."""
+    left = detach_delete(_warehouse(spark, options).layer("graph"), F.expr(options.where))
+    count_rows({"nodes": left.nodes, "edges": left.edges}).show()
+
+
+def _products_insert(spark: SparkSession, options: Namespace) -> None:
+    """Insert JSON documents into the product collection, unless one of their ids is unusable."""
+    layer = _warehouse(spark, options).layer("food")
+    inserted = collection.insert_products(layer, collection.read_documents(spark, options.input))
+    print(f"Products inserted: {inserted}")
+
+
+def _products_remove(spark: SparkSession, options: Namespace) -> None:
+    """Remove the documents that meet a condition from the product collection."""
+    layer = _warehouse(spark, options).layer("food")
+    removed = collection.remove_products(layer, layer[collection.TABLE].where(options.where))
+    print(f"Products removed: {removed}")
+
+
 def _stream_reviews(spark: SparkSession, options: Namespace) -> None:
     """Keep each app's review totals current from an inbox of store records."""
     records = read_deliveries(spark, options.inbox, tables.RECORD_SCHEMA, options.files_per_batch)
@@ -180,6 +203,9 @@ def _parser() -> ArgumentParser:
         added.add_argument("--name", required=run is _sql, help="prefix of the catalog databases")
         return added
 
+    def deletion(name: str, run: Command, subject: str) -> None:
+        job(name, run).add_argument("--where", required=True, help=f"SQL condition on {subject}")
+
     def stream(name: str, run: Command) -> ArgumentParser:
         added = command(name, run)
         added.add_argument("inbox", help="folder in which Parquet files arrive")
@@ -205,13 +231,16 @@ def _parser() -> ArgumentParser:
     for name, run in {"apps": _store_add_apps, "reviews": _store_add_reviews}.items():
         adding = job(f"store-add-{name}", run, "Parquet file or folder of store records")
         adding.add_argument("--resume", action="store_true", help="finish a run that stopped")
-    deleting = job("store-delete-apps", _store_delete_apps)
-    deleting.add_argument("--where", required=True, help="SQL condition on an app's newest line")
+    deletion("store-delete-apps", _store_delete_apps, "an app's newest line")
     job("store-reprice", _store_reprice).add_argument("--factor", type=float, required=True)
     job("store-sort", _store_sort)
     job("store-documents", _store_documents, "warehouse that store-load wrote")
 
     job("graph-load", _graph_load, "folder that holds lodging_graph.parquet")
+    deletion("graph-delete", _graph_delete, "a node")
+
+    job("products-insert", _products_insert, "file or folder of JSON lines")
+    deletion("products-remove", _products_remove, "a product")
 
     stream("stream-reviews", _stream_reviews)
     stream("stream-apps", _stream_apps)

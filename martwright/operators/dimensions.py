@@ -1,11 +1,12 @@
-"""Turning a comma-separated column into a dimension table and a link table."""
+"""Turning a comma-separated or free-text column into a dimension table and a link table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.keys import hash_key, random_key
-from martwright.functions.text import MISSING, list_items
+from martwright.functions.text import MISSING, list_items, loose_spelling
 from martwright.operators.joins import balanced_join
+from martwright.sources.storage import materialize
 
 
 def explode_list(
@@ -31,3 +32,16 @@ def rekey_links(links: DataFrame, dimension: DataFrame, value: str, key: str) ->
     """Put the dimension's key in the place of the value in every link."""
     keyed = balanced_join(links, dimension.select(value, key), value)
     return keyed.select([key if column == value else column for column in links.columns])
+
+
+def usual_spellings(links: DataFrame, value: str) -> DataFrame:
+    """Each ``spelling`` of a non-blank value, the ``usual`` one that replaces it, and its ``uses``.
+
+    Spellings that differ only in case, accents or spacing belong together. The usual one is the
+    most used among them, and the least of those that tie.
+    """
+    counted = links.groupBy(F.col(value).alias("spelling")).agg(F.count("*").alias("uses"))
+    named = materialize(counted.withColumn("name", loose_spelling(F.col("spelling"))), "spellings")
+    most_used = F.min(F.struct(-F.col("uses"), "spelling"))["spelling"].alias("usual")
+    usual = named.groupBy("name").agg(most_used)
+    return balanced_join(named, usual, "name").select("spelling", "usual", "uses")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.concurrency import run_for_each
 from martwright.operators.changes import delete_with_children, insert_rows, update_rows
-from martwright.operators.joins import balanced_join
+from martwright.operators.joins import balanced_join, narrowed_to
 from martwright.operators.ranking import latest_per_key
 from martwright.operators.unions import union_labelled
 from martwright.plans.app_store.tables import APP_COLUMNS, APP_PARTS
@@ -34,16 +34,20 @@ def judge_offer(stored: Tables, offered: Tables) -> DataFrame:
     A unit needs exactly one app line and an id that is not taken. Its links may name only stored
     categories, and each of its plans needs an id that no other plan has or asks for.
     """
+
+    def ids_in_use(table: str) -> DataFrame:
+        return narrowed_to(stored[table].select("id"), offered[table].select("id"))
+
     links = offered["apps_categories"].select("app_id", "category_id").dropna(subset="category_id")
     categories = stored["categories"].select(F.col("id").alias("category_id")).distinct()
     stray_links = balanced_join(links, categories, "category_id", "left_anti")
     plans = offered["pricing_plans"].select("app_id", "id")
-    plan_ids = stored["pricing_plans"].select("id").union(plans.select("id"))
+    plan_ids = ids_in_use("pricing_plans").union(plans.select("id"))
     unshared_plan_ids = plan_ids.groupBy("id").count().where("count = 1").select("id")
 
     lines = {name: offered[name].select(column) for name, column in APP_COLUMNS.items()}
     faults = {
-        "id taken": lines["apps"].distinct().join(stored["apps"].select("id").distinct(), "id"),
+        "id taken": lines["apps"].distinct().join(ids_in_use("apps").distinct(), "id"),
         "unknown category": stray_links.select("app_id"),
         "bad plan id": balanced_join(plans, unshared_plan_ids, "id", "left_anti").select("app_id"),
     }
@@ -61,8 +65,8 @@ def judge_offer(stored: Tables, offered: Tables) -> DataFrame:
 def add_apps(layer: Layer, offered: Tables, resume: bool = False) -> Admission:
     """Insert the acceptable units of an offer. Every verdict is fixed before the first write.
 
-    With ``resume``, lines of this offer that are already stored neither count against their unit
-    nor are inserted again.
+    The apps go in after their parts, so no reader finds an app that lacks some. With ``resume``,
+    lines of this offer that are already stored neither count against their unit nor go in again.
     """
     stored = {table: layer[table] for table in (*APP_COLUMNS, "categories")}
     pending = {table: offered[table] for table in APP_COLUMNS}
@@ -77,7 +81,8 @@ def add_apps(layer: Layer, offered: Tables, resume: bool = False) -> Admission:
         rows = balanced_join(pending[table], accepted.toDF(column), column, "left_semi")
         return insert_rows(layer, table, rows)
 
-    return Admission(verdicts, run_for_each(layer.spark, APP_COLUMNS, insert))
+    parts = run_for_each(layer.spark, [part.child for part in APP_PARTS], insert)
+    return Admission(verdicts, {"apps": insert("apps"), **parts})
 
 
 def with_part_counts(apps: DataFrame, stored: Tables) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.differences import changed_rows
 from martwright.operators.integrity import check_constraints
 from martwright.operators.sorting import with_stored_position
 from martwright.plans.app_store import changes, documents, reports
@@ -134,6 +135,12 @@ def apps_with_stale_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stale_figures(current(files["apps"]), files["reviews"], rating_tolerance=0.05)
 
 
+def app_changes_since_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The apps that the later deliveries added or altered, and in which columns."""
+    records = StoreRecords.read(spark, data_dir)
+    return changed_rows(current(records.first_load()["apps"]), current(records["apps"]), "id")
+
+
 def well_rated_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The productivity apps rated 4 or better by at least 50 reviews."""
     files = StoreRecords.read(spark, data_dir)

@@ -18,6 +18,8 @@ from martwright.sources.warehouse import Layer, Warehouse
 
 INPUT_FORMATS = {"parquet": staging.ParquetInputs, "delimited": staging.DelimitedInputs}
 
+_TABLE_LAYERS = ("staging", "mart", "normalized", "audit")
+
 
 def run_movie_flow(
     spark: SparkSession,
@@ -30,12 +32,11 @@ def run_movie_flow(
 
     Tables that an earlier run finished there are kept, so a stopped run resumes where it left off
     and a repeated one changes nothing. To load newer inputs, give a new output folder and the same
-    ``name``. The views are published only if no stored reference dangles.
+    ``name``. The tables are built as ``<name>_draft`` and take over the name only once no stored
+    reference dangles, so readers keep the earlier load until then.
     """
-    warehouse = Warehouse(spark, output_folder, name)
-    staged, mart_layer, normalized, audit = map(
-        warehouse.layer, ("staging", "mart", "normalized", "audit")
-    )
+    warehouse = Warehouse(spark, output_folder, name and f"{name}_draft")
+    staged, mart_layer, normalized, audit = map(warehouse.layer, _TABLE_LAYERS)
     inputs = INPUT_FORMATS[input_format](spark, input_folder)
     staging.stage(inputs, staged, staged.lacking(staging.SCHEMAS))
     Mart(staged, mart_layer).build(mart_layer.lacking(SOURCES))
@@ -49,7 +50,7 @@ def run_movie_flow(
         normalize_and_audit,
         lambda: _audit(mart_layer, PRIMARY_KEYS, FOREIGN_KEYS, audit, "mart_keys"),
     )
-    return publish_reports(warehouse)
+    return publish(Warehouse(spark, output_folder, name) if name else warehouse)
 
 
 def is_finished(warehouse: Warehouse) -> bool:
@@ -58,8 +59,10 @@ def is_finished(warehouse: Warehouse) -> bool:
     return has_audits and not warehouse.layer("audit").lacking(["mart_keys", "normalized_keys"])
 
 
-def publish_reports(warehouse: Warehouse) -> Layer:
-    """Create or replace all seven views over a finished flow's tables and return their layer."""
+def publish(warehouse: Warehouse) -> Layer:
+    """Give a finished flow's tables the warehouse's name and return the layer of its views."""
+    for layer in _TABLE_LAYERS:
+        warehouse.layer(layer).register_all()
     mart, normalized, reports = map(warehouse.layer, ("mart", "normalized", "reports"))
     for view in views.VIEWS:
         views.publish(view, mart, normalized, reports)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.operators.changes import delete_keys, insert_rows
 from martwright.operators.integrity import IntegrityError
 from martwright.sources.storage import materialize
-from martwright.sources.tables import ParquetFolder
+from martwright.sources.tables import ParquetFolder, conform
 from martwright.sources.warehouse import Layer
 
 TABLE = "products"
@@ -21,6 +21,15 @@ def read_products(spark: SparkSession, folder: str) -> DataFrame:
     return ParquetFolder(spark, folder, {"food_products": SCHEMA})["food_products"]
 
 
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Products from JSON lines, such as a document store exports, in which the id is ``_id``.
+
+    Fields that the collection lacks are ignored, and a number in a text field becomes its text.
+    """
+    exported = SCHEMA.replace(ID, "_id")
+    return spark.read.json(path, exported, mode="FAILFAST").withColumnRenamed("_id", ID)
+
+
 def find_by_id(products: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose id is in the ``product_id`` column of ``ids``, which may be any size."""
     return products.join(ids.select(ID).distinct(), ID, "left_semi")
@@ -29,11 +38,14 @@ def find_by_id(products: DataFrame, ids: DataFrame) -> DataFrame:
 def insert_products(layer: Layer, documents: DataFrame) -> int:
     """Append documents that give only some fields, confirm that each is found once, and count them.
 
-    If an id is absent, repeated or already stored, nothing is written.
+    The collection is created if need be. If an id is absent, repeated or already stored, no
+    document is written.
     """
-    offers = documents.groupBy(ID).count()
-    taken = offers.join(layer[TABLE], ID, "left_semi")
-    if refused := offers.where(F.isnull(ID) | (F.col("count") > 1)).union(taken).take(1):
+    if TABLE not in layer:
+        layer.create(TABLE, conform(documents.limit(0), SCHEMA))
+    unusable = documents.groupBy(ID).count().where(F.isnull(ID) | (F.col("count") > 1))
+    taken = find_by_id(layer[TABLE], documents)
+    if refused := unusable.select(ID).union(taken.select(ID)).take(1):
         raise IntegrityError(f"Product id {refused[0][ID]!r} is absent, repeated or already stored")
 
     inserted = insert_rows(layer, TABLE, documents)

@@ -1,6 +1,6 @@
 """The product jobs, ready to run on a folder that holds ``food_products.parquet``.
 
-Text fields match as a whole, exactly as written. Every filter reaches the Parquet scan.
+The searches match text fields as a whole, exactly as written, and filter in the Parquet scan.
 """
 
 import logging
@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.dimensions import explode_list, usual_spellings
 from martwright.operators.sorting import with_sort_position
 from martwright.plans.products.collection import TABLE, read_products, remove_products
 from martwright.sources.warehouse import Warehouse
@@ -85,3 +86,10 @@ def products_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.isnull("code") | F.isnull("product_name") | F.isnull("brands"))
         .select("product_id", "code", "product_name", "brands", "creator")
     )
+
+
+def brand_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every way that each brand is written, so that an exact search can list them all."""
+    products = read_products(spark, data_dir)
+    named = explode_list(products, "brands", "brand", "product_id", clean=True)
+    return usual_spellings(named, "brand").toDF("spelling", "brand", "product_count")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators import changes
+from martwright.operators.differences import changed_rows
 from martwright.operators.integrity import ForeignKey
 from martwright.sources.warehouse import Buckets
 from tests.support.compare import assert_rows
@@ -61,6 +62,16 @@ def test_children_go_with_their_parent_and_strays_stay(spark, layer):
     assert_rows(layer["features"], features[2:])
 
 
+def test_the_difference_names_each_change_and_its_columns(spark, layer):
+    before = layer["plans"]
+    assert_rows(changed_rows(before, before, "id"), [])
+    changes.insert_rows(layer, "plans", spark.sql("SELECT 'd' AS id"))
+    changes.update_rows(layer, "plans", F.col("id") == "c", {"was": F.lit(None), "price": F.lit(1)})
+    changes.delete_rows(layer, "plans", F.col("id") == "a")
+    expected = [("a", "removed", None), ("c", "updated", "price,was"), ("d", "added", None)]
+    assert_rows(changed_rows(before, layer["plans"], "id"), expected)
+
+
 def test_a_helper_column_can_be_dropped(layer):
     changes.drop_columns(layer, "plans", "was")
     assert_rows(layer["plans"], [plan[:2] for plan in PLANS])

@@ -86,6 +86,23 @@ def test_an_app_is_added_reviewed_repriced_and_deleted(spark, warehouse, tmp_pat
     assert store["pricing_plans"].isEmpty()
 
 
+def test_partial_json_documents_are_inserted_and_removed(warehouse, tmp_path):
+    lines = ['{"_id": "007", "brands": "", "extra": [1]}', '{"_id": 8, "code": 8}', '{"_id": "9"}']
+    (tmp_path / "products.json").write_text("\n".join(lines))
+    main(["products-insert", str(tmp_path / "products.json"), warehouse.location])
+    main(["products-remove", warehouse.location, "--where", "product_id = '9'"])
+    stored = warehouse.layer("food")["products"].select("product_id", "code", "brands")
+    assert_rows(stored, [("007", None, ""), ("8", "8", None)])
+
+
+def test_deleting_all_nodes_clears_the_stored_graph(awkward_dir, warehouse):
+    graph = warehouse.layer("graph")
+    main(["graph-load", awkward_dir, warehouse.location])
+    assert not graph["edges"].isEmpty()
+    main(["graph-delete", warehouse.location, "--where", "true"])
+    assert graph["nodes"].isEmpty() and graph["edges"].isEmpty()
+
+
 def test_store_streams_catch_up_with_their_inbox(spark, awkward_dir, tmp_path):
     records, inbox = tables.StoreRecords.read(spark, awkward_dir), str(tmp_path / "inbox")
     records.records.repartition(3).write.parquet(inbox)

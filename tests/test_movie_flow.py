@@ -64,6 +64,27 @@ def test_no_view_is_published_over_dangling_references(spark, empty_dir, tmp_pat
     assert not spark.catalog.tableExists(f"{warehouse.name}_reports.rating_by_type")
 
 
+def test_readers_keep_the_earlier_load_until_a_newer_one_has_passed(
+    spark, awkward_dir, empty_dir, tmp_path, monkeypatch
+):
+    def visible_rows():
+        names = ["live_mart.title", "live_reports.rating_by_type"]
+        return [spark.table(name).count() for name in names]
+
+    def fail_audit(*arguments, **options):
+        raise IntegrityError("failed on purpose")
+
+    flow.run_movie_flow(spark, awkward_dir, str(tmp_path / "monday"), "live")
+    monday = visible_rows()
+    with monkeypatch.context() as patch, pytest.raises(IntegrityError):
+        patch.setattr(flow, "require_integrity", fail_audit)
+        flow.run_movie_flow(spark, empty_dir, str(tmp_path / "tuesday"), "live")
+    assert all(monday) and visible_rows() == monday
+
+    flow.run_movie_flow(spark, empty_dir, str(tmp_path / "tuesday"), "live")
+    assert visible_rows() == [0, 0]
+
+
 @pytest.mark.parametrize("view", ["rating_by_director", "rating_by_actress", "rating_over_time"])
 def test_views_split_a_title_that_a_third_of_the_rows_share(spark, view):
     numbers = spark.range(90_000, numPartitions=16).selectExpr("id", "string(id) AS text")
