@@ -18,7 +18,8 @@ def link_films(films: DataFrame, titles: DataFrame, aliases: DataFrame) -> DataF
     A title matches if its primary title, its original title or an alias is the film's title, apart
     from case, accents and spacing. If some matches started in the film's year, only those compete
     and ``same_year`` is true. A primary title wins over other names, then the most votes, then the
-    least id. ``by_alias`` marks a winner found by another name; ``candidates`` counts the rivals.
+    least id. ``by_alias`` marks a winner found by another name, and ``candidates`` counts the
+    titles that competed.
     """
     named = _with_name(films.select("title", "director", "release_year"), "title")
     per_year = materialize(_best_per_name_and_year(named, titles, aliases), "title-matches")

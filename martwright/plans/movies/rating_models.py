@@ -18,7 +18,6 @@ from martwright.sources.tables import Tables, summary_table
 
 FACTORS = ("decades", "log_votes", "regions", "people", "log_episodes", "is_episode")
 TRAIT_KINDS = ("type", "genre", "decade", "director", "writer", "cast", "region")
-_TITLE_COLUMNS = "tconst average_rating title_type genres start_year directors writers".split()
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 10.0
 
@@ -88,8 +87,9 @@ def predict_ratings(
     fit weighs the kinds. The effects stay in a table, so there may be any number of people.
     Held-out ratings are blanked before anything is learned, and vote counts are not used at all.
     """
-    known_rating = F.when(~held_out, F.col("average_rating"))
-    titles = titles.select(*_TITLE_COLUMNS, known_rating.alias("known_rating"))
+    known_rating = F.when(~held_out, F.col("average_rating")).alias("known_rating")
+    described = ["title_type", "genres", "start_year", "directors", "writers"]
+    titles = titles.select("tconst", "average_rating", *described, known_rating)
     titles = materialize(titles, "titles")
     mean = titles.agg(F.avg("known_rating")).first()[0]
     if mean is None:

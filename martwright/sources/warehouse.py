@@ -19,6 +19,7 @@ import secrets
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from posixpath import basename, join
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -76,6 +77,7 @@ class Layer:
         self.file_format = _identifier(file_format)
         self.schemas = schemas or {}
         self._registered: dict[str, tuple[str, StructType]] = {}
+        self._catalog_lock = RLock()
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION :location",
             args={"location": self.location},
@@ -87,9 +89,12 @@ class Layer:
     def __getitem__(self, name: str) -> DataFrame:
         """The table as it is now. Later changes to the table do not show in this DataFrame."""
         folder, schema = self._attach(name)
-        if _buckets_of(folder):
-            return self.spark.table(self._qualified(name))
-        return self.spark.read.load(folder, self.file_format, schema)
+        if not _buckets_of(folder):
+            return self.spark.read.load(folder, self.file_format, schema)
+        # Spark learns of buckets only from the catalog, where another load may now have the name.
+        if self._catalog_location(self._qualified(name)) != folder:
+            self._register(name, folder, schema)
+        return self.spark.table(self._qualified(name))
 
     def lacking(self, names: Iterable[str]) -> list[str]:
         """Those of the named tables that no write has finished yet."""
@@ -199,23 +204,25 @@ class Layer:
         folder = self._current_folder(name)
         if folder is None:
             raise KeyError(f"No table {name} in {self.location}")
-        if name not in self._registered or self._registered[name][0] != folder:
-            stored = self.spark.read.load(folder, self.file_format, self.schemas.get(name))
-            self._register(name, folder, stored.schema)
-        return self._registered[name]
+        with self._catalog_lock:
+            if name not in self._registered or self._registered[name][0] != folder:
+                stored = self.spark.read.load(folder, self.file_format, self.schemas.get(name))
+                self._register(name, folder, stored.schema)
+            return self._registered[name]
 
     def _register(self, name: str, folder: str, schema: StructType) -> None:
         """Point the catalog at a folder: in one step, unless columns or buckets have changed."""
         table, buckets, args = self._qualified(name), _buckets_of(folder), {"folder": folder}
-        before = self._catalog_location(table)
-        if before and _buckets_of(before) == buckets and self.spark.table(table).schema == schema:
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", args=args)
-        else:
-            if before:
-                self.spark.sql(f"DROP TABLE {table}")
-            definition = f"({schema.toDDL()}) USING {self.file_format} {buckets or ''}"
-            self.spark.sql(f"CREATE TABLE {table} {definition} LOCATION :folder", args=args)
-        self._registered[name] = (folder, schema)
+        with self._catalog_lock:
+            old = self._catalog_location(table)
+            if old and _buckets_of(old) == buckets and self.spark.table(table).schema == schema:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", args=args)
+            else:
+                if old:
+                    self.spark.sql(f"DROP TABLE {table}")
+                definition = f"({schema.toDDL()}) USING {self.file_format} {buckets or ''}"
+                self.spark.sql(f"CREATE TABLE {table} {definition} LOCATION :folder", args=args)
+            self._registered[name] = (folder, schema)
 
     def _catalog_location(self, table: str) -> str | None:
         if not self.spark.catalog.tableExists(table):

@@ -67,6 +67,20 @@ def test_tables_are_found_again_without_their_catalog_entries(spark, warehouse,
     assert_rows(spark.table(reopened.sql_name("numbers")), [(0,), (1,)])
 
 
+def test_many_jobs_may_open_a_table_at_once_after_a_restart(spark, warehouse, layer):
+    layer.create("numbers", spark.range(2))
+    reopened = Warehouse(spark, warehouse.location, f"{warehouse.name}_again").layer("tables")
+    assert run_together(spark, *[lambda: reopened["numbers"].count()] * 8) == [2] * 8
+
+
+@pytest.mark.parametrize("buckets", [None, Buckets("id", 2)], ids=["plain", "bucketed"])
+def test_two_loads_of_one_name_each_read_their_own_rows(spark, warehouse, tmp_path, buckets):
+    loads = [Warehouse(spark, str(tmp_path / day), warehouse.name) for day in ("first", "second")]
+    for size, load in enumerate(loads, start=1):
+        load.layer("tables").create("numbers", spark.range(size), buckets)
+    assert [load.layer("tables")["numbers"].count() for load in loads] == [1, 2]
+
+
 def test_a_managed_table_is_never_dropped(spark, layer):
     spark.range(2).write.saveAsTable(f"{layer.database}.theirs")
     with pytest.raises(ValueError, match="not an external table"):
