@@ -6,9 +6,10 @@ import random
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.components import connected_components
+from martwright.operators.distances import hop_distances
 from martwright.operators.graph import detach_delete, has_label
 from martwright.operators.ranking import nulls_last
-from martwright.operators.traversal import connected_components, hop_distances
 from martwright.operators.unions import union_labelled
 from martwright.plans.lodging import patterns
 from martwright.plans.lodging.loading import load_report, read_export, reload_graph

@@ -7,6 +7,8 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.operators.components import connected_components
+from martwright.operators.distances import hop_distances
 from martwright.operators.graph import (
     EdgeTable,
     NodeTable,
@@ -16,7 +18,6 @@ from martwright.operators.graph import (
 )
 from martwright.operators.paths import reaching_both
 from martwright.operators.ranking import random_draws
-from martwright.operators.traversal import connected_components, hop_distances
 from martwright.plans.lodging import patterns, queries
 from martwright.plans.lodging.loading import load_report, read_export, reload_graph
 from martwright.sources.warehouse import Layer
@@ -122,6 +123,23 @@ def test_hop_distances_go_on_after_the_settled_edges_are_dropped(spark):
     assert_rows(hops, distances_by_brute_force(edges, [0]).items())
 
 
+def test_hop_distances_around_a_very_long_ring(spark):
+    ring = spark.range(20_000).selectExpr("id AS src_id", "(id + 1) % 20000 AS dst_id")
+    hops = hop_distances(ring, spark.sql("SELECT 0 AS element_id"), deep=2)
+    assert_rows(hops, [(node, min(node, 20_000 - node)) for node in range(20_000)])
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+def test_pockets_too_large_for_a_task_go_on_level_by_level(spark, settings):
+    dice = random.Random(4)
+    edges = [(node, dice.randrange(node)) for node in range(1, 150)]
+    edges += [(dice.randrange(150), dice.randrange(150)) for _ in range(12)] + [(200, 201)]
+    graph = graph_of(spark, [0, 149], edges)
+    with configured(spark, settings):
+        hops = hop_distances(graph.edges, graph.nodes, deep=2, pocket_steps=6)
+    assert_rows(hops, distances_by_brute_force(edges, [0, 149]).items())
+
+
 def test_components_of_a_long_chain_a_hub_and_scraps_across_tasks(spark):
     dice = random.Random(2)
     extremes = [2**63 - 1, -(2**63)]
