@@ -97,7 +97,7 @@ class Network:
             np.multiply(d_state - kept, 1 - proposal * proposal, out=d_sums[2 * size :])
             np.multiply(d_sums[2 * size :], recalled, out=d_sums[:size])
             np.multiply(d_state, before - proposal, out=d_sums[size : 2 * size])
-            d_sums[: 2 * size] *= gates - gates * gates
+            d_sums[: 2 * size] *= 2 * gates * (1 - gates)
             d_drive[:, columns] = d_sums
             d_sums[2 * size :] *= reset
             gradient.from_state += d_sums @ before.T
