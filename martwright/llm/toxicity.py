@@ -24,6 +24,8 @@ VERDICT = "score double, evidence array<struct<doc_id: bigint, toxic: int, simil
 
 # A word can be a clue if two toxic examples hold it and it is so much more common among them.
 _LEAST_LIFT = 4
+# A log-likelihood ratio of this size is unlikely to come up by chance among a corpus's words.
+_SIGNIFICANT = 10
 # The scores are calibrated on votes that each of so many folds gets from the others.
 _FOLDS = 4
 
@@ -197,7 +199,8 @@ def _strongest_clues(examples: _Examples, per_example: int) -> np.ndarray:
     """The words that some toxic example counts among its strongest, by a likelihood-ratio test.
 
     Choosing per example gives rare kinds of toxicity their own words, and keeps a family of nearly
-    equal toxic texts from turning all of its ordinary words into clues.
+    equal toxic texts from turning all of its ordinary words into clues. A word that may stand
+    out by chance is taken only for an example that has nothing better.
     """
     in_toxic = np.flatnonzero(examples.labels[examples.rows])
     words, codes = np.unique(examples.words, return_inverse=True)
@@ -209,8 +212,9 @@ def _strongest_clues(examples: _Examples, per_example: int) -> np.ndarray:
     )
     in_toxic = in_toxic[((toxic >= 2) & (toxic > holders * base))[codes[in_toxic]]]
     rows, codes = examples.rows[in_toxic], codes[in_toxic]
-    strongest_first = np.lexsort((codes, -strength[codes], rows))
-    return words[np.unique(codes[strongest_first[ranges(0, runs(rows)[1]) < per_example]])]
+    codes, places = codes[np.lexsort((codes, -strength[codes], rows))], ranges(0, runs(rows)[1])
+    wanted = np.where(strength >= _SIGNIFICANT, per_example, 2 * toxic > holders)
+    return words[np.unique(codes[places < wanted[codes]])]
 
 
 def _calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
