@@ -67,7 +67,8 @@ class HotKeys:
         """Deal the rows of each hot key out over its shards. Other rows go to shard 0."""
         # Adding the partition id keeps identical rows spread over as many tasks as read them.
         # Unlike rand(), the salt is the same when a lost task runs again.
-        salt = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
+        hashable = (name for name, data_type in rows.dtypes if "map<" not in data_type)
+        salt = F.hash(*hashable).cast("bigint") + F.spark_partition_id()
         return rows.withColumn(SHARD, F.pmod(salt, self._shards()).cast("int"))
 
     def copy(self, lookup: DataFrame) -> DataFrame:
@@ -155,7 +156,8 @@ def _hot_shares(keys: DataFrame, partitions: int) -> dict[int, float]:
 
 def _key_hash(key_schema: StructType) -> Column:
     # An int and a bigint of equal value hash differently, so both sides hash the same types.
-    return F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in key_schema))
+    fields = key_schema.toNullable()
+    return F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in fields))
 
 
 def _as_list(on: str | Sequence[str]) -> list[str]:
