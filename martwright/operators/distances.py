@@ -1,143 +1,105 @@
-"""Breadth-first search of any depth over undirected edges ``(src_id, dst_id)``.
+"""Least numbers of hops, at any depth, over undirected edges ``(src_id, dst_id)``.
 
-Every level is written to the shared scratch folder. Plans therefore stay short, and losing an
-executor costs at most the level in progress. Each edge is held as two directed steps.
+What makes a graph deep is mostly its chains and trees, so they are taken out first, as in Miller
+and Reif, "Parallel Tree Contraction and Its Application" (1985): dead ends are cut off and each
+chain becomes one weighted edge. Distances spread over the junctions that remain, one weighted edge
+per pass, and are then handed back to the nodes that were taken out.
 
-A few levels settle most of a graph and many thin ones follow. So once the levels thin out, the
-steps into settled nodes are dropped. What is left tends to fall apart into small pockets, and a
-search that runs deep finishes those side by side instead of level by level.
+Every pass is written to the shared scratch folder. Plans therefore stay short, and losing an
+executor costs at most the pass in progress. Each edge is held as two directed steps.
 """
 
-from collections import defaultdict, deque
-from dataclasses import dataclass
-from posixpath import join
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.components import both_directions, connected_components
+from martwright.operators.components import both_directions
 from martwright.operators.joins import HotKeys, balanced_join
 from martwright.operators.unions import union_all
-from martwright.sizes import is_small, shuffle_partitions
-from martwright.sources.storage import materialize, scratch_folder, write_counted
-
-# A search looks for pockets at this depth, and again each time its depth has doubled.
-DEEP = 32
-# The most steps of a pocket that one task may search. Larger ones go on level by level.
-POCKET_STEPS = 1_000_000
-
-# A level is thin if it holds less than this share of the nodes settled with the current steps.
-_THIN_LEVEL = 0.05
+from martwright.sizes import shuffle_partitions
+from martwright.sources.storage import materialize, materialize_counted
 
-_DISTANCES = "element_id bigint, hops bigint"
 
+def hop_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """The least number of ``hops`` from any source to each reachable bigint ``element_id``.
 
-@dataclass(frozen=True)
-class _Level:
-    hops: int
-    nodes: DataFrame
-    size: int
-
-    @classmethod
-    def store(cls, hops: int, nodes: DataFrame, folder: str) -> "_Level":
-        return cls(hops, *write_counted(nodes, join(folder, f"hops={hops}")))
-
+    Contraction repeats for as long as it halves the graph, so all of it costs at most twice its
+    first time. A chain takes passes in proportion to the logarithm of its length.
+    """
+    sources = materialize(sources.select(F.col("element_id").cast("bigint")).distinct(), "sources")
+    steps, count = _shortest_steps(both_directions(edges).selectExpr("*", "1L AS length"))
+    taken_out, before = [], 2 * count
+    while 0 < count <= before / 2:
+        walks, before = _walks_along_chains(steps, sources), count
+        to_junctions = walks.where(F.col("dst_degree").isNull())
+        taken_out.append(to_junctions.where(F.col("src_degree").isNotNull()))
+        steps, count = _shortest_steps(to_junctions.where(F.col("src_degree").isNull()))
 
-def hop_distances(
-    edges: DataFrame, sources: DataFrame, deep: int = DEEP, pocket_steps: int = POCKET_STEPS
-) -> DataFrame:
-    """The least number of ``hops`` from any source to each reachable bigint ``element_id``."""
-    if deep < 1:
-        raise ValueError("deep must be at least one hop")
-    spark = edges.sparkSession
-    folder = scratch_folder(spark, "levels")
-    level = _Level.store(0, sources.select(F.col("element_id").cast("bigint")).distinct(), folder)
-    steps, pockets = materialize(both_directions(edges), "steps"), []
+    hops = _spread(steps, sources)
+    for walks in reversed(taken_out):
+        hops = hops.union(materialize(_one_walk_further(hops, walks), "distances"))
+    return hops
 
-    def settled() -> DataFrame:
-        return spark.read.schema(_DISTANCES).parquet(folder)
 
-    while (level := _advance(level, steps, folder, until=deep)).size:
-        behind = settled().select(F.col("element_id").alias("dst_id"))
-        steps = materialize(balanced_join(steps, behind, "dst_id", "left_anti"), "steps")
-        if level.hops == deep:
-            placed, fits = _place_in_pockets(steps, level), F.col("size") <= pocket_steps
-            pockets.append(_search_pockets(placed.where(fits), level.hops))
-            steps, deep = placed.where(~fits).select(steps.columns), 2 * deep
-    return union_all([settled(), *pockets])
+def _shortest_steps(steps: DataFrame) -> tuple[DataFrame, int]:
+    """Store the least ``length`` from each node to each other one that it has a step to."""
+    pairs = steps.where(F.col("src_id") != F.col("dst_id")).groupBy("src_id", "dst_id")
+    return materialize_counted(pairs.agg(F.min("length").alias("length")), "steps")
 
 
-def _advance(level: _Level, steps: DataFrame, folder: str, until: int) -> _Level:
-    """Store further levels, and return the first that is empty, thin or ``until`` hops out.
+def _walks_along_chains(steps: DataFrame, sources: DataFrame) -> DataFrame:
+    """Every step, continued through nodes of degree two up to a junction or a dead end.
 
-    The steps are partitioned once, with those of hubs spread out, so a level shuffles only its own
-    nodes and their neighbors. An undirected edge never skips a level, so new nodes are checked
-    against the last two levels only.
+    ``src_degree`` and ``dst_degree`` are null at a junction, which is a source or a node with three
+    or more neighbors. Each pass appends to a walk the walk that leads on from its end, and so
+    doubles it. Walks around a ring without a junction never end, and no source can reach them.
     """
-    hubs, many_steps = HotKeys.find(steps, ["src_id"]), not is_small(steps)
-    neighbors, on = hubs.spread(steps), hubs.join_columns
-    if many_steps:
-        partitions = shuffle_partitions(steps.sparkSession)
-        neighbors = neighbors.repartition(partitions, *on).sortWithinPartitions(*on)
-
-    recent, settled = level.nodes, level.size
-    neighbors.persist()
+    degrees = steps.groupBy(F.col("src_id").alias("element_id")).count().where("count <= 2")
+    degrees = materialize(degrees.join(sources, "element_id", "left_anti"), "degrees")
+    walks = steps.selectExpr("*", "dst_id AS second", "src_id AS last_but_one")
+    for end in ("src", "dst"):
+        marks = degrees.toDF(f"{end}_id", f"{end}_degree")
+        walks = balanced_join(walks, marks, f"{end}_id", "left", profile=steps)
+
+    is_open, ended, open_before = F.col("dst_degree").eqNullSafe(2), [], None
+    while True:
+        walks, open_count = materialize_counted(walks, "walks", is_open)
+        ended.append(walks.where(~is_open))
+        if open_count in (0, open_before):
+            return union_all(ended)
+        walks, open_before = walks.where(is_open), open_count
+        onward = union_all([*ended, walks]).where("src_degree = 2")
+        onward = onward.select(F.col("src_id").alias("dst_id"), F.struct("*").alias("next"))
+        longer = walks.join(onward, "dst_id").where(F.col("next.second") != F.col("last_but_one"))
+        ends = {name: F.col("next")[name] for name in ("dst_id", "dst_degree", "last_but_one")}
+        length = F.col("length") + F.col("next.length")
+        walks = longer.withColumns(ends | {"length": length}).drop("next")
+
+
+def _spread(steps: DataFrame, sources: DataFrame) -> DataFrame:
+    """Offer each node's neighbors a way through it, for as long as some node's distance improves.
+
+    The steps are partitioned once, with those of hubs spread out, so no pass shuffles them again.
+    """
+    hubs, partitions = HotKeys.find(steps, ["src_id"]), shuffle_partitions(steps.sparkSession)
+    on = hubs.join_columns
+    neighbors = hubs.spread(steps).repartition(partitions, *on).sortWithinPartitions(*on).persist()
+    known, improved = sources.selectExpr("element_id", "0L AS hops", "true AS is_new"), True
     try:
-        while level.size and level.hops < until:
-            reached = neighbors.join(hubs.copy(level.nodes.toDF("src_id")), on, "left_semi")
-            following = _Level.store(level.hops + 1, _unseen(reached, recent), folder)
-            recent, level = level.nodes.union(following.nodes), following
-            settled += level.size
-            if many_steps and level.size < settled * _THIN_LEVEL:
-                break
-        return level
+        while improved:
+            frontier = known.where("is_new").select(F.col("element_id").alias("src_id"), "hops")
+            offers = neighbors.join(hubs.copy(frontier), on).selectExpr("dst_id", "hops + length")
+            rows = known.selectExpr("element_id", "hops", "hops AS so_far")
+            rows = rows.union(offers.withColumn("so_far", F.lit(None))).groupBy("element_id")
+            is_new = ~F.min("hops").eqNullSafe(F.min("so_far"))
+            best = rows.agg(F.min("hops").alias("hops"), is_new.alias("is_new"))
+            known, improved = materialize_counted(best, "known", F.col("is_new"))
+        return known.drop("is_new")
     finally:
         neighbors.unpersist()
 
 
-def _unseen(steps: DataFrame, seen: DataFrame) -> DataFrame:
-    """The distinct ends of the steps that were not seen before, in one aggregation and no join."""
-    marked = seen.selectExpr("element_id", "false AS new").union(steps.selectExpr("dst_id", "true"))
-    unseen = marked.groupBy("element_id").agg(F.bool_and("new").alias("new")).where("new")
-    return unseen.select("element_id")
-
-
-def _place_in_pockets(steps: DataFrame, level: _Level) -> DataFrame:
-    """The steps that the level can reach, with their connected ``pocket`` and its ``size``.
-
-    The steps that leave the level itself are marked as an ``entrance``.
-    """
-    starts = steps.select(F.col("src_id").alias("element_id")).distinct()
-    places = (
-        connected_components(starts, steps)
-        .join(level.nodes.withColumn("entrance", F.lit(True)), "element_id", "left")
-        .selectExpr("element_id AS src_id", "component_id AS pocket", "entrance")
-    )
-    placed = materialize(balanced_join(steps, places, "src_id"), "pockets")
-    sizes = placed.groupBy("pocket").agg(
-        F.count("*").alias("size"), F.bool_or("entrance").alias("open")
-    )
-    return materialize(balanced_join(placed, sizes.where("open"), "pocket"), "open-pockets")
-
-
-def _search_pockets(placed: DataFrame, entrance_hops: int) -> DataFrame:
-    """The distances inside pockets of a checked size, each searched on its own."""
-
-    def search(pocket: pa.Table) -> pa.Table:
-        onward, entrances = defaultdict(list), {}
-        for src_id, dst_id, entrance in zip(*pocket.drop_columns("pocket").to_pydict().values()):
-            onward[src_id].append(dst_id)
-            if entrance:
-                entrances[src_id] = entrance_hops
-        found, queue = {}, deque(entrances.items())
-        while queue:
-            node, hops = queue.popleft()
-            for neighbor in onward[node]:
-                if neighbor not in found:
-                    found[neighbor] = hops + 1
-                    queue.append((neighbor, hops + 1))
-        return pa.table({"element_id": list(found), "hops": list(found.values())})
-
-    pockets = placed.select("pocket", "src_id", "dst_id", "entrance").groupBy("pocket")
-    return materialize(pockets.applyInArrow(search, _DISTANCES), "pocket-distances")
+def _one_walk_further(hops: DataFrame, walks: DataFrame) -> DataFrame:
+    """The distance of each walk's start, through the nearer of the junctions that it leads to."""
+    reached = balanced_join(walks, hops.toDF("dst_id", "hops"), "dst_id")
+    by_start = reached.groupBy(F.col("src_id").alias("element_id"))
+    return by_start.agg(F.min(F.col("hops") + F.col("length")).alias("hops"))

@@ -1,16 +1,16 @@
 """Folders on the cluster's shared file system.
 
-No file is ever overwritten, and only :func:`clearing_scratch` removes any.
+No file is ever overwritten, and a folder is removed only by the run that made it.
 """
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from posixpath import join
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.sizes import is_small
@@ -20,7 +20,29 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # The write option that leaves a _SUCCESS file, even on a cluster that has switched them off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
-_folders_to_clear: ContextVar[list[str]] = ContextVar("folders_to_clear")
+
+class OwnFolders:
+    """The folders that this run has named afresh, which are the only ones that it may remove."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._made: list[str] = []
+
+    def new(self, parent: str, prefix: str) -> str:
+        """A path inside ``parent`` that nothing has used yet."""
+        folder = join(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self._made.append(folder)
+        return folder
+
+    def remove(self, chosen: Callable[[str], bool] = lambda folder: True) -> None:
+        """Remove the chosen ones among these folders."""
+        for folder in list(filter(chosen, self._made)):
+            file_system, path = _resolve(self.spark, folder)
+            file_system.delete(path, True)
+            self._made.remove(folder)
+
+
+_folders_to_clear: ContextVar[OwnFolders] = ContextVar("folders_to_clear")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,9 +62,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path inside the shared folder that nothing has used yet."""
-    folder = join(shared_folder(spark), "martwright", f"{purpose}-{uuid.uuid4().hex}")
-    _folders_to_clear.get([]).append(folder)
-    return folder
+    parent = join(shared_folder(spark), "martwright")
+    return _folders_to_clear.get(OwnFolders(spark)).new(parent, purpose)
 
 
 @contextmanager
@@ -51,15 +72,13 @@ def clearing_scratch(spark: SparkSession) -> Iterator[None]:
 
     Results may still read from those folders, so write or show them inside the block.
     """
-    made: list[str] = []
+    made = OwnFolders(spark)
     token = _folders_to_clear.set(made)
     try:
         yield
     finally:
         _folders_to_clear.reset(token)
-        for folder in made:
-            file_system, path = _resolve(spark, folder)
-            file_system.delete(path, True)
+        made.remove()
 
 
 def write_folder(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
@@ -68,13 +87,6 @@ def write_folder(rows: DataFrame, folder: str, file_format: str = "parquet") ->
     return rows.sparkSession.read.load(folder, file_format, rows.schema)
 
 
-def write_counted(rows: DataFrame, folder: str) -> tuple[DataFrame, int]:
-    """Like :func:`write_folder`, and count the rows while they are written."""
-    written = Observation()
-    stored = write_folder(rows.observe(written, F.count("*").alias("rows")), folder)
-    return stored, written.get["rows"]
-
-
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to a scratch folder and read them back.
 
@@ -84,9 +96,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_folder(rows, scratch_folder(rows.sparkSession, purpose))
 
 
-def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, with the number of rows."""
-    return write_counted(rows, scratch_folder(rows.sparkSession, purpose))
+def materialize_counted(
+    rows: DataFrame, purpose: str, where: Column | None = None
+) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and count the rows, or those that meet a condition, meanwhile."""
+    written, count = Observation(), F.count("*") if where is None else F.count_if(where)
+    return materialize(rows.observe(written, count.alias("rows")), purpose), written.get["rows"]
 
 
 def measured(rows: DataFrame, purpose: str) -> DataFrame:

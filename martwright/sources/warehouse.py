@@ -33,6 +33,7 @@ logger = logging.getLogger(__name__)
 
 _VERSION_FOLDER = re.compile(r"v(?P<number>[0-9]+)(-by-(?P<column>\w+)-(?P<count>[0-9]+))?")
 _IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
+_ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 
 
 @dataclass(frozen=True)
@@ -105,11 +106,15 @@ class Layer:
         self._attach(name)
         return self._qualified(name)
 
+    def table_names(self) -> list[str]:
+        """The names of the stored tables."""
+        folders = filter(_IDENTIFIER.fullmatch, storage.subfolders(self.spark, self.location))
+        return [name for name in folders if name in self]
+
     def register_all(self) -> None:
         """Let SQL find every stored table, also in a session whose catalog began empty."""
-        for name in storage.subfolders(self.spark, self.location):
-            if _IDENTIFIER.fullmatch(name) and name in self:
-                self._attach(name)
+        for name in self.table_names():
+            self._attach(name)
 
     def create(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Store rows as a new table and return it. Fails if the table exists."""
@@ -144,17 +149,18 @@ class Layer:
         """Add rows to a table, creating it if need be, and return the whole table.
 
         Columns are matched by name and cast to the table's types; omitted ones are null. Only files
-        are added, except that a bucketed table is rewritten to keep one file per bucket.
+        are added, to a bucketed table at most one per bucket.
         """
         if name not in self:
             return self.replace(name, rows)
         folder, schema = self._attach(name)
         added = conform(rows, schema)
-        if _buckets_of(folder):
-            return self.rewrite(name, self[name].unionByName(added))
         # Under a shared attempt id, Hadoop would also publish the tasks of a killed append.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        added.write.save(folder, self.file_format, mode="append", **attempt)
+        attempt = secrets.randbits(31)
+        if buckets := _buckets_of(folder):
+            self._add_to_buckets(added, folder, buckets, attempt)
+        else:
+            added.write.save(folder, self.file_format, mode="append", **{_ATTEMPT_ID: attempt})
         self.spark.catalog.refreshTable(self._qualified(name))
         return self[name]
 
@@ -168,10 +174,12 @@ class Layer:
         """A published view, evaluated over the tables as they are now."""
         return self.spark.table(self._qualified(name))
 
-    def superseded_folders(self, name: str) -> list[str]:
-        """The folders older than the table's current one, for a retention job to clear."""
-        folders, current = self._folders(name), self._current_folder(name)
-        return folders[: folders.index(current)] if current else []
+    def superseded_folders(self, name: str, kept_versions: int = 1) -> list[str]:
+        """The folders older than the table's last few finished ones, for a retention job."""
+        folders = self._folders(name)
+        finished = [folder for folder in folders if storage.is_committed(self.spark, folder)]
+        kept = finished[-max(1, kept_versions) :]
+        return folders[: folders.index(kept[0])] if kept else []
 
     def _qualified(self, name: str) -> str:
         return f"`{self.database}`.`{_identifier(name)}`"
@@ -199,6 +207,19 @@ class Layer:
         writer.saveAsTable(draft, self.file_format, path=folder, **storage.MARK_SUCCESS)
         self.spark.sql(f"DROP TABLE {draft}")
 
+    def _add_to_buckets(self, rows: DataFrame, folder: str, buckets: Buckets, attempt: int) -> None:
+        """Add files through a briefly declared table, the only place to give an insert options."""
+        draft = self._qualified(f"draft_{secrets.token_hex(8)}")
+        self.spark.sql(
+            f"""CREATE TABLE {draft} ({rows.schema.toNullable().toDDL()}) USING {self.file_format}
+            OPTIONS ('{_ATTEMPT_ID}' = '{attempt}') {buckets} LOCATION :folder""",
+            args={"folder": folder},
+        )
+        try:
+            rows.repartition(buckets.count, buckets.column).write.insertInto(draft)
+        finally:
+            self.spark.sql(f"DROP TABLE {draft}")
+
     def _attach(self, name: str) -> tuple[str, StructType]:
         """The table's folder and schema, after making sure that the catalog points there."""
         folder = self._current_folder(name)

@@ -1,14 +1,16 @@
 """Taking in movie credits as a stream, under the same rules as the mart build."""
 
+from functools import cached_property, partial
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.concurrency import run_together
+from martwright.concurrency import run_for_each, run_together
 from martwright.operators.joins import balanced_join, narrowed_to
 from martwright.operators.ranking import one_per_key
+from martwright.sources.storage import materialize
 from martwright.streaming.deliveries import start_merging
 from martwright.streaming.running_table import RunningTable
 
@@ -27,8 +29,10 @@ class CreditIntake:
 
     def __init__(self, spark: SparkSession, location: str, people: DataFrame, titles: DataFrame):
         self.checkpoint = join(location, "checkpoint")
-        self.people = people.select("nconst", F.lit(True).alias("person_known"))
-        self.titles = titles.select("tconst", F.lit(True).alias("title_known"))
+        self.lookups = {
+            "nconst": people.select("nconst", F.lit(True).alias("person_known")),
+            "tconst": titles.select("tconst", F.lit(True).alias("title_known")),
+        }
         self.accepted, self.rejected = (
             RunningTable(spark, join(location, name), self.SCHEMA, KEY, _keep_first_billed)
             for name in ("accepted", "rejected")
@@ -37,11 +41,22 @@ class CreditIntake:
     def start(self, credits: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume taking in a stream of raw credits."""
         billed = credits.select(*KEY, "ordering", "category", "job")
-        return start_merging(billed, self.merge, self.checkpoint, interval)
+        merge = partial(self._merge, self._stored_lookups)
+        return start_merging(billed, merge, self.checkpoint, interval)
 
-    def merge(self, credits: DataFrame, batch_id: int) -> None:
+    def read(self) -> DataFrame:
+        """The accepted and the rejected credits together, as of the last finished delivery."""
+        return self.accepted.read().unionByName(self.rejected.read())
+
+    @cached_property
+    def _stored_lookups(self) -> dict[str, DataFrame]:
+        """The known ids, worked out once rather than for each micro-batch."""
+        spark = self.accepted.spark
+        return run_for_each(spark, self.lookups, lambda key: materialize(self.lookups[key], key))
+
+    def _merge(self, lookups: dict[str, DataFrame], credits: DataFrame, batch_id: int) -> None:
         """Sort one micro-batch into the two tables. Each skips a batch that it already holds."""
-        judged = self._with_status(credits).persist()
+        judged = _with_status(credits, lookups).persist()
         is_accepted = F.col("status") == "accepted"
         try:
             run_together(
@@ -52,21 +67,18 @@ class CreditIntake:
         finally:
             judged.unpersist()
 
-    def read(self) -> DataFrame:
-        """The accepted and the rejected credits together, as of the last finished delivery."""
-        return self.accepted.read().unionByName(self.rejected.read())
 
-    def _with_status(self, credits: DataFrame) -> DataFrame:
-        known = credits
-        for key, lookup in {"nconst": self.people, "tconst": self.titles}.items():
-            lookup = narrowed_to(lookup, credits.select(key))
-            known = balanced_join(known, lookup, key, "left", profile=credits)
-        status = (
-            F.when(F.isnull("person_known"), "unknown_person")
-            .when(F.isnull("title_known"), "unknown_title")
-            .otherwise("accepted")
-        )
-        return known.select(*credits.columns, status.alias("status"))
+def _with_status(credits: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+    known = credits
+    for key, lookup in lookups.items():
+        lookup = narrowed_to(lookup, credits.select(key))
+        known = balanced_join(known, lookup, key, "left", profile=credits)
+    status = (
+        F.when(F.isnull("person_known"), "unknown_person")
+        .when(F.isnull("title_known"), "unknown_title")
+        .otherwise("accepted")
+    )
+    return known.select(*credits.columns, status.alias("status"))
 
 
 def _keep_first_billed(credits: DataFrame) -> DataFrame:

@@ -4,15 +4,16 @@ The keys here never expire, so Spark's state store would only hold a second copy
 table itself is the state instead. Every merge writes one new folder named after its micro-batch, so
 a batch that Spark replays after a stop is recognized and skipped.
 
-Rewriting a large table for every small batch would cost far more than the batch. So a batch is
-written as a folder of changes, which readers combine with the last full snapshot, until enough
-changes have gathered to pay for a new snapshot.
+Rewriting the table for every batch would cost far more than the batch. So a batch is written as a
+folder of changes, which readers combine with the last full snapshot, until enough changes have
+gathered to pay for a new snapshot. A running stream then removes what it wrote before the last few
+snapshots, so its folders do not grow in number.
 """
 
 import re
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,19 +28,16 @@ _FOLDER = re.compile(r"([0-9]{12})-(snapshot|changes)-[0-9a-f]+")
 
 @dataclass(frozen=True)
 class SnapshotPolicy:
-    """When a merge rewrites the whole table rather than adding a folder of changes."""
+    """When a merge writes a snapshot rather than changes, and how many stay for slow readers."""
 
-    always_below_bytes: int = 2**30
     changed_share: float = 0.25
     max_change_folders: int = 100
+    kept_snapshots: int = 2
 
     def is_due(self, snapshot_bytes: int, change_bytes: Sequence[int]) -> bool:
-        """Whether the table is cheap to rewrite, or its changes have become costly to read."""
-        return (
-            snapshot_bytes < self.always_below_bytes
-            or sum(change_bytes) >= self.changed_share * snapshot_bytes
-            or len(change_bytes) >= self.max_change_folders
-        )
+        """Whether the changes have become costly to read."""
+        is_much = sum(change_bytes) >= self.changed_share * snapshot_bytes
+        return is_much or len(change_bytes) >= self.max_change_folders
 
 
 @dataclass(frozen=True)
@@ -79,15 +77,15 @@ class RunningTable:
             kind, content = "snapshot", self._combined(live, changes)
         else:
             kind, content = "changes", self.combine(changes)
-        # The suffix keeps this attempt clear of whatever a failed one left behind.
-        folder = join(self.location, f"{batch_id:012d}-{kind}-{uuid.uuid4().hex}")
+        folder = self._own_folders.new(self.location, f"{batch_id:012d}-{kind}")
         storage.write_folder(conform(content, self.schema), folder)
+        if kind == "snapshot":
+            old = superseded_folders(self.spark, self.location, self.policy.kept_snapshots)
+            self._own_folders.remove(lambda own: own in old)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders older than the last snapshot, for a retention job to clear."""
-        live = self._live_folders()
-        names = filter(_FOLDER.fullmatch, storage.subfolders(self.spark, self.location))
-        return [join(self.location, name) for name in names if live and name < live[0]]
+    @cached_property
+    def _own_folders(self) -> storage.OwnFolders:
+        return storage.OwnFolders(self.spark)
 
     def _combined(self, live: list[str], unwritten: DataFrame | None = None) -> DataFrame:
         """The snapshot with all changes applied."""
@@ -112,11 +110,24 @@ class RunningTable:
 
     def _live_folders(self) -> list[str]:
         """The last finished snapshot, then the finished folders of changes since."""
-        live = []
-        for name in reversed(storage.subfolders(self.spark, self.location)):
-            match = _FOLDER.fullmatch(name)
-            if match and storage.is_committed(self.spark, join(self.location, name)):
-                live.insert(0, name)
-                if match[2] == "snapshot":
-                    break
-        return live
+        return _latest_folders(self.spark, self.location, snapshots=1)
+
+
+def superseded_folders(spark: SparkSession, location: str, kept_snapshots: int) -> list[str]:
+    """The folders of a running table that are older than its last few snapshots."""
+    kept = _latest_folders(spark, location, kept_snapshots)
+    names = filter(_FOLDER.fullmatch, storage.subfolders(spark, location))
+    return [join(location, name) for name in names if kept and name < kept[0]]
+
+
+def _latest_folders(spark: SparkSession, location: str, snapshots: int) -> list[str]:
+    """The finished folders in order, from the earliest of the last so many snapshots on."""
+    latest = []
+    for name in reversed(storage.subfolders(spark, location)):
+        match = _FOLDER.fullmatch(name)
+        if match and storage.is_committed(spark, join(location, name)):
+            latest.insert(0, name)
+            snapshots -= match[2] == "snapshot"
+            if match[2] == "snapshot" and snapshots <= 0:
+                break
+    return latest

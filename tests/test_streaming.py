@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from martwright.plans.app_store.tables import RECORD_SCHEMA
 from martwright.plans.movies.staging import SCHEMAS
+from martwright.retention import expired_folders
 from martwright.streaming.app_store import AppCollection, ReviewTotals
 from martwright.streaming.credits import CreditIntake
 from martwright.streaming.deliveries import read_deliveries
-from martwright.streaming.running_table import RunningTable, SnapshotPolicy
+from martwright.streaming.running_table import RunningTable, SnapshotPolicy, superseded_folders
 from tests.support.compare import assert_rows
 from tests.support.plans import physical_plan
 from tests.support.sessions import configured
@@ -110,7 +111,7 @@ def test_credit_intake_survives_a_stop_between_its_two_tables(
 
 
 def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
-    table = counter(spark, tmp_path, SnapshotPolicy(always_below_bytes=0, max_change_folders=2))
+    table = counter(spark, tmp_path, SnapshotPolicy(max_change_folders=2))
     assert_rows(table.read(), [])
     table.merge(ones(spark, 0, 5000), 0)
     for batch_id in (1, 2, 3):
@@ -119,11 +120,23 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
         assert_rows(table.read().where("key >= 4998"), expected)
     kinds = [folder.name.split("-")[1] for folder in sorted(tmp_path.iterdir())]
     assert kinds == ["snapshot", "changes", "changes", "snapshot"]
-    assert table.superseded_folders() == [str(folder) for folder in sorted(tmp_path.iterdir())[:3]]
+    older = [str(folder) for folder in sorted(tmp_path.iterdir())[:3]]
+    assert superseded_folders(spark, str(tmp_path), kept_snapshots=1) == older
+
+
+def test_many_batches_leave_a_fixed_number_of_folders_of_their_own(spark, tmp_path):
+    counter(spark, tmp_path / "counts").merge(ones(spark, 0, 3), 0)
+    (earlier_run,) = (tmp_path / "counts").iterdir()
+    table = counter(spark, tmp_path / "counts")
+    for batch_id in range(1, 14):
+        table.merge(ones(spark, 0, 3), batch_id)
+        assert len(list((tmp_path / "counts").iterdir())) <= 1 + 4
+    assert_rows(table.read(), [(0, 14), (1, 14), (2, 14)])
+    assert expired_folders(spark, str(tmp_path), kept_versions=2) == [f"file:{earlier_run}"]
 
 
 def test_reading_few_changes_leaves_the_other_rows_unshuffled(spark, tmp_path):
-    table = counter(spark, tmp_path, SnapshotPolicy(always_below_bytes=0))
+    table = counter(spark, tmp_path)
     table.merge(ones(spark, 0, 5000), 0)
     table.merge(ones(spark, 4999, 5001), 1)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):

@@ -98,8 +98,9 @@ def test_append_binds_by_name_under_the_declared_schema(spark, warehouse):
         layer.append("films", spark.sql("SELECT 1 AS stray"))
 
 
-def test_an_append_does_not_publish_the_tasks_of_a_killed_one(spark, layer, tmp_path):
-    layer.create("numbers", spark.range(1))
+@pytest.mark.parametrize("buckets", [None, Buckets("id", 2)], ids=["plain", "bucketed"])
+def test_an_append_does_not_publish_the_tasks_of_a_killed_one(spark, layer, tmp_path, buckets):
+    layer.create("numbers", spark.range(1), buckets)
     folder = next(tmp_path.glob("warehouse/tables/numbers/*"))
     abandoned_task = folder / "_temporary" / "0" / "task_202101010000_0001_m_000000"
     spark.range(5, 6).write.parquet(str(abandoned_task))
@@ -132,11 +133,13 @@ def test_an_empty_bucketed_table_keeps_its_columns(spark, warehouse, layer):
     assert Warehouse(spark, warehouse.location).layer("tables")["numbers"].columns == ["id"]
 
 
-def test_an_append_cannot_break_the_buckets(spark, layer):
-    layer.create("numbers", spark.range(99), Buckets("id", 4))
-    table = layer.append("numbers", spark.range(9))
-    assert len(table.inputFiles()) == 4
-    assert_rows(table.where("id = 7"), [(7,), (7,)])
+def test_an_append_to_a_bucketed_table_only_adds_files(spark, layer):
+    before = layer.create("numbers", spark.range(99), Buckets("id", 4)).inputFiles()
+    table = layer.append("numbers", spark.range(7, 8))
+    assert set(before) < set(table.inputFiles()) and len(table.inputFiles()) == 5
+    counts = table.groupBy("id").count()
+    assert_rows(counts.where("count > 1"), [(7, 2)])
+    assert "Exchange" not in physical_plan(counts)
 
 
 def test_only_tables_too_large_to_broadcast_get_buckets(spark):
