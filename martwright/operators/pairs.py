@@ -80,71 +80,75 @@ def recurring_pairs(
 ) -> DataFrame:
     """Ordered pairs of members that share two or more groups: ``first``, ``second``, ``shared``.
 
-    Large groups are handled by prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). The
-    smaller of two shared groups is neither member's largest, so each member can sit out their
-    largest group and no pair is lost. A huge group thus pairs only those members who are also in a
-    larger one. The single shared group that a pair may have sat out is looked up afterwards.
+    Each group is judged by its own distinct members. A small one is paired from its roster. The
+    large ones go through prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): the smaller of
+    two shared groups is neither member's largest, so each member can sit out their largest and no
+    pair is lost. A huge group thus pairs only those members who are also in a larger one. The one
+    shared group that a pair may have sat out is looked up afterwards. Only the groups with many
+    rows are stored on the way.
     """
     rows = memberships.select(F.col(group).alias("grp"), F.col(member).alias("member")).dropna()
-    if _groups_above(rows, small_group).isEmpty():
-        pairs = _count_shared_small_groups(rows)
-    else:
-        links = materialize(rows.distinct(), "memberships")
-        large = materialize(_groups_above(links, small_group), "large-groups")
-        pairs = _count_shared_by_prefix(links, large, block_size)
+    in_small, in_large = _split_by_size(rows, small_group)
+    largest = in_large.groupBy("member").agg(F.max(F.struct("size", "grp")).alias("sat_out"))
+    largest = materialize(largest, "largest-groups")
+    in_small = balanced_join(in_small, largest, "member", "left", profile=rows)
+    prefixes = balanced_join(in_large, largest, "member").where("grp != sat_out.grp")
+    meetings = _pair_rosters(in_small).union(_pair_in_blocks(prefixes, block_size))
+
+    # Of the two groups sat out, only the smaller can hold both members. If a member sat out
+    # nothing, they are in no large group and nothing was missed.
+    first, second = F.col("one.member").alias("first"), F.col("other.member").alias("second")
+    one, other = F.col("one.sat_out"), F.col("other.sat_out")
+    unchecked_group = F.when(one < other, one["grp"]).when(one >= other, other["grp"])
+    candidates = (
+        meetings.where(first < second)
+        .groupBy(first, second, unchecked_group.alias("grp"), (one < other).alias("first_is_in"))
+        .agg(F.count("*").alias("paired"))
+        .where((F.col("paired") > 1) | F.col("grp").isNotNull())
+        .withColumn("member", F.expr("if(first_is_in, second, first)"))
+    )
+    missed = in_large.select("grp", "member", F.lit(1).alias("missed"))
+    checked = candidates.join(missed, ["grp", "member"], "left")
+    pairs = checked.withColumn("shared", F.col("paired") + F.zeroifnull("missed"))
     mirrored = F.struct(F.col("second").alias("first"), F.col("first").alias("second"))
     both_orders = F.inline(F.array(F.struct("first", "second"), mirrored))
     return pairs.where(F.col("shared") > 1).select(both_orders, "shared")
 
 
-def _groups_above(rows: DataFrame, size: int) -> DataFrame:
-    return rows.groupBy("grp").agg(F.count("*").alias("size")).where(F.col("size") > size)
+def _split_by_size(rows: DataFrame, small_group: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of the small groups, and the distinct rows of the others with their ``size``."""
+    crowded = materialize(_sizes(rows).where(F.col("size") > small_group).select("grp"), "groups")
+    links = balanced_join(rows, crowded, "grp", "left_semi").distinct()
+    sized = materialize(links.join(_sizes(links), "grp"), "memberships")
+    is_large = F.col("size") > small_group
+    others = balanced_join(rows, crowded, "grp", "left_anti")
+    return others.unionByName(sized.where(~is_large).drop("size")), sized.where(is_large)
 
 
-def _count_shared_small_groups(rows: DataFrame) -> DataFrame:
-    """The ``shared`` groups of every ``first < second``, once all groups are known to be small."""
-    rosters = _spread_out(rows, "grp").groupBy("grp").agg(F.collect_set("member").alias("members"))
-    return (
-        rosters.withColumn("first", F.explode("members"))
-        .select("first", F.explode("members").alias("second"))
-        .where(F.col("first") < F.col("second"))
-        .groupBy("first", "second")
-        .agg(F.count("*").alias("shared"))
-    )
+def _sizes(rows: DataFrame) -> DataFrame:
+    # Grouping by a struct makes Spark shuffle the sizes afresh for a join, which it can then split.
+    counts = rows.groupBy(F.struct("grp").alias("key")).agg(F.count("*").alias("size"))
+    return counts.select("key.grp", "size")
 
 
-def _count_shared_by_prefix(links: DataFrame, large: DataFrame, block_size: int) -> DataFrame:
-    """The ``shared`` groups of at least every ``first < second`` that share two or more."""
-    sized = materialize(balanced_join(links, large, "grp", "left"), "sized-memberships")
-    in_large = sized.where(F.col("size").isNotNull())
-    largest = in_large.groupBy("member").agg(F.max(F.struct("size", "grp")).alias("sat_out"))
-    prefix = balanced_join(sized, largest, "member", "left")
-    prefix = materialize(prefix.where(~F.col("grp").eqNullSafe(F.col("sat_out.grp"))), "prefixes")
+def _pair_rosters(rows: DataFrame) -> DataFrame:
+    """Every ``one`` and ``other`` member of each small group."""
+    roster = F.collect_set(F.struct("member", "sat_out")).alias("roster")
+    rosters = _spread_out(rows, "grp").groupBy("grp").agg(roster)
+    ones = rosters.withColumn("one", F.explode("roster"))
+    return ones.select("one", F.explode("roster").alias("other"))
 
-    def side(name: str, block: Column) -> DataFrame:
-        sat_out = F.col("sat_out").alias(f"{name}_sat_out")
-        return prefix.select("grp", block.alias("block"), F.col("member").alias(name), sat_out)
 
-    blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
-    firsts = side("first", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    seconds = side("second", F.pmod(F.xxhash64("member"), blocks))
+def _pair_in_blocks(rows: DataFrame, block_size: int) -> DataFrame:
+    """Every ``one`` and ``other`` member of each large group, a block of the others per task."""
 
-    # Of the two groups sat out, only the smaller can hold both members. If a member sat out
-    # nothing, they are in no large group and nothing was missed.
-    one, other = F.col("first_sat_out"), F.col("second_sat_out")
-    unchecked_group = F.when(one < other, one["grp"]).when(one >= other, other["grp"])
-    unchecked_member = F.when(one < other, F.col("second")).otherwise(F.col("first"))
-    candidates = (
-        _spread_out(firsts, "grp", "block")
-        .join(seconds, ["grp", "block"])
-        .where(F.col("first") < F.col("second"))
-        .groupBy("first", "second", unchecked_group.alias("grp"), unchecked_member.alias("member"))
-        .agg(F.count("*").alias("paired"))
-        .where((F.col("paired") > 1) | F.col("grp").isNotNull())
-    )
-    missed = in_large.select("grp", "member", F.lit(1).alias("missed"))
-    checked = balanced_join(materialize(candidates, "pairs"), missed, ["grp", "member"], "left")
-    return checked.withColumn("shared", F.col("paired") + F.zeroifnull("missed"))
+    def side(name: str, block: Column) -> DataFrame:
+        return rows.select("grp", block.alias("block"), F.struct("member", "sat_out").alias(name))
+
+    blocks = F.ceil(F.col("size") / block_size)
+    ones = side("one", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    others = side("other", F.pmod(F.xxhash64("member"), blocks))
+    return _spread_out(ones, "grp", "block").join(others, ["grp", "block"]).select("one", "other")
 
 
 def _spread_out(rows: DataFrame, *keys: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from martwright.operators.pairs import first_matches, first_pairs_within_groups, recurring_pairs
 from tests.support.compare import assert_rows
+from tests.support.plans import recording_writes, run_recorded
 
 
 @pytest.mark.parametrize("seed, k", [(0, 1), (1, 7), (2, 40), (3, 900)])
@@ -69,3 +70,14 @@ def test_a_huge_group_is_counted_without_being_paired(spark):
     crowd = spark.range(200_000).selectExpr("0 AS title", "id AS person")
     duets = spark.createDataFrame([(1, 5), (1, 6), (2, 5), (2, 6), (3, 7), (3, -1)], crowd.schema)
     assert_rows(recurring_pairs(crowd.union(duets), "title", "person"), [(5, 6, 3), (6, 5, 3)])
+
+
+def test_only_the_members_of_crowded_groups_are_stored_on_the_way(spark):
+    duets = spark.range(4000).selectExpr("id div 2 AS title", "id % 2000 AS person")
+    repeats = spark.range(500).selectExpr("0L", "0L")
+    crowd = spark.range(40).selectExpr("-1L", "id")
+    rows = duets.union(repeats).union(crowd)
+    with recording_writes():
+        pairs, written = run_recorded(lambda: recurring_pairs(rows, "title", "person"))
+    assert max(stored.count() for stored in written) == 2 + 40
+    assert_rows(pairs, [(person, person ^ 1, 2 + (person < 40)) for person in range(2000)])
