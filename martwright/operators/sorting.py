@@ -2,12 +2,15 @@
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.unions import union_all
 from martwright.sources.storage import materialize
 
 # Spark names an output file by its task and, if a task writes several, by a counter.
@@ -46,3 +49,33 @@ def with_stored_position(stored: DataFrame, name: str) -> DataFrame:
 def with_sort_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number rows from 1 without gaps in a total order."""
     return with_stored_position(materialize(cluster_by(rows, order), "sorted"), name)
+
+
+def with_file_position(scans: Sequence[DataFrame], name: str) -> DataFrame:
+    """Number from 1 the rows that scans of different files give: by file name, then in order.
+
+    Spark reads the largest files first, so the order of its tasks says nothing. Only one count per
+    file split is collected, and no row is sorted.
+    """
+    split = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    lines, placed = scans[0], union_all(scan.select("*", *split) for scan in scans)
+    placed = placed.select("*", F.monotonically_increasing_id())
+    placed = materialize(placed.toDF(*lines.columns, "_file", "_byte", "_index"), "lines")
+    splits = placed.groupBy("_file", "_byte").agg(F.min("_index"), F.count("*")).toArrow()
+    splits = splits.sort_by([("_file", "ascending"), ("_byte", "ascending")])
+    first, counts = (column.to_numpy() for column in splits.columns[2:])
+    shifts = splits.select([0, 1]).append_column("_shift", [counts.cumsum() - counts + 1 - first])
+    shifted = placed.join(lines.sparkSession.createDataFrame(shifts), ["_file", "_byte"])
+    return shifted.select((F.col("_index") + F.col("_shift")).alias(name), *lines.columns)
+
+
+def within_ranges_of(keys: DataFrame, ranges: int = 64) -> Column:
+    """A condition that all values of a one-column DataFrame meet, and that Parquet can skip by.
+
+    The values are covered by at most so many ranges, so any number of them gives a short condition,
+    and a few of them give ranges of one value each.
+    """
+    (name,) = keys.columns
+    dealt = keys.dropna().repartitionByRange(ranges, name).groupBy(F.spark_partition_id())
+    bounds = dealt.agg(F.min(name), F.max(name)).collect()
+    return reduce(or_, (F.col(name).between(low, high) for _, low, high in bounds), F.lit(False))

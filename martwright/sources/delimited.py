@@ -5,10 +5,16 @@ empty field is null. A line that does not fit the schema fails the load instead
 """
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from martwright.operators.sorting import with_file_position
 
 
 @dataclass(frozen=True)
@@ -47,6 +53,7 @@ class Dialect:
 TSV = Dialect("\t", quoted=False)
 QUOTED_TSV = Dialect("\t", quoted=True)
 CSV = Dialect(",", quoted=True, multiline=True)
+SINGLE_LINE_CSV = Dialect(",", quoted=True)
 
 # Each detected type holds all values of the ones before it.
 _TYPES = ("bigint", "double", "string")
@@ -59,7 +66,15 @@ _OPENING_ROWS = 100
 
 def read_declared(spark: SparkSession, path: str, dialect: Dialect, schema: str) -> DataFrame:
     """Bind fields to the schema's columns by position, whatever the header calls them."""
-    return spark.read.options(**dialect.options()).schema(schema).csv(path)
+    return _read(spark, path, dialect, schema)
+
+
+def read_numbered(spark: SparkSession, path: str, dialect: Dialect, schema: str) -> DataFrame:
+    """Like :func:`read_declared`, led by a ``line_no`` that rises by file name and within files."""
+    scans = _scans(spark, path, dialect, schema)
+    if _may_be_blank(scans[0], dialect):
+        raise ValueError("Lines that may be all white space cannot be numbered")
+    return with_file_position(scans, "line_no")
 
 
 def read_inferred(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
@@ -69,7 +84,7 @@ def read_inferred(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame
     string. Spark's own inference is not used because it also reads ``1d`` as a number and
     ``true`` or ``2020-01`` as something other than the text they are.
     """
-    text = spark.read.options(**dialect.options()).csv(path)
+    text = _read(spark, path, dialect)
     names = [header_to_identifier(header) for header in text.columns]
     if len({name.lower() for name in names}) < len(names):
         raise ValueError(f"The headers of {path} do not give distinct column names: {names}")
@@ -83,6 +98,60 @@ def header_to_identifier(header: str) -> str:
     return re.sub(r"[^A-Za-z0-9]", "_", header)
 
 
+def _read(spark: SparkSession, path: str, dialect: Dialect, schema: str | None = None) -> DataFrame:
+    rows = reduce(lambda some, more: some.union(more), _scans(spark, path, dialect, schema))
+    if _may_be_blank(rows, dialect):
+        return rows.union(_blank_rows(spark.read.text(path), dialect, rows.schema))
+    return rows
+
+
+def _scans(spark: SparkSession, path: str, dialect: Dialect, schema: str | None) -> list[DataFrame]:
+    """One scan of the files, or one per kind of line end if values may hold line breaks.
+
+    Unless it is told a file's line end, the parser turns those inside quotes into line feeds.
+    """
+    files = _files_by_line_end(spark, path) if dialect.multiline else {}
+    if len(files) <= 1:
+        files = {next(iter(files), None): path}
+    return [
+        spark.read.options(**dialect.options()).csv(paths, schema, lineSep=line_end)
+        for line_end, paths in files.items()
+    ]
+
+
+def _files_by_line_end(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files by what ends their header. One row per file is collected."""
+    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    return_at = F.instr("value", "\r")
+    line_end = F.when(return_at == 0, "\n").when(return_at == F.length("value"), "\r\n")
+    line_end, line = line_end.otherwise("\r"), F.monotonically_increasing_id()
+    ends = lines.select("_metadata.file_path", line_end, line)
+    headers = ends.toDF("file", "end", "line").groupBy("file").agg(F.min_by("end", "line"))
+    files = defaultdict(list)
+    for file, end in headers.collect():
+        files[end].append(unquote(file))
+    return files
+
+
+def _may_be_blank(rows: DataFrame, dialect: Dialect) -> bool:
+    return dialect.separator.isspace() or len(rows.columns) == 1
+
+
+def _blank_rows(lines: DataFrame, dialect: Dialect, schema: StructType) -> DataFrame:
+    """The rows that hold nothing but separators and white space, which Spark's CSV source skips.
+
+    An empty line is a row only in a file of one column.
+    """
+    blank = lines.where(F.col("value").rlike(r"\A[\x00-\x20]*\z"))
+    if len(schema) > 1:
+        blank = blank.where(F.col("value") != "")
+    fields = F.split("value", re.escape(dialect.separator), -1)
+    misfit = F.raise_error(f"[MALFORMED_RECORD] A blank line does not have {len(schema)} fields")
+    fields = F.when(F.size(fields) == len(schema), fields).otherwise(misfit)
+    values = (F.nullif(fields[place], F.lit("")) for place in range(len(schema)))
+    return blank.select([value.cast(field.dataType) for value, field in zip(values, schema)])
+
+
 def _detect_types(text: DataFrame) -> dict[str, str]:
     """The type of each column that may be numeric, from all its values. The others are text."""
     ranks = text.select([_type_rank(F.col(name)).alias(name) for name in text.columns])

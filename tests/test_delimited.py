@@ -7,9 +7,19 @@ from itertools import product
 import pytest
 
 from martwright.functions.text import MISSING
-from martwright.sources.delimited import CSV, QUOTED_TSV, TSV, read_declared, read_inferred
+from martwright.sources.delimited import (
+    CSV,
+    QUOTED_TSV,
+    SINGLE_LINE_CSV,
+    TSV,
+    read_declared,
+    read_inferred,
+    read_numbered,
+)
 from tests.support.awkward import TEXTS
 from tests.support.compare import assert_rows
+from tests.support.plans import largest_task_share
+from tests.support.sessions import configured
 
 SCHEMA = "n bigint, a string, b string"
 
@@ -36,6 +46,14 @@ def test_control_characters_are_data_in_unquoted_files(spark, file_of, line_end)
     assert_rows(read_declared(spark, file_of(line_end.join(lines)), TSV, SCHEMA), rows)
 
 
+@pytest.mark.parametrize("dialect", [TSV, QUOTED_TSV], ids=["tsv", "quoted"])
+def test_rows_of_nothing_but_blanks_are_rows(spark, file_of, dialect):
+    path = file_of("n\ta\tb\n\t \t\n1\tx\ty\n\t\t\n\n\t\t\0\r\n")
+    expected = [(None, " ", None), (1, "x", "y"), (None, None, None), (None, None, "\0")]
+    assert_rows(read_declared(spark, path, dialect, SCHEMA), expected)
+    assert_rows(read_inferred(spark, path, dialect), expected)
+
+
 def test_quoted_tab_files_undouble_quotes(spark, file_of):
     path = file_of('x\ty\tz\n1\t"a\t""b"""\t\\N\n')
     assert_rows(read_declared(spark, path, QUOTED_TSV, SCHEMA), [(1, 'a\t"b"', MISSING)])
@@ -47,10 +65,13 @@ def test_the_missing_mark_can_be_read_as_null(spark, file_of):
     assert_rows(rows, [(None, None, None), (1, "N", None)])
 
 
-def test_csv_written_by_another_tool_round_trips(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"], ids=["lf", "crlf", "cr"])
+@pytest.mark.parametrize("quoting", [csv.QUOTE_NONNUMERIC, csv.QUOTE_MINIMAL])
+def test_csv_written_by_another_tool_round_trips(spark, tmp_path, line_end, quoting):
     rows = [(n, text, TEXTS[-1 - n]) for n, text in enumerate(TEXTS)]
+    rows += [(-1, "one\r\ntwo", "three\r"), (-2, "\r\n", "four\nfive\r\n")]
     with open(tmp_path / "input", "w", newline="", encoding="utf-8") as file:
-        writer = csv.writer(file, quoting=csv.QUOTE_NONNUMERIC, lineterminator="\n")
+        writer = csv.writer(file, quoting=quoting, lineterminator=line_end)
         writer.writerows([("b", "a", "n"), *rows])
     loaded = read_declared(spark, str(tmp_path / "input"), CSV, SCHEMA)
     assert_rows(loaded, [(n, a or None, b or None) for n, a, b in rows])
@@ -69,6 +90,23 @@ def test_every_short_value_of_special_characters_round_trips(spark, file_of, dia
     assert_rows(loaded, [(1, value, value) for value in values])
 
 
+def test_a_large_single_line_file_is_read_by_many_tasks_and_numbered_in_order(spark, tmp_path):
+    for name, numbers in {"part-0": range(1, 4), "part-1": range(4, 5001)}.items():
+        (tmp_path / name).write_text("n,a,b\n" + "".join(f'{n},"x,y",\n' for n in numbers))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        lines = read_declared(spark, str(tmp_path), SINGLE_LINE_CSV, SCHEMA)
+        assert largest_task_share(lines) < 0.2
+        expected = [(n, n, "x,y", None) for n in range(1, 5001)]
+        assert_rows(read_numbered(spark, str(tmp_path), SINGLE_LINE_CSV, SCHEMA), expected)
+
+
+def test_each_file_of_a_folder_may_have_its_own_line_end(spark, tmp_path):
+    for number, end in enumerate(["\r\n", "\n", "\r"], start=1):
+        (tmp_path / f"part {number}").write_bytes(f'n,a,b{end}{number},"x\r\ny",z{end}'.encode())
+    expected = [(number, number, "x\r\ny", "z") for number in (1, 2, 3)]
+    assert_rows(read_numbered(spark, str(tmp_path), CSV, SCHEMA), expected)
+
+
 def test_only_the_first_line_of_each_file_is_a_header(spark, tmp_path):
     for part in ("one", "two"):
         (tmp_path / part).write_text(f"a\tb\n{part}\t1\na\tb\n")
@@ -76,7 +114,7 @@ def test_only_the_first_line_of_each_file_is_a_header(spark, tmp_path):
     assert_rows(read_inferred(spark, str(tmp_path), TSV), expected)
 
 
-@pytest.mark.parametrize("line", ["one\ta\tb", "1\ta", "1\ta\tb\tc"])
+@pytest.mark.parametrize("line", ["one\ta\tb", "1\ta", "1\ta\tb\tc", "\t "])
 def test_a_line_that_does_not_fit_fails_the_load(spark, file_of, line):
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
         read_declared(spark, file_of(f"x\ty\tz\n{line}\n"), TSV, SCHEMA).collect()
