@@ -11,30 +11,39 @@ from martwright.functions.text import loose_spelling
 from martwright.operators.joins import balanced_join
 from martwright.sources.storage import materialize
 
+# The title types that can be a film, likeliest first. Any other type comes after all of them.
+FILM_TYPES = ("movie", "tvMovie", "video", "short")
+
 
 def link_films(films: DataFrame, titles: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Every film with the ``tconst`` of its best match, or null if no title has its name.
+    """Every film with the ``tconst`` and ``title_type`` of its best match, or null if it has none.
 
     A title matches if its primary title, its original title or an alias is the film's title, apart
-    from case, accents and spacing. If some matches started in the film's year, only those compete
-    and ``same_year`` is true. A primary title wins over other names, then the most votes, then the
-    least id. ``by_alias`` marks a winner found by another name, and ``candidates`` counts the
-    titles that competed.
+    from case, accents and spacing. Only the matches of the likeliest type compete, so an episode or
+    a game wins only where no film has the name. If some of those started in the film's year, only
+    they compete and ``same_year`` is true. A primary title wins over other names, then the most
+    votes, then the least id. ``by_alias`` marks a winner found by another name, and ``candidates``
+    counts the titles that competed.
     """
     named = _with_name(films.select("title", "director", "release_year"), "title")
     per_year = materialize(_best_per_name_and_year(named, titles, aliases), "title-matches")
-    per_name = per_year.groupBy("name").agg(
-        F.struct(
-            F.min("of_year.best").alias("best"), F.sum("of_year.candidates").alias("candidates")
-        ).alias("of_any_year")
+    best, candidates = F.min("of_year.best"), F.sum("of_year.candidates")
+    of_any_year = best.alias("best"), candidates.alias("candidates")
+    per_name = (
+        per_year.groupBy("name", "type_rank")
+        .agg(F.struct(*of_any_year).alias("of_any_year"))
+        .groupBy("name")
+        .agg(F.min("type_rank"), F.min_by("of_any_year", "type_rank"))
+        .toDF("name", "type_rank", "of_any_year")
     )
-    linked = balanced_join(named, per_year, ["name", "release_year"], "left")
-    linked = balanced_join(linked, per_name, "name", "left", profile=named)
+    linked = materialize(balanced_join(named, per_name, "name", "left"), "named-films")
+    linked = balanced_join(linked, per_year, ["name", "type_rank", "release_year"], "left")
     match = F.coalesce("of_year", "of_any_year")
     return linked.select(
         "title",
         "director",
         match["best"]["tconst"].alias("tconst"),
+        match["best"]["title_type"].alias("title_type"),
         F.isnotnull("of_year").alias("same_year"),
         match["best"]["by_alias"].alias("by_alias"),
         F.zeroifnull(match["candidates"]).alias("candidates"),
@@ -42,8 +51,8 @@ def link_films(films: DataFrame, titles: DataFrame, aliases: DataFrame) -> DataF
 
 
 def _best_per_name_and_year(films: DataFrame, titles: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Reduce the catalog to a winner per film name and year, so no film meets all its namesakes."""
-    facts = ["tconst", "start_year", "num_votes"]
+    """Reduce the catalog to a winner per name, type and year, so no film meets every namesake."""
+    facts = ["tconst", "title_type", "start_year", "num_votes"]
     titles = materialize(titles.select(*facts, "primary_title", "original_title"), "titles")
     own = titles.selectExpr("tconst", "stack(2, primary_title, false, original_title, true)")
     known_as = own.union(aliases.select("title_id", "title", F.lit(True)))
@@ -51,12 +60,14 @@ def _best_per_name_and_year(films: DataFrame, titles: DataFrame, aliases: DataFr
     wanted = balanced_join(names, films.select("name").distinct(), "name", "left_semi")
 
     most_votes_first = F.isnull("num_votes"), F.bitwise_not("num_votes")
-    best = F.min(F.struct("by_alias", *most_votes_first, "tconst")).alias("best")
+    best = F.min(F.struct("by_alias", *most_votes_first, "tconst", "title_type")).alias("best")
+    ranks = (F.when(F.col("title_type") == name, rank) for rank, name in enumerate(FILM_TYPES))
+    type_rank = F.coalesce(*ranks, F.lit(len(FILM_TYPES))).alias("type_rank")
     return (
         balanced_join(wanted, titles.select(facts), "tconst", profile=names)
         .groupBy(*facts, "name")
         .agg(F.bool_and("by_alias").alias("by_alias"))
-        .groupBy("name", F.col("start_year").alias("release_year"))
+        .groupBy("name", type_rank, F.col("start_year").alias("release_year"))
         .agg(F.struct(best, F.count("*").alias("candidates")).alias("of_year"))
     )
 

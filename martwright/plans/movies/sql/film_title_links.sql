@@ -24,7 +24,9 @@ loose AS (
     WHERE written != '\N'
 ),
 matches AS (
-    SELECT film, tconst, num_votes, coalesce(started = release_year, false) AS same_year,
+    SELECT film, tconst, title_type, num_votes,
+           coalesce(list_position(['movie', 'tvMovie', 'video', 'short'], title_type), 9) AS kind,
+           coalesce(started = release_year, false) AS same_year,
            bool_and(by_alias) AS by_alias
     FROM films
     JOIN loose AS own ON own.written = films.title
@@ -34,12 +36,12 @@ matches AS (
     GROUP BY ALL
 ),
 winners AS (
-    SELECT *, count(*) OVER (PARTITION BY film, same_year) AS candidates
+    SELECT *, count(*) OVER (PARTITION BY film, kind, same_year) AS candidates
     FROM matches
     QUALIFY row_number() OVER (
-        PARTITION BY film ORDER BY same_year DESC, by_alias, num_votes DESC NULLS LAST, tconst
+        PARTITION BY film ORDER BY kind, same_year DESC, by_alias, num_votes DESC NULLS LAST, tconst
     ) = 1
 )
-SELECT title, director, tconst, coalesce(same_year, false) AS same_year, by_alias,
+SELECT title, director, tconst, title_type, coalesce(same_year, false) AS same_year, by_alias,
        coalesce(candidates, 0) AS candidates
 FROM films LEFT JOIN winners USING (film)
