@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import balanced_join, join_optional_children
+from martwright.operators.ranking import MEAN_DECIMALS
 from martwright.operators.unions import union_labelled
 from martwright.plans.app_store.tables import APP_COLUMNS
 from martwright.sources.storage import measured
@@ -64,8 +65,10 @@ def stale_figures(apps: DataFrame, reviews: DataFrame, rating_tolerance: float)
     actual = reviews.groupBy(F.col("app_id").alias("id")).agg(
         F.count("*").alias("actual_count"), F.avg("stars").alias("actual_rating")
     )
+    # A mean that lies exactly between two stated ratings agrees with both.
+    excess = F.abs(F.col("rating") - F.col("actual_rating")) - rating_tolerance
     rating_differs = F.coalesce(
-        F.abs(F.col("rating") - F.col("actual_rating")) > rating_tolerance,
+        excess > 10.0**-MEAN_DECIMALS,
         F.isnull("rating") != F.isnull("actual_rating"),
     )
     return (

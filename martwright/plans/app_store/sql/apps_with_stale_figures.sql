@@ -13,5 +13,5 @@ compared AS (
 SELECT *
 FROM compared
 WHERE reviews_count IS DISTINCT FROM actual_count
-   OR abs(rating - actual_rating) > 0.05
+   OR round(abs(rating - actual_rating), 9) > 0.05
    OR (rating IS NULL) != (actual_rating IS NULL)
