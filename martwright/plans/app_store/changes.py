@@ -1,7 +1,7 @@
 """Changes that span the stored app store tables.
 
-There is no transaction across tables. Instead, a change that stopped halfway can be finished:
-run a deletion again as it is, and an insertion again with ``resume``.
+There is no transaction across tables. Instead, an insertion or a deletion that stopped halfway is
+finished by the same call again. A line is known by its ``record_no`` and its app.
 """
 
 from dataclasses import dataclass
@@ -19,6 +19,8 @@ from martwright.sources.storage import materialize
 from martwright.sources.tables import Tables
 from martwright.sources.warehouse import Layer
 
+IS_PAID = "price > 0"
+
 
 @dataclass(frozen=True)
 class Admission:
@@ -62,17 +64,16 @@ def judge_offer(stored: Tables, offered: Tables) -> DataFrame:
     )
 
 
-def add_apps(layer: Layer, offered: Tables, resume: bool = False) -> Admission:
+def add_apps(layer: Layer, offered: Tables) -> Admission:
     """Insert the acceptable units of an offer. Every verdict is fixed before the first write.
 
-    The apps go in after their parts, so no reader finds an app that lacks some. With ``resume``,
-    lines of this offer that are already stored neither count against their unit nor go in again.
+    The apps go in after their parts, so no reader finds an app that lacks some. Lines of this offer
+    that are already stored neither count against any unit nor go in again.
     """
-    stored = {table: layer[table] for table in (*APP_COLUMNS, "categories")}
-    pending = {table: offered[table] for table in APP_COLUMNS}
-    if resume:
-        pending = {table: _other_lines(offered[table], stored[table]) for table in APP_COLUMNS}
-        stored |= {table: _other_lines(stored[table], offered[table]) for table in APP_COLUMNS}
+    stored, pending = {"categories": layer["categories"]}, {}
+    for table, column in APP_COLUMNS.items():
+        stored[table] = _other_lines(layer[table], offered[table], column)
+        pending[table] = _other_lines(offered[table], layer[table], column)
     verdicts = materialize(judge_offer(stored, offered), "verdicts")
     accepted = verdicts.where("accepted").select("app_id")
 
@@ -103,8 +104,7 @@ def with_part_counts(apps: DataFrame, stored: Tables) -> DataFrame:
 
 def scale_paid_prices(layer: Layer, factor: float) -> int:
     """Multiply the price of every paid plan by ``factor``, and return how many there were."""
-    price = F.col("price")
-    return update_rows(layer, "pricing_plans", price > 0, {"price": price * factor})
+    return update_rows(layer, "pricing_plans", F.expr(IS_PAID), {"price": F.col("price") * factor})
 
 
 def delete_apps(layer: Layer, ids: DataFrame) -> dict[str, int]:
@@ -112,18 +112,16 @@ def delete_apps(layer: Layer, ids: DataFrame) -> dict[str, int]:
     return delete_with_children(layer, "apps", ids.select("id"), APP_PARTS)
 
 
-def append_reviews(
-    layer: Layer, reviews: DataFrame, apps: DataFrame, resume: bool = False
-) -> DataFrame:
-    """Append reviews, merge in delivered apps, and recount the apps that were just reviewed.
+def append_reviews(layer: Layer, reviews: DataFrame, apps: DataFrame | None = None) -> DataFrame:
+    """Append reviews, merge in any delivered apps, and recount the apps that were just reviewed.
 
-    With ``resume``, reviews that are already stored are not appended again. Returns the app table
-    afterwards, with whether each app was ``refreshed``.
+    Reviews that are already stored are not appended again. Returns the app table afterwards, with
+    whether each app was ``refreshed``.
     """
     reviewed = reviews.select(F.col("app_id").alias("id")).distinct()
     recount = F.struct(F.avg("stars").alias("rating"), F.count("*").alias("reviews_count"))
     totals = (
-        layer.append("reviews", _other_lines(reviews, layer["reviews"]) if resume else reviews)
+        layer.append("reviews", _other_lines(reviews, layer["reviews"], "app_id"))
         .groupBy(F.col("app_id").alias("id"))
         .agg(recount.alias("fresh"))
         .join(reviewed, "id", "left_semi")
@@ -133,11 +131,15 @@ def append_reviews(
         name: F.when(fresh.isNotNull(), fresh[name]).otherwise(F.col(name))
         for name in ("rating", "reviews_count")
     }
-    merged = latest_per_key(layer["apps"].unionByName(apps), "id", "record_no")
+    lines = layer["apps"] if apps is None else layer["apps"].unionByName(apps)
+    merged = latest_per_key(lines, "id", "record_no")
     updated = merged.join(totals, "id", "left").withColumns(figures).select(merged.columns)
     flags = reviewed.withColumn("refreshed", F.lit(True))
     return layer.replace("apps", updated).join(flags, "id", "left").fillna({"refreshed": False})
 
 
-def _other_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
-    return lines.join(known.select("record_no"), "record_no", "left_anti")
+def _other_lines(lines: DataFrame, known: DataFrame, app_column: str) -> DataFrame:
+    # Inside a struct, a null app equals a null app.
+    line = F.struct("record_no", app_column).alias("_line")
+    known = narrowed_to(known, lines.select("record_no")).select(line)
+    return lines.select("*", line).join(known, "_line", "left_anti").drop("_line")

@@ -2,6 +2,9 @@
 
 A category's apps are the subcollection ``category_apps``: one document per nested app, addressed
 by category id and app id. An array inside the category would have to fit in one task.
+
+The collections hold all that a refresh needs: each document has the ``record_no`` of its line, and
+``category_links`` keeps every link, also those whose category or app has yet to arrive.
 """
 
 from pyspark.sql import DataFrame
@@ -9,12 +12,13 @@ from pyspark.sql import functions as F
 
 from martwright.concurrency import run_for_each
 from martwright.functions.keys import random_key
-from martwright.operators.joins import join_optional_children
+from martwright.operators.joins import join_optional_children, narrowed_to
 from martwright.operators.nesting import embed, subcollection
-from martwright.operators.unions import union_all
+from martwright.operators.ranking import latest_per_key
+from martwright.operators.unions import union_all, union_labelled
 from martwright.plans.app_store import tables
 from martwright.sources.storage import materialize
-from martwright.sources.tables import Tables
+from martwright.sources.tables import Tables, conform
 from martwright.sources.warehouse import Layer, Warehouse
 
 LAYER = "documents"
@@ -24,10 +28,11 @@ _PLAN = f"pricing_plan struct<{tables.SCHEMAS['pricing_plans']}>"
 _LINE = "record_no bigint, doc_id string"
 
 SCHEMAS = {
-    "apps": tables.SCHEMAS["apps"],
-    "categories": tables.SCHEMAS["categories"],
+    "apps": f"record_no bigint, {tables.SCHEMAS['apps']}",
+    "categories": f"record_no bigint, {tables.SCHEMAS['categories']}",
+    "category_links": tables.SCHEMAS["apps_categories"],
     "category_apps": f"category_id string, app_id string, {_APP}",
-    "pricing_plans": f"{tables.SCHEMAS['pricing_plans']}, {_APP}",
+    "pricing_plans": f"record_no bigint, {tables.SCHEMAS['pricing_plans']}, {_APP}",
     "reviews": f"{_LINE}, {tables.SCHEMAS['reviews']}, {_APP}",
     "key_benefits": f"{_LINE}, {tables.SCHEMAS['key_benefits']}, {_APP}",
     "pricing_plan_features": f"{_LINE}, {tables.SCHEMAS['pricing_plan_features']}, {_APP}, {_PLAN}",
@@ -35,6 +40,8 @@ SCHEMAS = {
 
 # The files whose lines have an id of their own, so that a later line replaces an earlier one.
 _KEYED_FILES = ("apps", "categories", "pricing_plans")
+# The files of which every line becomes a document under a random id.
+_LINE_FILES = ("reviews", "key_benefits", "pricing_plan_features")
 
 
 def open_collections(warehouse: Warehouse) -> Layer:
@@ -44,25 +51,27 @@ def open_collections(warehouse: Warehouse) -> Layer:
 
 def current_files(files: Tables) -> dict[str, DataFrame]:
     """The seven files, with replaced lines left out."""
-    return {
-        name: tables.current(files[name]) if name in _KEYED_FILES else files[name]
-        for name in tables.SCHEMAS
-    }
+    newest = {name: latest_per_key(files[name], "id", "record_no") for name in _KEYED_FILES}
+    return {name: files[name] for name in tables.SCHEMAS} | newest
 
 
 def build_collection(name: str, files: Tables) -> DataFrame:
-    """The documents of one collection, from :func:`current_files`."""
+    """One collection's documents, from :func:`current_files`. A line may bring a ``doc_id``."""
     if name in ("apps", "categories"):
         return files[name]
+    links, apps = files["apps_categories"], files["apps"].drop("record_no")
+    if name == "category_links":
+        return links.drop("record_no").dropna().distinct()
     if name == "category_apps":
-        links = files["apps_categories"]
-        categories, apps = files["categories"], files["apps"]
-        return subcollection(links, categories, "category_id", apps, "app_id", field="app")
-    documents = embed(files[name], "app_id", files["apps"], "id", "app")
+        return subcollection(links, files["categories"], "category_id", apps, "app_id", field="app")
+    documents = embed(files[name], "app_id", apps, "id", "app")
+    if name == "pricing_plans":
+        return documents
     if name == "pricing_plan_features":
-        plans = files["pricing_plans"]
+        plans = files["pricing_plans"].drop("record_no")
         documents = embed(documents, "pricing_plan_id", plans, "id", "pricing_plan", files[name])
-    return documents if name in _KEYED_FILES else documents.withColumn("doc_id", random_key())
+    documents = conform(documents, SCHEMAS[name])
+    return documents.withColumn("doc_id", F.coalesce("doc_id", random_key()))
 
 
 def write_collections(files: Tables, collections: Layer, *names: str) -> dict[str, DataFrame]:
@@ -81,6 +90,43 @@ def migrate(files: Tables, collections: Layer) -> None:
     write_collections(current, collections, *SCHEMAS)
 
 
+def refresh(collections: Layer, delivered: Tables) -> None:
+    """Bring the collections to what one migration of all lines would give, keeping documents' ids.
+
+    Delivered lines are added or replace older ones, and every nested app and plan is renewed. Lines
+    that are already stored are skipped, so the same call finishes a refresh that was stopped.
+    """
+    links = delivered["apps_categories"].drop("record_no")
+    files = {"apps_categories": collections["category_links"].unionByName(links)}
+    for name in (*_KEYED_FILES, *_LINE_FILES):
+        stored = collections[name].drop("app", "pricing_plan")
+        known = narrowed_to(stored.select("record_no"), delivered[name].select("record_no"))
+        new = delivered[name].join(known, "record_no", "left_anti")
+        files[name] = stored.unionByName(new, allowMissingColumns=True)
+    migrate(files, collections)
+
+
+def app_copies(collections: Tables) -> DataFrame:
+    """Each plan, review, benefit and feature as now stored, with its id and copy of its app."""
+    plans = collections["pricing_plans"].withColumnRenamed("id", "doc_id")
+    documents = {"pricing_plans": plans} | {name: collections[name] for name in _LINE_FILES}
+    shown = ["record_no", "doc_id", "app_id", "app"]
+    copies = {name: rows.select(shown) for name, rows in documents.items()}
+    return union_labelled(copies, "collection_name")
+
+
+def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The later of two :func:`app_copies`, each ``delivered``, ``refreshed`` or ``kept`` since."""
+    earlier = before.selectExpr("record_no", "doc_id AS first_doc_id", "app AS first_app")
+    kind = (
+        F.when(F.isnull("first_doc_id"), "delivered")
+        .when(F.col("app").eqNullSafe(F.col("first_app")), "kept")
+        .otherwise("refreshed")
+    )
+    shown = ["record_no", "collection_name", "doc_id", "first_doc_id", "app_id", "app"]
+    return after.join(earlier, "record_no", "left").select(*shown, kind.alias("change_kind"))
+
+
 def count_documents(collections: Tables) -> DataFrame:
     """Per ``collection_name``, its documents and the apps and plans nested in or under them."""
 
@@ -98,7 +144,7 @@ def count_documents(collections: Tables) -> DataFrame:
             present("pricing_plan").alias("nested_plans"),
         )
 
-    figures = union_all(map(counts, SCHEMAS))
+    figures = union_all(counts(name) for name in SCHEMAS if name != "category_links")
     return figures.groupBy("collection_name").sum().toDF(*figures.columns)
 
 
@@ -106,7 +152,7 @@ def categories_with_apps(collections: Tables) -> DataFrame:
     """Each category beside each app under it and their number; an empty category once."""
     nested = collections["category_apps"]
     sizes = nested.groupBy("category_id").agg(F.count("*").alias("app_count"))
-    categories = collections["categories"].toDF("category_id", "category_title")
+    categories = collections["categories"].drop("record_no").toDF("category_id", "category_title")
     sized = categories.join(sizes, "category_id", "left").fillna({"app_count": 0})
     return join_optional_children(sized, nested, "category_id").select(
         "category_id", "category_title", "app_id", "app", "app_count"

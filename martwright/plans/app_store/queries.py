@@ -9,23 +9,36 @@ from pyspark.sql import functions as F
 from martwright.operators.differences import changed_rows
 from martwright.operators.integrity import check_constraints
 from martwright.operators.sorting import with_stored_position
-from martwright.plans.app_store import changes, documents, reports
+from martwright.plans.app_store import changes, documents, flow, lookups, reports
 from martwright.plans.app_store.tables import (
     APP_COLUMNS,
     CONSTRAINTS,
     StoreRecords,
     current,
     store_tables,
-    write_lookup_copies,
 )
+from martwright.sources.storage import scratch_folder
 from martwright.sources.warehouse import Layer, Warehouse
 
 logger = logging.getLogger(__name__)
 
+# The author that the single-author questions are about.
+AUTHOR = "Quillo Vantry Goods"
+
 
 # Tables and their changes
 
 
+def store_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the store, add apps, halve prices, delete apps, add reviews, and sum up each app."""
+    outcome = flow.run_store_flow(spark, data_dir, scratch_folder(spark, "warehouse"))
+    for line in outcome.ledger.where("inserted + updated + deleted > 0").collect():
+        logger.info("Change %s, table %s: %d rows inserted, %d updated, %d deleted", *line)
+    for line in outcome.violations.select("constraint_name", "violations").collect():
+        logger.info("Foreign key %s: %d violations", *line)
+    return flow.app_summaries(outcome.tables)
+
+
 def store_foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of each of the store's five foreign keys."""
     return check_constraints(StoreRecords.read(spark, data_dir), CONSTRAINTS)
@@ -69,10 +82,17 @@ def store_append_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_sorted_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sorted lookup copies and read back the reviews by author with their positions."""
     layer = Warehouse.scratch(spark).layer("store")
-    copies = write_lookup_copies(StoreRecords.read(spark, data_dir), layer)
+    copies = lookups.write_lookup_copies(StoreRecords.read(spark, data_dir), layer)
     return with_stored_position(copies["reviews_by_author"], "sort_position")
 
 
+def store_sorted_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the sorted copies, all reviews of the perfectly rated apps that ``AUTHOR`` reviewed."""
+    layer = Warehouse.scratch(spark).layer("store")
+    lookups.write_lookup_copies(StoreRecords.read(spark, data_dir), layer)
+    return lookups.reviews_around_author(layer, AUTHOR, min_rating=5.0)
+
+
 # Documents
 
 
@@ -83,9 +103,19 @@ def store_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.count_documents(collections)
 
 
+def store_documents_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the first load, refresh it with the later deliveries, and say what that changed."""
+    records = StoreRecords.read(spark, data_dir)
+    collections = documents.open_collections(Warehouse.scratch(spark))
+    documents.migrate(records.first_load(), collections)
+    before = documents.app_copies(collections)
+    documents.refresh(collections, records.later_deliveries())
+    return documents.changes_between(before, documents.app_copies(collections))
+
+
 def app_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the newest line of each app as its document."""
-    return _collections(spark, data_dir, "apps")["apps"]
+    return _collections(spark, data_dir, "apps")["apps"].drop("record_no")
 
 
 def category_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +136,7 @@ def benefit_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the newest line of each pricing plan, with a copy of its app."""
-    return _collections(spark, data_dir, "pricing_plans")["pricing_plans"]
+    return _collections(spark, data_dir, "pricing_plans")["pricing_plans"].drop("record_no")
 
 
 def feature_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,10 +187,10 @@ def paid_plan_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_top_app_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the author Quillo Vantry Goods wrote about apps with a perfect rating."""
+    """What ``AUTHOR`` wrote about apps with a perfect rating."""
     files = StoreRecords.read(spark, data_dir)
     apps = current(files["apps"])
-    return reports.reviews_by_author(files["reviews"], apps, "Quillo Vantry Goods", min_rating=5.0)
+    return reports.reviews_by_author(files["reviews"], apps, AUTHOR, min_rating=5.0)
 
 
 def categories_and_links_outer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from martwright.concurrency import run_for_each
 from martwright.operators.integrity import ForeignKey
 from martwright.operators.ranking import latest_per_key
-from martwright.operators.sorting import cluster_by
-from martwright.sources.delimited import CSV, read_declared
+from martwright.sources.delimited import CSV, Dialect, read_declared, read_numbered
 from martwright.sources.storage import measured
 from martwright.sources.tables import ParquetFolder, Tables, column_names
 from martwright.sources.warehouse import Layer
@@ -79,20 +78,22 @@ def current(lines: DataFrame) -> DataFrame:
     return latest_per_key(lines, "id", "record_no").drop("record_no")
 
 
-def bulk_load(folder: str, layer: Layer, numbered: bool = False) -> dict[str, DataFrame]:
+def bulk_load(
+    folder: str, layer: Layer, numbered: bool = False, dialect: Dialect = CSV
+) -> dict[str, DataFrame]:
     """Append each ``<table>.csv`` in a folder to its typed table, binding fields by position.
 
     With ``numbered``, lines get the ``record_no`` that the other jobs use to tell old from new. It
-    rises within each file and from one load to the next.
+    rises within each file, from file to file in order of name, and from one load to the next.
     """
 
     def load(name: str) -> DataFrame:
-        lines = read_declared(layer.spark, join(folder, f"{name}.csv"), CSV, SCHEMAS[name])
-        if numbered:
-            newest = layer[name].agg(F.max("record_no")).first()[0] if name in layer else None
-            record_no = F.monotonically_increasing_id() + (newest or 0) + 1
-            lines = lines.select(record_no.alias("record_no"), "*")
-        return layer.append(name, lines)
+        source = layer.spark, join(folder, f"{name}.csv"), dialect, SCHEMAS[name]
+        if not numbered:
+            return layer.append(name, read_declared(*source))
+        newest = layer[name].agg(F.max("record_no")).first()[0] if name in layer else None
+        record_no = (F.col("line_no") + (newest or 0)).alias("record_no")
+        return layer.append(name, read_numbered(*source).select(record_no, "*").drop("line_no"))
 
     return run_for_each(layer.spark, SCHEMAS, load)
 
@@ -100,13 +101,3 @@ def bulk_load(folder: str, layer: Layer, numbered: bool = False) -> dict[str, Da
 def store_tables(source: Tables, layer: Layer, names: Iterable[str] = SCHEMAS) -> None:
     """Store files as tables of their own, replacing earlier ones."""
     layer.replace_all({name: source[name] for name in names})
-
-
-def write_lookup_copies(source: Tables, layer: Layer) -> dict[str, DataFrame]:
-    """Write sorted copies, named like ``reviews_by_author``, that stand in for indexes."""
-    lookups = [("reviews", "author"), ("reviews", "app_id"), ("apps", "rating")]
-    copies = {
-        f"{table}_by_{column}": cluster_by(source[table], [F.asc_nulls_first(column), "record_no"])
-        for table, column in lookups
-    }
-    return layer.replace_all(copies)

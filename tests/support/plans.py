@@ -54,3 +54,18 @@ def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
     counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(counts) / sum(counts)
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans handed on when the rows were collected."""
+
+    def below(node) -> int:
+        if node.nodeName().startswith("Scan"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        return sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())
