@@ -80,8 +80,14 @@ class PropertyGraph:
         return cls(layer["nodes"], layer["edges"])
 
     def store(self, layer: Layer) -> "PropertyGraph":
-        """Replace whatever graph the layer holds with this one, and return the stored graph."""
-        return PropertyGraph(**layer.replace_all({"nodes": self.nodes, "edges": self.edges}))
+        """Replace whatever graph the layer holds with this one, and return the stored graph.
+
+        The old edges go first and the new ones come last, so a stop leaves no edge dangling.
+        """
+        if "edges" in layer:
+            layer.replace("edges", self.edges.limit(0))
+        nodes = layer.replace("nodes", self.nodes)
+        return PropertyGraph(nodes, layer.replace("edges", self.edges))
 
     def labelled(self, label: str, **properties) -> DataFrame:
         """The nodes that have a label, among others or alone, and the given property values."""

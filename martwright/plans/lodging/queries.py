@@ -11,7 +11,7 @@ from martwright.operators.distances import hop_distances
 from martwright.operators.graph import detach_delete, has_label
 from martwright.operators.ranking import nulls_last
 from martwright.operators.unions import union_labelled
-from martwright.plans.lodging import patterns
+from martwright.plans.lodging import patterns, questions
 from martwright.plans.lodging.loading import load_report, read_export, reload_graph
 from martwright.sources.storage import materialize
 from martwright.sources.warehouse import Warehouse
@@ -29,6 +29,13 @@ def graph_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_report(export, reload_graph(export, Warehouse.scratch(spark).layer("graph")))
 
 
+def graph_stored_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the graph, then ask it about every host, every neighborhood and every listing."""
+    layer = Warehouse.scratch(spark).layer("graph")
+    reload_graph(read_export(spark, data_dir), layer)
+    return questions.ask(layer, "every_subject")
+
+
 def graph_detach_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the listings that are never available, with their edges, and list what is left."""
     layer = Warehouse.scratch(spark).layer("graph")

@@ -18,12 +18,14 @@ from martwright.operators.graph import (
 )
 from martwright.operators.paths import reaching_both
 from martwright.operators.ranking import random_draws
-from martwright.plans.lodging import patterns, queries
+from martwright.plans.catalog import expected_sql
+from martwright.plans.lodging import patterns, queries, questions
 from martwright.plans.lodging.loading import load_report, read_export, reload_graph
 from martwright.sources.warehouse import Layer
-from tests.support.compare import assert_rows
-from tests.support.plans import physical_plan
+from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support.plans import physical_plan, recording_writes, run_recorded
 from tests.support.sessions import NO_BROADCAST, NO_COALESCING, broadcasting_up_to, configured
+from tests.support.stops import stopping_after
 
 WASHER, DRYER = -1, -2
 
@@ -115,7 +117,7 @@ def test_hop_distances_with_a_hub_cycles_and_two_sources(spark, settings):
 
 
 @pytest.mark.usefixtures("without_broadcast")
-def test_hop_distances_go_on_after_the_settled_edges_are_dropped(spark):
+def test_hop_distances_from_a_hub_with_a_tail(spark):
     edges = [(0, leaf) for leaf in range(1, 100)] + [(99, 100), (99, 101), (100, 101)]
     edges += [(101, 102), (100, 102), (103, 102), (200, 201)]
     graph = graph_of(spark, [0], edges)
@@ -123,20 +125,28 @@ def test_hop_distances_go_on_after_the_settled_edges_are_dropped(spark):
     assert_rows(hops, distances_by_brute_force(edges, [0]).items())
 
 
-def test_hop_distances_around_a_very_long_ring(spark):
+@pytest.mark.parametrize("leaves", [0, 1], ids=["bare", "with dead ends"])
+def test_a_long_ring_across_tasks_takes_far_fewer_passes_than_hops(spark, leaves):
     ring = spark.range(20_000).selectExpr("id AS src_id", "(id + 1) % 20000 AS dst_id")
-    hops = hop_distances(ring, spark.sql("SELECT 0 AS element_id"), deep=2)
-    assert_rows(hops, [(node, min(node, 20_000 - node)) for node in range(20_000)])
+    ring = ring.union(spark.range(20_000 * leaves).selectExpr("id", "id + 20000"))
+    with configured(spark, NO_COALESCING), recording_writes():
+        hops, written = run_recorded(lambda: hop_distances(ring, spark.sql("SELECT 0 element_id")))
+    nodes = product(range(20_000), range(leaves + 1))
+    assert_rows(hops, [(n + 20_000 * leaf, min(n, 20_000 - n) + leaf) for n, leaf in nodes])
+    assert len(written) < 30
 
 
 @pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
-def test_pockets_too_large_for_a_task_go_on_level_by_level(spark, settings):
+def test_hop_distances_through_trees_and_chains_of_unequal_length(spark, settings):
     dice = random.Random(4)
     edges = [(node, dice.randrange(node)) for node in range(1, 150)]
-    edges += [(dice.randrange(150), dice.randrange(150)) for _ in range(12)] + [(200, 201)]
+    for start in range(1000, 1200, 10):
+        chain = range(start, start + dice.randrange(10))
+        edges += pairwise([dice.randrange(150), *chain, dice.randrange(150)])
+    edges += [*pairwise([7, 300, 301, 7]), *pairwise([400, 401, 402, 400]), (200, 201)]
     graph = graph_of(spark, [0, 149], edges)
     with configured(spark, settings):
-        hops = hop_distances(graph.edges, graph.nodes, deep=2, pocket_steps=6)
+        hops = hop_distances(graph.edges, graph.nodes)
     assert_rows(hops, distances_by_brute_force(edges, [0, 149]).items())
 
 
@@ -203,6 +213,34 @@ def test_a_stopped_delete_leaves_no_dangling_edge_and_can_be_finished(
     assert_rows(left.edges.select("src_id", "dst_id"), [(3, 1)])
 
 
+@pytest.mark.parametrize("finished_writes", [0, 1, 2])
+def test_a_stopped_reload_leaves_no_edge_dangling(spark, layer, finished_writes):
+    graph_of(spark, [1, 2], [(1, 2)]).store(layer)
+    export = graph_of(spark, [3, 4], [(3, 4), (4, 5)])
+    with stopping_after(finished_writes):
+        reload_graph(export, layer)
+    halfway = PropertyGraph.load(layer)
+    assert_rows(halfway.without_dangling_edges().edges, halfway.edges.collect())
+    assert_rows(reload_graph(export, layer).edges.select("src_id", "dst_id"), [(3, 4)])
+
+
+def test_a_stored_graph_answers_as_the_export_does(spark, layer, awkward_dir):
+    reload_graph(read_export(spark, awkward_dir), layer)
+    asked = {
+        queries.graph_host_cheapest_listings: ("host_listings", queries.HOST_ID),
+        queries.graph_cheapest_in_neighborhood: ("neighborhood_listings", "Clarksville"),
+        queries.graph_listing_reviewers: ("listing_reviewers", queries.LISTING_ID),
+        queries.graph_host_listing_count: ("hosted_from", "Austin, Texas, United States"),
+        queries.graph_users_reaching_both: ("users_reaching_both", "Washer", "Dryer"),
+        queries.graph_top_amenities: ("top_amenities",),
+        queries.graph_top_neighborhoods: ("top_neighborhoods",),
+    }
+    for query, question in asked.items():
+        assert_matches_sql(questions.ask(layer, *question), expected_sql(query), awkward_dir)
+    with pytest.raises(ValueError, match="host id"):
+        questions.ask(layer, "host_listings")
+
+
 def test_a_pattern_about_one_host_shuffles_nothing_of_a_large_graph(spark, sample_dir):
     graph = read_export(spark, sample_dir)
     with configured(spark, broadcasting_up_to("4k")):
