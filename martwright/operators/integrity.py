@@ -112,14 +112,22 @@ def drop_orphans(rows: DataFrame, parents: Tables, foreign_keys: Sequence[Foreig
     """Keep the rows whose every reference resolves. A repeated parent multiplies nothing."""
     kept = rows
     for foreign_key in foreign_keys:
-        column = foreign_key.column
-        known = parents[foreign_key.parent].select(F.col(foreign_key.parent_column).alias(column))
-        if not foreign_key.parent_is_unique:
-            known = known.distinct()
-        kept = balanced_join(kept, known, column, "left_semi", profile=rows)
+        known = _parent_keys(parents, foreign_key)
+        kept = balanced_join(kept, known, foreign_key.column, "left_semi", profile=rows)
     return kept
 
 
+def mark_orphans(rows: DataFrame, parents: Tables, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
+    """All rows, with ``is_orphan`` true for those that :func:`drop_orphans` would drop."""
+    marked = rows.withColumn("is_orphan", F.lit(False))
+    for foreign_key in foreign_keys:
+        known = _parent_keys(parents, foreign_key).withColumn("_found", F.lit(True))
+        marked = balanced_join(marked, known, foreign_key.column, "left", profile=rows)
+        is_orphan = F.col("is_orphan") | F.isnull("_found")
+        marked = marked.withColumn("is_orphan", is_orphan).drop("_found")
+    return marked
+
+
 def require_integrity(
     tables: Tables, keys: PrimaryKeys | None = None, foreign_keys: Sequence[ForeignKey] = ()
 ) -> None:
@@ -135,6 +143,11 @@ def require_integrity(
         raise IntegrityError("; ".join(f"{count} {fault}" for fault, count in sorted(found)))
 
 
+def _parent_keys(parents: Tables, foreign_key: ForeignKey) -> DataFrame:
+    known = parents[foreign_key.parent].select(foreign_key.parent_column).toDF(foreign_key.column)
+    return known if foreign_key.parent_is_unique else known.distinct()
+
+
 def _reference_counts(tables: Tables, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
     """Per ``relationship`` and referenced ``key``: its ``uses`` and whether it is ``found``."""
     by_parent = defaultdict(list)

@@ -1,32 +1,33 @@
-"""Audits of the staged movie tables, which show what the mart build will remove or let through."""
+"""Audits of the movie tables: what the mart build will remove, and what normalization has made."""
+
+from posixpath import join
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.keys import key_as_json
 from martwright.operators.integrity import dangling_references, duplicate_keys
+from martwright.operators.joins import balanced_join
 from martwright.operators.unions import union_labelled
+from martwright.plans.movies import normalize
 from martwright.plans.movies.mart import FOREIGN_KEYS, PRIMARY_KEYS, SOURCES, Mart
 from martwright.sources.tables import Tables
+from martwright.sources.text_log import read_text_shards
+from martwright.sources.warehouse import Warehouse
 
 # The audit names each table as its supplier knows it.
 _SUPPLIED_AS = {**SOURCES, "films": "regional_films"}
 
+# The two runs of the normalization and the layer of each.
+_RUNS = {"full": "normalized", "trial": "trial"}
+
 
 def repeated_keys(staging: Tables) -> DataFrame:
     """Every intended primary key value that occurs more than once, as text and as JSON."""
     mart = Mart(staging)
-
-    def repeats(name: str, key: list[str]) -> DataFrame:
-        second = F.col(key[1]) if len(key) > 1 else F.lit(None)
-        return duplicate_keys(mart.source(name), key).select(
-            F.col(key[0]).cast("string").alias("key_1"),
-            second.cast("string").alias("key_2"),
-            "occurrences",
-            key_as_json(key).alias("key_json"),
-        )
-
-    found = {_SUPPLIED_AS[name]: repeats(name, key) for name, key in PRIMARY_KEYS.items()}
+    found = {
+        _SUPPLIED_AS[name]: _repeats(mart.source(name), key) for name, key in PRIMARY_KEYS.items()
+    }
     return union_labelled(found, "table_name")
 
 
@@ -35,3 +36,51 @@ def orphans(staging: Tables) -> DataFrame:
     mart = Mart(staging)
     children = {reference.child: mart.source(reference.child) for reference in FOREIGN_KEYS}
     return dangling_references({**mart.parents(FOREIGN_KEYS), **children}, FOREIGN_KEYS)
+
+
+def repeated_normalized_keys(normalized: Tables) -> DataFrame:
+    """Every key value that repeats in a normalized table. A genre link shows its genre as text."""
+    found = {name: _repeats(normalized[name], key) for name, key in normalize.PRIMARY_KEYS.items()}
+    genres = normalized["genre"].selectExpr("genre_id AS key_1", "genre")
+    links = balanced_join(found["genre_join"], genres, "key_1", "left")
+    found["genre_join"] = links.withColumn("key_1", F.coalesce("genre", "key_1")).drop("genre")
+    return union_labelled(found, "table_name").drop("key_json")
+
+
+def reconcile_runs(warehouse: Warehouse, logs: str) -> DataFrame:
+    """Per ``table_name``, how the full run and its trial agree with their logs and each other.
+
+    ``log_differences`` counts the records that a run's log and table do not share, and
+    ``trial_only_rows`` the trial rows that equal no full row. Genres are compared as text.
+    """
+
+    def reconcile(name: str) -> DataFrame:
+        copies = {}
+        for run, layer_name in _RUNS.items():
+            layer, log_folder = warehouse.layer(layer_name), join(logs, layer_name)
+            logged = read_text_shards(warehouse.spark, log_folder, name, normalize.SCHEMAS[name])
+            for copy, rows in {f"{run}_rows": layer[name], f"{run}_log_lines": logged}.items():
+                if name == "genre_join":
+                    rows = balanced_join(rows, layer["genre"], "genre_id", "left").drop("genre_id")
+                copies[copy] = rows
+        records = union_labelled(copies, "copy").groupBy(copies["full_rows"].columns)
+        counted = records.agg(*(F.count_if(F.col("copy") == copy).alias(copy) for copy in copies))
+        figures = {copy: copy for copy in copies} | {
+            "log_differences": " + ".join(f"abs({run}_rows - {run}_log_lines)" for run in _RUNS),
+            "trial_only_rows": "if(full_rows = 0, trial_rows, 0)",
+        }
+        sums = (f"coalesce(sum({count}), 0) AS {figure}" for figure, count in figures.items())
+        return counted.selectExpr(*sums)
+
+    tables = (name for name in normalize.PRIMARY_KEYS if name != "genre")
+    return union_labelled({name: reconcile(name) for name in tables}, "table_name")
+
+
+def _repeats(rows: DataFrame, key: list[str]) -> DataFrame:
+    second = F.col(key[1]) if len(key) > 1 else F.lit(None)
+    return duplicate_keys(rows, key).select(
+        F.col(key[0]).cast("string").alias("key_1"),
+        second.cast("string").alias("key_2"),
+        "occurrences",
+        key_as_json(key).alias("key_json"),
+    )

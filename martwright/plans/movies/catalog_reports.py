@@ -113,10 +113,10 @@ def people_per_region(aliases: DataFrame, credits: DataFrame) -> DataFrame:
     Each title's people become one sketch, so aliases and credits are never paired with each other.
     """
     known = aliases.where(F.col("region_code") != MISSING)
-    regions = known.select(F.col("title_id").alias("tconst"), "region_code").distinct()
+    regions = known.select(F.col("title_id").alias("tconst"), "region_code")
     people = credits.groupBy("tconst").agg(key_sketch(["nconst"]).alias("people"))
     return (
-        balanced_join(regions, people, "tconst")
+        balanced_join(regions.distinct(), people, "tconst", profile=regions)
         .groupBy("region_code")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("people")).alias("approx_people"))
     )

@@ -1,6 +1,8 @@
 """The whole movie flow: raw inputs, staging, mart, normalized tables, audits and report views."""
 
 from collections.abc import Sequence
+from functools import partial
+from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +13,18 @@ from martwright.operators.integrity import (
     key_uniqueness,
     require_integrity,
 )
-from martwright.plans.movies import normalize, staging, views
-from martwright.plans.movies.mart import FOREIGN_KEYS, PRIMARY_KEYS, SOURCES, Mart
+from martwright.plans.movies import normalize, staging, trial, views
+from martwright.plans.movies.mart import FOREIGN_KEYS, PRIMARY_KEYS, SOURCES, SURVIVOR_ORDER, Mart
+from martwright.sources.delimited import SINGLE_LINE_CSV
 from martwright.sources.tables import Tables
+from martwright.sources.text_log import run_folder
 from martwright.sources.warehouse import Layer, Warehouse
 
-INPUT_FORMATS = {"parquet": staging.ParquetInputs, "delimited": staging.DelimitedInputs}
+INPUT_FORMATS = {
+    "parquet": staging.ParquetInputs,
+    "delimited": staging.DelimitedInputs,
+    "single-line": partial(staging.DelimitedInputs, csv=SINGLE_LINE_CSV),
+}
 
 _TABLE_LAYERS = ("staging", "mart", "normalized", "audit")
 
@@ -27,6 +35,8 @@ def run_movie_flow(
     output_folder: str,
     name: str | None = None,
     input_format: str = "parquet",
+    log_folder: str | None = None,
+    trial_rows: int | None = None,
 ) -> Layer:
     """Build every table under ``output_folder``, publish the seven views and return their layer.
 
@@ -34,15 +44,26 @@ def run_movie_flow(
     and a repeated one changes nothing. To load newer inputs, give a new output folder and the same
     ``name``. The tables are built as ``<name>_draft`` and take over the name only once no stored
     reference dangles, so readers keep the earlier load until then.
+
+    With ``trial_rows``, the normalization is first tried on so many rows per job. That trial is
+    kept as the layer ``trial`` and must pass its audit before the full run starts. With
+    ``log_folder``, each run writes both sets of tables as text to ``<time>/trial`` and
+    ``<time>/normalized`` there.
     """
     warehouse = Warehouse(spark, output_folder, name and f"{name}_draft")
     staged, mart_layer, normalized, audit = map(warehouse.layer, _TABLE_LAYERS)
     inputs = INPUT_FORMATS[input_format](spark, input_folder)
     staging.stage(inputs, staged, staged.lacking(staging.SCHEMAS))
-    Mart(staged, mart_layer).build(mart_layer.lacking(SOURCES))
+    mart = Mart(staged, mart_layer)
+    mart.build(mart_layer.lacking(SOURCES))
+    logs = log_folder and run_folder(log_folder)
 
     def normalize_and_audit() -> None:
-        normalize.normalize_mart(mart_layer, normalized)
+        if trial_rows:
+            tried = warehouse.layer("trial")
+            trial.write_trial(mart, tried, logs and join(logs, "trial"), trial_rows)
+            _audit(tried, trial.PRIMARY_KEYS, trial.FOREIGN_KEYS, audit, "trial_keys")
+        normalize.normalize_mart(mart_layer, normalized, logs and join(logs, "normalized"))
         _audit(normalized, normalize.PRIMARY_KEYS, normalize.FOREIGN_KEYS, audit, "normalized_keys")
 
     run_together(
@@ -61,7 +82,7 @@ def is_finished(warehouse: Warehouse) -> bool:
 
 def publish(warehouse: Warehouse) -> Layer:
     """Give a finished flow's tables the warehouse's name and return the layer of its views."""
-    for layer in _TABLE_LAYERS:
+    for layer in {*_TABLE_LAYERS, "trial"}.intersection(warehouse.layer_names()):
         warehouse.layer(layer).register_all()
     mart, normalized, reports = map(warehouse.layer, ("mart", "normalized", "reports"))
     for view in views.VIEWS:
@@ -70,13 +91,17 @@ def publish(warehouse: Warehouse) -> Layer:
 
 
 def rebuild_mart(staged: Tables, warehouse: Warehouse) -> DataFrame:
-    """Audit the staged keys, replace all eight mart tables, verify them and return their ledger."""
+    """Audit the staged keys, replace all eight mart tables, verify them and return their ledger.
+
+    The keys of the tables that lose their duplicates are counted while those are built.
+    """
     mart, audit = Mart(staged, warehouse.layer("mart")), warehouse.layer("audit")
-    run_together(
-        warehouse.spark, mart.build, lambda: audit.replace("staged_keys", mart.staged_key_audit())
+    other_keys = mart.staged_key_audit(name for name in SOURCES if name not in SURVIVOR_ORDER)
+    distinct_keys, _ = run_together(
+        warehouse.spark, mart.build, lambda: audit.replace("staged_keys", other_keys)
     )
     require_integrity(mart.layer, foreign_keys=FOREIGN_KEYS)
-    return mart.ledger(audit["staged_keys"])
+    return mart.ledger(distinct_keys)
 
 
 def publish_one_report(staged: Tables, warehouse: Warehouse, view: str) -> DataFrame:

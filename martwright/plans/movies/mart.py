@@ -5,8 +5,9 @@ everything else is joined to, are bucketed by their ids once they are too many t
 """
 
 from collections.abc import Iterable
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martwright.concurrency import run_for_each
@@ -15,13 +16,15 @@ from martwright.operators.integrity import (
     ForeignKey,
     drop_orphans,
     key_uniqueness,
+    mark_orphans,
     parents_first,
     require_integrity,
 )
-from martwright.operators.joins import balanced_join
+from martwright.operators.joins import balanced_join, narrowed_to
 from martwright.operators.profiling import count_rows
 from martwright.operators.ranking import nulls_last, one_per_key
 from martwright.plans.movies.staging import staged
+from martwright.sources.storage import measured
 from martwright.sources.tables import Tables
 from martwright.sources.warehouse import Buckets, Layer
 
@@ -97,32 +100,37 @@ class Mart:
         self.layer = layer
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.layer[name] if self._is_stored(name) else self.derive(name)
+        return self.layer[name] if self.is_stored(name) else self.derive(name)
 
-    def derive(self, name: str, **parents: DataFrame) -> DataFrame:
-        """The plan that computes a mart table from staging, against other ``parents`` if given."""
+    def derive(self, name: str, survivors: Observation | None = None) -> DataFrame:
+        """The plan that computes a mart table from staging.
+
+        For a table that is cut to one row per key, ``survivors`` counts those rows, orphans too.
+        """
         if name == "title":
             return consolidate_titles(self.staging)
-        rows = self.source(name)
         if name == "name_basics":
-            return type_people(rows)
-        if name == "principals":
-            rows = rows.select(*CREDIT_COLUMNS)
-        # A key's rows are orphans together or not at all, so orphans can go first. The
-        # deduplication then sees fewer rows and can reuse the partitioning of the last join.
-        references = _references_of(name)
-        rows = drop_orphans(rows, self.parents(references) | parents, references)
-        if name not in SURVIVOR_ORDER:
-            return rows
-        # Dumps come ordered by their first columns, so the key sorts fastest in this order.
-        key = [column for column in rows.columns if column in PRIMARY_KEYS[name]]
-        return one_per_key(rows, key, nulls_last(*SURVIVOR_ORDER[name]))
+            return type_people(self.source(name))
+        return _repaired(name, self.source(name), self.parents(_references_of(name)), survivors)
 
     def credits_of(self, people: DataFrame) -> DataFrame:
-        """The mart credits of some of its people, with no work spent on anyone else's."""
-        if not self._is_stored("principals"):
-            return self.derive("principals", name_basics=people)
-        return balanced_join(self["principals"], people.select("nconst"), "nconst", "left_semi")
+        """The mart credits of some of its people, with no work spent on anyone else's titles."""
+        is_stored, people = self.is_stored("principals"), people.select("nconst")
+        credits = self["principals"] if is_stored else self.source("principals")
+        theirs = balanced_join(credits.select(*CREDIT_COLUMNS), people, "nconst", "left_semi")
+        if is_stored:
+            return theirs
+        theirs = measured(theirs, "credits")
+        titles = {
+            name: narrowed_to(self.staging[name].select("tconst"), theirs.select("tconst"))
+            for name in ("title_basics", "title_crew")
+        }
+        parents = {"name_basics": people, "title": listed_titles(titles)}
+        return _repaired("principals", theirs, parents)
+
+    def is_stored(self, name: str) -> bool:
+        """Whether a table is read from the layer rather than computed."""
+        return self.layer is not None and name in self.layer
 
     def source(self, name: str) -> DataFrame:
         """The staged rows behind a mart table, before any repair."""
@@ -132,16 +140,25 @@ class Mart:
         """For each table referred to, the cheapest rows that hold exactly its key values."""
 
         def keyed_like(name: str) -> DataFrame:
-            if self._is_stored(name):
+            if self.is_stored(name):
                 return self.layer[name]
-            return listed_titles(self.staging) if name == "title" else self.source(name)
+            return self._title_ids if name == "title" else self.source(name)
 
         return {name: keyed_like(name) for name in {reference.parent for reference in references}}
 
-    def build(self, names: Iterable[str] = SOURCES) -> None:
-        """Write mart tables, parents before children, replacing earlier ones."""
+    def build(self, names: Iterable[str] = SOURCES) -> dict[str, int]:
+        """Write mart tables, parents before children, replacing earlier ones.
+
+        Returns the distinct staged keys of those that are cut to one row per key.
+        """
+        survivors = {name: Observation() for name in SURVIVOR_ORDER}
+        written = {}
         for batch in parents_first(names, FOREIGN_KEYS):
-            run_for_each(self.layer.spark, batch, self._write)
+            written |= run_for_each(
+                self.layer.spark, batch, lambda name: self._write(name, survivors.get(name))
+            )
+        # Spark reports nothing for a part of a plan that it found to be empty.
+        return {name: survivors[name].get.get("rows", 0) for name in survivors if name in written}
 
     def verify(self, name: str) -> None:
         """Raise unless a stored table is as free of duplicates and orphans as promised."""
@@ -149,16 +166,18 @@ class Mart:
         keys = {name: PRIMARY_KEYS[name]} if name in SURVIVOR_ORDER else {}
         require_integrity(self.parents(references) | {name: self.layer[name]}, keys, references)
 
-    def staged_key_audit(self) -> DataFrame:
+    def staged_key_audit(self, names: Iterable[str] = SOURCES) -> DataFrame:
         """Per mart table, how many rows were staged for it and how many distinct keys they hold."""
-        return key_uniqueness({name: self.source(name) for name in SOURCES}, PRIMARY_KEYS)
+        keys = {name: PRIMARY_KEYS[name] for name in names}
+        return key_uniqueness({name: self.source(name) for name in keys}, keys)
 
-    def ledger(self, staged_key_audit: DataFrame) -> DataFrame:
+    def ledger(self, distinct_keys: dict[str, int]) -> DataFrame:
         """Account for every staged row as a removed duplicate, a removed orphan or a stored row."""
+        staged_rows = count_rows({name: self.source(name) for name in SOURCES})
         stored = count_rows({name: self.layer[name] for name in SOURCES})
-        deduplicated = F.col("table_name").isin(*SURVIVOR_ORDER)
-        survivors = F.when(deduplicated, F.col("distinct_keys")).otherwise(F.col("row_count"))
-        return staged_key_audit.join(stored.toDF("table_name", "mart_rows"), "table_name").select(
+        counted = (F.when(F.col("table_name") == name, n) for name, n in distinct_keys.items())
+        survivors = F.coalesce(*counted, "row_count")
+        return staged_rows.join(stored.toDF("table_name", "mart_rows"), "table_name").select(
             "table_name",
             F.col("row_count").alias("staged_rows"),
             (F.col("row_count") - survivors).alias("duplicates_removed"),
@@ -166,13 +185,34 @@ class Mart:
             "mart_rows",
         )
 
-    def _write(self, name: str) -> None:
+    @cached_property
+    def _title_ids(self) -> DataFrame:
+        """The ids of the mart's titles, worked out once for all references and their checks."""
+        return measured(listed_titles(self.staging).select("tconst"), "title-ids")
+
+    def _write(self, name: str, survivors: Observation | None) -> DataFrame:
         column = BUCKET_COLUMNS.get(name)
         buckets = Buckets.unless_small(self.source(name), column) if column else None
-        self.layer.replace(name, self.derive(name), buckets)
-
-    def _is_stored(self, name: str) -> bool:
-        return self.layer is not None and name in self.layer
+        return self.layer.replace(name, self.derive(name, survivors), buckets)
+
+
+def _repaired(
+    name: str, rows: DataFrame, parents: Tables, survivors: Observation | None = None
+) -> DataFrame:
+    """Staged rows without orphans and, where the table asks for it, with one row per key."""
+    if name not in SURVIVOR_ORDER:
+        return drop_orphans(rows, parents, _references_of(name))
+    if name == "principals":
+        rows = rows.select(*CREDIT_COLUMNS)
+    # Orphans are marked first, so that the deduplication can reuse the partitioning of the last
+    # join, and dropped last, so that it counts every staged key on the way.
+    marked = mark_orphans(rows, parents, _references_of(name))
+    # Dumps come ordered by their first columns, so the key sorts fastest in this order.
+    key = [column for column in rows.columns if column in PRIMARY_KEYS[name]]
+    kept = one_per_key(marked, key, nulls_last(*SURVIVOR_ORDER[name]))
+    if survivors:
+        kept = kept.observe(survivors, F.count("*").alias("rows"))
+    return kept.where(~F.col("is_orphan")).drop("is_orphan")
 
 
 def _references_of(child: str) -> list[ForeignKey]:

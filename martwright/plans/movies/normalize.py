@@ -9,12 +9,7 @@ from martwright.concurrency import run_for_each
 from martwright.functions.dates import date_from_parts, day_ordinal, month_number
 from martwright.functions.text import first_word, last_word, second_word
 from martwright.operators.dimensions import build_dimension, explode_list, rekey_links
-from martwright.operators.integrity import (
-    ForeignKey,
-    drop_orphans,
-    parents_first,
-    require_integrity,
-)
+from martwright.operators.integrity import ForeignKey, parents_first, require_integrity
 from martwright.operators.joins import balanced_join
 from martwright.operators.unions import union_labelled
 from martwright.sources.tables import Tables, conform
@@ -105,7 +100,7 @@ def normalized_rows(name: str, mart: Tables, normalized: Tables) -> DataFrame:
         case "actors":
             return split_performers(mart["actors"])
         case "actresses":
-            return split_performers(drop_orphans(mart["actresses"], normalized, [DEBUT]).distinct())
+            return split_performers(mart["actresses"].distinct())
         case "genre":
             return genre_table(pair_genres(mart["title"]))
         case "genre_join":
@@ -124,17 +119,20 @@ def normalize_mart(
     """Write the normalized tables that the layer still lacks, parents before children.
 
     Finished tables are left alone, so running this again after a stop doubles no rows. The genre
-    links are bucketed like the titles, so the genre report joins the two without a shuffle.
+    links are bucketed like the titles, so the genre report joins the two without a shuffle. A new
+    ``log_folder`` gets the stored rows of every table as text, whichever run wrote the table.
     """
 
     def write(name: str) -> None:
-        rows = conform(normalized_rows(name, mart, layer), SCHEMAS[name])
-        buckets = Buckets.unless_small(mart["title"], "tconst") if name == "genre_join" else None
-        stored = layer.create(name, rows, buckets)
+        if name not in layer:
+            rows = conform(normalized_rows(name, mart, layer), SCHEMAS[name])
+            is_links = name == "genre_join"
+            buckets = Buckets.unless_small(mart["title"], "tconst") if is_links else None
+            layer.create(name, rows, buckets)
         if log_folder:
-            write_text_shards(stored, log_folder, name)
+            write_text_shards(layer[name], log_folder, name)
 
-    for batch in parents_first(layer.lacking(names), FOREIGN_KEYS):
+    for batch in parents_first(names, FOREIGN_KEYS):
         run_for_each(layer.spark, batch, write)
 
 

@@ -24,9 +24,9 @@ from martwright.plans.movies import (
 from martwright.plans.movies.credit_graph import credit_graph
 from martwright.plans.movies.mart import Mart, consolidate_titles, listed_titles, type_people
 from martwright.plans.movies.staging import ParquetInputs
-from martwright.sources.storage import scratch_folder
-from martwright.sources.text_log import run_folder
-from martwright.sources.warehouse import Warehouse
+from martwright.sources.storage import measured, scratch_folder
+from martwright.sources.text_log import latest_run_folder, run_folder
+from martwright.sources.warehouse import Layer, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -50,6 +50,13 @@ def movie_mart_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled(means, "view_name")
 
 
+def movie_trial_then_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the flow with a kept trial and text logs, then reconcile logs, trial and full tables."""
+    output, logs = scratch_folder(spark, "warehouse"), scratch_folder(spark, "logs")
+    flow.run_movie_flow(spark, data_dir, output, log_folder=logs, trial_rows=trial.TRIAL_ROWS)
+    return audits.reconcile_runs(Warehouse(spark, output), latest_run_folder(spark, logs))
+
+
 def mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the eight mart tables and say, per table, what became of the staged rows."""
     return flow.rebuild_mart(ParquetInputs(spark, data_dir), Warehouse.scratch(spark))
@@ -128,15 +135,16 @@ def people_change_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and log all six normalized tables, then compare their rows with their distinct keys."""
-    raw, warehouse = ParquetInputs(spark, data_dir), Warehouse.scratch(spark)
-    mart = {name: Mart(raw)[name] for name in ("name_basics", "films", "actors", "actresses")}
-    layer = warehouse.layer("normalized")
-    log_folder = run_folder(warehouse.log_folder)
-    normalize.normalize_mart(mart | {"title": listed_titles(raw)}, layer, log_folder)
+    layer = _normalized(spark, data_dir, logged=True)
     require_integrity(layer, foreign_keys=normalize.FOREIGN_KEYS)
     return key_uniqueness(layer, normalize.PRIMARY_KEYS)
 
 
+def audit_normalized_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the six normalized tables and list their repeated keys, such as merged names."""
+    return audits.repeated_normalized_keys(_normalized(spark, data_dir, logged=False))
+
+
 def normalize_trial_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try every normalization job on at most 500 source rows, apart from the real tables."""
     mart, warehouse = Mart(ParquetInputs(spark, data_dir)), Warehouse.scratch(spark)
@@ -431,6 +439,15 @@ def _stored_mart_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return mart[name]
 
 
+def _normalized(spark: SparkSession, data_dir: str, logged: bool) -> Layer:
+    raw, warehouse = ParquetInputs(spark, data_dir), Warehouse.scratch(spark)
+    mart = {name: Mart(raw)[name] for name in ("name_basics", "films", "actors", "actresses")}
+    mart["title"] = measured(listed_titles(raw).select("tconst", "genres"), "titles")
+    layer = warehouse.layer("normalized")
+    normalize.normalize_mart(mart, layer, run_folder(warehouse.log_folder) if logged else None)
+    return layer
+
+
 def _stored_and_logged(name: str, rows: DataFrame) -> DataFrame:
     warehouse = Warehouse.scratch(rows.sparkSession)
     log_folder = run_folder(warehouse.log_folder)

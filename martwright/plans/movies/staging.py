@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.concurrency import run_for_each
-from martwright.sources.delimited import CSV, QUOTED_TSV, TSV, read_declared, read_inferred
+from martwright.sources.delimited import CSV, QUOTED_TSV, TSV, Dialect, read_declared, read_inferred
 from martwright.sources.storage import exists
 from martwright.sources.tables import ParquetFolder, Tables, column_names, conform
 from martwright.sources.warehouse import Layer
@@ -73,16 +73,18 @@ class DelimitedInputs:
     """A folder of ``<table>.tsv`` dumps and ``<table>.csv`` regional files, or folders of them.
 
     A file may also be named as downloaded, like ``title.basics.tsv.gz``. Spark reads each
-    compressed file in a single task, so unpack or split the large ones.
+    compressed file in a single task, so unpack or split the large ones. The same holds for the
+    regional files, unless ``csv`` is a dialect without line breaks inside values.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, csv: Dialect = CSV):
         self.spark = spark
         self.folder = folder
+        self.csv = csv
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in REGIONAL_FILES:
-            return read_inferred(self.spark, self._find(name, "csv"), CSV)
+            return read_inferred(self.spark, self._find(name, "csv"), self.csv)
         path = self._find(name, "tsv")
         if name in INFERRED_DUMPS:
             return read_inferred(self.spark, path, TSV)

@@ -4,6 +4,7 @@ A sample is stored before anything depends on it, as a limit may pick other rows
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from martwright.operators.ranking import repeatable_sample
 from martwright.operators.unions import union_all
 from martwright.plans.movies import normalize
 from martwright.plans.movies.mart import Mart
+from martwright.sources.storage import materialize
+from martwright.sources.tables import conform
+from martwright.sources.text_log import write_text_shards
 from martwright.sources.warehouse import Layer
 
 logger = logging.getLogger(__name__)
@@ -33,40 +37,61 @@ PRIMARY_KEYS = {**normalize.PRIMARY_KEYS, "credits": ["tconst", "nconst"]}
 _PERSON = ForeignKey("credits", "credits", "nconst", "people", "nconst")
 _DEBUT = ForeignKey("actresses", "actresses", "debut_title", "films", "title")
 _GENRE = ForeignKey("genres", "genre_join", "genre_id", "genre", "genre_id")
+FOREIGN_KEYS = (_PERSON, _DEBUT, _GENRE)
 
+# The sampled titles are kept too, as the genre tables are made from them.
+_SCHEMAS = {**normalize.SCHEMAS, "title": "tconst string, genres string"}
 
-def run_trial(mart: Mart, layer: Layer, log_folder: str, size: int = TRIAL_ROWS) -> DataFrame:
-    """Run every job on at most ``size`` source rows, into an empty layer.
 
-    Returns per ``job_name`` the rows it could have taken, those it took and the orphans it stored.
+def write_trial(
+    mart: Mart, layer: Layer, log_folder: str | None = None, size: int = TRIAL_ROWS
+) -> dict[str, DataFrame]:
+    """Run each job that the layer has no table of on at most ``size`` source rows.
+
+    Returns the rows that were eligible for each job whose choice depends on no other job.
     """
-    eligible = {
-        "people": mart["name_basics"],
-        "actors": mart["actors"],
-        "films": mart["films"].dropna(subset=["release_month", "release_day"]),
-        "genres": mart["title"].where("average_rating IS NOT NULL").select("tconst", "genres"),
-    }
+    films, rated = mart["films"], mart["title"].where("average_rating IS NOT NULL")
+    eligible = {"people": mart["name_basics"], "actors": mart["actors"]}
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        return normalize.store(layer, name, rows.limit(size), log_folder)
+    def store(name: str, rows: Callable[[], DataFrame]) -> None:
+        if name not in layer:
+            layer.create(name, conform(rows().limit(size), _SCHEMAS[name]))
+        if log_folder and name in PRIMARY_KEYS:
+            write_text_shards(layer[name], log_folder, name)
+
+    def computed_once(job: str, table: str, rows: DataFrame) -> DataFrame:
+        eligible[job] = rows if mart.is_stored(table) else materialize(rows, job)
+        return eligible[job]
 
     def people_and_credits() -> None:
-        people = store("people", normalize.split_people(eligible["people"]))
-        store("credits", mart.credits_of(people))
+        store("people", lambda: normalize.split_people(eligible["people"]))
+        store("credits", lambda: mart.credits_of(layer["people"]))
 
     def actors() -> None:
-        store("actors", normalize.split_performers(eligible["actors"]))
+        store("actors", lambda: normalize.split_performers(eligible["actors"]))
 
     def films_and_actresses() -> None:
-        store("films", normalize.date_films(eligible["films"]))
+        dated = films.dropna(subset=["release_month", "release_day"])
+        dated = computed_once("films", "films", dated)
+        store("films", lambda: normalize.date_films(dated))
         debutantes = drop_orphans(mart.source("actresses"), layer, [_DEBUT])
-        store("actresses", normalize.split_performers(debutantes))
+        store("actresses", lambda: normalize.split_performers(debutantes))
 
     def genres() -> None:
-        titles = layer.create("title", eligible["genres"].limit(size))
-        normalize.normalize_mart({"title": titles}, layer, log_folder, ["genre", "genre_join"])
+        titles = computed_once("genres", "title", rated.select("tconst", "genres"))
+        store("title", lambda: titles)
+        normalize.normalize_mart(layer, layer, log_folder, ["genre", "genre_join"])
 
     run_together(layer.spark, people_and_credits, actors, films_and_actresses, genres)
+    return eligible
+
+
+def run_trial(mart: Mart, layer: Layer, log_folder: str, size: int = TRIAL_ROWS) -> DataFrame:
+    """Write a trial into an empty layer, and log each table's rows beside its distinct keys.
+
+    Returns per ``job_name`` the rows it could have taken, those it took and the orphans it stored.
+    """
+    eligible = write_trial(mart, layer, log_folder, size)
     for table, rows, keys, _ in key_uniqueness(layer, PRIMARY_KEYS).collect():
         logger.info("Trial table %s has %d rows and %d distinct keys", table, rows, keys)
     return _summary(eligible, layer)
@@ -85,7 +110,7 @@ def sample_people_with_credits(
 
 def _summary(eligible: dict[str, DataFrame], layer: Layer) -> DataFrame:
     taken = {job: layer[job] for job in ("people", "actors", "films", "actresses", "credits")}
-    orphans = dangling_references(layer, [_PERSON, _DEBUT, _GENRE])
+    orphans = dangling_references(layer, FOREIGN_KEYS)
     figures = [
         count_rows(eligible).toDF("job_name", "eligible_rows"),
         count_rows({**taken, "genres": layer["title"]}).toDF("job_name", "taken_rows"),

@@ -23,9 +23,10 @@ _NAMESAKES = """
     GROUP BY name
 """
 
-# One view lists every pair, so a name with few rows on each side could still overload a task. Its
-# films are cut into blocks, which keeps a task's output within this multiple of its input.
+# One view lists every pair, so a name with few rows on each side could still overload a task. Both
+# its films and its catalog titles are cut into blocks, and a task pairs one block of each.
 _FILMS_PER_BLOCK = 100
+_TITLES_PER_BLOCK = 1000
 
 VIEWS = {
     "rating_by_type": """
@@ -92,24 +93,35 @@ VIEWS = {
     """,
     "rating_over_time": f"""
         WITH dated AS (SELECT * FROM {{films}} WHERE numerical_date IS NOT NULL),
+        rated AS (
+            SELECT tconst, primary_title AS title, average_rating, num_votes
+            FROM {{title}}
+            WHERE average_rating IS NOT NULL
+        ),
         crowded AS (
-            SELECT name.title, ceil(count(*) / {_FILMS_PER_BLOCK}) AS blocks
-            FROM (SELECT struct(title) AS name FROM dated)
+            SELECT name.title, ceil(count_if(is_film) / {_FILMS_PER_BLOCK}) AS film_blocks,
+                   ceil(count_if(NOT is_film) / {_TITLES_PER_BLOCK}) AS title_blocks
+            FROM (
+                SELECT struct(title) AS name, true AS is_film FROM dated
+                UNION ALL SELECT struct(title), false FROM rated
+            )
             GROUP BY name
-            HAVING blocks > 1
+            HAVING film_blocks * title_blocks > 1
         ),
-        in_one_block AS (
-            SELECT *, pmod(xxhash64(director), coalesce(blocks, 1)) AS block
+        film_side AS (
+            SELECT title, numerical_date, release_date,
+                   pmod(xxhash64(director), coalesce(film_blocks, 1)) AS film_block,
+                   explode(sequence(0, coalesce(title_blocks, 1) - 1)) AS title_block
             FROM dated LEFT JOIN crowded USING (title)
         ),
-        in_every_block AS (
-            SELECT primary_title AS title, average_rating, num_votes,
-                   explode(sequence(0, coalesce(blocks, 1) - 1)) AS block
-            FROM {{title}} LEFT JOIN crowded ON crowded.title = primary_title
-            WHERE average_rating IS NOT NULL
+        title_side AS (
+            SELECT title, average_rating, num_votes,
+                   explode(sequence(0, coalesce(film_blocks, 1) - 1)) AS film_block,
+                   pmod(xxhash64(tconst), coalesce(title_blocks, 1)) AS title_block
+            FROM rated LEFT JOIN crowded USING (title)
         )
         SELECT numerical_date, release_date, average_rating, num_votes
-        FROM in_one_block JOIN in_every_block USING (title, block)
+        FROM film_side JOIN title_side USING (title, film_block, title_block)
     """,
 }
 

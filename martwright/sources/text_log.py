@@ -3,9 +3,9 @@
 from datetime import datetime, timezone
 from posixpath import join
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from martwright.sources.storage import materialize
+from martwright.sources.storage import materialize, subfolders
 from martwright.sources.warehouse import Layer
 
 
@@ -14,11 +14,21 @@ def run_folder(parent: str) -> str:
     return join(parent, datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ"))
 
 
+def latest_run_folder(spark: SparkSession, parent: str) -> str:
+    """The last :func:`run_folder` that was written to under ``parent``."""
+    return join(parent, subfolders(spark, parent)[-1])
+
+
 def write_text_shards(rows: DataFrame, log_folder: str, name: str) -> None:
     """Write one JSON record per line, nulls spelled out, to shards under ``log_folder/name``."""
     rows.write.json(join(log_folder, name), ignoreNullFields=False)
 
 
+def read_text_shards(spark: SparkSession, log_folder: str, name: str, schema: str) -> DataFrame:
+    """The records that :func:`write_text_shards` wrote. A damaged line fails the read."""
+    return spark.read.json(join(log_folder, name), schema, mode="FAILFAST")
+
+
 def append_and_log(layer: Layer, name: str, rows: DataFrame, log_folder: str) -> DataFrame:
     """Send the same rows to a table and to ``log_folder/name``, and return the whole table.
 

@@ -8,13 +8,17 @@ import pytest
 
 from martwright.operators.integrity import IntegrityError
 from martwright.plans.catalog import expected_sql
-from martwright.plans.movies import flow, linkage, normalize, queries, staging, trial, views
+from martwright.plans.movies import audits, flow, linkage, normalize, queries, staging, trial, views
 from martwright.plans.movies.mart import SOURCES, Mart
 from martwright.plans.movies.staging import DelimitedInputs, ParquetInputs
+from martwright.sources.text_log import latest_run_folder
 from martwright.sources.warehouse import Layer, Warehouse
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql
 from tests.support.plans import largest_task_share, physical_plan
 from tests.support.sessions import NO_BROADCAST, NO_COALESCING, configured
+from tests.support.stops import stopping_before
+
+TITLE_COLUMNS = ("tconst", "primary_title", "average_rating", "num_votes")
 
 
 def finished_tables(folder: Path) -> list[str]:
@@ -88,7 +92,7 @@ def test_readers_keep_the_earlier_load_until_a_newer_one_has_passed(
 @pytest.mark.parametrize("view", ["rating_by_director", "rating_by_actress", "rating_over_time"])
 def test_views_split_a_title_that_a_third_of_the_rows_share(spark, view):
     numbers = spark.range(90_000, numPartitions=16).selectExpr("id", "string(id) AS text")
-    titles = numbers.selectExpr("text primary_title", "id % 10 average_rating", "id num_votes")
+    titles = numbers.selectExpr("*", "id % 10", "id").toDF(*TITLE_COLUMNS)
     named = numbers.selectExpr("*", "if(id % 3 = 0, '1', text) AS title")
     tables = {
         "title": titles,
@@ -108,13 +112,17 @@ def test_views_split_a_title_that_a_third_of_the_rows_share(spark, view):
     assert "skew=true" in physical_plan(report)
 
 
-def test_the_pairs_of_a_name_that_both_sides_repeat_come_from_many_tasks(spark):
-    films = spark.range(4000).selectExpr("id director", "id numerical_date", "id release_date")
-    titles = spark.range(50).selectExpr("'Dawn' primary_title", "7 average_rating", "id num_votes")
+@pytest.mark.parametrize("film_count, title_count", [(4000, 50), (50, 30_000)])
+def test_the_pairs_of_a_name_that_both_sides_repeat_come_from_many_tasks(
+    spark, film_count, title_count
+):
+    films = spark.range(film_count).toDF("director")
+    films = films.selectExpr("*", "director numerical_date", "director release_date")
+    titles = spark.range(title_count).selectExpr("id", "'Dawn'", "7", "id").toDF(*TITLE_COLUMNS)
     tables = {"films": films.selectExpr("*", "'Dawn' title"), "title": titles}
     with configured(spark, NO_BROADCAST | NO_COALESCING):
         pairs = spark.sql(views.VIEWS["rating_over_time"], **tables)
-        assert pairs.count() == pairs.distinct().count() == 4000 * 50
+        assert pairs.count() == pairs.distinct().count() == film_count * title_count
         assert largest_task_share(pairs) < 0.3
 
 
@@ -164,30 +172,31 @@ def test_the_genre_report_on_large_tables_shuffles_no_titles(spark, awkward_dir)
     assert "SortMergeJoin [tconst" in plan and "hashpartitioning(tconst" not in plan
 
 
-def test_a_film_links_by_year_then_primary_title_then_votes(spark):
+def test_a_film_links_by_type_then_year_then_primary_title_then_votes(spark):
     films = [("dawn ", "A", 1950), ("Dawn", "B", 1999), ("Dawn", "C", None), ("Soir", None, 1)]
     films += [("Noon", "D", 1950), (None, "E", 1950)]
     titles = [
-        ("old", "DAWN", "Dawn", 1950, None),
-        ("famous", "Dawn", None, 2005, 90),
-        ("renamed", "Morning", "Dawn", 2010, 9000),
-        ("dusk", "Dusk", "Dusk", None, 5),
+        ("old", "movie", "DAWN", "Dawn", 1950, None),
+        ("famous", "movie", "Dawn", None, 2005, 90),
+        ("renamed", "movie", "Morning", "Dawn", 2010, 9000),
+        ("pilot", "tvEpisode", "Dawn", "Dawn", 1999, 50_000),
+        ("sketch", "short", "Dawn", "Dawn", 1999, 70_000),
+        ("dusk", "videoGame", "Dusk", "Dusk", None, 5),
     ]
     aliases = [("dusk", "soir"), ("dusk", "soir"), ("unknown", "Noon")]
+    columns = ["tconst", "title_type", "primary_title", "original_title", "start_year", "num_votes"]
     links = linkage.link_films(
         spark.createDataFrame(films, ["title", "director", "release_year"]),
-        spark.createDataFrame(
-            titles, ["tconst", "primary_title", "original_title", "start_year", "num_votes"]
-        ),
+        spark.createDataFrame(titles, columns),
         spark.createDataFrame(aliases, ["title_id", "title"]),
     )
     expected = [
-        ("dawn ", "A", "old", True, False, 1),
-        ("Dawn", "B", "famous", False, False, 3),
-        ("Dawn", "C", "famous", False, False, 3),
-        ("Soir", None, "dusk", False, True, 1),
-        ("Noon", "D", None, False, None, 0),
-        (None, "E", None, False, None, 0),
+        ("dawn ", "A", "old", "movie", True, False, 1),
+        ("Dawn", "B", "famous", "movie", False, False, 3),
+        ("Dawn", "C", "famous", "movie", False, False, 3),
+        ("Soir", None, "dusk", "videoGame", False, True, 1),
+        ("Noon", "D", None, None, False, None, 0),
+        (None, "E", None, None, False, None, 0),
     ]
     assert_rows(links, expected)
 
@@ -229,3 +238,29 @@ def test_trial_rows_are_rows_of_the_full_run(spark, awkward_dir, warehouse, tmp_
         whole = mart["principals"] if name == "credits" else full[name]
         assert rows and set(rows) <= set(whole.collect())
         assert spark.read.text(str(tmp_path / "logs" / name)).count() == len(rows)
+
+
+def test_a_stopped_trial_holds_back_the_full_run_and_both_end_up_as_logged(
+    spark, awkward_dir, tmp_path
+):
+    warehouse, logs = Warehouse(spark, str(tmp_path / "tables")), str(tmp_path / "logs")
+    with stopping_before("credits"):
+        flow.run_movie_flow(spark, awkward_dir, warehouse.location, log_folder=logs, trial_rows=20)
+    assert warehouse.layer("normalized").table_names() == []
+    flow.run_movie_flow(spark, awkward_dir, warehouse.location, log_folder=logs, trial_rows=20)
+
+    # Made up for the test: a trial row that neither its log nor the full table has.
+    warehouse.layer("trial").append("actors", spark.sql("SELECT 'Stray' AS first_name"))
+    figures = audits.reconcile_runs(warehouse, latest_run_folder(spark, logs)).collect()
+    faults = {row.table_name: (row.log_differences, row.trial_only_rows) for row in figures}
+    assert faults == dict.fromkeys(faults, (0, 0)) | {"actors": (1, 1)}
+    assert {row.table_name: row.trial_log_lines for row in figures}["people"] == 20
+
+
+def test_the_full_run_after_a_trial_has_every_row(spark, sample_dir):
+    figures = queries.movie_trial_then_full(spark, sample_dir).collect()
+    _, tables = run_sql(expected_sql(queries.normalize_full_run), sample_dir)
+    assert {row[:2] for row in figures} == {row[:2] for row in tables if row[0] != "genre"}
+    for name, full, full_log, tried, trial_log, *faults in figures:
+        assert (full_log, trial_log, *faults) == (full, tried, 0, 0)
+        assert tried == min(full, 500) or name not in ("people", "actors")
