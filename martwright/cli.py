@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from martwright.operators.graph import detach_delete
 from martwright.operators.integrity import check_constraints
 from martwright.operators.profiling import count_rows
-from martwright.plans.app_store import changes, documents, tables
+from martwright.plans.app_store import changes, documents, lookups, tables
+from martwright.plans.app_store.flow import run_store_flow
 from martwright.plans.catalog import QUERIES
+from martwright.plans.lodging import questions
 from martwright.plans.lodging.loading import load_report, read_export, reload_graph
 from martwright.plans.movies import flow, staging, views
 from martwright.plans.products import collection
+from martwright.retention import expired_folders
 from martwright.session import build_session
+from martwright.sources.delimited import CSV, SINGLE_LINE_CSV
 from martwright.sources.storage import clearing_scratch
 from martwright.sources.warehouse import Layer, Warehouse
 from martwright.streaming.app_store import AppCollection, ReviewTotals
@@ -66,22 +70,36 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
 def _movie_flow(spark: SparkSession, options: Namespace) -> None:
     """Build or resume the movie mart and publish its report views."""
     reports = flow.run_movie_flow(
-        spark, options.input, options.warehouse, name=options.name, input_format=options.format
+        spark,
+        options.input,
+        options.warehouse,
+        name=options.name,
+        input_format=options.format,
+        log_folder=options.logs,
+        trial_rows=options.trial_rows,
     )
     for view in views.VIEWS:
         print(f"Published {reports.database}.{view}")
 
 
+def _store_flow(spark: SparkSession, options: Namespace) -> None:
+    """Load the store, add the later apps, reprice, delete unreviewed apps and add the reviews."""
+    outcome = run_store_flow(spark, options.input, options.warehouse, options.name, options.factor)
+    outcome.ledger.where("inserted + updated + deleted > 0").show(50, truncate=False)
+    outcome.violations.show(truncate=False)
+
+
 def _store_load(spark: SparkSession, options: Namespace) -> None:
     """Append the seven app store CSV files to their tables, and check the foreign keys."""
-    loaded = tables.bulk_load(options.input, _store(spark, options), numbered=True)
+    dialect = SINGLE_LINE_CSV if options.single_line else CSV
+    loaded = tables.bulk_load(options.input, _store(spark, options), numbered=True, dialect=dialect)
     count_rows(loaded).show(truncate=False)
     check_constraints(loaded, tables.CONSTRAINTS).show(truncate=False)
 
 
 def _store_add_apps(spark: SparkSession, options: Namespace) -> None:
     """Insert the new apps among some store records, each with all its parts or not at all."""
-    admission = changes.add_apps(_store(spark, options), _records(spark, options), options.resume)
+    admission = changes.add_apps(_store(spark, options), _records(spark, options))
     admission.verdicts.groupBy("accepted").count().show()
     print(f"Rows inserted: {admission.inserted}")
 
@@ -89,7 +107,7 @@ def _store_add_apps(spark: SparkSession, options: Namespace) -> None:
 def _store_add_reviews(spark: SparkSession, options: Namespace) -> None:
     """Append the reviews among some store records, merge in their apps and recount those apps."""
     layer, records = _store(spark, options), _records(spark, options)
-    apps = changes.append_reviews(layer, records["reviews"], records["apps"], options.resume)
+    apps = changes.append_reviews(layer, records["reviews"], records["apps"])
     print(f"Apps recounted: {apps.where('refreshed').count()}")
 
 
@@ -108,7 +126,13 @@ def _store_reprice(spark: SparkSession, options: Namespace) -> None:
 def _store_sort(spark: SparkSession, options: Namespace) -> None:
     """Write sorted copies of reviews and apps for fast lookups by author, app and rating."""
     layer = _store(spark, options)
-    count_rows(tables.write_lookup_copies(layer, layer)).show(truncate=False)
+    count_rows(lookups.write_lookup_copies(layer, layer)).show(truncate=False)
+
+
+def _store_lookup(spark: SparkSession, options: Namespace) -> None:
+    """From the sorted copies, list all reviews of the well-rated apps that one author reviewed."""
+    layer = _store(spark, options)
+    _hand_over(lookups.reviews_around_author(layer, options.author, options.min_rating), options)
 
 
 def _store_documents(spark: SparkSession, options: Namespace) -> None:
@@ -118,6 +142,13 @@ def _store_documents(spark: SparkSession, options: Namespace) -> None:
     documents.count_documents(collections).show(truncate=False)
 
 
+def _store_refresh_documents(spark: SparkSession, options: Namespace) -> None:
+    """Bring the JSON collections up to date with some store records, keeping documents' ids."""
+    collections = documents.open_collections(_warehouse(spark, options))
+    documents.refresh(collections, _records(spark, options))
+    documents.count_documents(collections).show(truncate=False)
+
+
 def _graph_load(spark: SparkSession, options: Namespace) -> None:
     """Replace the stored lodging graph with an export."""
     export = read_export(spark, options.input)
@@ -125,6 +156,12 @@ def _graph_load(spark: SparkSession, options: Namespace) -> None:
     load_report(export, stored).show(truncate=False)
 
 
+def _graph_ask(spark: SparkSession, options: Namespace) -> None:
+    """Answer a question from the graph that graph-load stored."""
+    layer = _warehouse(spark, options).layer("graph")
+    _hand_over(questions.ask(layer, options.question, *options.about), options)
+
+
 def _graph_delete(spark: SparkSession, options: Namespace) -> None:
     """Delete the nodes that meet a condition from the stored graph, with all their edges."""
     left = detach_delete(_warehouse(spark, options).layer("graph"), F.expr(options.where))
@@ -166,6 +203,12 @@ def _stream_credits(spark: SparkSession, options: Namespace) -> None:
     intake.start(credits, options.interval).awaitTermination()
 
 
+def _expired(spark: SparkSession, options: Namespace) -> None:
+    """Print the folders of old table versions, one per line, for a retention job to clear."""
+    for folder in expired_folders(spark, options.folder, options.keep):
+        print(folder)
+
+
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.name)
 
@@ -220,21 +263,36 @@ def _parser() -> ArgumentParser:
     sql = job("sql", _sql)
     sql.add_argument("statement", help="the SQL to run")
     sql.add_argument("--store", nargs=2, metavar=("LAYER", "TABLE"), help="table to keep it in")
-    for asking in (query, sql):
+    lookup = job("store-lookup", _store_lookup)
+    lookup.add_argument("author", help="the author, spelled exactly")
+    lookup.add_argument("--min-rating", type=float, default=5.0, help="least rating of an app")
+    graph_ask = job("graph-ask", _graph_ask)
+    graph_ask.add_argument("question", choices=questions.QUESTIONS)
+    graph_ask.add_argument("about", nargs="*", help="the id, name or location, or two amenities")
+    for asking in (query, sql, lookup, graph_ask):
         asking.add_argument("--output", help="new folder to write the whole result to, as Parquet")
         asking.add_argument("--rows", type=int, default=20, help="rows to preview without --output")
 
     movie_flow = job("movie-flow", _movie_flow, "folder of the ten raw inputs")
     movie_flow.add_argument("--format", choices=flow.INPUT_FORMATS, default="parquet")
-
-    job("store-load", _store_load, "folder of <table>.csv")
-    for name, run in {"apps": _store_add_apps, "reviews": _store_add_reviews}.items():
-        adding = job(f"store-add-{name}", run, "Parquet file or folder of store records")
-        adding.add_argument("--resume", action="store_true", help="finish a run that stopped")
+    movie_flow.add_argument("--trial-rows", type=int, help="first try normalizing so many rows")
+    movie_flow.add_argument("--logs", help="folder for text copies of the normalized tables")
+
+    store_flow = job("store-flow", _store_flow, "folder that holds store_records.parquet")
+    store_flow.add_argument("--factor", type=float, default=0.5, help="what to multiply prices by")
+    job("store-load", _store_load, "folder of <table>.csv").add_argument(
+        "--single-line",
+        action="store_true",
+        help="no value holds a line break, so a large file can be read by many tasks",
+    )
+    records = "Parquet file or folder of store records"
+    job("store-add-apps", _store_add_apps, records)
+    job("store-add-reviews", _store_add_reviews, records)
     deletion("store-delete-apps", _store_delete_apps, "an app's newest line")
     job("store-reprice", _store_reprice).add_argument("--factor", type=float, required=True)
     job("store-sort", _store_sort)
     job("store-documents", _store_documents, "warehouse that store-load wrote")
+    job("store-refresh-documents", _store_refresh_documents, records)
 
     job("graph-load", _graph_load, "folder that holds lodging_graph.parquet")
     deletion("graph-delete", _graph_delete, "a node")
@@ -246,4 +304,8 @@ def _parser() -> ArgumentParser:
     stream("stream-apps", _stream_apps)
     credits = stream("stream-credits", _stream_credits)
     credits.add_argument("--mart", required=True, help="warehouse that movie-flow wrote")
+
+    expired = command("expired", _expired)
+    expired.add_argument("folder", help="a warehouse, or the home of a stream")
+    expired.add_argument("--keep", type=int, default=2, help="versions of each table to leave out")
     return parser

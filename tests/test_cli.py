@@ -39,6 +39,26 @@ def test_later_lines_and_loads_win_on_the_way_from_files_to_documents(spark, tmp
     assert_rows(reviews.select("app_id", "app.title"), expected)
 
 
+def test_the_line_in_the_later_file_wins_whatever_the_files_sizes(spark, warehouse, tmp_path):
+    for name, schema in tables.SCHEMAS.items():
+        (tmp_path / f"{name}.csv").mkdir()
+        (tmp_path / f"{name}.csv" / "part-0.csv").write_text("c," * schema.count(",") + "c\n")
+    (tmp_path / "categories.csv" / "part-1.csv").write_text("id,title\na,Old\n")
+    (tmp_path / "categories.csv" / "part-2.csv").write_text("id,title\na,New\n" + "b,Other\n" * 99)
+    main(["store-load", str(tmp_path), warehouse.location])
+    categories = tables.current(warehouse.layer("store")["categories"])
+    assert_rows(categories, [("a", "New"), ("b", "Other")])
+
+
+def test_old_versions_are_named_but_not_removed(spark, warehouse, layer, tmp_path, capsys):
+    for size in range(4):
+        layer.replace("numbers", spark.range(size))
+    main(["expired", warehouse.location, "--keep", "2"])
+    versions = sorted(tmp_path.glob("warehouse/tables/numbers/*"))
+    assert capsys.readouterr().out.split() == [f"file:{folder}" for folder in versions[:-2]]
+    assert len(versions) == 4
+
+
 def test_flow_and_graph_commands_publish_under_the_given_name(spark, empty_dir, tmp_path, capsys):
     main(["movie-flow", empty_dir, str(tmp_path), "--name", "studio"])
     main(["graph-load", empty_dir, str(tmp_path), "--name", "studio"])
@@ -49,6 +69,8 @@ def test_flow_and_graph_commands_publish_under_the_given_name(spark, empty_dir,
     # Another name means an empty catalog, as in a new session.
     main(["sql", str(tmp_path), "SELECT * FROM later_reports.rating_by_month", "--name", "later"])
     assert "release_month" in capsys.readouterr().out
+    main(["graph-ask", str(tmp_path), "hosted_from", "Lima"])
+    assert "match_count" in capsys.readouterr().out
 
 
 def test_sql_can_replace_the_table_that_it_reads(spark, warehouse, layer):
@@ -72,7 +94,7 @@ def test_an_app_is_added_reviewed_repriced_and_deleted(spark, warehouse, tmp_pat
     tables.store_tables(tables.StoreRecords(first_load), store)
     plan = {"id": "pro", "app_id": "new", "price": 8.0}
     offer = records("offer", 10, ("apps", {"id": "new"}), ("pricing_plans", plan))
-    reviews = records("reviews", 20, ("reviews", {"app_id": "new", "stars": 1}))
+    reviews = records("reviews", 20, ("reviews", {"app_id": "new", "author": "Ana", "stars": 1}))
 
     main(["store-add-apps", offer, home])
     main(["store-add-reviews", reviews, home])
@@ -80,6 +102,8 @@ def test_an_app_is_added_reviewed_repriced_and_deleted(spark, warehouse, tmp_pat
     main(["store-sort", home])
     assert_rows(store["pricing_plans"].select("price"), [(4.0,)])
     assert_rows(store["apps_by_rating"].select("id", "rating"), [("old", None), ("new", 1.0)])
+    main(["store-lookup", home, "Ana", "--min-rating", "1", "--output", str(tmp_path / "found")])
+    assert_rows(spark.read.parquet(str(tmp_path / "found")).select("record_no"), [(20,)])
 
     main(["store-delete-apps", home, "--where", "rating < 2"])
     assert_rows(store["apps"].select("id"), [("old",)])
