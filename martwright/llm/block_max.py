@@ -13,7 +13,7 @@ _DECIMALS = 12
 
 
 class BlockMaxIndex:
-    """Postings ``(row, term, weight)`` with positive weights, and each term's greatest per block."""
+    """Postings ``(row, term, weight)`` of positive weight, and each term's greatest per block."""
 
     def __init__(
         self,

@@ -149,7 +149,8 @@ def _scale_to_margin(cells: DataFrame, name: str, wanted: Column, rate: Column)
         F.sum("tokens").alias("supply"), F.sum(rate * F.col("tokens")).alias("mixed")
     )
     factor = F.coalesce(F.try_divide(wanted, F.col("mixed")), F.lit(1.0))
-    scaled = cells.select("*", _value(name)).join(values.select("value", factor.alias("by")), "value")
+    factors = values.select("value", factor.alias("by"))
+    scaled = cells.select("*", _value(name)).join(factors, "value")
     weight = F.least(F.col("weight") * F.col("by"), F.lit(_MAX_WEIGHT))
     return scaled.select("cell", "tokens", weight.alias("weight"), "rate")
 

@@ -124,7 +124,7 @@ class CollisionIndex:
             needed = distances[-1] if len(best) == k else math.inf
             if needed <= radius:
                 break
-            # Collisions grow no faster than the radius, so this step does not leap past the next row.
+            # Collisions grow no faster than the radius, so this does not leap past the next row.
             growth = self.threshold / collisions.max(where=unchecked, initial=1)
             radius = min(radius * np.clip(growth, _LEAST_GROWTH, _MOST_GROWTH), needed)
         return best, distances, np.count_nonzero(~unchecked & ~excluded)

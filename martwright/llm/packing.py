@@ -78,7 +78,7 @@ def pack_documents(
 
 
 def place_pieces(pieces: DataFrame, capacity: int, pools: int) -> DataFrame:
-    """``(doc_id, piece, sequence_id, offset)`` for pieces with a ``length`` of 1 to ``capacity``."""
+    """``(doc_id, piece, sequence_id, offset)`` for pieces of ``length`` 1 to ``capacity``."""
 
     def pack(pool: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]

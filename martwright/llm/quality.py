@@ -29,7 +29,7 @@ _RESOLUTION = 2.0**-20
 
 @dataclass(frozen=True)
 class ImportanceModel:
-    """For each bucket of n-grams, the log of its probability in the target over that in raw text."""
+    """For each bucket of n-grams, the log of its probability in target text over that in raw."""
 
     log_ratios: np.ndarray
 
@@ -62,7 +62,7 @@ class ImportanceModel:
         return cls(np.round(np.log(target / target.sum() / raw) / _RESOLUTION) * _RESOLUTION)
 
     def log_weight(self, text: Column) -> Column:
-        """How much likelier the whole text is under the target model; 0 for a text without words."""
+        """How much likelier the whole text is under the target model; 0 for one without words."""
 
         def weigh(texts: pa.Array) -> pa.Array:
             sums = np.zeros(len(texts))

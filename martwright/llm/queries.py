@@ -46,7 +46,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's chance of entering the training mix, and whether it was drawn."""
     drawn = draw_mix(ParquetFolder(spark, sf_dir)["documents"], training_recipe())
     chance, selected = F.col("rate").alias("probability"), (F.col("copies") > 0).alias("selected")
-    return drawn.select("doc_id", "cell.source", "cell.lang", "cell.topic", "n_tokens", chance, selected)
+    attributes = "cell.source", "cell.lang", "cell.topic"
+    return drawn.select("doc_id", *attributes, "n_tokens", chance, selected)
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,7 +109,7 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's chance of being toxic, learnt from two thirds of the labels, with evidence."""
+    """Each document's chance of being toxic, with evidence, from two thirds of the labels."""
     tables, held_out = ParquetFolder(spark, sf_dir), _fold(3) == 1
     docs = tables["documents"]
     scores = ToxicityModel.fit(docs, tables["labels"].where(~held_out)).score(docs)

@@ -34,7 +34,8 @@ def sign(sets: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
     is. ``indexed`` marks the shorter prefix that suffices to meet sets of at least the same size.
     """
     tokens, lengths = from_lists(sets["tokens"])
-    doc_ids, sizes, (above, below) = sets["doc_id"].to_numpy(), sets["size"].to_numpy(), threshold.as_integer_ratio()
+    doc_ids, sizes = sets["doc_id"].to_numpy(), sets["size"].to_numpy()
+    above, below = threshold.as_integer_ratio()
     least_overlap = -(-sizes * above // below)
     own, of_smallest_partner = _groups_for(sizes), _groups_for(least_overlap)
 

@@ -22,9 +22,10 @@ def quantize(vectors: DataFrame, scale: int = 256) -> DataFrame:
     product with itself would not fit 63 bits. A zero or empty vector becomes a row without terms. A
     row without an id is left out, rows that share an id count once, and other columns are ignored.
     """
-    squares = F.aggregate("embedding", F.lit(0.0), lambda sum_, x: sum_ + (F.abs(x) * scale + 1) ** 2)
+    squares = F.transform("embedding", lambda x: (F.abs(x) * scale + 1) ** 2)
+    fits = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square) < 2.0**63
     levels = F.transform("embedding", lambda x: F.floor(x * scale))
-    dense = finite_vectors(vectors).where(squares < 2.0**63).select("vec_id", levels.alias("levels"))
+    dense = finite_vectors(vectors).where(fits).select("vec_id", levels.alias("levels"))
     terms = F.transform("levels", lambda level, place: F.when(level != 0, place.cast("bigint")))
     weights = F.filter("levels", lambda level: level != 0)
     return dense.select("vec_id", F.array_compact(terms).alias("terms"), weights.alias("weights"))

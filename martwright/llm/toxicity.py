@@ -46,7 +46,7 @@ class Voting:
 
 @dataclass(frozen=True)
 class _Examples:
-    """Labelled texts, and one entry ``(row, word, count)`` for each candidate clue that they hold."""
+    """Labelled texts, and an entry ``(row, word, count)`` for each candidate clue in one."""
 
     doc_ids: np.ndarray
     labels: np.ndarray
@@ -73,7 +73,7 @@ class Jury:
         self.index = BlockMaxIndex(*vectors, len(self.vocabulary))
 
     def vectors(self, rows: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple:
-        """The entries ``(row, term, weight)`` of unit vectors, with logarithmic term frequencies."""
+        """The entries ``(row, term, weight)`` of unit vectors, with logarithmic term frequency."""
         terms = self.vocabulary.get_indexer(words)
         rows, counts, terms = rows[terms >= 0], counts[terms >= 0], terms[terms >= 0]
         weights = (1 + np.log(counts)) * self.idf[terms]
@@ -117,7 +117,8 @@ class ToxicityModel:
         examples = _collect_examples(texts_of(docs), labels, voting)
         fold, votes = np.arange(len(examples.labels)) % _FOLDS, np.zeros(len(examples.labels))
         for number in range(_FOLDS):
-            jury, own = Jury(examples.subset(fold != number), voting), examples.subset(fold == number)
+            own, others = examples.subset(fold == number), examples.subset(fold != number)
+            jury = Jury(others, voting)
             nearest = jury.nearest(own.rows, own.words, own.counts)
             votes[fold == number] = jury.vote(nearest, len(own.labels))
         return cls(Jury(examples, voting), *_calibrate(votes, examples.labels))
@@ -183,7 +184,8 @@ def _collect_examples(texts: DataFrame, labels: DataFrame, voting: Voting) -> _E
     held = entries.join(F.broadcast(clues.limit(voting.max_clues)), "word", "left_semi").toArrow()
     held = held.sort_by([("doc_id", "ascending"), ("word", "ascending")])
     holders, hashes, uses = (held[name].to_numpy() for name in ("doc_id", "word", "uses"))
-    return _Examples(doc_ids, given, np.searchsorted(doc_ids, holders), hashes.view(np.uint64), uses)
+    rows = np.searchsorted(doc_ids, holders)
+    return _Examples(doc_ids, given, rows, hashes.view(np.uint64), uses)
 
 
 def _count_words(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
