@@ -38,8 +38,13 @@ def labels_of(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
 
 
 def broadcast_sample(labels: DataFrame, size: int) -> DataFrame:
-    """A repeatable sample of at most ``size`` rows, to join to the texts without shuffling them."""
-    return F.broadcast(labels.orderBy(uniform(F.col("doc_id"), "sample"), "doc_id").limit(size))
+    """A repeatable sample of at most ``size`` rows, to join to the texts without shuffling them.
+
+    Only about twice as many rows compete for it, however many tasks read the labels.
+    """
+    draw = uniform(F.col("doc_id"), "sample")
+    shortlist = labels.where(draw * labels.count() < 2 * size)
+    return F.broadcast(shortlist.orderBy(draw, "doc_id").limit(size))
 
 
 def uniform(key: Column, seed: Column | str) -> Column:
