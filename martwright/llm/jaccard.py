@@ -29,11 +29,12 @@ from martwright.llm.corpus import one_per_id, texts_of
 from martwright.llm.shingles import Census
 from martwright.operators.components import connected_components
 from martwright.operators.joins import balanced_join
+from martwright.operators.unions import union_all
 from martwright.sources.storage import materialize, materialize_counted
 
 _PIVOTS_PER_PASS = 3
 # Pivots are tried until so few pairs per signature entry are left, or two passes gain too little.
-_PAIRS_PER_ENTRY = 1
+_PAIRS_PER_ENTRY = 32
 _LEAST_GAIN = 0.2
 _TOKENS_PER_CHUNK = 2**18
 
@@ -74,7 +75,8 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
         originals = census.documents.where("size > 0").groupBy("fingerprint", "size")
         originals = materialize(originals.agg(F.min("doc_id").alias("original_id")), "originals")
         sets = materialize(_sets_that_may_link(census, originals, exact), "sets")
-        links, components = _link(sets, exact)
+        links = _link(sets, exact)
+        components = _components(sets, links)
 
     members = balanced_join(census.documents, originals.drop("size"), "fingerprint", "left")
     members = members.select("doc_id", "size", F.coalesce("original_id", "doc_id"))
@@ -94,8 +96,8 @@ def _sets_that_may_link(census: Census, originals: DataFrame, threshold: Fractio
     return sets.withColumn("tokens", F.sort_array("tokens"))
 
 
-def _link(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """Verified links that span the components, and ``(doc_id, group)`` for each set."""
+def _link(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Verified links that span the components."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,34 +105,46 @@ def _link(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
                 yield signatures.sign(batch[rows], threshold)
 
     entries, entry_count = materialize_counted(sets.mapInArrow(sign, signatures.SCHEMA), "entries")
-    entries, links = entries.withColumn("group", F.col("doc_id")), None
+    entries, links = entries.withColumn("group", F.col("doc_id")), []
     pairs_left = [math.inf, math.inf]
     for attempt in count():
-        found = _verify(_pivot_pairs(entries, attempt, threshold), sets, threshold)
-        links = found if links is None else links.union(found)
-        groups = _groups(sets, links)
-        entries = _contested(entries.drop("group").join(groups, "doc_id"))
+        links.append(_verify(_pivot_pairs(entries, attempt, threshold), sets, threshold))
+        entries = _contested(_merge_groups(entries, links[-1]))
         parties = _parties(entries)
         pairs_left.append(_pairs_across(parties))
         is_stuck = pairs_left[-1] > (1 - _LEAST_GAIN) * pairs_left[-3]
         if is_stuck or pairs_left[-1] <= _PAIRS_PER_ENTRY * entry_count:
             break
-    found = _verify(_remaining_pairs(entries, parties, threshold), sets, threshold)
-    links = links.union(found)
-    return links, groups if found.isEmpty() else _groups(sets, links)
+    links.append(_verify(_remaining_pairs(entries, parties, threshold), sets, threshold))
+    return union_all(links).select("doc_id", "other_id", "similarity")
 
 
 def _pivot_pairs(entries: DataFrame, attempt: int, threshold: Fraction) -> DataFrame:
-    """Pair each set with the first few pivots of its signatures, in an order new to this attempt."""
-    lot = F.xxhash64("doc_id", F.lit(attempt)).alias("lot")
-    pivot = F.min(F.struct(lot, "doc_id", "size", "reach", "group")).alias("other")
-    pivots = entries.where("indexed").groupBy("signature").agg(pivot)
+    """Pair each set with the first few pivots of its signatures, which each attempt draws anew."""
+    pivot = F.struct(_lot("doc_id", attempt).alias("lot"), "doc_id", "size", "reach", "group")
+    pivots = entries.where("indexed").groupBy("signature").agg(F.min(pivot).alias("other"))
     met = balanced_join(entries, pivots, "signature").where(_may_link(threshold))
-    offers = met.select("doc_id", F.col("other.doc_id").alias("other_id"), "other.lot").distinct()
+    offers = met.select(*_pair_columns(), "other.lot").distinct()
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("lot", "other_id"))
     return offers.withColumn("place", place).where(F.col("place") <= _PIVOTS_PER_PASS)
 
 
+def _merge_groups(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """Rename each group after the luckiest that it has a link to, which is likely a pivot's.
+
+    A group need only lie within one component, so chains of links are left for the very end.
+    """
+    ends = links.selectExpr("stack(2, group, other_group, other_group, group) AS (group, linked)")
+    luckier = ends.where(_lot("linked") < _lot("group")).groupBy("group")
+    names = materialize(luckier.agg(F.min_by("linked", _lot("linked")).alias("name")), "names")
+    renamed = balanced_join(entries, names, "group", "left")
+    return renamed.withColumn("group", F.coalesce("name", "group")).drop("name")
+
+
+def _lot(doc_id: str, attempt: int = 0) -> Column:
+    return F.xxhash64(doc_id, F.lit(attempt))
+
+
 def _contested(entries: DataFrame) -> DataFrame:
     """The entries of the signatures that could still join two groups."""
     is_open = (F.min("group") < F.max("group")) & F.bool_or("indexed")
@@ -155,11 +169,12 @@ def _pairs_across(parties: DataFrame) -> float:
     """How often an entry meets an indexed entry of another group."""
     members, targets = F.col("members").cast("double"), F.col("targets")
     pairs = F.sum(members) * F.sum(targets) - F.sum(members * targets)
-    return parties.groupBy("signature").agg(pairs.alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
+    by_signature = parties.groupBy("signature").agg(pairs.alias("pairs"))
+    return by_signature.agg(F.sum("pairs")).first()[0] or 0
 
 
 def _remaining_pairs(entries: DataFrame, parties: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every pair across two groups that the signatures allow. An entry meets groups, then members."""
+    """Every pair across groups that the signatures allow. An entry meets groups, then members."""
     rivals = parties.where("targets > 0").select("signature", "other")
     is_larger = F.col("size") >= F.col("other.size")
     probes = entries.join(rivals, "signature").where(is_larger & _may_link(threshold))
@@ -167,8 +182,13 @@ def _remaining_pairs(entries: DataFrame, parties: DataFrame, threshold: Fraction
     other = F.struct("doc_id", "size", "reach", "group")
     targets = entries.where("indexed").select("signature", "group", other)
     met = probes.join(targets.toDF("signature", "rival", "other"), ["signature", "rival"])
-    met = met.where(is_larger & _may_link(threshold))
-    return met.select("doc_id", F.col("other.doc_id").alias("other_id"))
+    return met.where(is_larger & _may_link(threshold)).select(*_pair_columns())
+
+
+def _pair_columns() -> list[Column]:
+    other = F.col("other")
+    own = F.col("doc_id"), F.col("group")
+    return [*own, other.doc_id.alias("other_id"), other.group.alias("other_group")]
 
 
 def _may_link(threshold: Fraction) -> Column:
@@ -182,23 +202,27 @@ def _is_similar(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The distinct pairs whose sets really are similar, with their similarity."""
-    pairs = pairs.select(F.least("doc_id", "other_id"), F.greatest("doc_id", "other_id"))
-    pairs = materialize(pairs.toDF("doc_id", "other_id").distinct(), "candidates")
-    both = pairs.join(sets, "doc_id").join(sets.toDF("other_id", "other_size", "others"), "other_id")
-    overlap = F.size(F.array_intersect("tokens", "others")).cast("bigint")
-    sizes = F.col("size") + F.col("other_size")
-    measured = both.select("doc_id", "other_id", overlap.alias("overlap"), sizes.alias("sizes"))
+    """The distinct pairs whose sets really are similar, with their groups and their similarity."""
+    ordered = {
+        "doc_id": F.least("doc_id", "other_id"),
+        "other_id": F.greatest("doc_id", "other_id"),
+        "group": F.least("group", "other_group"),
+        "other_group": F.greatest("group", "other_group"),
+    }
+    pairs = materialize(pairs.withColumns(ordered).select(*ordered).distinct(), "candidates")
+    others = sets.toDF("other_id", "other_size", "other_tokens")
+    overlap = F.size(F.array_intersect("tokens", "other_tokens")).cast("bigint").alias("overlap")
+    sizes = (F.col("size") + F.col("other_size")).alias("sizes")
+    measured = pairs.join(sets, "doc_id").join(others, "other_id").select(*ordered, overlap, sizes)
     overlap, sizes = F.col("overlap"), F.col("sizes")
     similar = materialize(measured, "overlaps").where(_is_similar(overlap, sizes, threshold))
-    return similar.select("doc_id", "other_id", (overlap / (sizes - overlap)).alias("similarity"))
+    return similar.withColumn("similarity", overlap / (sizes - overlap))
 
 
-def _groups(sets: DataFrame, links: DataFrame) -> DataFrame:
+def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
     nodes, edges = sets.select("doc_id"), links.select("doc_id", "other_id")
     components = connected_components(nodes.toDF("element_id"), edges.toDF("src_id", "dst_id"))
-    groups = components.select("element_id", "component_id").toDF("doc_id", "group")
-    return materialize(groups, "groups")
+    return materialize(components.select("element_id", "component_id"), "components")
 
 
 @contextmanager
