@@ -1,6 +1,7 @@
 """NumPy helpers for ragged data: many short lists held as one flat array and their lengths."""
 
 from collections.abc import Iterator
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,11 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return positions
 
 
+def slices(offsets: np.ndarray) -> Iterator[slice]:
+    """The stretch of the flat array that each list takes."""
+    return starmap(slice, pairwise(offsets.tolist()))
+
+
 def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and lengths of the stretches in which none of the keys changes."""
     changes = np.zeros(len(keys[0]), bool)

@@ -88,12 +88,9 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
 def _sets_that_may_link(census: Census, originals: DataFrame, threshold: Fraction) -> DataFrame:
     """``(doc_id, size, tokens)`` for the originals that share enough of their shingles at all."""
-    sizes = originals.select(F.col("original_id").alias("doc_id"), "size")
-    parts = census.shared_tokens().join(sizes, "doc_id").groupBy("doc_id", "size")
-    sets = parts.agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
-    shared = F.size("tokens").cast("bigint")
-    sets = sets.where(shared * threshold.denominator >= F.col("size") * threshold.numerator)
-    return sets.withColumn("tokens", F.sort_array("tokens"))
+    above, below = threshold.as_integer_ratio()
+    least = f"(size * {above} + {below - 1}) div {below} AS least"
+    return census.shared_sets(originals.selectExpr("original_id AS doc_id", "size", least))
 
 
 def _link(sets: DataFrame, threshold: Fraction) -> DataFrame:

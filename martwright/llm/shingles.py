@@ -6,7 +6,6 @@ number of documents that hold it, so sorting tokens puts the rarest shingles fir
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -16,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import as_lists, from_lists, offsets_of, owners_of, ranges, runs, scramble
+from martwright.llm.arrays import as_lists, from_lists, offsets_of, ranges, runs, scramble, slices
 from martwright.llm.tasks import MEGABYTE, map_chunks
 from martwright.llm.words import Words
 from martwright.sources.storage import materialize
@@ -26,6 +25,7 @@ HASH_BITS = 56
 _CHUNK_BYTES = 8 * MEGABYTE
 # Shingles are counted in buckets of about so many postings, each in one go.
 _BUCKET_POSTINGS = 1_000_000
+_PARCELS = "bucket bigint, tokens array<bigint>, holders array<bigint>"
 # A shingle is hot if so many documents hold it, and more than one in _MAX_HOT of all postings. It
 # is sought among those that recur so often within a chunk.
 _HOT_DOCUMENTS = 1000
@@ -54,9 +54,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.maximum(filled - width + 1, 0)
     hashes = scramble(rolling[ranges(offsets_of(filled)[:-1], counts)])
     hashes >>= 64 - HASH_BITS
+    _sort_each(hashes, counts)
     bounds = offsets_of(counts)
-    for start, stop in pairwise(bounds.tolist()):
-        hashes[start:stop].sort()
     is_new = np.ones(len(hashes) + 1, bool)
     np.not_equal(hashes[1:], hashes[:-1], out=is_new[1:-1])
     is_new[bounds] = True
@@ -68,7 +67,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 class Census:
     """What a first reading of the texts has found.
 
-    ``documents`` is ``(doc_id, size, fingerprint)``, with equal fingerprints for equal sets. ``hot``
+    ``documents`` is ``(doc_id, size, fingerprint)``, where equal sets have one fingerprint. ``hot``
     maps the hashes of the hot shingles, of which there are at most ``_MAX_HOT``, to their tokens.
     """
 
@@ -82,7 +81,7 @@ class Census:
     def take(cls, texts: DataFrame, width: int) -> "Census":
         def profile(chunk: pa.RecordBatch) -> pa.RecordBatch:
             hashes, sizes = shingle_sets(chunk["text"], width)
-            sets = (hashes[start:stop] for start, stop in pairwise(offsets_of(sizes).tolist()))
+            sets = (hashes[own] for own in slices(offsets_of(sizes)))
             fields = [chunk["doc_id"], sizes, pa.array(map(xxhash.xxh3_128_digest, sets))]
             documents = pa.StructArray.from_arrays(fields, ["doc_id", "size", "fingerprint"])
             hashes.sort()
@@ -103,38 +102,61 @@ class Census:
         hot = recurring.toDF("hash", "holders").where(F.col("holders") >= least).toArrow()
         hashes, holders = (column.to_numpy() for column in hot.columns)
         tokens = pd.Series(level_of(holders) << HASH_BITS | hashes, hashes)
-        return cls(texts, width, documents, postings, texts.sparkSession.sparkContext.broadcast(tokens))
+        shared = texts.sparkSession.sparkContext.broadcast(tokens)
+        return cls(texts, width, documents, postings, shared)
 
-    def shared_tokens(self) -> DataFrame:
-        """``(doc_id, tokens)``, several rows per document: its shingles that others hold too.
+    def shared_sets(self, wanted: DataFrame) -> DataFrame:
+        """``(doc_id, size, tokens)``: in order, the shingles of a document that others hold too.
 
-        The postings travel as arrays, one per chunk and bucket, and every shingle is counted over
-        the whole corpus. Those of a hot shingle need no counting and are spread by document.
+        Only the ``wanted`` documents, ``(doc_id, size, least)``, that share at least ``least`` are
+        returned. Postings go to buckets by shingle, where they are counted over the whole corpus,
+        and the shared ones go on to buckets by document. They travel as arrays, one per sender and
+        bucket. Those of a hot shingle need no counting and are spread by document from the start.
         """
         width, hot = self.width, self.hot
         buckets = max(1, math.ceil(self.postings / _BUCKET_POSTINGS))
 
-        def deal(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        def by_shingle(chunk: pa.RecordBatch) -> pa.RecordBatch:
             tokens, sizes = shingle_sets(chunk["text"], width)
-            holders = chunk["doc_id"].to_numpy()[owners_of(sizes)]
+            holders, bucket = np.repeat(chunk["doc_id"].to_numpy(), sizes), tokens % buckets
             places = hot.value.index.get_indexer(tokens)
             is_hot = np.flatnonzero(places >= 0)
-            bucket = (tokens % buckets).astype(np.min_scalar_type(buckets))
-            bucket[is_hot] = scramble(holders[is_hot].view(np.uint64)) % buckets
+            bucket[is_hot] = _bucket_of(holders[is_hot], buckets)
             tokens[is_hot] = hot.value.to_numpy()[places[is_hot]]
-            order = np.argsort(bucket, kind="stable")
-            starts, lengths = runs(bucket[order])
-            lists = [as_lists(column[order], lengths) for column in (tokens, holders)]
-            names = ["bucket", "tokens", "holders"]
-            return pa.record_batch([bucket[order[starts]].astype(np.int64), *lists], names)
+            return _parcels(bucket, tokens, holders)
 
-        schema = "bucket bigint, tokens array<bigint>, holders array<bigint>"
-        dealt = map_chunks(self.texts, deal, schema, _CHUNK_BYTES).groupBy("bucket")
-        return dealt.applyInArrow(_keep_shared, "doc_id bigint, tokens array<bigint>")
+        def by_document(parcels: pa.Table) -> pa.Table:
+            tokens, holders = _count_and_keep_shared(*_postings(parcels))
+            return pa.table(_parcels(_bucket_of(holders, buckets), tokens, holders))
 
+        @F.arrow_udf("bigint")
+        def bucket_of(doc_ids: pa.Array) -> pa.Array:
+            return pa.array(_bucket_of(doc_ids.to_numpy(), buckets))
 
-def _keep_shared(bucket: pa.Table) -> pa.Table:
-    (tokens, _), (holders, _) = from_lists(bucket["tokens"]), from_lists(bucket["holders"])
+        dealt = map_chunks(self.texts, by_shingle, _PARCELS, _CHUNK_BYTES).groupBy("bucket")
+        shared = dealt.applyInArrow(by_document, _PARCELS).groupBy("bucket")
+        both = shared.cogroup(wanted.withColumn("bucket", bucket_of("doc_id")).groupBy("bucket"))
+        return both.applyInArrow(_gather_sets, "doc_id bigint, size bigint, tokens array<bigint>")
+
+
+def _bucket_of(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
+    return (scramble(doc_ids.view(np.uint64)) % buckets).view(np.int64)
+
+
+def _parcels(bucket: np.ndarray, tokens: np.ndarray, holders: np.ndarray) -> pa.RecordBatch:
+    """One row of postings per bucket. NumPy sorts the narrowest integers in linear time."""
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+    starts, lengths = runs(bucket[order])
+    lists = [as_lists(column[order], lengths) for column in (tokens, holders)]
+    return pa.record_batch([bucket[order[starts]], *lists], ["bucket", "tokens", "holders"])
+
+
+def _postings(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return from_lists(parcels["tokens"])[0], from_lists(parcels["holders"])[0]
+
+
+def _count_and_keep_shared(tokens: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The postings of the shingles with several holders, under their levels and by holder."""
     order = np.argsort(tokens)
     tokens = tokens[order]
     starts, counts = runs(tokens)
@@ -144,6 +166,21 @@ def _keep_shared(bucket: pa.Table) -> pa.Table:
     tokens = np.repeat(np.where(is_hot, 0, level_of(counts)) << HASH_BITS | tokens[starts], counts)
     holders = holders[order[ranges(starts, counts)]]
     by_holder = np.argsort(holders)
-    starts, lengths = runs(holders[by_holder])
-    columns = [holders[by_holder[starts]], as_lists(tokens[by_holder], lengths)]
-    return pa.table(columns, ["doc_id", "tokens"])
+    return tokens[by_holder], holders[by_holder]
+
+
+def _gather_sets(parcels: pa.Table, wanted: pa.Table) -> pa.Table:
+    tokens, holders = _postings(parcels)
+    order, doc_ids = np.argsort(holders), wanted["doc_id"].to_numpy()
+    starts, stops = (np.searchsorted(holders[order], doc_ids, side) for side in ("left", "right"))
+    enough = stops - starts >= wanted["least"].to_numpy()
+    lengths = (stops - starts)[enough]
+    tokens = tokens[order[ranges(starts[enough], lengths)]]
+    _sort_each(tokens, lengths)
+    kept = wanted.filter(enough).select(["doc_id", "size"]).combine_chunks()
+    return kept.append_column("tokens", as_lists(tokens, lengths))
+
+
+def _sort_each(values: np.ndarray, lengths: np.ndarray) -> None:
+    for own in slices(offsets_of(lengths)):
+        values[own].sort()
