@@ -45,11 +45,20 @@ class NearDuplicates:
 
     ``original_id`` is the smallest id with the same set, and ``component_id`` the smallest that
     links lead to. ``links`` is ``(doc_id, other_id, similarity)`` for the verified pairs of
-    originals: enough to span every component, and so to show why two documents are in one.
+    originals: enough to span every component, and so to show why two documents are in one. ``sets``
+    holds the shared shingles of the originals that could have a link.
     """
 
     members: DataFrame
     links: DataFrame
+    sets: DataFrame
+    threshold: Fraction
+
+    def all_links(self) -> DataFrame:
+        """Every similar pair of originals. A family of near copies has quadratically many."""
+        entries = _contested(_entries(self.sets, self.threshold)[0])
+        pairs = _remaining_pairs(entries, _parties(entries), self.threshold)
+        return _verify(pairs, self.sets, self.threshold).select(self.links.columns)
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The document with the smallest id of each component, with all its columns."""
@@ -83,7 +92,7 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     members = materialize(members.toDF("doc_id", "n_shingles", "original_id"), "members")
     members = balanced_join(members, components.toDF("original_id", "group"), "original_id", "left")
     members = members.withColumn("component_id", F.coalesce("group", "original_id")).drop("group")
-    return NearDuplicates(members, links)
+    return NearDuplicates(members, links, sets, exact)
 
 
 def _sets_that_may_link(census: Census, originals: DataFrame, threshold: Fraction) -> DataFrame:
@@ -93,8 +102,8 @@ def _sets_that_may_link(census: Census, originals: DataFrame, threshold: Fractio
     return census.shared_sets(originals.selectExpr("original_id AS doc_id", "size", least))
 
 
-def _link(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Verified links that span the components."""
+def _entries(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, int]:
+    """One entry per set and signature, with each set in a ``group`` of its own, and their count."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,8 +111,13 @@ def _link(sets: DataFrame, threshold: Fraction) -> DataFrame:
                 yield signatures.sign(batch[rows], threshold)
 
     entries, entry_count = materialize_counted(sets.mapInArrow(sign, signatures.SCHEMA), "entries")
-    entries, links = entries.withColumn("group", F.col("doc_id")), []
-    pairs_left = [math.inf, math.inf]
+    return entries.withColumn("group", F.col("doc_id")), entry_count
+
+
+def _link(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Verified links that span the components."""
+    entries, entry_count = _entries(sets, threshold)
+    links, pairs_left = [], [math.inf, math.inf]
     for attempt in count():
         links.append(_verify(_pivot_pairs(entries, attempt, threshold), sets, threshold))
         entries = _contested(_merge_groups(entries, links[-1]))

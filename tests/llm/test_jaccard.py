@@ -94,9 +94,16 @@ def test_groups_equal_brute_force_with_any_pivots(spark, monkeypatch, width, thr
     texts = drifting_texts(width)
     found = find_near_duplicates(documents(spark, texts.items()), width, float(threshold))
     assert_rows(found.members.drop("original_id"), groups_by_brute_force(texts, width, threshold))
-    for doc_id, other_id, similarity in found.links.collect():
-        one, other = (plain_shingles(texts[number], width) for number in (doc_id, other_id))
-        assert similarity == pytest.approx(len(one & other) / len(one | other))
+    sets = {doc_id: plain_shingles(text, width) for doc_id, text in texts.items() if text}
+    similar = [
+        (one, other, len(sets[one] & sets[other]) / len(sets[one] | sets[other]))
+        for one, other in combinations(sorted(sets), 2)
+        if len(sets[one] & sets[other]) >= threshold * len(sets[one] | sets[other])
+    ]
+    copies = {other for _, other, similarity in similar if similarity == 1}
+    between_originals = {link for link in similar if copies.isdisjoint(link[:2])}
+    assert set(map(tuple, found.links.collect())) <= between_originals
+    assert_rows(found.all_links(), between_originals)
 
 
 def test_large_families_are_joined_or_told_apart_without_pairing_their_members(spark, monkeypatch):
