@@ -19,7 +19,10 @@ TOKEN_ID = np.dtype("<u4")
 # A Python worker remembers this many stretches of up to this many bytes, in about 100 MB.
 _MEMORY_ENTRIES = 600_000
 _MEMORY_ENTRY_BYTES = 40
-_STRETCHES_PER_CALL = 1024
+# One text of many words costs the tokenizer half as much as each word alone. So new words are
+# encoded this many at a time, each followed by a rare word whose id shows where theirs end.
+_STRETCHES_PER_CALL = 256
+_DIVIDER = " ~"
 
 # The bytes with which a character that any tokenizer takes for white space can begin.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -61,6 +64,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.memory: dict[bytes, bytes] = {}
+        self.divider = self.tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
         probe = pa.array([_PROBE])
         self.may_cut = np.array_equal(self._ids(probe, True)[0], self._ids(probe, False)[0])
 
@@ -74,43 +78,65 @@ class Encoder:
         bounds = offsets_of(sizes)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
+        starts_word = np.zeros(len(data) + 1, bool)
         if cut:
-            is_cut[_word_breaks(data)] = True
+            starts_word[_before_words(data)] = True
+            is_cut |= starts_word
+            is_cut[_after_words(data)] = True
         cuts = np.flatnonzero(is_cut)
         stretches = as_binaries(data, np.diff(cuts)).dictionary_encode()
-        encoded = self._look_up(stretches.dictionary.to_numpy(zero_copy_only=False))
+        is_word = np.zeros(len(stretches.dictionary), bool)
+        is_word[stretches.indices.to_numpy()] = starts_word[cuts[:-1]] & (np.diff(cuts) > 1)
+        encoded = self._look_up(stretches.dictionary.to_numpy(zero_copy_only=False), is_word)
         id_bytes, id_sizes = from_binaries(encoded.take(stretches.indices))
         id_bounds = offsets_of(id_sizes)[np.searchsorted(cuts, bounds)] // TOKEN_ID.itemsize
         return id_bytes.view(TOKEN_ID), id_bounds
 
-    def _look_up(self, stretches: np.ndarray) -> pa.Array:
-        found = pa.array(list(map(self.memory.get, stretches)), pa.binary())
-        missing = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False))
-        calls = range(0, len(missing), _STRETCHES_PER_CALL)
-        fresh = [self._tokenize(stretches[missing[at : at + _STRETCHES_PER_CALL]]) for at in calls]
-        places = np.arange(len(found))
-        places[missing] = len(found) + np.arange(len(missing))
-        return pa.concat_arrays([found, *fresh]).take(places)
-
-    def _tokenize(self, stretches: np.ndarray) -> pa.Array:
+    def _look_up(self, stretches: np.ndarray, is_word: np.ndarray) -> pa.Array:
+        parts = [pa.array(list(map(self.memory.get, stretches)), pa.binary())]
+        is_new, places = parts[0].is_null().to_numpy(zero_copy_only=False), np.arange(len(is_word))
+        words, others = np.flatnonzero(is_new & is_word), np.flatnonzero(is_new & ~is_word)
+        for new in (words, others):
+            for start in range(0, len(new), _STRETCHES_PER_CALL):
+                some = stretches[new[start : start + _STRETCHES_PER_CALL]]
+                parts.append(self._learn(some, together=new is words))
+        places[np.append(words, others)] = len(stretches) + np.arange(len(words) + len(others))
+        return pa.concat_arrays(parts).take(places)
+
+    def _learn(self, stretches: np.ndarray, together: bool) -> pa.Array:
         texts = list(map(bytes.decode, stretches))
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids, lengths = from_lists(pa.array([one.ids for one in encodings], pa.list_(pa.uint32())))
-        encoded = as_binaries(ids.astype(TOKEN_ID), lengths)
+        encoded = as_binaries(*(together and self._tokenize_as_one(texts) or self._tokenize(texts)))
         if len(self.memory) < _MEMORY_ENTRIES:
             pairs = zip(stretches, encoded.to_numpy(zero_copy_only=False))
             self.memory.update(pair for pair in pairs if len(pair[0]) <= _MEMORY_ENTRY_BYTES)
         return encoded
 
+    def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids, lengths = from_lists(pa.array([one.ids for one in encodings], pa.list_(pa.uint32())))
+        return ids.astype(TOKEN_ID), lengths
+
+    def _tokenize_as_one(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """What :meth:`_tokenize` gives, or None if the divider's id does not tell words apart."""
+        ids, _ = self._tokenize([_DIVIDER.join([*words, ""])])
+        ends = np.flatnonzero(np.isin(ids, self.divider))
+        if len(self.divider) != 1 or len(ends) != len(words):
+            return None
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _word_breaks(data: np.ndarray) -> np.ndarray:
-    """The last space or line feed before each word, and each comma or full stop right after one."""
+def _before_words(data: np.ndarray) -> np.ndarray:
+    """The places of the last space or line feed before each word."""
     spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    return spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]
+
+
+def _after_words(data: np.ndarray) -> np.ndarray:
+    """The places of each comma or full stop that follows a letter or digit."""
     marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
-    before_words = spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]
-    return np.concatenate([before_words, marks[_IS_ALPHANUMERIC[data[marks - 1]]]])
+    return marks[_IS_ALPHANUMERIC[data[marks - 1]]]
