@@ -61,7 +61,9 @@ def run_movie_flow(
     def normalize_and_audit() -> None:
         if trial_rows:
             tried = warehouse.layer("trial")
-            trial.write_trial(mart, tried, logs and join(logs, "trial"), trial_rows)
+            trial.write_trial(mart, tried, trial_rows)
+            if logs:
+                trial.log_trial(tried, join(logs, "trial"))
             _audit(tried, trial.PRIMARY_KEYS, trial.FOREIGN_KEYS, audit, "trial_keys")
         normalize.normalize_mart(mart_layer, normalized, logs and join(logs, "normalized"))
         _audit(normalized, normalize.PRIMARY_KEYS, normalize.FOREIGN_KEYS, audit, "normalized_keys")

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.concurrency import run_together
+from martwright.concurrency import run_for_each, run_together
 from martwright.operators.integrity import (
     ForeignKey,
     dangling_references,
@@ -43,9 +43,7 @@ FOREIGN_KEYS = (_PERSON, _DEBUT, _GENRE)
 _SCHEMAS = {**normalize.SCHEMAS, "title": "tconst string, genres string"}
 
 
-def write_trial(
-    mart: Mart, layer: Layer, log_folder: str | None = None, size: int = TRIAL_ROWS
-) -> dict[str, DataFrame]:
+def write_trial(mart: Mart, layer: Layer, size: int = TRIAL_ROWS) -> dict[str, DataFrame]:
     """Run each job that the layer has no table of on at most ``size`` source rows.
 
     Returns the rows that were eligible for each job whose choice depends on no other job.
@@ -56,8 +54,6 @@ def write_trial(
     def store(name: str, rows: Callable[[], DataFrame]) -> None:
         if name not in layer:
             layer.create(name, conform(rows().limit(size), _SCHEMAS[name]))
-        if log_folder and name in PRIMARY_KEYS:
-            write_text_shards(layer[name], log_folder, name)
 
     def computed_once(job: str, table: str, rows: DataFrame) -> DataFrame:
         eligible[job] = rows if mart.is_stored(table) else materialize(rows, job)
@@ -80,19 +76,28 @@ def write_trial(
     def genres() -> None:
         titles = computed_once("genres", "title", rated.select("tconst", "genres"))
         store("title", lambda: titles)
-        normalize.normalize_mart(layer, layer, log_folder, ["genre", "genre_join"])
+        normalize.normalize_mart(layer, layer, names=["genre", "genre_join"])
 
     run_together(layer.spark, people_and_credits, actors, films_and_actresses, genres)
     return eligible
 
 
+def log_trial(layer: Layer, log_folder: str) -> None:
+    """Write the stored trial tables as text."""
+    run_for_each(
+        layer.spark, PRIMARY_KEYS, lambda name: write_text_shards(layer[name], log_folder, name)
+    )
+
+
 def run_trial(mart: Mart, layer: Layer, log_folder: str, size: int = TRIAL_ROWS) -> DataFrame:
     """Write a trial into an empty layer, and log each table's rows beside its distinct keys.
 
     Returns per ``job_name`` the rows it could have taken, those it took and the orphans it stored.
     """
-    eligible = write_trial(mart, layer, log_folder, size)
-    for table, rows, keys, _ in key_uniqueness(layer, PRIMARY_KEYS).collect():
+    eligible = write_trial(mart, layer, size)
+    audit = key_uniqueness(layer, PRIMARY_KEYS)
+    figures, _ = run_together(layer.spark, audit.collect, lambda: log_trial(layer, log_folder))
+    for table, rows, keys, _ in figures:
         logger.info("Trial table %s has %d rows and %d distinct keys", table, rows, keys)
     return _summary(eligible, layer)
 
