@@ -161,7 +161,9 @@ class Layer:
             self._add_to_buckets(added, folder, buckets, attempt)
         else:
             added.write.save(folder, self.file_format, mode="append", **{_ATTEMPT_ID: attempt})
-        self.spark.catalog.refreshTable(self._qualified(name))
+        # Unlike a refresh, this shows the new files only to those who open the table from now on.
+        table = self._qualified(name)
+        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('last_append' = '{attempt}')")
         return self[name]
 
     def publish_view(self, name: str, query: str, replace: bool = True) -> DataFrame:
