@@ -7,21 +7,23 @@ times its probability within the class. Matrices hold one column per position in
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 
-from martwright.llm.arrays import offsets_of, owners_of, ranges, spans
+from martwright.llm.arrays import offsets_of, owners_of, ranges, slices, spans
 
 # The symbol that ends every text. As an input it starts the next one, from a blank state.
 END = 0
 
-_POSITIONS_PER_WINDOW = 4000
+_POSITIONS_PER_WINDOW = 12_000
+# Logits up to this size can be exponentiated and summed in single precision as they are.
+_SAFE_LOGIT = 70
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The size of the state, and where each class starts among the symbols and the last one ends."""
+    """The size of the state, and where each class starts among the symbols and the last ends."""
 
     hidden: int
     class_bounds: np.ndarray
@@ -34,7 +36,7 @@ class Layout:
 
 
 class Network:
-    """Weight matrices that are views of one flat array, so that they are updated and sent as one."""
+    """Weight matrices that are views of one flat array, so they are updated and sent as one."""
 
     def __init__(self, layout: Layout, weights: np.ndarray | None = None):
         shapes = layout.shapes()
@@ -69,7 +71,8 @@ class Network:
             lanes = ranges(0, running[steps])
             positions = starts[lanes] + steps.start + owners_of(running[steps])
             states, state = self._read(inputs[positions], running[steps], state)
-            totals += np.bincount(order[lanes], self._predict(states, symbols[positions]), len(totals))
+            log_chances = self._predict(states, symbols[positions])
+            totals += np.bincount(order[lanes], log_chances, len(totals))
         return totals
 
     def blank_state(self, lanes: int) -> np.ndarray:
@@ -83,29 +86,36 @@ class Network:
         The loss is the targets' negative log-likelihood. No gradient flows into the given state.
         """
         size, (steps, lanes) = self.layout.hidden, inputs.shape
-        gradient, tape, symbols = Network(self.layout, np.zeros_like(self.weights)), [], inputs.ravel()
+        gradient = Network(self.layout, np.zeros_like(self.weights))
+        symbols, tape = inputs.ravel().astype(np.intp), []
         states, last_state = self._read(symbols, np.full(steps, lanes), state, tape)
-        d_states = np.empty_like(states)
+        d_states = np.empty_like(states[:size])
         loss = -self._predict(states, targets.ravel(), gradient, d_states).sum()
 
-        d_drive, d_state = np.empty((3 * size, inputs.size), states.dtype), self.blank_state(lanes)
-        for columns, goes_on, before, gates, recalled, proposal in reversed(tape):
-            reset, update = gates[:size], gates[size:]
-            d_state += d_states[:size, columns]
-            kept = d_state * update
-            d_sums = np.empty((3 * size, lanes), states.dtype)
-            np.multiply(d_state - kept, 1 - proposal * proposal, out=d_sums[2 * size :])
-            np.multiply(d_sums[2 * size :], recalled, out=d_sums[:size])
-            np.multiply(d_state, before - proposal, out=d_sums[size : 2 * size])
-            d_sums[: 2 * size] *= 2 * gates * (1 - gates)
-            d_drive[:, columns] = d_sums
-            d_sums[2 * size :] *= reset
+        d_drive, d_state = np.empty((steps, 3 * size, lanes), states.dtype), self.blank_state(lanes)
+        to_state = self.from_state.T.copy()
+        for d_sums in d_drive[::-1]:
+            columns, goes_on, before, gates, recalled, proposal = tape.pop()
+            d_gates, d_proposal = d_sums[: 2 * size], d_sums[2 * size :]
+            d_state += d_states[:, columns]
+            kept = d_state * gates[size:]
+            d_state -= kept
+            d_state *= 1 - proposal * proposal
+            np.multiply(d_state, recalled, out=d_gates[:size])
+            np.multiply(kept, before - proposal, out=d_gates[size:])
+            d_gates *= gates - 1
+            # The state reaches the proposal through the reset gate, and the input directly.
+            np.multiply(d_state, gates[:size], out=d_proposal)
             gradient.from_state += d_sums @ before.T
-            d_state = (kept + self.from_state.T @ d_sums) * goes_on
-
-        gradient.from_input += d_drive @ self._embed(symbols).T
-        for row, d_embedded in zip(gradient.embeddings, self.from_input[:, :size].T @ d_drive):
-            row += np.bincount(symbols, d_embedded, len(row))
+            kept += to_state @ d_sums
+            d_proposal[:], d_state = d_state, kept if goes_on is None else kept * goes_on
+
+        embedded = self._embed(symbols).reshape(size + 1, steps, lanes).transpose(1, 2, 0)
+        gradient.from_input += (d_drive @ embedded).sum(axis=0)
+        d_embedded = np.empty((size, steps, lanes))
+        d_embedded.transpose(1, 0, 2)[:] = self.from_input[:, :size].T.copy() @ d_drive
+        for row, d_row in zip(gradient.embeddings, d_embedded):
+            row += np.bincount(symbols, d_row.ravel(), len(row))
         return loss, gradient.weights, last_state
 
     def _embed(self, symbols: np.ndarray) -> np.ndarray:
@@ -118,22 +128,29 @@ class Network:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Step the first ``width`` lanes for each width. Return all states, and the last alone."""
         size, drive = self.layout.hidden, self.from_input @ self._embed(inputs)
-        goes_on = (inputs != END).astype(drive.dtype)
-        states = np.ones((size + 1, len(inputs)), drive.dtype)
-        for start, stop in pairwise(offsets_of(widths).tolist()):
-            columns = slice(start, stop)
-            before = state[:, : stop - start] * goes_on[columns]
-            sums = self.from_state @ before
-            gates, recalled = sums[: 2 * size], sums[2 * size :]
-            gates += drive[: 2 * size, columns]
-            # Half of one plus tanh is a logistic curve that cannot overflow.
-            np.tanh(gates, out=gates)
-            gates += 1
-            gates *= 0.5
-            proposal = np.tanh(drive[2 * size :, columns] + gates[:size] * recalled)
-            states[:size, columns] = state = proposal + gates[size:] * (before - proposal)
-            if tape is not None:
-                tape.append((columns, goes_on[columns], before, gates, recalled, proposal))
+        bounds, states = offsets_of(widths), np.ones((size + 1, len(inputs)), drive.dtype)
+        any_starts = np.logical_or.reduceat(inputs == END, bounds[:-1]).tolist()
+        with np.errstate(over="ignore"):
+            for columns, starts_text in zip(slices(bounds), any_starts):
+                before, goes_on = state[:, : columns.stop - columns.start], None
+                if starts_text:
+                    goes_on = (inputs[columns] != END).astype(drive.dtype)
+                    before = before * goes_on
+                sums, driven = self.from_state @ before, drive[:, columns].copy()
+                gates, recalled, proposal = sums[: 2 * size], sums[2 * size :], driven[2 * size :]
+                gates += driven[: 2 * size]
+                np.exp(gates, out=gates)
+                gates += 1
+                np.reciprocal(gates, out=gates)
+                recalled *= gates[:size]
+                proposal += recalled
+                np.tanh(proposal, out=proposal)
+                state = before - proposal
+                state *= gates[size:]
+                state += proposal
+                states[:size, columns] = state
+                if tape is not None:
+                    tape.append((columns, goes_on, before, gates, recalled, proposal))
         return states, state
 
     def _predict(
@@ -145,23 +162,29 @@ class Network:
     ) -> np.ndarray:
         """The log-probability of each target. The gradients are filled in if they are given."""
         classes, bounds = self.class_of[targets], self.layout.class_bounds
-        log_chances, errors = _softmax(self.to_class @ states, classes, gradient is not None)
+        # States lie between -1 and 1, so the weights alone bound the logits.
+        greatest = np.abs(np.vstack([self.to_class, self.to_symbol])).sum(axis=1).max()
+        softmax = partial(_softmax, shift=greatest > _SAFE_LOGIT, to_errors=gradient is not None)
+        logits = self.to_class @ states
+        log_chances = softmax(logits, classes * np.intp(len(classes)) + np.arange(len(classes)))
         if gradient is not None:
-            gradient.to_class += errors @ states.T
-            np.matmul(self.to_class.T, errors, out=d_states)
+            gradient.to_class += logits @ states.T
+            np.matmul(self.to_class[:, :-1].T, logits, out=d_states)
 
         # Only a target that shares its class needs the second softmax, and only over that class.
         sharing = np.flatnonzero((np.diff(bounds) > 1)[classes])
         sharing = sharing[np.argsort(classes[sharing], kind="stable")]
-        offsets, grouped = offsets_of(np.bincount(classes[sharing])), states.take(sharing, axis=1)
-        for number in np.flatnonzero(np.diff(offsets)):
-            members, columns = slice(*bounds[number : number + 2]), slice(*offsets[number : number + 2])
-            weights, own, places = self.to_symbol[members], grouped[:, columns], sharing[columns]
-            within, errors = _softmax(weights @ own, targets[places] - members.start, gradient is not None)
-            log_chances[places] += within
+        classes, counts = classes[sharing], np.bincount(classes[sharing])
+        chosen = (targets[sharing] - bounds[classes]) * counts[classes] + ranges(0, counts)
+        grouped, within = states.take(sharing, axis=1), np.empty(len(sharing), states.dtype)
+        for members, columns in zip(slices(bounds), slices(offsets_of(counts))):
+            weights, own = self.to_symbol[members], grouped[:, columns]
+            logits = weights @ own
+            within[columns] = softmax(logits, chosen[columns])
             if gradient is not None:
-                gradient.to_symbol[members] += errors @ own.T
-                own[:] = weights.T @ errors
+                np.matmul(logits, own.T, out=gradient.to_symbol[members])
+                np.matmul(weights[:, :-1].T, logits, out=own[:-1])
+        log_chances[sharing] += within
         if gradient is not None:
             for d_row, d_grouped in zip(d_states, grouped):
                 d_row[sharing] += d_grouped
@@ -177,7 +200,7 @@ class Trainer:
         self.updates = 0
 
     def learn(self, symbols: np.ndarray, lanes: int) -> None:
-        """Read texts that stand end to end, cut into lanes that carry their state across windows."""
+        """Read texts that stand end to end, cut into lanes that keep their state across windows."""
         shape = (lanes, math.ceil(len(symbols) / lanes))
         # The last lane is filled up from the start of the first.
         inputs, targets = (np.resize(stream, shape).T for stream in (np.roll(symbols, 1), symbols))
@@ -196,15 +219,16 @@ class Trainer:
         self.network.weights -= rate * self.mean / (np.sqrt(self.square) + 1e-4)
 
 
-def _softmax(
-    logits: np.ndarray, targets: np.ndarray, with_errors: bool
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log-probability of each column's target and, on request, the loss's slope by logit."""
-    chosen = targets.astype(np.int64) * len(targets) + np.arange(len(targets))
-    logits -= logits.max(axis=0)
-    picked = logits.ravel()[chosen]
-    totals = np.exp(logits, out=logits).sum(axis=0)
-    if with_errors:
-        logits *= 1 / totals
+def _softmax(logits: np.ndarray, chosen: np.ndarray, shift: bool, to_errors: bool) -> np.ndarray:
+    """The log-probability of one entry per column, given by its place in the flattened logits.
+
+    The logits are overwritten: with ``to_errors``, by the slope of the loss in each of them.
+    """
+    if shift:
+        logits -= logits.max(axis=0)
+    picked = logits.take(chosen)
+    totals = np.add.reduce(np.exp(logits, out=logits))
+    if to_errors:
+        logits /= totals
         logits.ravel()[chosen] -= 1
-    return picked - np.log(totals), logits if with_errors else None
+    return picked - np.log(totals)

@@ -28,10 +28,10 @@ from martwright.sources.storage import materialize
 _ENDINGS = 32
 _CLASS_OF_ENDING = (scramble(np.arange(2**16, dtype=np.uint64)) % _ENDINGS).astype(np.uint8)
 
-_CHUNK_BYTES = 8 * MEGABYTE
+_CHUNK_BYTES = 16 * MEGABYTE
 # A chunk is read in as many lanes as leave it this many updates, up to what the cache holds well.
 _UPDATES_PER_CHUNK = 150
-_MAX_LANES = 250
+_MAX_LANES = 400
 
 
 @dataclass(frozen=True)
@@ -145,7 +145,7 @@ class LanguageModel:
         )
 
     def _read(self, texts: DataFrame) -> DataFrame:
-        """The figures of each text as if its ``rare`` words, those outside the lexicon, were new."""
+        """Each text's figures as if its ``rare`` words, those outside the lexicon, were new."""
         layout, weights, shared, documents = self.layout, self.weights, self.lexicon, self.documents
         log_total = math.log10(self.tokens + self.distinct_tokens + 1)
 
