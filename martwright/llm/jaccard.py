@@ -6,8 +6,8 @@
 2. The others get prefix signatures. Only two that share a signature can be similar.
 3. Each is compared with a few pivots of its signatures, which joins a family of near copies with
    work in proportion to its size.
-4. Every pair that still shares a signature across two groups is compared. Pairs inside a group
-   cannot change the result and are never formed, so no link between groups is lost.
+4. Every pair that still shares a signature across two groups is compared, unless their sketches
+   prove them too different. Pairs inside a group cannot change the result and are never formed.
 
 Each step is stored in the shared folder, so a lost executor costs one step at most.
 """
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from martwright.llm import signatures
 from martwright.llm.arrays import spans
 from martwright.llm.corpus import one_per_id, texts_of
-from martwright.llm.shingles import Census
+from martwright.llm.shingles import SKETCH_WORDS, Census
 from martwright.operators.components import connected_components
 from martwright.operators.joins import balanced_join
 from martwright.operators.unions import union_all
@@ -56,7 +56,7 @@ class NearDuplicates:
 
     def all_links(self) -> DataFrame:
         """Every similar pair of originals. A family of near copies has quadratically many."""
-        entries = _contested(_entries(self.sets, self.threshold)[0])
+        entries = _contested(_entries(self.sets, self.threshold)[0], self.sets)
         pairs = _remaining_pairs(entries, _parties(entries), self.threshold)
         return _verify(pairs, self.sets, self.threshold).select(self.links.columns)
 
@@ -120,7 +120,7 @@ def _link(sets: DataFrame, threshold: Fraction) -> DataFrame:
     links, pairs_left = [], [math.inf, math.inf]
     for attempt in count():
         links.append(_verify(_pivot_pairs(entries, attempt, threshold), sets, threshold))
-        entries = _contested(_merge_groups(entries, links[-1]))
+        entries = _contested(_merge_groups(entries, links[-1]), sets)
         parties = _parties(entries)
         pairs_left.append(_pairs_across(parties))
         is_stuck = pairs_left[-1] > (1 - _LEAST_GAIN) * pairs_left[-3]
@@ -131,37 +131,42 @@ def _link(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _pivot_pairs(entries: DataFrame, attempt: int, threshold: Fraction) -> DataFrame:
-    """Pair each set with the first few pivots of its signatures, which each attempt draws anew."""
-    pivot = F.struct(_lot("doc_id", attempt).alias("lot"), "doc_id", "size", "reach", "group")
+    """Pair each set with the few pivots that most of its signatures have.
+
+    At first a signature's pivot is the set with the fewest rarer tokens. In a family of edited
+    copies that is the one nearest the original, which most others are similar to even where they
+    are not similar to each other. Later attempts draw pivots by lot.
+    """
+    depth = F.lit(0) if attempt else 1 - F.col("reach") / F.col("size")
+    lot = F.xxhash64("doc_id", F.lit(attempt))
+    pivot = F.struct(depth.alias("depth"), lot.alias("lot"), "doc_id", "size", "reach", "group")
     pivots = entries.where("indexed").groupBy("signature").agg(F.min(pivot).alias("other"))
     met = balanced_join(entries, pivots, "signature").where(_may_link(threshold))
-    offers = met.select(*_pair_columns(), "other.lot").distinct()
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("lot", "other_id"))
+    offers = met.groupBy(*_pair_columns()).count()
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "other_id"))
     return offers.withColumn("place", place).where(F.col("place") <= _PIVOTS_PER_PASS)
 
 
 def _merge_groups(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """Rename each group after the luckiest that it has a link to, which is likely a pivot's.
+    """Rename each group after the best-linked among itself and those it has a link to.
 
     A group need only lie within one component, so chains of links are left for the very end.
     """
-    ends = links.selectExpr("stack(2, group, other_group, other_group, group) AS (group, linked)")
-    luckier = ends.where(_lot("linked") < _lot("group")).groupBy("group")
-    names = materialize(luckier.agg(F.min_by("linked", _lot("linked")).alias("name")), "names")
-    renamed = balanced_join(entries, names, "group", "left")
+    both = F.explode(F.array("group", "other_group"))
+    ends = links.select(both.alias("own"), both.alias("linked"))
+    ranked = balanced_join(ends, ends.groupBy("linked").count(), "linked").groupBy("own")
+    names = ranked.agg(F.max_by("linked", F.struct("count", "linked"))).toDF("group", "name")
+    renamed = balanced_join(entries, materialize(names, "names"), "group", "left")
     return renamed.withColumn("group", F.coalesce("name", "group")).drop("name")
 
 
-def _lot(doc_id: str, attempt: int = 0) -> Column:
-    return F.xxhash64(doc_id, F.lit(attempt))
-
-
-def _contested(entries: DataFrame) -> DataFrame:
-    """The entries of the signatures that could still join two groups."""
+def _contested(entries: DataFrame, sets: DataFrame) -> DataFrame:
+    """The entries of the signatures that could still join two groups, with their sets' sketches."""
     is_open = (F.min("group") < F.max("group")) & F.bool_or("indexed")
     verdicts = entries.groupBy("signature").agg(is_open.alias("is_open"))
     still_open = materialize(verdicts.where("is_open").select("signature"), "signatures")
-    return materialize(entries.join(still_open, "signature", "left_semi"), "entries")
+    kept = entries.drop("sketch").join(still_open, "signature", "left_semi")
+    return materialize(kept.join(sets.select("doc_id", "sketch"), "doc_id"), "entries")
 
 
 def _parties(entries: DataFrame) -> DataFrame:
@@ -170,6 +175,7 @@ def _parties(entries: DataFrame) -> DataFrame:
         F.min(F.when(F.col("indexed"), F.col("size"))).alias("size"),
         F.max(F.when(F.col("indexed"), F.col("reach"))).alias("reach"),
         "group",
+        F.when(F.count("*") == 1, F.first("sketch")).alias("sketch"),
     )
     counts = F.count("*").alias("members"), F.count_if("indexed").alias("targets")
     parties = entries.groupBy("signature", "group").agg(*counts, best_case.alias("other"))
@@ -188,12 +194,13 @@ def _remaining_pairs(entries: DataFrame, parties: DataFrame, threshold: Fraction
     """Every pair across groups that the signatures allow. An entry meets groups, then members."""
     rivals = parties.where("targets > 0").select("signature", "other")
     is_larger = F.col("size") >= F.col("other.size")
-    probes = entries.join(rivals, "signature").where(is_larger & _may_link(threshold))
+    is_candidate = is_larger & _may_link(threshold) & _sketches_allow(threshold)
+    probes = entries.join(rivals, "signature").where(is_candidate)
     probes = probes.withColumn("rival", F.col("other.group")).drop("other")
-    other = F.struct("doc_id", "size", "reach", "group")
+    other = F.struct("doc_id", "size", "reach", "group", "sketch")
     targets = entries.where("indexed").select("signature", "group", other)
     met = probes.join(targets.toDF("signature", "rival", "other"), ["signature", "rival"])
-    return met.where(is_larger & _may_link(threshold)).select(*_pair_columns())
+    return met.where(is_candidate).select(*_pair_columns())
 
 
 def _pair_columns() -> list[Column]:
@@ -208,6 +215,14 @@ def _may_link(threshold: Fraction) -> Column:
     return (F.col("group") != F.col("other.group")) & _is_similar(overlap, sizes, threshold)
 
 
+def _sketches_allow(threshold: Fraction) -> Column:
+    """False only if the sketches prove too many differences (Sandes et al., "Bitmap Filter")."""
+    own, other = F.col("sketch"), F.col("other.sketch")
+    flipped = (own.words[word].bitwiseXOR(other.words[word]) for word in range(SKETCH_WORDS))
+    overlap = F.shiftright(own.tokens + other.tokens - sum(map(F.bit_count, flipped)), 1)
+    return other.isNull() | _is_similar(overlap, F.col("size") + F.col("other.size"), threshold)
+
+
 def _is_similar(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
     return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
 
@@ -221,7 +236,7 @@ def _verify(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame
         "other_group": F.greatest("group", "other_group"),
     }
     pairs = materialize(pairs.withColumns(ordered).select(*ordered).distinct(), "candidates")
-    others = sets.toDF("other_id", "other_size", "other_tokens")
+    others = sets.drop("sketch").toDF("other_id", "other_size", "other_tokens")
     overlap = F.size(F.array_intersect("tokens", "other_tokens")).cast("bigint").alias("overlap")
     sizes = (F.col("size") + F.col("other_size")).alias("sizes")
     measured = pairs.join(sets, "doc_id").join(others, "other_id").select(*ordered, overlap, sizes)

@@ -15,12 +15,24 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import as_lists, from_lists, offsets_of, ranges, runs, scramble, slices
+from martwright.llm.arrays import (
+    as_lists,
+    from_lists,
+    offsets_of,
+    owners_of,
+    ranges,
+    runs,
+    scramble,
+    slices,
+)
 from martwright.llm.tasks import MEGABYTE, map_chunks
 from martwright.llm.words import Words
 from martwright.sources.storage import materialize
 
 HASH_BITS = 56
+# A set's sketch has so many 64-bit words. Each of its tokens flips one bit, so two sketches differ
+# in no more bits than their sets differ in tokens.
+SKETCH_WORDS = 8
 
 _CHUNK_BYTES = 8 * MEGABYTE
 # Shingles are counted in buckets of about so many postings, each in one go.
@@ -106,7 +118,7 @@ class Census:
         return cls(texts, width, documents, postings, shared)
 
     def shared_sets(self, wanted: DataFrame) -> DataFrame:
-        """``(doc_id, size, tokens)``: in order, the shingles of a document that others hold too.
+        """``(doc_id, size, tokens, sketch)``: in order, a document's shingles that others hold too.
 
         Only the ``wanted`` documents, ``(doc_id, size, least)``, that share at least ``least`` are
         returned. Postings go to buckets by shingle, where they are counted over the whole corpus,
@@ -136,7 +148,9 @@ class Census:
         dealt = map_chunks(self.texts, by_shingle, _PARCELS, _CHUNK_BYTES).groupBy("bucket")
         shared = dealt.applyInArrow(by_document, _PARCELS).groupBy("bucket")
         both = shared.cogroup(wanted.withColumn("bucket", bucket_of("doc_id")).groupBy("bucket"))
-        return both.applyInArrow(_gather_sets, "doc_id bigint, size bigint, tokens array<bigint>")
+        schema = """doc_id bigint, size bigint, tokens array<bigint>,
+            sketch struct<tokens: bigint, words: array<bigint>>"""
+        return both.applyInArrow(_gather_sets, schema)
 
 
 def _bucket_of(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
@@ -178,7 +192,16 @@ def _gather_sets(parcels: pa.Table, wanted: pa.Table) -> pa.Table:
     tokens = tokens[order[ranges(starts[enough], lengths)]]
     _sort_each(tokens, lengths)
     kept = wanted.filter(enough).select(["doc_id", "size"]).combine_chunks()
-    return kept.append_column("tokens", as_lists(tokens, lengths))
+    kept = kept.append_column("tokens", as_lists(tokens, lengths))
+    return kept.append_column("sketch", _sketches(tokens, lengths))
+
+
+def _sketches(tokens: np.ndarray, lengths: np.ndarray) -> pa.StructArray:
+    words = np.zeros(len(lengths) * SKETCH_WORDS, np.int64)
+    word, bit = np.divmod((tokens >> 32) % (64 * SKETCH_WORDS), 64)
+    np.bitwise_xor.at(words, owners_of(lengths) * SKETCH_WORDS + word, 1 << bit)
+    fields = [lengths, as_lists(words, np.full(len(lengths), SKETCH_WORDS))]
+    return pa.StructArray.from_arrays(fields, ["tokens", "words"])
 
 
 def _sort_each(values: np.ndarray, lengths: np.ndarray) -> None:
