@@ -5,8 +5,14 @@ from which the first two read ``labels``. All but the last return the columns th
 
 In every stage a null text is empty, a row without an id goes, rows that share an id are one
 document, and an empty input gives an empty result.
+
+Run it as ``python corpus_pipeline.py TABLES OUTPUT``, or submit it with the same arguments.
 """
 
+import argparse
+from posixpath import join
+
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.llm.jaccard import find_near_duplicates
@@ -14,7 +20,8 @@ from martwright.llm.mixing import mix_documents
 from martwright.llm.quality import resample
 from martwright.llm.queries import TOXIC_FROM, training_packing, training_recipe
 from martwright.llm.toxicity import ToxicityModel
-from martwright.sources.storage import materialize
+from martwright.session import build_session
+from martwright.sources import storage
 from martwright.sources.tables import ParquetFolder
 
 
@@ -55,7 +62,50 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet and reading it back."""
-    docs = ParquetFolder(spark, sf_dir)["documents"]
+    *_, last = store_stages(spark, sf_dir, storage.scratch_folder(spark, "pipeline")).values()
+    return spark.read.parquet(last)
+
+
+def store_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Store each stage's result under ``output``, and return their folders by stage.
+
+    The same call finishes a run that was stopped. A result is named after the folder that it was
+    made from, so it is used again only if it is complete and has that same predecessor. Tables
+    that change in place go unnoticed: run them into a new ``output``.
+
+    A stage's intermediate files are removed as soon as its result is stored.
+    """
+    docs, origin = ParquetFolder(spark, sf_dir)["documents"], storage.absolute(spark, sf_dir)
+    folders = {}
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+        parent = storage.absolute(spark, join(output, name))
+        prefix = xxhash.xxh3_64_hexdigest(origin.encode())
+        folder = _finished_attempt(spark, parent, prefix)
+        if folder is None:
+            folder = storage.OwnFolders(spark).new(parent, prefix)
+            with storage.clearing_scratch(spark):
+                storage.write_folder(stage(spark, docs, sf_dir), folder)
+        folders[name] = origin = folder
+        docs = spark.read.parquet(folder)
+    return folders
+
+
+def _finished_attempt(spark: SparkSession, parent: str, prefix: str) -> str | None:
+    names = (name for name in storage.subfolders(spark, parent) if name.startswith(prefix))
+    attempts = (join(parent, name) for name in names)
+    return next((folder for folder in attempts if storage.is_committed(spark, folder)), None)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run or finish the pipeline, and print each stage's number of rows and its folder."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where each stage's result is kept")
+    arguments = parser.parse_args(argv)
+    spark = build_session("corpus-pipeline")
+    for name, folder in store_stages(spark, arguments.tables, arguments.output).items():
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
