@@ -4,9 +4,11 @@ import random
 from functools import partial
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from martwright.sources.storage import materialize
+from martwright.sources.storage import exists, materialize
 from tests.llm.support import ODD_TEXTS, by_id, labels, plain_ids, prose, tokenizer_path
 from tests.support.plans import recording_writes, run_recorded, unscalable_steps
 
@@ -59,3 +61,51 @@ def test_odd_and_empty_tables_pass_through_all_stages(spark, tmp_path, request,
     sequences = corpus_pipeline.run(spark, str(tmp_path)).collect()
     packed = {doc_id for row in sequences for doc_id in row.doc_ids}
     assert packed <= ODD_TEXTS.keys() and bool(packed) == (table == "odd_docs")
+
+
+class Sieve:
+    """A stage that drops the multiples of a number, and remembers its calls and scratch files."""
+
+    def __init__(self, divisor: int):
+        self.divisor, self.is_broken, self.calls, self.scratch = divisor, False, 0, []
+
+    def __call__(self, spark, docs, sf_dir):
+        self.calls += 1
+        kept = materialize(docs.where(F.col("doc_id") % self.divisor != 0), "kept")
+        self.scratch += kept.inputFiles()
+        return kept.where(F.assert_true(F.col("doc_id") < 0).isNull()) if self.is_broken else kept
+
+
+@pytest.fixture
+def sieves(monkeypatch):
+    stages = {"twos": Sieve(2), "threes": Sieve(3)}
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(stages.items()))
+    return list(stages.values())
+
+
+def numbered_documents(spark, folder, count: int) -> str:
+    spark.range(count).toDF("doc_id").write.parquet(str(folder / "documents.parquet"))
+    return str(folder)
+
+
+def test_the_same_call_finishes_a_run_that_stopped_during_a_write(spark, tmp_path, sieves):
+    tables, output = numbered_documents(spark, tmp_path / "tables", 12), str(tmp_path / "output")
+    sieves[1].is_broken = True
+    with pytest.raises(PySparkException):
+        corpus_pipeline.store_stages(spark, tables, output)
+    sieves[1].is_broken = False
+    folders = corpus_pipeline.store_stages(spark, tables, output)
+    assert sorted(by_id(spark.read.parquet(folders["threes"]))) == [1, 5, 7, 11]
+    assert corpus_pipeline.store_stages(spark, tables, output) == folders
+    assert [sieve.calls for sieve in sieves] == [1, 2]
+    scratch = [file for sieve in sieves for file in sieve.scratch]
+    assert scratch and not any(exists(spark, file) for file in scratch)
+
+
+@pytest.mark.usefixtures("sieves")
+def test_the_command_never_takes_over_the_results_of_other_tables(spark, tmp_path, capsys):
+    for name, count in {"small": 6, "large": 12}.items():
+        tables = numbered_documents(spark, tmp_path / name, count)
+        corpus_pipeline.main([tables, str(tmp_path / "output")])
+    printed = [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()]
+    assert printed == [["twos", "3"], ["threes", "2"], ["twos", "6"], ["threes", "4"]]
