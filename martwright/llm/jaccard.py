@@ -27,7 +27,7 @@ from martwright.llm import signatures
 from martwright.llm.arrays import spans
 from martwright.llm.corpus import one_per_id, texts_of
 from martwright.llm.shingles import SKETCH_WORDS, Census
-from martwright.operators.components import connected_components
+from martwright.operators.components import both_directions, connected_components
 from martwright.operators.joins import balanced_join
 from martwright.operators.unions import union_all
 from martwright.sources.storage import materialize, materialize_counted
@@ -60,6 +60,18 @@ class NearDuplicates:
         pairs = _remaining_pairs(entries, _parties(entries), self.threshold)
         return _verify(pairs, self.sets, self.threshold).select(self.links.columns)
 
+    def link_counts(self) -> DataFrame:
+        """``members`` with ``n_links``, the number of other documents that each is similar to.
+
+        It costs what :meth:`all_links` costs. Equal sets are counted, never expanded into pairs.
+        """
+        copies = materialize(self.members.groupBy("original_id").count(), "copies")
+        ends = both_directions(self.all_links().drop("similarity").toDF("src_id", "dst_id"))
+        near = balanced_join(ends, copies.toDF("dst_id", "count"), "dst_id").drop("dst_id")
+        partners = copies.withColumn("count", F.col("count") - 1).union(near)
+        totals = partners.groupBy("original_id").agg(F.sum("count").alias("n_links"))
+        return balanced_join(self.members, materialize(totals, "link-counts"), "original_id")
+
     def keep(self, docs: DataFrame) -> DataFrame:
         """The document with the smallest id of each component, with all its columns."""
         later = self.members.where(F.col("doc_id") != F.col("component_id")).select("doc_id")

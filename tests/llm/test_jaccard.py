@@ -104,6 +104,9 @@ def test_groups_equal_brute_force_with_any_pivots(spark, monkeypatch, width, thr
     between_originals = {link for link in similar if copies.isdisjoint(link[:2])}
     assert set(map(tuple, found.links.collect())) <= between_originals
     assert_rows(found.all_links(), between_originals)
+    degrees = Counter(doc_id for link in similar for doc_id in link[:2])
+    counted = found.link_counts().select("doc_id", "n_links")
+    assert_rows(counted, [(doc_id, degrees[doc_id]) for doc_id in texts])
 
 
 def test_large_families_are_joined_or_told_apart_without_pairing_their_members(spark, monkeypatch):
