@@ -42,6 +42,11 @@ def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(changes))
 
 
+def narrow(numbers: np.ndarray) -> np.ndarray:
+    """Integers of zero or more in the smallest type that holds them all."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)), copy=False)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Permute unsigned 64-bit integers so that every bit of the result depends on all of theirs."""
     # The shifts and multipliers are those of the SplitMix64 generator.

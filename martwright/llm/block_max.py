@@ -1,19 +1,26 @@
 """An inverted index that finds the exact top inner products while skipping most of its postings.
 
 The bounds are those of Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes"
-(2011), over blocks of rows that all terms share.
+(2011), over blocks of rows that all terms share. Each row's norm tightens its block's bound.
 """
 
 import numpy as np
 
-from martwright.llm.arrays import offsets_of, ranges
+from martwright.llm.arrays import narrow, offsets_of, owners_of, ranges
 
 # Scores are rounded to so many decimals, so that the order of a sum never breaks a tie.
 _DECIMALS = 12
+# A long list is read after all if its term has this share of the query's greatest weight, because
+# its bound would rule out few rows. This changes the speed only.
+_HEAVY = 0.25
 
 
 class BlockMaxIndex:
-    """Postings ``(row, term, weight)`` of positive weight, and each term's greatest per block."""
+    """Postings ``(row, term, weight)`` of positive weight, which are given in order of row.
+
+    A term with more than ``short_list`` postings, and more than there are blocks, is common. It
+    has a greatest weight per block, and its postings can be looked up by row as well.
+    """
 
     def __init__(
         self,
@@ -22,44 +29,75 @@ class BlockMaxIndex:
         weights: np.ndarray,
         term_count: int,
         block_rows: int = 128,
+        short_list: int = 512,
     ):
-        self.blocks = int(rows.max(initial=0)) // block_rows + 1
-        lists = terms * self.blocks + rows // block_rows
-        order = np.argsort(lists, kind="stable")
-        self.rows, self.weights = rows[order], weights[order]
-        self.starts = offsets_of(np.bincount(lists, minlength=term_count * self.blocks))
-        self.maxima = np.zeros((term_count, self.blocks))
-        np.maximum.at(self.maxima.reshape(-1), lists, weights)
+        self.block_rows, self.blocks = block_rows, int(rows.max(initial=0)) // block_rows + 1
+        lengths = np.bincount(terms, minlength=term_count)
+        self._index_by_row(rows, terms, weights, lengths > max(short_list, self.blocks))
+        order = narrow(np.argsort(terms))
+        self.rows, self.weights, self.starts = rows[order], weights[order], offsets_of(lengths)
+
+    def _index_by_row(
+        self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, common: np.ndarray
+    ) -> None:
+        self.columns = np.where(common, np.cumsum(common, dtype=np.int32) - 1, -1)
+        kept, row_count = common[terms], self.blocks * self.block_rows
+        self.row_columns = narrow(self.columns[terms[kept]])
+        rows, self.row_weights = rows[kept].astype(np.int64), weights[kept]
+        self.row_starts = offsets_of(np.bincount(rows, minlength=row_count))
+        self.norms = np.sqrt(np.bincount(rows, self.row_weights**2, row_count))
+        self.maxima = np.zeros((np.count_nonzero(common), self.blocks))
+        blocks = np.floor_divide(rows, self.block_rows, out=rows)
+        np.maximum.at(self.maxima, (self.row_columns, blocks), self.row_weights)
 
     def search(
         self, terms: np.ndarray, weights: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ``k`` best rows that share a term, their scores, and how many blocks were read.
+        """The ``k`` best rows that share a term, their scores, and in how many blocks it read rows.
 
-        Blocks are read in falling order of the best score that they could hold, in waves that
-        double, until none could reach the ``k``-th score so far. Ties go to the smaller row.
+        The light common terms are put off and the lists of all others summed. Rows are then
+        completed in falling order of the best score that they could have, in waves that double,
+        until none could reach the ``k``-th score so far. Ties go to the smaller row.
         """
-        bounds = weights @ self.maxima[terms]
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        best, scores, read = np.empty(0, np.int64), np.empty(0), 0
+        columns = self.columns[terms]
+        put_off = (columns >= 0) & (weights < _HEAVY * weights.max(initial=0))
+        sums = self._sum_lists(terms[~put_off], weights[~put_off])
+        columns, weights, factors = columns[put_off], weights[put_off], np.zeros(len(self.maxima))
+        factors[columns] = weights
+
+        bounds = self.norms * np.sqrt(weights @ weights)
+        in_blocks = bounds.reshape(self.blocks, -1)
+        np.minimum(in_blocks, (weights @ self.maxima[columns])[:, None], out=in_blocks)
+        bounds += sums
+        leaders = np.sort(sums.reshape(self.blocks, -1).max(axis=1))
+        assured = round(leaders[-k], _DECIMALS) if k <= self.blocks else 0
+        waiting = np.flatnonzero(bounds > max(0, assured - 10.0**-_DECIMALS))
+        waiting = waiting[np.argsort(-bounds[waiting])]
+
+        best, scores, size = np.empty(0, np.int64), np.empty(0), 2 * k
+        read = np.zeros(self.blocks, bool)
         while len(waiting):
-            wave, waiting = waiting[: read + 2], waiting[read + 2 :]
-            read += len(wave)
-            rows, sums = self._score(terms, weights, wave)
-            best, scores = np.concatenate([best, rows]), np.concatenate([scores, sums])
+            wave, waiting, size = waiting[:size], waiting[size:], 2 * size
+            read[wave // self.block_rows] = True
+            totals = sums[wave] + self._sum_rows(wave, factors)
+            best = np.concatenate([best, wave[totals > 0]])
+            scores = np.concatenate([scores, totals[totals > 0].round(_DECIMALS)])
             order = np.lexsort((best, -scores))[:k]
             best, scores = best[order], scores[order]
             if len(best) == k:
                 waiting = waiting[bounds[waiting] >= scores[-1] - 10.0**-_DECIMALS]
-        return best, scores, read
+        return best, scores, np.count_nonzero(read)
+
+    def _sum_lists(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Every row's product with the given terms."""
+        lengths = self.starts[terms + 1] - self.starts[terms]
+        postings = ranges(self.starts[terms], lengths)
+        products = self.weights[postings] * weights.repeat(lengths)
+        return np.bincount(self.rows[postings], products, len(self.norms))
 
-    def _score(
-        self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        lists = (terms[:, None] * self.blocks + blocks).ravel()
-        lengths = self.starts[lists + 1] - self.starts[lists]
-        postings = ranges(self.starts[lists], lengths)
-        products = self.weights[postings] * weights.repeat(len(blocks)).repeat(lengths)
-        sums = np.bincount(self.rows[postings], products)
-        rows = np.flatnonzero(sums > 0)
-        return rows, sums[rows].round(_DECIMALS)
+    def _sum_rows(self, rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        """The given rows' products with a factor for each common term."""
+        lengths = self.row_starts[rows + 1] - self.row_starts[rows]
+        postings = ranges(self.row_starts[rows], lengths)
+        products = self.row_weights[postings] * factors.take(self.row_columns[postings])
+        return np.bincount(owners_of(lengths), products, len(rows))

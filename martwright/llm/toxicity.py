@@ -1,8 +1,7 @@
 """Scoring texts for toxicity by the votes of the labelled examples most like them.
 
-Likeness is the exact cosine of TF-IDF vectors. Over all words it would mostly measure language and
-subject, so the vectors span a vocabulary that is learnt from the labels: for each toxic example,
-the few of its words that point most strongly to toxicity.
+Likeness is the exact cosine of TF-IDF vectors over all words of both texts. Left at that it would
+mostly measure language and subject, so each word also weighs more the more the labels blame it.
 """
 
 from dataclasses import dataclass
@@ -10,10 +9,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import as_lists, offsets_of, ranges, runs
+from martwright.llm.arrays import as_binaries, as_lists, narrow, runs, slices
 from martwright.llm.block_max import BlockMaxIndex
 from martwright.llm.corpus import broadcast_sample, labels_of, one_per_id, texts_of
 from martwright.llm.tasks import map_chunks, map_texts
@@ -22,10 +21,12 @@ from martwright.sources.storage import materialize
 
 VERDICT = "score double, evidence array<struct<doc_id: bigint, toxic: int, similarity: double>>"
 
-# A word can be a clue if two toxic examples hold it and it is so much more common among them.
-_LEAST_LIFT = 4
-# A log-likelihood ratio of this size is unlikely to come up by chance among a corpus's words.
-_SIGNIFICANT = 10
+# Every word counts as held by so many more clean examples, so that one holder proves little.
+_PRIOR_HOLDERS = 2
+# The blame for the toxic examples is shared out among their words so many times.
+_BLAME_STEPS = 20
+# Weighing so many rows at a time keeps the temporary arrays small.
+_STEP_ROWS = 512
 # The scores are calibrated on votes that each of so many folds gets from the others.
 _FOLDS = 4
 
@@ -34,54 +35,69 @@ _FOLDS = 4
 class Voting:
     """``neighbours`` vote on a text, out of a sample of at most ``max_examples`` labelled texts.
 
-    Each toxic example adds its ``clues_per_example`` strongest words to the vocabulary, out of at
-    most ``max_clues`` candidates. The two limits bound what is collected and sent to the executors.
+    The word counts of that sample are all that is collected and sent to the executors.
     """
 
     neighbours: int = 15
     max_examples: int = 30_000
-    max_clues: int = 10_000
-    clues_per_example: int = 2
 
 
 @dataclass(frozen=True)
 class _Examples:
-    """Labelled texts, and an entry ``(row, word, count)`` for each candidate clue in one."""
+    """Labelled texts, and an entry ``(row, term, count)`` for each distinct word of each.
 
+    A term is a word's place in ``vocabulary``.
+    """
+
+    vocabulary: pd.Index
     doc_ids: np.ndarray
     labels: np.ndarray
     rows: np.ndarray
-    words: np.ndarray
+    terms: np.ndarray
     counts: np.ndarray
 
     def subset(self, chosen: np.ndarray) -> "_Examples":
-        entries, renumbered = chosen[self.rows], np.cumsum(chosen) - 1
-        rows, words, counts = self.rows[entries], self.words[entries], self.counts[entries]
-        return _Examples(self.doc_ids[chosen], self.labels[chosen], renumbered[rows], words, counts)
+        kept, renumbered = chosen[self.rows], narrow(np.cumsum(chosen) - chosen)
+        entries = renumbered[self.rows[kept]], self.terms[kept], self.counts[kept]
+        return _Examples(self.vocabulary, self.doc_ids[chosen], self.labels[chosen], *entries)
+
+    def toxic_entries(self) -> tuple[np.ndarray, np.ndarray]:
+        in_toxic = (self.labels == 1)[self.rows]
+        return self.rows[in_toxic], self.terms[in_toxic]
 
 
 class Jury:
-    """Labelled examples as unit TF-IDF vectors in a block-max index."""
+    """Labelled examples as unit TF-IDF vectors in a block-max index.
+
+    A word's TF-IDF counts twice: times its blame, and divided by its holders. The second parts of a
+    text are scaled to length 1, so every word weighs something and yet the length of a text does
+    not drown an insult in it.
+    """
 
     def __init__(self, examples: _Examples, voting: Voting):
         self.doc_ids, self.labels, self.size = examples.doc_ids, examples.labels, voting.neighbours
-        self.vocabulary = pd.Index(_strongest_clues(examples, voting.clues_per_example))
-        terms = self.vocabulary.get_indexer(examples.words)
-        holders = np.bincount(terms[terms >= 0], minlength=len(self.vocabulary))
-        self.idf = 1 + np.log((1 + len(self.labels)) / (1 + holders))
-        vectors = self.vectors(examples.rows, examples.words, examples.counts)
-        self.index = BlockMaxIndex(*vectors, len(self.vocabulary))
-
-    def vectors(self, rows: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple:
-        """The entries ``(row, term, weight)`` of unit vectors, with logarithmic term frequency."""
-        terms = self.vocabulary.get_indexer(words)
-        rows, counts, terms = rows[terms >= 0], counts[terms >= 0], terms[terms >= 0]
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        return rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
-
-    def nearest(self, rows: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple:
+        self.vocabulary = examples.vocabulary
+        # The extra place at the end is that of term -1: any word outside the vocabulary.
+        holders = np.bincount(examples.terms, minlength=len(self.vocabulary) + 1)
+        idf = 1 + np.log((1 + len(self.labels)) / (1 + holders))
+        self.blame = idf * (np.sqrt(_risks(examples, holders)) + _complicity(examples, holders))
+        self.rarity = idf / (1 + holders)
+        weights = self.unit_weights(examples.rows, examples.terms, examples.counts)
+        self.index = BlockMaxIndex(examples.rows, examples.terms, weights, len(self.vocabulary))
+
+    def unit_weights(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Each entry's weight in the unit vector of its row, with logarithmic term frequency."""
+        weights = np.empty(len(rows))
+        for step in slices(np.append(runs(rows)[0][::_STEP_ROWS], len(rows))):
+            frequencies = 1 + np.log(counts[step], dtype=np.float64)
+            plain = _normalize(rows[step], frequencies * self.rarity[terms[step]])
+            weights[step] = _normalize(rows[step], plain + frequencies * self.blame[terms[step]])
+        return weights
+
+    def nearest(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> tuple:
         """The entries ``(row, example, similarity)`` of each row's neighbours, nearest first."""
-        rows, terms, weights = self.vectors(rows, words, counts)
+        weights, known = self.unit_weights(rows, terms, counts), terms >= 0
+        rows, terms, weights = rows[known], terms[known], weights[known]
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         for start, length in zip(*runs(rows)):
             own = slice(start, start + length)
@@ -117,25 +133,24 @@ class ToxicityModel:
         examples = _collect_examples(texts_of(docs), labels, voting)
         fold, votes = np.arange(len(examples.labels)) % _FOLDS, np.zeros(len(examples.labels))
         for number in range(_FOLDS):
-            own, others = examples.subset(fold == number), examples.subset(fold != number)
-            jury = Jury(others, voting)
-            nearest = jury.nearest(own.rows, own.words, own.counts)
-            votes[fold == number] = jury.vote(nearest, len(own.labels))
+            votes[fold == number] = _held_out_votes(examples, fold == number, voting)
         return cls(Jury(examples, voting), *_calibrate(votes, examples.labels))
 
     def judge(self, text: Column) -> Column:
         """A struct of ``score``, the chance that the whole text is toxic, and ``evidence``.
 
         The evidence lists the examples that voted, nearest first and ties to the smaller id. A text
-        without a word of the vocabulary, such as a null or empty one, has none and scores lowest.
+        that shares no word with any example, such as a null or empty one, has none and scores
+        lowest.
         """
+        shared = SparkSession.active().sparkContext.broadcast(self.jury)
+        slope, intercept = self.slope, self.intercept
 
         def judge_all(texts: pa.Array) -> pa.Array:
-            words, jury = Words.of(texts, PUNCTUATION_DROPPED), self.jury
-            known = np.flatnonzero(jury.vocabulary.get_indexer(words.hashes) >= 0)
-            holders = np.searchsorted(offsets_of(words.lengths), known, "right") - 1
-            nearest = jury.nearest(*_count_words(holders, words.hashes[known]))
-            scores = _logistic(self.slope * jury.vote(nearest, len(texts)) + self.intercept)
+            words, jury = Words.of(texts, PUNCTUATION_DROPPED), shared.value
+            holders, hashes, counts = _count_words(words.rows(), words.hashes)
+            nearest = jury.nearest(holders, jury.vocabulary.get_indexer(hashes), counts)
+            scores = _logistic(slope * jury.vote(nearest, len(texts)) + intercept)
             rows, examples, similarities = nearest
             fields = [jury.doc_ids[examples], jury.labels[examples], similarities]
             voters = pa.StructArray.from_arrays(fields, ["doc_id", "toxic", "similarity"])
@@ -159,64 +174,82 @@ class ToxicityModel:
 
 
 def _collect_examples(texts: DataFrame, labels: DataFrame, voting: Voting) -> _Examples:
-    """Count the words of a labelled sample on the cluster, and collect only the candidate clues."""
+    """Count the words of a labelled sample on the cluster, and collect the counts."""
 
     def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.of(chunk["text"], PUNCTUATION_DROPPED)
         rows, hashes, counts = _count_words(words.rows(), words.hashes)
-        entries = pa.StructArray.from_arrays([hashes.view(np.int64), counts], ["word", "uses"])
-        bags = as_lists(entries, np.bincount(rows, minlength=len(chunk)))
-        return chunk.select(["doc_id", "label"]).append_column("bag", bags)
+        lengths = np.bincount(rows, minlength=len(chunk))
+        bags = as_binaries(hashes, lengths), as_binaries(counts.astype(np.int32), lengths)
+        names = ["doc_id", "label", "words", "uses"]
+        return pa.record_batch([chunk["doc_id"], chunk["label"], *bags], names)
 
     sample = broadcast_sample(labels_of(texts, labels, "toxic"), voting.max_examples)
     distinct = texts.join(sample, "doc_id").groupBy("text", "label")
     distinct = distinct.agg(F.min("doc_id").alias("doc_id"))
-    schema = "doc_id bigint, label int, bag array<struct<word: bigint, uses: bigint>>"
-    bags = materialize(map_chunks(distinct, count, schema), "examples")
-    labelled = bags.select("doc_id", "label").toArrow().sort_by("doc_id")
-    doc_ids, given = (column.to_numpy() for column in labelled.columns)
-
-    entries = bags.select("doc_id", "label", F.inline("bag"))
-    toxic, clean = F.sum("label"), F.sum(1 - F.col("label"))
-    stands_out = toxic * int(np.sum(given == 0)) >= _LEAST_LIFT * clean * int(given.sum())
-    words = entries.groupBy("word").agg(toxic.alias("toxic"), stands_out.alias("stands_out"))
-    clues = words.where("toxic >= 2 AND stands_out").orderBy(F.desc("toxic"), "word")
-    held = entries.join(F.broadcast(clues.limit(voting.max_clues)), "word", "left_semi").toArrow()
-    held = held.sort_by([("doc_id", "ascending"), ("word", "ascending")])
-    holders, hashes, uses = (held[name].to_numpy() for name in ("doc_id", "word", "uses"))
-    rows = np.searchsorted(doc_ids, holders)
-    return _Examples(doc_ids, given, rows, hashes.view(np.uint64), uses)
+    schema = "doc_id bigint, label int, words binary, uses binary"
+    bags = sorted(materialize(map_chunks(distinct, count, schema), "examples").toLocalIterator())
+    doc_ids = np.array([bag.doc_id for bag in bags], np.int64)
+    given = np.array([bag.label for bag in bags], np.int32)
+    lengths = np.array([len(bag.words) // 8 for bag in bags], np.int64)
+    uses = narrow(np.frombuffer(b"".join(bag.uses for bag in bags), np.int32))
+    hashes = np.frombuffer(b"".join(bag.words for bag in bags), np.uint64)
+    bags.clear()
+    terms, words = pd.factorize(hashes)
+    rows = narrow(np.arange(len(doc_ids))).repeat(lengths)
+    return _Examples(pd.Index(words), doc_ids, given, rows, terms.astype(np.int32), uses)
 
 
 def _count_words(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The entries ``(row, word, count)`` in order of row."""
-    codes, distinct = pd.factorize(hashes)
+    """The entries ``(row, word, count)`` in order of row and word."""
+    codes, distinct = pd.factorize(hashes, sort=True)
     pairs = np.sort(rows * len(distinct) + codes)
     starts, counts = runs(pairs)
     rows, codes = np.divmod(pairs[starts], max(1, len(distinct)))
     return rows, distinct[codes], counts
 
 
-def _strongest_clues(examples: _Examples, per_example: int) -> np.ndarray:
-    """The words that some toxic example counts among its strongest, by a likelihood-ratio test.
+def _normalize(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weights with each row's scaled to length 1."""
+    return weights / np.sqrt(np.bincount(rows, weights**2))[rows]
+
+
+def _risks(examples: _Examples, holders: np.ndarray) -> np.ndarray:
+    """Each term's chance of making a text toxic: a noisy-OR model, by expectation maximization.
 
-    Choosing per example gives rare kinds of toxicity their own words, and keeps a family of nearly
-    equal toxic texts from turning all of its ordinary words into clues. A word that may stand
-    out by chance is taken only for an example that has nothing better.
+    Every toxic example shares its blame among all of its words, by their risks so far. Rare kinds
+    of toxicity thus get their own words, and a family of nearly equal long texts spreads its blame
+    too thinly to make its ordinary words weigh much.
     """
-    in_toxic = np.flatnonzero(examples.labels[examples.rows])
-    words, codes = np.unique(examples.words, return_inverse=True)
-    holders, toxic = np.bincount(codes), np.bincount(codes[in_toxic], minlength=len(words))
+    rows, terms = examples.toxic_entries()
+    trials = holders + _PRIOR_HOLDERS
+    risks = np.bincount(terms, 1 / np.bincount(rows)[rows], len(holders)) / trials
+    for _ in range(_BLAME_STEPS):
+        own = risks[terms]
+        chances = -np.expm1(np.bincount(rows, np.log1p(-own)))
+        risks = np.bincount(terms, own / chances[rows], len(holders)) / trials
+    return risks
+
+
+def _complicity(examples: _Examples, holders: np.ndarray) -> np.ndarray:
+    """Each term's mean share of the blame, if that goes by how toxic its other holders are.
+
+    An insult that the examples use only beside commoner ones has next to no risk, as those explain
+    the labels. This keeps its weight.
+    """
+    rows, terms = examples.toxic_entries()
     base = (examples.labels.sum() + 1) / (len(examples.labels) + 2)
-    strength = sum(
-        seen * np.log(np.maximum(seen, 1) / (holders * rate))
-        for seen, rate in ((toxic, base), (holders - toxic, 1 - base))
-    )
-    in_toxic = in_toxic[((toxic >= 2) & (toxic > holders * base))[codes[in_toxic]]]
-    rows, codes = examples.rows[in_toxic], codes[in_toxic]
-    codes, places = codes[np.lexsort((codes, -strength[codes], rows))], ranges(0, runs(rows)[1])
-    wanted = np.where(strength >= _SIGNIFICANT, per_example, 2 * toxic > holders)
-    return words[np.unique(codes[places < wanted[codes]])]
+    others = (np.bincount(terms)[terms] - 1) / (holders[terms] + 1)
+    # Cubing sets the words that are nearly always toxic apart from the many that lean a little.
+    leaning = (np.maximum(others - base, 0) / (1 - base)) ** 3
+    shares = leaning / np.maximum(np.bincount(rows, leaning), 1)[rows]
+    return np.bincount(terms, shares, len(holders)) / (holders + 1)
+
+
+def _held_out_votes(examples: _Examples, held_out: np.ndarray, voting: Voting) -> np.ndarray:
+    """The votes that some examples get from a jury of the others."""
+    jury, own = Jury(examples.subset(~held_out), voting), examples.subset(held_out)
+    return jury.vote(jury.nearest(own.rows, own.terms, own.counts), len(own.labels))
 
 
 def _calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

@@ -2,13 +2,17 @@
 
 import math
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.llm.block_max import BlockMaxIndex
 from martwright.llm.queries import toxicity_scores
 from martwright.llm.toxicity import ToxicityModel, Voting
+from martwright.llm.words import Words
 from martwright.sources.tables import ParquetFolder
 from tests.llm.support import ODD_TEXTS, by_id, documents, labels, prose
 
@@ -29,15 +33,60 @@ def test_the_block_max_search_equals_a_full_scan(k, levels):
     assert k > 10 or blocks_read < 0.5 * 30 * index.blocks
 
 
+@pytest.mark.parametrize("k, short_list", [(1, 0), (15, 0), (15, 200), (5000, 0)])
+def test_putting_off_common_terms_does_not_change_the_result(k, short_list):
+    dice, shares = np.random.default_rng(k), 0.9 / np.arange(1, 301) ** 0.8
+    matrix = dice.integers(1, 4, (1040, 300)) * (dice.random((1040, 300)) < shares)
+    queries, matrix = np.split(matrix * np.ceil(shares**-0.5) / 64, [40])
+    rows, terms = np.nonzero(matrix)
+    index = BlockMaxIndex(rows, terms, matrix[rows, terms], 300, 32, short_list)
+    for query in queries:
+        found, scores, _ = index.search(np.flatnonzero(query), query[query > 0], k)
+        exact = matrix @ query
+        best = np.argsort(-exact, kind="stable")[: min(k, np.count_nonzero(exact))]
+        assert found.tolist() == best.tolist() and scores.tolist() == exact[best].tolist()
+
+
 def test_the_evidence_holds_the_exact_cosines(spark):
     # The insults are made up for the test.
     texts = ["grok grok zib", "Grok! nice", "zib, day", "nice day", "a day", "a nice", "GROK a day"]
+    texts += ["grok a day unheard unheard", "unheard"]
     docs = documents(spark, enumerate(texts))
     model = ToxicityModel.fit(docs, labels(spark, "toxic", enumerate([1, 1, 1, 0, 0, 0])))
-    scored, twice = by_id(model.score(docs)), 1 + math.log(2)
-    expected = [(1, 1, 1.0), (0, 1, pytest.approx(twice / math.hypot(twice, 1)))]
-    assert [tuple(voter) for voter in scored[6].evidence] == expected
-    assert scored[3].evidence == []
+    words, jury = ["grok", "zib", "nice", "day", "a", "unheard"], model.jury
+    terms = jury.vocabulary.get_indexer(Words.of(pa.array(words)).hashes)
+    blame, holders = jury.blame[terms], np.array([2, 2, 3, 3, 2, 0])
+    assert min(blame[:2]) > 10 * max(blame[2:])
+
+    uses = [[re.findall(r"\w+", text.lower()).count(word) for word in words] for text in texts]
+    frequencies = np.array([[1 + math.log(count) if count else 0 for count in row] for row in uses])
+    plain = frequencies * (1 + np.log(7 / (1 + holders))) / (1 + holders)
+    points = frequencies * blame + plain / np.linalg.norm(plain, axis=1, keepdims=True)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    scored = by_id(model.score(docs))
+    for doc_id, cosines in enumerate((points @ points[:6].T).round(12)):
+        nearest = np.argsort(-cosines, kind="stable")[: np.count_nonzero(cosines)]
+        expected = [(n, int(n < 3), pytest.approx(cosines[n])) for n in nearest]
+        assert [tuple(voter) for voter in scored[doc_id].evidence] == expected
+
+
+def test_an_insult_counts_although_its_examples_all_hold_two_stronger_ones(spark):
+    # The insults are made up for the test.
+    dice, insults = random.Random(0), ["grok zib"] * 10 + ["grok zib vop"] * 20 + [""] * 170
+    texts = [" ".join([*prose(dice, 30), insult]) for insult in [*insults, "vop vop", ""]]
+    docs = documents(spark, enumerate(texts))
+    known = labels(spark, "toxic", enumerate(int(bool(insult)) for insult in insults))
+    scored = by_id(ToxicityModel.fit(docs, known).score(docs))
+    assert len(scored[200].evidence) == len(scored[201].evidence) == 15
+    assert all("vop" in texts[voter.doc_id] for voter in scored[200].evidence)
+    assert scored[200].score > 0.7 and scored[201].score < 0.1
+
+
+def test_the_rarer_insults_of_the_sample_are_caught(spark, sample_dir):
+    docs = ParquetFolder(spark, sample_dir)["documents"]
+    insults = F.regexp_count(F.lower("text"), F.lit(r"\b(disgusting|pathetic|moron|stupid)\b"))
+    rude = toxicity_scores(spark, sample_dir).join(docs.where(insults >= 3), "doc_id")
+    assert {row.predicted for row in rude.collect()} == {1}
 
 
 def test_held_out_texts_get_calibrated_scores_from_a_bounded_sample(spark):
