@@ -89,6 +89,20 @@ def test_the_rarer_insults_of_the_sample_are_caught(spark, sample_dir):
     assert {row.predicted for row in rude.collect()} == {1}
 
 
+def test_near_copies_of_a_long_toxic_text_leave_rare_insults_their_weight(spark):
+    # The insults are made up for the test.
+    dice, insults = random.Random(0), ["grok zib"] * 30 + ["vop"] * 8 + [""] * 300
+    texts = [" ".join([*prose(dice, 30), insult]) for insult in insults]
+    tirade = " ".join(f"long{number}" for number in range(12_000))
+    texts += [f"{tirade} grok copy{number}" for number in range(20)]
+    known = labels(spark, "toxic", enumerate([int(bool(insult)) for insult in insults] + [1] * 20))
+    asked = {-1: "vop", -2: "long1 long2 long3"}
+    asked = [(doc_id, " ".join([*prose(dice, 30), end])) for doc_id, end in asked.items()]
+    model = ToxicityModel.fit(documents(spark, enumerate(texts)), known)
+    scored = by_id(model.score(documents(spark, asked)))
+    assert scored[-1].score > 0.7 and scored[-2].score < 0.1
+
+
 def test_held_out_texts_get_calibrated_scores_from_a_bounded_sample(spark):
     dice, texts, truth = random.Random(0), {}, {}
     for doc_id in range(3000):
