@@ -13,19 +13,19 @@ from martwright.llm.blocks import BLOCK_ROWS, finite_vectors, merge_best, search
 # So many queries share one walk over a posting list; their scores still fit the processor's cache.
 _QUERIES_PER_TILE = 16
 _NO_SCORE = np.iinfo(np.int64).min
+_TOO_LARGE = np.iinfo(np.int64).max
 
 
 def quantize(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """Sparse rows ``(vec_id, terms, weights)`` from each ``embedding``, as ``floor(scale * x)``.
 
-    A vector takes no part if it is null, holds a null or non-finite value, or is so long that its
-    product with itself would not fit 63 bits. A zero or empty vector becomes a row without terms. A
-    row without an id is left out, rows that share an id count once, and other columns are ignored.
+    A vector takes no part if it is null or holds a null or non-finite value. A weight beyond 64
+    bits becomes the nearest that fits, which the search accepts only where it is multiplied by
+    zero. A zero or empty vector becomes a row without terms. A row without an id is left out, rows
+    that share an id count once, and other columns are ignored.
     """
-    squares = F.transform("embedding", lambda x: (F.abs(x) * scale + 1) ** 2)
-    fits = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square) < 2.0**63
     levels = F.transform("embedding", lambda x: F.floor(x * scale))
-    dense = finite_vectors(vectors).where(fits).select("vec_id", levels.alias("levels"))
+    dense = finite_vectors(vectors).select("vec_id", levels.alias("levels"))
     terms = F.transform("levels", lambda level, place: F.when(level != 0, place.cast("bigint")))
     weights = F.filter("levels", lambda level: level != 0)
     return dense.select("vec_id", F.array_compact(terms).alias("terms"), weights.alias("weights"))
@@ -40,11 +40,15 @@ def top_inner_products(
     with their integer ``weights``. Every candidate but the one with the query's id competes, even
     with a score of zero or less. Ties go to the smaller id. With fewer than ``k`` candidates all
     are returned, and an empty side gives an empty result.
+
+    The job fails if the products of a query's and a candidate's weights, without their signs, add
+    up to ``2**63 - 1`` or more, because that score could overflow.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
 
     def search(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
+        _refuse_overflow(some_queries, some_candidates)
         index, vec_ids = _Postings.of(some_candidates), some_candidates["vec_id"].to_numpy()
         found = []
         for first in range(0, some_queries.num_rows, _QUERIES_PER_TILE):
@@ -78,6 +82,30 @@ class _Postings:
         return cls(sparse.num_rows, dict(zip(terms[order[starts]].tolist(), zip(*lists))))
 
 
+def _refuse_overflow(queries: pa.Table, candidates: pa.Table) -> None:
+    """Raise if a score could overflow. Only pairs whose norms allow that are multiplied out."""
+    norms, vec_ids = _norms(candidates), candidates["vec_id"].to_numpy()
+    query_norms, query_ids = _norms(queries), queries["vec_id"].to_numpy()
+    # Half of the limit leaves room for the rounding of the norms.
+    safe = _TOO_LARGE / 2
+    for query in np.flatnonzero(query_norms * norms.max() > safe):
+        sizes, query_id = _sizes(queries, query), query_ids[query]
+        for row in np.flatnonzero((query_norms[query] * norms > safe) & (vec_ids != query_id)):
+            others = _sizes(candidates, row).items()
+            if sum(size * sizes.get(term, 0) for term, size in others) >= _TOO_LARGE:
+                pair = f"vectors {query_id} and {vec_ids[row]}"
+                raise OverflowError(f"the inner product of {pair} could overflow 64 bits")
+
+
+def _norms(sparse: pa.Table) -> np.ndarray:
+    weights, lengths = from_lists(sparse["weights"])
+    return np.sqrt(np.bincount(owners_of(lengths), weights.astype(float) ** 2, sparse.num_rows))
+
+
+def _sizes(sparse: pa.Table, row: int) -> dict[int, int]:
+    return dict(zip(sparse["terms"][row].as_py(), map(abs, sparse["weights"][row].as_py())))
+
+
 def _accumulate(queries: _Postings, index: _Postings) -> np.ndarray:
     """The scores of all rows for each query, added up one posting list after the other."""
     scores = np.zeros((index.row_count, queries.row_count), np.int64)

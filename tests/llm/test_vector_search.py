@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from martwright.llm.neighbours import CollisionIndex, Hashing, nearest_neighbours
@@ -66,12 +67,23 @@ def test_top_inner_products_equal_brute_force_despite_ties(spark, k, block_rows)
 
 def test_top_inner_products_of_odd_and_empty_tables(odd_vectors):
     rows = quantize(odd_vectors)
+    with pytest.raises(PythonException, match="vectors 0 and 6 could overflow"):
+        top_inner_products(rows.where("vec_id = 0"), rows, 9).collect()
+    rows = rows.where("vec_id != 6")
     found = top_inner_products(rows.where("vec_id = 0"), rows, 9).drop("query_id")
     assert_rows(found, [(1, 4, 65536), (2, 5, 65536), (3, 1, 0), (4, 2, 0), (5, 3, -256)])
     assert_rows(top_inner_products(rows, quantize(odd_vectors.limit(0)), 9), [])
     assert_rows(top_inner_products(*[rows.where("vec_id = 0")] * 2, 9), [])
 
 
+def test_long_vectors_take_part_as_long_as_their_scores_fit(spark):
+    points = [[1.0, 1.0], [2.0**46], [0.0, -(2.0**40)], [0.0, 0.0, 1e308]]
+    rows = quantize(vectors(spark, enumerate(points)))
+    found = top_inner_products(rows.where("vec_id < 2"), rows, 3)
+    expected = [(0, 1, 1, 2**62), (0, 2, 3, 0), (0, 3, 2, -(2**56))]
+    assert_rows(found, [*expected, (1, 1, 0, 2**62), (1, 2, 2, 0), (1, 3, 3, 0)])
+
+
 def test_nearest_neighbours_of_odd_and_empty_tables(odd_vectors):
     first = odd_vectors.where("vec_id IN (0, 1, 7)")
     found = nearest_neighbours(first, odd_vectors, 9)
