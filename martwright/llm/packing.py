@@ -6,17 +6,18 @@ The method is that of Ding et al., "Fewer Truncations Improve Language Modeling"
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import as_binaries, owners_of, ranges
+from martwright.llm.arrays import as_binaries, offsets_of, owners_of, ranges
 from martwright.llm.corpus import texts_of
 from martwright.llm.encoding import SharedTokenizer
 from martwright.llm.tasks import MEGABYTE, map_chunks, share_library
-from martwright.sources.storage import materialize_counted
+from martwright.sources.storage import materialize, materialize_counted
 
 
 @dataclass(frozen=True)
@@ -50,12 +51,13 @@ def pack_documents(
     """Encode the documents, end each with ``end_id`` and pack them into ``capacity`` tokens.
 
     Only a document longer than that is cut; its first piece takes the remainder and the others are
-    full. The pieces are dealt by hash into pools of about ``pool_size``, each of which sees the
-    corpus's own mix of lengths and is packed in one task. Only lengths are shuffled.
+    full. All pieces are packed together, by a plan made from the number of pieces of each length.
+    Tasks look up about ``pool_size`` pieces each in that plan. Only lengths are shuffled.
 
     A null or empty text is its end id alone. A row without an id is left out, rows that share an id
     count once, other columns are ignored, and an empty table gives no pieces. Pieces of equal
-    length are placed in order of id, so the result does not depend on how the input is partitioned.
+    length are placed in order of pool, a hash of the id, and then of id, so the result does not
+    depend on how the input is partitioned.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -78,37 +80,76 @@ def pack_documents(
 
 
 def place_pieces(pieces: DataFrame, capacity: int, pools: int) -> DataFrame:
-    """``(doc_id, piece, sequence_id, offset)`` for pieces of ``length`` 1 to ``capacity``."""
+    """``(doc_id, piece, sequence_id, offset)`` for pieces of ``length`` 1 to ``capacity``.
 
-    def pack(pool: pa.Table) -> pa.Table:
+    The number of ``pools`` spreads the work and has no effect on the lengths in any sequence.
+    """
+    pool = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(pools))
+    pooled = pieces.select("doc_id", "piece", "length", pool.alias("pool")).groupBy("pool")
+    counts = materialize(pieces.groupBy(pool.alias("pool"), "length").count(), "lengths")
+    totals = sorted(counts.groupBy("length").sum("count").collect(), reverse=True)
+    plan, longer = _Plan(totals, capacity), np.zeros(capacity + 1, np.int64)
+    lengths, amounts = np.array(totals, np.int64).reshape(-1, 2).T
+    longer[lengths] = offsets_of(amounts)[:-1]
+
+    def place(pool: pa.Table, tallies: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        pool = pool.sort_by(order)
-        bins, offsets = np.array(list(best_fit(pool["length"].to_pylist(), capacity))).T
-        columns = [pool["doc_id"], pool["piece"], bins * pools + pool["pool"][0].as_py(), offsets]
+        pool, tallies = pool.sort_by(order), tallies.sort_by(order[:1])
+        length, count, so_far = (tallies[name].to_numpy() for name in ("length", "count", "so_far"))
+        bins, offsets = plan.places(ranges(longer[length] + so_far - count, count))
+        columns = [pool["doc_id"], pool["piece"], bins, offsets]
         return pa.table(columns, ["doc_id", "piece", "sequence_id", "offset"])
 
     share_library(pieces.sparkSession)
-    pool = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(pools))
-    pooled = pieces.select("doc_id", "piece", "length", pool.alias("pool")).groupBy("pool")
-    return pooled.applyInArrow(pack, "doc_id bigint, piece int, sequence_id bigint, offset bigint")
+    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("pool"))
+    paired = pooled.cogroup(counts.withColumn("so_far", so_far).groupBy("pool"))
+    return paired.applyInArrow(place, "doc_id bigint, piece int, sequence_id bigint, offset bigint")
 
 
 def best_fit(lengths: Iterable[int], capacity: int) -> Iterator[tuple[int, int]]:
     """The bin and offset of each length, put into the fullest bin that has room, or a new one."""
-    open_bins, opened = OpenBins(capacity), 0
-    for length in lengths:
-        if found := open_bins.take_tightest(length):
-            number, room = found
-        else:
-            number, room = opened, capacity
-            opened += 1
-        if room > length:
-            open_bins.add(number, room - length)
-        yield number, capacity - room
+    plan = _Plan([(length, len(list(equal))) for length, equal in groupby(lengths)], capacity)
+    return zip(*(column.tolist() for column in plan.places(np.arange(plan.starts[-1]))))
+
+
+class _Plan:
+    """Best fit for runs ``(length, count)`` of equal pieces, without going through the pieces.
+
+    The tightest bin stays the tightest until the length no longer fits, and bins with equal room
+    fill alike. One move therefore puts the same number of pieces into each of a range of bins.
+    """
+
+    def __init__(self, totals: Iterable[tuple[int, int]], capacity: int):
+        open_bins, opened, moves = OpenBins(capacity), 0, []
+        for length, count in totals:
+            while count:
+                found = open_bins.take_tightest(length)
+                bins, room = found or (range(opened, opened + count), capacity)
+                each = min(room // length, count)
+                filled = bins[: count // each]
+                if not found:
+                    opened += len(filled)
+                elif untouched := bins[len(filled) :]:
+                    open_bins.add(untouched, room)
+                if room > each * length:
+                    # Of bins with equal room, the one filled last is taken first.
+                    open_bins.add(filled[::-1], room - each * length)
+                placed = each * len(filled)
+                moves.append((placed, filled.start, filled.step, each, capacity - room, length))
+                count -= placed
+        self.moves = np.array(moves, np.int64).reshape(-1, 6)
+        self.starts = offsets_of(self.moves[:, 0])
+
+    def places(self, turns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bins and offsets of the pieces that have so many pieces before them."""
+        move = np.searchsorted(self.starts, turns, "right") - 1
+        _, first, step, each, offset, length = self.moves[move].T
+        further, within = np.divmod(turns - self.starts[move], each)
+        return first + further * step, offset + within * length
 
 
 class OpenBins:
-    """Bins by the room they have left, under a segment tree of the greatest room in each range.
+    """Ranges of bins by the room they have left, under a segment tree of the greatest room.
 
     The tree has a leaf per amount of room rather than per bin, so an operation takes time
     logarithmic in the capacity however many bins are open.
@@ -117,24 +158,24 @@ class OpenBins:
     def __init__(self, capacity: int):
         self.leaves = 1 << (capacity - 1).bit_length()
         self.greatest = [0] * (2 * self.leaves)
-        self.bins_by_room: list[list[int]] = [[] for _ in range(capacity)]
+        self.bins_by_room: list[list[range]] = [[] for _ in range(capacity)]
 
-    def add(self, number: int, room: int) -> None:
-        self.bins_by_room[room].append(number)
+    def add(self, bins: range, room: int) -> None:
+        self.bins_by_room[room].append(bins)
         self._set_leaf(room, room)
 
-    def take_tightest(self, length: int) -> tuple[int, int] | None:
-        """Remove the bin with the least room that still fits; return its number and room."""
+    def take_tightest(self, length: int) -> tuple[range, int] | None:
+        """Remove a range of bins with the least room that still fits; return it and the room."""
         if self.greatest[1] < length:
             return None
         node = 1
         while node < self.leaves:
             node = 2 * node if self.greatest[2 * node] >= length else 2 * node + 1
         room = node - self.leaves
-        number = self.bins_by_room[room].pop()
+        bins = self.bins_by_room[room].pop()
         if not self.bins_by_room[room]:
             self._set_leaf(room, 0)
-        return number, room
+        return bins, room
 
     def _set_leaf(self, room: int, value: int) -> None:
         node = self.leaves + room

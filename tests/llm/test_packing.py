@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from martwright.llm.packing import best_fit, pack_documents
+from martwright.llm.packing import best_fit, pack_documents, place_pieces
 from martwright.llm.queries import packed_pieces
 from tests.llm.support import ODD_TEXTS, documents, id_list, plain_ids, tokenizer_path
 
@@ -35,6 +35,25 @@ def test_pieces_are_placed_longest_first_into_the_tightest_sequence(spark):
     ]
 
 
+@pytest.mark.parametrize("capacity, pools", [(10, 7), (100, 40)])
+def test_the_tightest_sequence_is_sought_across_all_pools(spark, capacity, pools):
+    dice, used = random.Random(pools), {}
+    rows = [(doc_id, 0, dice.randint(1, dice.randint(1, capacity))) for doc_id in range(1500)]
+    pieces = spark.createDataFrame(rows, "doc_id bigint, piece int, length bigint")
+    placed = place_pieces(pieces, capacity, pools).collect()
+    assert sorted(row.doc_id for row in placed) == list(range(1500))
+    turns = [(rows[row.doc_id][2], row.offset, row.sequence_id) for row in placed]
+    scanned = []
+    for length, offset, number in sorted(turns, key=lambda turn: (-turn[0], turn[1])):
+        assert offset == sum(used.setdefault(number, []))
+        used[number].append(length)
+        if fitting := [held for held in scanned if sum(held) + length <= capacity]:
+            max(fitting, key=sum).append(length)
+        else:
+            scanned.append([length])
+    assert sorted(used.values()) == sorted(scanned)
+
+
 def test_odd_documents_can_be_read_back_from_the_sequences_of_many_pools(odd_docs):
     path = tokenizer_path("byte_bpe_50k")
     packing = pack_documents(odd_docs, path, end_id=0, capacity=64, pool_size=300)
