@@ -1,9 +1,9 @@
 """Grouping near-duplicate documents by the exact Jaccard similarity of their word shingles.
 
-1. Documents with equal sets collapse into one, and shingles that only one document holds are
-   counted and set aside. A document with too many of those has no partner, which ends the work on
-   most of a corpus.
-2. The others get prefix signatures. Only two that share a signature can be similar.
+1. Documents with equal sets collapse into one. A set with too many shingles of its own has no
+   partner. For most of a corpus its least hashes prove that, and the rest is never shuffled. Among
+   the other sets, the shingles that only one holds are counted and set aside.
+2. Those left get prefix signatures. Only two that share a signature can be similar.
 3. Each is compared with a few pivots of its signatures, which joins a family of near copies with
    work in proportion to its size.
 4. Every pair that still shares a signature across two groups is compared, unless their sketches
@@ -92,7 +92,7 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
         raise ValueError("width must be at least 1 and threshold between 0.5 and 1")
     exact = Fraction(threshold).limit_denominator(10_000)
     with _removing_shuffle_files(docs.sparkSession):
-        census = Census.take(texts_of(docs), width)
+        census = Census.take(texts_of(docs), width, exact)
         originals = census.documents.where("size > 0").groupBy("fingerprint", "size")
         originals = materialize(originals.agg(F.min("doc_id").alias("original_id")), "originals")
         sets = materialize(_sets_that_may_link(census, originals, exact), "sets")
@@ -111,7 +111,8 @@ def _sets_that_may_link(census: Census, originals: DataFrame, threshold: Fractio
     """``(doc_id, size, tokens)`` for the originals that share enough of their shingles at all."""
     above, below = threshold.as_integer_ratio()
     least = f"(size * {above} + {below - 1}) div {below} AS least"
-    return census.shared_sets(originals.selectExpr("original_id AS doc_id", "size", least))
+    wanted = originals.selectExpr("original_id AS doc_id", "size", least)
+    return census.shared_sets(census.screen(wanted))
 
 
 def _entries(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, int]:
@@ -203,14 +204,17 @@ def _pairs_across(parties: DataFrame) -> float:
 
 
 def _remaining_pairs(entries: DataFrame, parties: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every pair across groups that the signatures allow. An entry meets groups, then members."""
-    rivals = parties.where("targets > 0").select("signature", "other")
+    """Every pair across groups that the signatures allow. An entry meets groups, then members.
+
+    Entries repeat their sketches, so small files of them may still be far too large to broadcast.
+    """
+    rivals = parties.where("targets > 0").select("signature", "other").hint("merge")
     is_larger = F.col("size") >= F.col("other.size")
     is_candidate = is_larger & _may_link(threshold) & _sketches_allow(threshold)
     probes = entries.join(rivals, "signature").where(is_candidate)
     probes = probes.withColumn("rival", F.col("other.group")).drop("other")
     other = F.struct("doc_id", "size", "reach", "group", "sketch")
-    targets = entries.where("indexed").select("signature", "group", other)
+    targets = entries.where("indexed").select("signature", "group", other).hint("merge")
     met = probes.join(targets.toDF("signature", "rival", "other"), ["signature", "rival"])
     return met.where(is_candidate).select(*_pair_columns())
 

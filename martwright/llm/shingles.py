@@ -5,7 +5,9 @@ number of documents that hold it, so sorting tokens puts the rarest shingles fir
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -16,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import (
+    as_binaries,
     as_lists,
+    from_binaries,
     from_lists,
     offsets_of,
     owners_of,
@@ -24,6 +28,7 @@ from martwright.llm.arrays import (
     runs,
     scramble,
     slices,
+    spans,
 )
 from martwright.llm.tasks import MEGABYTE, map_chunks
 from martwright.llm.words import Words
@@ -43,6 +48,9 @@ _PARCELS = "bucket bigint, tokens array<bigint>, holders array<bigint>"
 _HOT_DOCUMENTS = 1000
 _MAX_HOT = 2**22
 _RECURRING = 3
+# A prefix has a margin of one in so many of its set's shingles, rounded up. A wider margin costs
+# more postings and rules out more of the sets that merely quote a passage.
+_MARGIN = 16
 
 
 def level_of(documents: np.ndarray | int) -> np.ndarray:
@@ -81,61 +89,91 @@ class Census:
 
     ``documents`` is ``(doc_id, size, fingerprint)``, where equal sets have one fingerprint. ``hot``
     maps the hashes of the hot shingles, of which there are at most ``_MAX_HOT``, to their tokens.
+    ``prefixes`` is ``(doc_id, prefix)``: each set's least hashes, as many as a set that is
+    ``threshold`` similar may lack and a margin more.
     """
 
     texts: DataFrame
     width: int
     documents: DataFrame
-    postings: int
+    prefixes: DataFrame
     hot: Broadcast
 
     @classmethod
-    def take(cls, texts: DataFrame, width: int) -> "Census":
+    def take(cls, texts: DataFrame, width: int, threshold: Fraction) -> "Census":
+        above, below = threshold.as_integer_ratio()
+
         def profile(chunk: pa.RecordBatch) -> pa.RecordBatch:
             hashes, sizes = shingle_sets(chunk["text"], width)
-            sets = (hashes[own] for own in slices(offsets_of(sizes)))
-            fields = [chunk["doc_id"], sizes, pa.array(map(xxhash.xxh3_128_digest, sets))]
-            documents = pa.StructArray.from_arrays(fields, ["doc_id", "size", "fingerprint"])
+            bounds = offsets_of(sizes)
+            fingerprints = pa.array(xxhash.xxh3_128_digest(hashes[own]) for own in slices(bounds))
+            lengths = sizes * (below - above) // below + (sizes + _MARGIN - 1) // _MARGIN
+            prefixes = as_binaries(hashes[ranges(bounds[:-1], lengths)], lengths)
             hashes.sort()
             recurs = hashes[_RECURRING - 1 :] == hashes[: 1 - _RECURRING]
             values, surplus = np.unique(hashes[_RECURRING - 1 :][recurs], return_counts=True)
             fields = [values, surplus + _RECURRING - 1]
             recurring = pa.StructArray.from_arrays(fields, ["hash", "holders"])
-            lists = [as_lists(rows, np.array([len(rows)])) for rows in (documents, recurring)]
-            return pa.record_batch(lists, ["documents", "recurring"])
+            in_first_row = as_lists(recurring, np.pad([len(values)], (0, len(chunk) - 1)))
+            columns = [chunk["doc_id"], sizes, fingerprints, prefixes, in_first_row]
+            names = ["doc_id", "size", "fingerprint", "prefix", "recurring"]
+            return pa.record_batch(columns, names)
 
-        schema = """documents array<struct<doc_id: bigint, size: bigint, fingerprint: binary>>,
+        schema = """doc_id bigint, size bigint, fingerprint binary, prefix binary,
             recurring array<struct<hash: bigint, holders: bigint>>"""
-        by_chunk = materialize(map_chunks(texts, profile, schema, _CHUNK_BYTES), "census")
-        documents = by_chunk.select(F.inline("documents"))
+        found = materialize(map_chunks(texts, profile, schema, _CHUNK_BYTES), "census")
+        documents = found.select("doc_id", "size", "fingerprint")
         postings = documents.agg(F.sum("size")).first()[0] or 0
-        recurring = by_chunk.select(F.inline("recurring")).groupBy("hash").sum("holders")
+        recurring = found.select(F.inline("recurring")).groupBy("hash").sum("holders")
         least = max(_HOT_DOCUMENTS, postings // _MAX_HOT + 1)
         hot = recurring.toDF("hash", "holders").where(F.col("holders") >= least).toArrow()
         hashes, holders = (column.to_numpy() for column in hot.columns)
         tokens = pd.Series(level_of(holders) << HASH_BITS | hashes, hashes)
         shared = texts.sparkSession.sparkContext.broadcast(tokens)
-        return cls(texts, width, documents, postings, shared)
+        return cls(texts, width, documents, found.select("doc_id", "prefix"), shared)
+
+    def screen(self, wanted: DataFrame) -> DataFrame:
+        """Those of the ``wanted``, ``(doc_id, size, least)``, whose prefixes allow them a partner.
+
+        Two similar sets have at least the ``least`` of either in common. Their first common hashes,
+        as many as the smaller margin, thus lie in both prefixes, and no such set is ever dropped.
+        """
+        margin = f"(least + {_MARGIN - 1}) div {_MARGIN}"
+        buckets, hot = _bucket_count(wanted, f"size - least + {margin}"), self.hot
+
+        def by_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows in spans(from_binaries(batch["prefix"])[1], _CHUNK_BYTES):
+                    data, sizes = from_binaries(batch["prefix"][rows])
+                    holders = np.repeat(batch["doc_id"][rows].to_numpy(), sizes // 8)
+                    yield _deal(data.view(np.int64).copy(), holders, hot.value, buckets)
+
+        def count_shared(parcels: pa.Table) -> pa.Table:
+            _, holders = _count_and_keep_shared(*_postings(parcels))
+            starts, counts = runs(holders)
+            return pa.table({"doc_id": holders[starts], "shared": counts})
+
+        unwanted = self.documents.select("doc_id").join(wanted, "doc_id", "left_anti")
+        prefixes = self.prefixes.join(materialize(unwanted, "copies"), "doc_id", "left_anti")
+        dealt = prefixes.mapInArrow(by_shingle, _PARCELS).groupBy("bucket")
+        counted = dealt.applyInArrow(count_shared, "doc_id bigint, shared bigint")
+        totals = counted.groupBy("doc_id").agg(F.sum("shared").alias("shared"))
+        passed = wanted.join(totals, "doc_id").where(f"shared >= {margin}")
+        return materialize(passed.drop("shared"), "screened")
 
     def shared_sets(self, wanted: DataFrame) -> DataFrame:
         """``(doc_id, size, tokens, sketch)``: in order, a document's shingles that others hold too.
 
-        Only the ``wanted`` documents, ``(doc_id, size, least)``, that share at least ``least`` are
-        returned. Postings go to buckets by shingle, where they are counted over the whole corpus,
-        and the shared ones go on to buckets by document. They travel as arrays, one per sender and
-        bucket. Those of a hot shingle need no counting and are spread by document from the start.
+        Only the ``wanted`` documents, ``(doc_id, size, least)``, take part, and only those that
+        share at least ``least`` are returned. Postings go to buckets by shingle, where they are
+        counted, and the shared ones go on to buckets by document. They travel as arrays, one per
+        sender and bucket.
         """
-        width, hot = self.width, self.hot
-        buckets = max(1, math.ceil(self.postings / _BUCKET_POSTINGS))
+        width, hot, buckets = self.width, self.hot, _bucket_count(wanted, "size")
 
         def by_shingle(chunk: pa.RecordBatch) -> pa.RecordBatch:
-            tokens, sizes = shingle_sets(chunk["text"], width)
-            holders, bucket = np.repeat(chunk["doc_id"].to_numpy(), sizes), tokens % buckets
-            places = hot.value.index.get_indexer(tokens)
-            is_hot = np.flatnonzero(places >= 0)
-            bucket[is_hot] = _bucket_of(holders[is_hot], buckets)
-            tokens[is_hot] = hot.value.to_numpy()[places[is_hot]]
-            return _parcels(bucket, tokens, holders)
+            hashes, sizes = shingle_sets(chunk["text"], width)
+            return _deal(hashes, np.repeat(chunk["doc_id"].to_numpy(), sizes), hot.value, buckets)
 
         def by_document(parcels: pa.Table) -> pa.Table:
             tokens, holders = _count_and_keep_shared(*_postings(parcels))
@@ -145,7 +183,8 @@ class Census:
         def bucket_of(doc_ids: pa.Array) -> pa.Array:
             return pa.array(_bucket_of(doc_ids.to_numpy(), buckets))
 
-        dealt = map_chunks(self.texts, by_shingle, _PARCELS, _CHUNK_BYTES).groupBy("bucket")
+        texts = self.texts.join(wanted.select("doc_id"), "doc_id", "left_semi")
+        dealt = map_chunks(texts, by_shingle, _PARCELS, _CHUNK_BYTES).groupBy("bucket")
         shared = dealt.applyInArrow(by_document, _PARCELS).groupBy("bucket")
         both = shared.cogroup(wanted.withColumn("bucket", bucket_of("doc_id")).groupBy("bucket"))
         schema = """doc_id bigint, size bigint, tokens array<bigint>,
@@ -153,6 +192,20 @@ class Census:
         return both.applyInArrow(_gather_sets, schema)
 
 
+def _bucket_count(documents: DataFrame, postings: str) -> int:
+    total = documents.agg(F.sum(F.expr(postings))).first()[0] or 0
+    return max(1, math.ceil(total / _BUCKET_POSTINGS))
+
+
+def _deal(tokens: np.ndarray, holders: np.ndarray, hot: pd.Series, buckets: int) -> pa.RecordBatch:
+    """Parcels by shingle. Hot shingles need no counting, so they are spread by document."""
+    bucket, places = tokens % buckets, hot.index.get_indexer(tokens)
+    is_hot = np.flatnonzero(places >= 0)
+    bucket[is_hot] = _bucket_of(holders[is_hot], buckets)
+    tokens[is_hot] = hot.to_numpy()[places[is_hot]]
+    return _parcels(bucket, tokens, holders)
+
+
 def _bucket_of(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
     return (scramble(doc_ids.view(np.uint64)) % buckets).view(np.int64)
 

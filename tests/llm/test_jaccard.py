@@ -8,7 +8,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from martwright.llm import jaccard
+from martwright.llm import jaccard, shingles
 from martwright.llm.jaccard import find_near_duplicates
 from martwright.llm.shingles import HASH_BITS
 from martwright.llm.signatures import sign
@@ -126,6 +126,33 @@ def test_large_families_are_joined_or_told_apart_without_pairing_their_members(s
     assert sum(compared) <= 3 * 1500
 
 
+def test_only_texts_with_a_possible_partner_are_shingled_again(spark, monkeypatch):
+    dice, map_chunks, read = random.Random(0), shingles.map_chunks, []
+
+    def note_and_map(texts, *others):
+        read.append(by_id(texts).keys())
+        return map_chunks(texts, *others)
+
+    monkeypatch.setattr(shingles, "map_chunks", note_and_map)
+    texts = [" ".join(f"w{dice.getrandbits(32)}" for _ in range(80)) for _ in range(50)] * 3
+    found = find_near_duplicates(documents(spark, enumerate([*texts, f"{texts[7]} end"])))
+    assert read == [set(range(151)), {7, 150}]
+    assert by_id(found.sets).keys() == {7, 150}
+    expected = [(doc_id, doc_id % 50) for doc_id in range(150)] + [(150, 7)]
+    assert_rows(found.members.select("doc_id", "component_id"), expected)
+
+
+def test_a_pair_on_the_threshold_that_differs_in_its_least_hashes_is_linked(spark):
+    texts = []
+    for size in (5, 15, 20, 80, 85, 400):
+        words = [f"w{size}-{number}" for number in range(size)]
+        hashes, _ = shingles.shingle_sets(pa.array(words), 1)
+        ordered = [words[place] for place in hashes.argsort()]
+        texts += [" ".join(ordered), " ".join(ordered[size // 5 :])]
+    members = find_near_duplicates(documents(spark, enumerate(texts)), width=1).members
+    assert_rows(members.select("doc_id", "component_id"), [(n, n - n % 2) for n in range(12)])
+
+
 def test_odd_and_empty_tables(odd_docs, no_docs):
     found, expected = find_near_duplicates(odd_docs), groups_by_brute_force(ODD_TEXTS, 5, 0.8)
     assert_rows(found.members.drop("original_id"), expected)
