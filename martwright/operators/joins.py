@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.sizes import estimated_bytes, is_small, shuffle_partitions
+from martwright.sizes import estimated_bytes, fits_broadcast, is_small, shuffle_partitions
 
 SHARD = "_shard"
 
@@ -96,6 +96,7 @@ def balanced_join(
 
     A join with a side small enough to broadcast needs no help. Otherwise the hot keys are salted.
     They are sought in ``profile`` if given: a cheaper DataFrame with similarly distributed keys.
+    A side that is small in its files but has too many rows to broadcast is sorted and merged.
     Text keys must have Spark's default, exact collation.
 
     The result has the columns of ``rows``, in order, then the other columns of ``lookup``.
@@ -103,7 +104,12 @@ def balanced_join(
     if how not in _SPREADABLE_JOINS:
         raise ValueError(f"how must be one of {_SPREADABLE_JOINS}, not {how!r}")
     keys = _as_list(on)
-    both_large = not (is_small(lookup) or is_small(rows))
+    # Of an outer or semi join, Spark can broadcast only the lookup.
+    smaller = min(lookup, rows, key=estimated_bytes) if how == "inner" else lookup
+    is_broadcast = fits_broadcast(smaller)
+    if is_small(smaller) and not is_broadcast:
+        lookup = lookup.hint("merge")
+    both_large = not (is_broadcast or is_small(rows))
     hot = both_large and HotKeys.find(rows if profile is None else profile, keys)
     joined = hot.join(rows, lookup, how) if hot else rows.join(lookup, keys, how)
     own = rows.columns
@@ -137,7 +143,7 @@ def narrowed_to(lookup: DataFrame, keys: DataFrame) -> DataFrame:
     Spark cannot broadcast the kept side of an outer join, however small, and would shuffle a large
     lookup whole. Broadcasting just the keys first leaves only their matches to be shuffled.
     """
-    if is_small(keys) and not is_small(lookup):
+    if is_small(keys) and not fits_broadcast(lookup):
         return lookup.join(keys.distinct(), keys.columns, "left_semi")
     return lookup
 

@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 _BYTE_SIZE = re.compile(r"(-?[0-9]+)([kmgtp]?)b?")
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
+# An estimate is trusted if it fits so many times into the broadcast threshold.
+_SURELY_SMALL = 16
+# However well it compresses, a row in memory takes at least the bytes of one id.
+_ROW_BYTES = 8
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that ``rows.explain("cost")`` shows. It runs no job, and ignores filters."""
@@ -15,12 +20,28 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows' estimated size is within the session's broadcast threshold."""
-    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    amount, unit = _BYTE_SIZE.fullmatch(threshold.strip().lower()).groups()
-    return estimated_bytes(rows) <= int(amount) * 1024 ** _BYTE_UNITS.index(unit)
+    return estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are small by their estimated size and by their number as well.
+
+    The estimate is a share of the compressed files, by which millions of ids pass for small though
+    their hash table takes hundreds of megabytes. Rows near the threshold are therefore counted.
+    """
+    size, threshold = estimated_bytes(rows), _broadcast_threshold(rows.sparkSession)
+    if size > threshold:
+        return False
+    return size * _SURELY_SMALL <= threshold or rows.count() * _ROW_BYTES <= threshold
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before adaptive execution merges the small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = _BYTE_SIZE.fullmatch(threshold.strip().lower()).groups()
+    return int(amount) * 1024 ** _BYTE_UNITS.index(unit)

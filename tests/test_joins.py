@@ -10,7 +10,7 @@ from martwright.operators.joins import (
     narrowed_to,
 )
 from martwright.sizes import is_small
-from martwright.sources.storage import measured
+from martwright.sources.storage import materialize, measured
 from tests.support.compare import assert_rows
 from tests.support.plans import largest_task_share, physical_plan
 from tests.support.sessions import NO_COALESCING, broadcasting_up_to, configured
@@ -113,3 +113,15 @@ def test_the_broadcast_threshold_may_have_any_unit(spark, threshold, small):
 def test_joins_that_keep_the_lookup_side_are_refused(lookup):
     with pytest.raises(ValueError, match="how must be"):
         balanced_join(lookup, lookup, "key", "full")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_many_ids_in_a_small_file_are_not_broadcast(spark, how):
+    ids = materialize(spark.range(40_000, numPartitions=1).toDF("key"), "ids")
+    rows = spark.range(39_000, 139_000).toDF("key")
+    with configured(spark, broadcasting_up_to("250k")):
+        assert is_small(ids)
+        joined = balanced_join(rows, ids, "key", how)
+        assert "Broadcast" not in physical_plan(joined)
+        assert joined.count() == rows.join(ids, "key", how).count()
+        assert "Broadcast" in physical_plan(balanced_join(rows, ids.where("key < 9"), "key", how))
