@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import balanced_join, narrowed_to
 from martwright.operators.ranking import luckiest, random_draws
 from martwright.operators.unions import union_all
-from martwright.sizes import is_small
+from martwright.sizes import fits_broadcast
 from martwright.sources.storage import materialize, materialize_counted, measured
 from martwright.sources.warehouse import Layer
 
@@ -128,7 +128,7 @@ class PropertyGraph:
         draws as checking every edge, which is done only if too few of those edges are sound.
         """
         ids = self.nodes.select("element_id")
-        if not is_small(ids):
+        if not fits_broadcast(ids):
             lucky = luckiest(self.edges, "element_id", n * _SHORTLISTED_PER_DRAW, seed)
             lucky = materialize(lucky, "lucky-edges")
             ends = lucky.select(F.explode(F.array("src_id", "dst_id")).alias("element_id"))

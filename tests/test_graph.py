@@ -273,3 +273,22 @@ def test_the_random_sample_draws_real_elements_anew(spark, awkward_dir, empty_di
     assert drawn.exceptAll(graph.nodes.union(graph.edges).select(drawn.columns)).isEmpty()
     assert sample.collect() != queries.graph_random_sample(spark, awkward_dir).collect()
     assert queries.graph_random_sample(spark, empty_dir).isEmpty()
+
+
+@pytest.fixture
+def compact_export(spark, tmp_path):
+    """A folder with a chain of nodes whose ids pass for small, but are too many to broadcast."""
+    nodes = spark.range(40_000).selectExpr("id AS element_id", "'node' AS kind")
+    ends = "id AS src_id", "id + 1 AS dst_id"
+    edges = spark.range(100).selectExpr("-1 - id AS element_id", "'edge' AS kind", *ends)
+    export = nodes.unionByName(edges, allowMissingColumns=True)
+    export.coalesce(1).write.parquet(str(tmp_path / "lodging_graph.parquet"))
+    with configured(spark, broadcasting_up_to("64k")):
+        yield str(tmp_path)
+
+
+def test_random_edges_look_up_only_their_ends_among_many_compact_ids(spark, compact_export):
+    graph = read_export(spark, compact_export)
+    drawn = graph.random_edges(10, seed=1)
+    assert "Join" not in physical_plan(drawn)
+    assert_rows(drawn, random_draws(graph.edges, "element_id", 10, seed=1).collect())
