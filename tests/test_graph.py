@@ -1,6 +1,7 @@
 """Graph operators against brute force, on tangles, long chains and hubs."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import pairwise, product
 
@@ -292,3 +293,15 @@ def test_random_edges_look_up_only_their_ends_among_many_compact_ids(spark, comp
     drawn = graph.random_edges(10, seed=1)
     assert "Join" not in physical_plan(drawn)
     assert_rows(drawn, random_draws(graph.edges, "element_id", 10, seed=1).collect())
+
+
+def loading_joins(spark, query, folder: str) -> list[str]:
+    """The kinds of join that check the ends of the edges in a query's first write with any."""
+    with recording_writes():
+        _, written = run_recorded(lambda: query(spark, folder))
+    joins = (re.findall(r"(\w+Join) .*LeftSemi", physical_plan(rows)) for rows in written)
+    return next(filter(None, joins))
+
+
+def test_a_reload_does_not_broadcast_many_compact_ids(spark, compact_export):
+    assert loading_joins(spark, queries.graph_reload, compact_export) == ["SortMergeJoin"] * 2
