@@ -6,13 +6,15 @@ The bounds are those of Ding and Suel, "Faster Top-k Document Retrieval Using Bl
 
 import numpy as np
 
-from martwright.llm.arrays import narrow, offsets_of, owners_of, ranges
+from martwright.llm.arrays import narrow, offsets_of, owners_of, ranges, runs
 
 # Scores are rounded to so many decimals, so that the order of a sum never breaks a tie.
 _DECIMALS = 12
 # A long list is read after all if its term has this share of the query's greatest weight, because
 # its bound would rule out few rows. This changes the speed only.
 _HEAVY = 0.25
+# Sorting so many postings at a time keeps the temporary arrays small.
+_STEP_POSTINGS = 2**18
 
 
 class BlockMaxIndex:
@@ -34,8 +36,19 @@ class BlockMaxIndex:
         self.block_rows, self.blocks = block_rows, int(rows.max(initial=0)) // block_rows + 1
         lengths = np.bincount(terms, minlength=term_count)
         self._index_by_row(rows, terms, weights, lengths > max(short_list, self.blocks))
-        order = narrow(np.argsort(terms))
-        self.rows, self.weights, self.starts = rows[order], weights[order], offsets_of(lengths)
+        self.starts = offsets_of(lengths)
+        self._index_by_term(rows, terms, weights)
+
+    def _index_by_term(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> None:
+        self.rows, self.weights = np.empty_like(rows), np.empty_like(weights)
+        free = self.starts.copy()
+        for first in range(0, len(terms), _STEP_POSTINGS):
+            order = first + np.argsort(terms[first : first + _STEP_POSTINGS])
+            starts, counts = runs(terms[order])
+            lists = terms[order[starts]]
+            places = ranges(free[lists], counts)
+            self.rows[places], self.weights[places] = rows[order], weights[order]
+            free[lists] += counts
 
     def _index_by_row(
         self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, common: np.ndarray

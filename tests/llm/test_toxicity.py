@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.llm import block_max
 from martwright.llm.block_max import BlockMaxIndex
 from martwright.llm.queries import toxicity_scores
 from martwright.llm.toxicity import ToxicityModel, Voting
@@ -70,6 +71,25 @@ def test_the_evidence_holds_the_exact_cosines(spark):
         assert [tuple(voter) for voter in scored[doc_id].evidence] == expected
 
 
+def test_an_index_built_in_steps_holds_every_posting(monkeypatch):
+    monkeypatch.setattr(block_max, "_STEP_POSTINGS", 7)
+    matrix = np.random.default_rng(0).integers(0, 3, (40, 9)) / 2
+    rows, terms = np.nonzero(matrix)
+    index = BlockMaxIndex(rows, terms, matrix[rows, terms], 9)
+    for term, weights in enumerate(matrix.T):
+        found, scores, _ = index.search(np.array([term]), np.ones(1), 40)
+        assert dict(zip(found, scores)) == {row: weights[row] for row in np.flatnonzero(weights)}
+
+
+def test_only_the_workers_build_indexes(spark, monkeypatch):
+    # The insult is made up for the test.
+    docs = documents(spark, [(n, f"{'grok' if n % 2 else 'nice'} day{n}") for n in range(40)])
+    # Workers import the library afresh, so this holds for the calling process alone.
+    monkeypatch.setattr(BlockMaxIndex, "__init__", lambda *_: pytest.fail("built outside a task"))
+    model = ToxicityModel.fit(docs, labels(spark, "toxic", [(n, n % 2) for n in range(40)]))
+    assert by_id(model.keep(docs, 0.7)).keys() == set(range(0, 40, 2))
+
+
 def test_an_insult_counts_although_its_examples_all_hold_two_stronger_ones(spark):
     # The insults are made up for the test.
     dice, insults = random.Random(0), ["grok zib"] * 10 + ["grok zib vop"] * 20 + [""] * 170
