@@ -305,3 +305,8 @@ def loading_joins(spark, query, folder: str) -> list[str]:
 
 def test_a_reload_does_not_broadcast_many_compact_ids(spark, compact_export):
     assert loading_joins(spark, queries.graph_reload, compact_export) == ["SortMergeJoin"] * 2
+
+
+def test_deleting_nodes_does_not_broadcast_many_compact_ids(spark, compact_export):
+    joins = loading_joins(spark, queries.graph_detach_delete, compact_export)
+    assert joins == ["SortMergeJoin"] * 2
