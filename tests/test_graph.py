@@ -310,3 +310,8 @@ def test_a_reload_does_not_broadcast_many_compact_ids(spark, compact_export):
 def test_deleting_nodes_does_not_broadcast_many_compact_ids(spark, compact_export):
     joins = loading_joins(spark, queries.graph_detach_delete, compact_export)
     assert joins == ["SortMergeJoin"] * 2
+
+
+def test_stored_questions_do_not_broadcast_many_compact_ids(spark, compact_export):
+    joins = loading_joins(spark, queries.graph_stored_questions, compact_export)
+    assert joins == ["SortMergeJoin"] * 2
