@@ -75,9 +75,12 @@ class HotKeys:
         """Copy the rows of each hot key to all its shards. Other rows go to shard 0."""
         return lookup.withColumn(SHARD, F.explode(F.sequence(F.lit(0), self._shards() - 1)))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, how: str, tasks: int | None = None
+    ) -> DataFrame:
         """Join the spread rows to the copied lookup."""
-        return self.spread(rows).join(self.copy(lookup), self.join_columns, how).drop(SHARD)
+        sides = self.spread(rows), self.copy(lookup)
+        return _join_in_tasks(*sides, self.join_columns, how, tasks).drop(SHARD)
 
     def _shards(self) -> Column:
         key_hash = _key_hash(self.key_schema)
@@ -91,6 +94,7 @@ def balanced_join(
     on: str | Sequence[str],
     how: str = "inner",
     profile: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The rows of ``rows.join(lookup, on, how)``, with no hot key of ``rows`` sent to one task.
 
@@ -99,6 +103,8 @@ def balanced_join(
     A side that is small in its files but has too many rows to broadcast is sorted and merged.
     Text keys must have Spark's default, exact collation.
 
+    A join that shuffles runs in so many ``tasks`` if given, and so does a grouping by its keys.
+
     The result has the columns of ``rows``, in order, then the other columns of ``lookup``.
     """
     if how not in _SPREADABLE_JOINS:
@@ -111,7 +117,10 @@ def balanced_join(
         lookup = lookup.hint("merge")
     both_large = not (is_broadcast or is_small(rows))
     hot = both_large and HotKeys.find(rows if profile is None else profile, keys)
-    joined = hot.join(rows, lookup, how) if hot else rows.join(lookup, keys, how)
+    if hot:
+        joined = hot.join(rows, lookup, how, tasks)
+    else:
+        joined = _join_in_tasks(rows, lookup, keys, how, None if is_broadcast else tasks)
     own = rows.columns
     return joined.select(*own, *(name for name in joined.columns if name not in own))
 
@@ -148,6 +157,14 @@ def narrowed_to(lookup: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup
 
 
+def _join_in_tasks(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, tasks: int | None
+) -> DataFrame:
+    if tasks:
+        rows, lookup = (side.repartition(tasks, *keys) for side in (rows, lookup))
+    return rows.join(lookup, keys, how)
+
+
 def _hot_shares(keys: DataFrame, partitions: int) -> dict[int, float]:
     """The share of a sample that each hot key holds, by the key's hash."""
     wanted = partitions * _SAMPLE_BYTES_PER_PARTITION / (estimated_bytes(keys) + 1)

@@ -13,6 +13,7 @@ from martwright.operators.unions import union_all, union_labelled
 from martwright.plans.movies.catalog_reports import CAST_CATEGORIES
 from martwright.plans.movies.mart import listed_titles
 from martwright.plans.movies.staging import staged
+from martwright.sizes import tasks_for
 from martwright.sources.storage import materialize, measured
 from martwright.sources.tables import Tables, summary_table
 
@@ -51,8 +52,10 @@ def title_factors(staging: Tables) -> DataFrame:
     titles = materialize(titles, "fitted-titles")
 
     def distinct_values(rows: DataFrame, name: str) -> DataFrame:
-        own = balanced_join(rows.toDF("tconst", "value"), titles.select("tconst"), "tconst")
-        return own.groupBy("tconst").agg(F.count_distinct("value").alias(name))
+        """Stored, so that no task holds the sorts and hash tables of several counts at once."""
+        rows = rows.toDF("tconst", "value")
+        own = balanced_join(rows, titles.select("tconst"), "tconst", tasks=tasks_for(rows))
+        return materialize(own.groupBy("tconst").agg(F.count_distinct("value").alias(name)), name)
 
     aliases = staging["title_akas"].where(F.col("region_code") != MISSING)
     regions = distinct_values(aliases.select("title_id", "region_code"), "regions")

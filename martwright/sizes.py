@@ -1,5 +1,6 @@
 """The size checks behind every choice between broadcasting rows and shuffling them."""
 
+import math
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 _SURELY_SMALL = 16
 # However well it compresses, a row in memory takes at least the bytes of one id.
 _ROW_BYTES = 8
+# So many narrow rows take some tens of megabytes in a sort or a hash table.
+_ROWS_PER_TASK = 500_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -41,6 +44,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Count narrow rows, and return how many tasks keep each one's share of them bounded.
+
+    Adaptive execution goes by compressed bytes, and so gives a task millions of such rows.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / _ROWS_PER_TASK))
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     amount, unit = _BYTE_SIZE.fullmatch(threshold.strip().lower()).groups()

@@ -2,6 +2,7 @@
 
 import pytest
 
+from martwright import sizes
 from martwright.operators.joins import (
     SHARD,
     HotKeys,
@@ -125,3 +126,13 @@ def test_many_ids_in_a_small_file_are_not_broadcast(spark, how):
         assert "Broadcast" not in physical_plan(joined)
         assert joined.count() == rows.join(ids, "key", how).count()
         assert "Broadcast" in physical_plan(balanced_join(rows, ids.where("key < 9"), "key", how))
+
+
+@pytest.mark.usefixtures("without_broadcast")
+@pytest.mark.parametrize("key", ["7", "id % 400"])
+def test_a_join_keeps_the_tasks_that_its_number_of_rows_calls_for(spark, lookup, monkeypatch, key):
+    monkeypatch.setattr(sizes, "_ROWS_PER_TASK", 30)
+    rows = skewed(spark, key)
+    joined = balanced_join(rows, lookup, "key", tasks=sizes.tasks_for(rows))
+    assert joined.rdd.getNumPartitions() >= 100
+    assert_rows(joined, rows.join(lookup, "key").select(joined.columns).collect())
