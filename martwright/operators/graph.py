@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import balanced_join, narrowed_to
 from martwright.operators.ranking import luckiest, random_draws
 from martwright.operators.unions import union_all
-from martwright.sizes import fits_broadcast
+from martwright.sizes import fits_broadcast, tasks_for
 from martwright.sources.storage import materialize, materialize_counted, measured
 from martwright.sources.warehouse import Layer
 
@@ -197,9 +197,10 @@ def graph_from_tables(
 
     def edges_of(table: EdgeTable) -> DataFrame:
         rows = links = table.rows.select(table.source_column, table.target_column)
+        tasks = tasks_for(links)
         for end, column in zip((table.source, table.target), links.columns):
             keys = end.rows.select(F.col(end.key).alias(column))
-            rows = balanced_join(rows, keys, column, "left_semi", profile=links)
+            rows = balanced_join(rows, keys, column, "left_semi", profile=links, tasks=tasks)
         return rows.distinct().select(
             table.source.node_id(table.source_column).alias("src_id"),
             table.target.node_id(table.target_column).alias("dst_id"),

@@ -315,3 +315,13 @@ def test_deleting_nodes_does_not_broadcast_many_compact_ids(spark, compact_expor
 def test_stored_questions_do_not_broadcast_many_compact_ids(spark, compact_export):
     joins = loading_joins(spark, queries.graph_stored_questions, compact_export)
     assert joins == ["SortMergeJoin"] * 2
+
+
+@pytest.mark.usefixtures("without_broadcast")
+def test_links_become_distinct_edges_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("martwright.sizes._ROWS_PER_TASK", 10)
+    people = NodeTable("Person", spark.range(300), "id", {})
+    links = spark.range(600).selectExpr("id % 300 AS one", "(id + 1) % 300 AS other")
+    graph = graph_from_tables([people], [EdgeTable("KNOWS", links, people, "one", people, "other")])
+    assert graph.edges.rdd.getNumPartitions() >= 60
+    assert graph.edges.count() == 300
