@@ -5,6 +5,8 @@ by category id and app id. An array inside the category would have to fit in one
 
 The collections hold all that a refresh needs: each document has the ``record_no`` of its line, and
 ``category_links`` keeps every link, also those whose category or app has yet to arrive.
+
+Documents repeat their field names and their app, so those of a large store are written gzipped.
 """
 
 from pyspark.sql import DataFrame
@@ -17,7 +19,7 @@ from martwright.operators.nesting import embed, subcollection
 from martwright.operators.ranking import latest_per_key
 from martwright.operators.unions import union_all, union_labelled
 from martwright.plans.app_store import tables
-from martwright.sources.storage import materialize
+from martwright.sources.storage import materialize, text_compression
 from martwright.sources.tables import Tables, conform
 from martwright.sources.warehouse import Layer, Warehouse
 
@@ -76,10 +78,11 @@ def build_collection(name: str, files: Tables) -> DataFrame:
 
 def write_collections(files: Tables, collections: Layer, *names: str) -> dict[str, DataFrame]:
     """Write the named collections from :func:`current_files` and return them as stored."""
+    codec = text_compression(*(files[name] for name in tables.SCHEMAS))
     return run_for_each(
         collections.spark,
         names,
-        lambda name: collections.replace(name, build_collection(name, files)),
+        lambda name: collections.replace(name, build_collection(name, files), compression=codec),
     )
 
 

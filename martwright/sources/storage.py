@@ -114,6 +114,11 @@ def measured(rows: DataFrame, purpose: str) -> DataFrame:
     return rows if is_small(rows) else materialize(rows, purpose)
 
 
+def text_compression(*sources: DataFrame) -> str | None:
+    """The codec for text files made from the sources: gzip, or none while all of them are small."""
+    return None if all(map(is_small, sources)) else "gzip"
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders directly inside ``folder``, sorted; none if it does not exist."""
     file_system, path = _resolve(spark, folder)

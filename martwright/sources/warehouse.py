@@ -122,15 +122,25 @@ class Layer:
             raise ValueError(f"Table {self.database}.{name} already exists")
         return self.replace(name, rows, buckets)
 
-    def replace(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
-        """Create or replace a table and return it. The rows may come from the table itself."""
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        buckets: Buckets | None = None,
+        compression: str | None = None,
+    ) -> DataFrame:
+        """Create or replace a table and return it. The rows may come from the table itself.
+
+        ``compression`` names a codec to use in place of the file format's default.
+        """
+        options = storage.MARK_SUCCESS | ({"compression": compression} if compression else {})
         if name in self.schemas:
             rows = conform(rows, self.schemas[name])
         folder = self._next_folder(name, buckets)
         if buckets:
-            self._write_buckets(rows, folder, buckets)
+            self._write_buckets(rows, folder, buckets, options)
         else:
-            rows.write.save(folder, self.file_format, **storage.MARK_SUCCESS)
+            rows.write.save(folder, self.file_format, **options)
         self._register(name, folder, rows.schema.toNullable())
         logger.info("Stored %s.%s in %s", self.database, name, folder)
         stored = self[name]
@@ -201,12 +211,12 @@ class Layer:
         layout = f"-by-{_identifier(buckets.column)}-{buckets.count}" if buckets else ""
         return join(self.location, name, f"v{number:06d}{layout}")
 
-    def _write_buckets(self, rows: DataFrame, folder: str, buckets: Buckets) -> None:
+    def _write_buckets(self, rows: DataFrame, folder: str, buckets: Buckets, options: dict) -> None:
         """Write one file per bucket. Spark only does so for a table, so one is briefly declared."""
         draft = self._qualified(f"draft_{secrets.token_hex(8)}")
         writer = rows.repartition(buckets.count, buckets.column).write
         writer = writer.bucketBy(buckets.count, buckets.column).sortBy(buckets.column)
-        writer.saveAsTable(draft, self.file_format, path=folder, **storage.MARK_SUCCESS)
+        writer.saveAsTable(draft, self.file_format, path=folder, **options)
         self.spark.sql(f"DROP TABLE {draft}")
 
     def _add_to_buckets(self, rows: DataFrame, folder: str, buckets: Buckets, attempt: int) -> None:
