@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import balanced_join
 from martwright.operators.unions import union_all, union_labelled
+from martwright.sizes import fits_broadcast
+from martwright.sources.storage import materialize
 from martwright.sources.tables import Tables
 
 PrimaryKeys = Mapping[str, Sequence[str]]
@@ -118,13 +120,20 @@ def drop_orphans(rows: DataFrame, parents: Tables, foreign_keys: Sequence[Foreig
 
 
 def mark_orphans(rows: DataFrame, parents: Tables, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
-    """All rows, with ``is_orphan`` true for those that :func:`drop_orphans` would drop."""
+    """All rows, with ``is_orphan`` true for those that :func:`drop_orphans` would drop.
+
+    Whole rows are joined to the last parent. For a large parent before it, the distinct references
+    are checked alone; while few of them are missing, that spares the rows a shuffle.
+    """
     marked = rows.withColumn("is_orphan", F.lit(False))
     for foreign_key in foreign_keys:
-        known = _parent_keys(parents, foreign_key).withColumn("_found", F.lit(True))
-        marked = balanced_join(marked, known, foreign_key.column, "left", profile=rows)
-        is_orphan = F.col("is_orphan") | F.isnull("_found")
-        marked = marked.withColumn("is_orphan", is_orphan).drop("_found")
+        column = foreign_key.column
+        listed, dangles = _parent_keys(parents, foreign_key), F.isnull("_listed")
+        if foreign_key != foreign_keys[-1] and not fits_broadcast(listed):
+            listed, dangles = _missing_keys(rows, listed, column), ~dangles | F.isnull(column)
+        listed = listed.withColumn("_listed", F.lit(True))
+        marked = balanced_join(marked, listed, column, "left", profile=rows)
+        marked = marked.withColumn("is_orphan", F.col("is_orphan") | dangles).drop("_listed")
     return marked
 
 
@@ -148,6 +157,13 @@ def _parent_keys(parents: Tables, foreign_key: ForeignKey) -> DataFrame:
     return known if foreign_key.parent_is_unique else known.distinct()
 
 
+def _missing_keys(rows: DataFrame, known: DataFrame, column: str) -> DataFrame:
+    """An outer join, since Spark may move an anti-join ahead of the step that removes repeats."""
+    known = known.withColumn("_found", F.lit(True))
+    looked_up = rows.select(column).distinct().join(known, column, "left")
+    return materialize(looked_up.where(F.isnull("_found")).select(column), "missing-keys")
+
+
 def _reference_counts(tables: Tables, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
     """Per ``relationship`` and referenced ``key``: its ``uses`` and whether it is ``found``."""
     by_parent = defaultdict(list)

@@ -5,7 +5,7 @@ from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.sources.storage import materialize, subfolders
+from martwright.sources.storage import materialize, subfolders, text_compression
 from martwright.sources.warehouse import Layer
 
 
@@ -20,8 +20,12 @@ def latest_run_folder(spark: SparkSession, parent: str) -> str:
 
 
 def write_text_shards(rows: DataFrame, log_folder: str, name: str) -> None:
-    """Write one JSON record per line, nulls spelled out, to shards under ``log_folder/name``."""
-    rows.write.json(join(log_folder, name), ignoreNullFields=False)
+    """Write one JSON record per line, nulls spelled out, to shards under ``log_folder/name``.
+
+    The shards of a large table are gzipped.
+    """
+    codec = text_compression(rows)
+    rows.write.json(join(log_folder, name), compression=codec, ignoreNullFields=False)
 
 
 def read_text_shards(spark: SparkSession, log_folder: str, name: str, schema: str) -> DataFrame:

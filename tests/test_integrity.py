@@ -12,9 +12,11 @@ from martwright.operators.integrity import (
     drop_orphans,
     duplicate_keys,
     key_uniqueness,
+    mark_orphans,
     parents_first,
     require_integrity,
 )
+from martwright.sources.storage import materialize
 from tests.support.compare import assert_rows
 
 OWNER = ForeignKey("pet_owner", "pets", "owner", "people", "id", parent_is_unique=False)
@@ -46,6 +48,18 @@ def test_repair_multiplies_nothing_and_leaves_nothing_to_find(tables):
     require_integrity(tables | {"pets": repaired}, {"pets": ["name"]}, [OWNER])
 
 
+@pytest.mark.usefixtures("without_broadcast")
+def test_whole_rows_meet_only_the_missing_keys_of_an_earlier_parent(spark, tables):
+    people = materialize(tables["people"], "people")
+    parents = {"people": people, "names": spark.createDataFrame([("Rex",), ("Tom",)], ["name"])}
+    rows = [(1, "Rex", False), (1, "Ava", True), (9, "Tom", True), (None, "Tom", True)] * 2
+    pets = spark.createDataFrame([row[:2] for row in rows], "owner int, name string")
+    named = ForeignKey("pet_name", "pets", "name", "names", "name")
+    marked = mark_orphans(pets, parents, [OWNER, named])
+    assert_rows(marked, rows)
+    assert set(marked.inputFiles()).isdisjoint(people.inputFiles())
+
+
 def test_broken_keys_are_all_named_in_one_error(tables):
     message = "2 missing keys of pet_owner; 1 repeated keys in people"
     with pytest.raises(IntegrityError, match=message):

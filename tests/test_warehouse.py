@@ -1,5 +1,6 @@
 """Stored tables, views, text logs and scratch storage."""
 
+import gzip
 import json
 from datetime import date
 from pathlib import Path
@@ -12,7 +13,12 @@ from pyspark.sql import functions as F
 from martwright.concurrency import run_together
 from martwright.functions.keys import random_key
 from martwright.sources import storage
-from martwright.sources.text_log import append_and_log, run_folder
+from martwright.sources.text_log import (
+    append_and_log,
+    read_text_shards,
+    run_folder,
+    write_text_shards,
+)
 from martwright.sources.warehouse import Buckets, Warehouse
 from tests.support.compare import assert_rows
 from tests.support.plans import physical_plan
@@ -229,3 +235,12 @@ def test_concurrent_actions_inherit_properties_and_outlive_a_failure(spark):
     finally:
         context.setLocalProperty("team", None)
     assert seen == ["mart"]
+
+
+@pytest.mark.usefixtures("without_broadcast")
+def test_the_log_of_a_large_table_is_gzipped_lines(spark, tmp_path):
+    write_text_shards(spark.range(3), str(tmp_path), "ids")
+    shards = sorted(tmp_path.glob("ids/part-*"))
+    text = b"".join(gzip.decompress(shard.read_bytes()) for shard in shards)
+    assert text == b'{"id":0}\n{"id":1}\n{"id":2}\n'
+    assert_rows(read_text_shards(spark, str(tmp_path), "ids", "id bigint"), [(0,), (1,), (2,)])
