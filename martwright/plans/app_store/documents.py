@@ -82,7 +82,7 @@ def write_collections(files: Tables, collections: Layer, *names: str) -> dict[st
     return run_for_each(
         collections.spark,
         names,
-        lambda name: collections.replace(name, build_collection(name, files), compression=codec),
+        lambda name: collections.replace(name, build_collection(name, files), None, codec),
     )
 
 
