@@ -26,7 +26,7 @@ _SHORTLISTED_PER_DRAW = 4
 class EdgeMatch:
     """The ``rows`` of the ``candidates`` edges whose ends have passed every test so far.
 
-    Each test is a join that spreads the edges of a hub over many tasks.
+    Each test is a join in tasks of bounded size, over many of which it spreads the edges of a hub.
     """
 
     rows: DataFrame
@@ -59,7 +59,7 @@ class EdgeMatch:
     ) -> "EdgeMatch":
         columns = (F.col(column).alias(name) for name, column in properties.items())
         lookup = nodes.select(F.col("element_id").alias(end), *columns)
-        rows = balanced_join(self.rows, lookup, end, how, profile=self.candidates)
+        rows = balanced_join(self.rows, lookup, end, how, profile=self.candidates, bounded=True)
         return EdgeMatch(rows, self.candidates)
 
 

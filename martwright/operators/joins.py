@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.sizes import estimated_bytes, fits_broadcast, is_small, shuffle_partitions
+from martwright.sizes import (
+    estimated_bytes,
+    fits_broadcast,
+    fits_task,
+    is_small,
+    shuffle_partitions,
+    tasks_for,
+)
 
 SHARD = "_shard"
 
@@ -44,9 +51,10 @@ class HotKeys:
     hashes_by_shards: Mapping[int, list[int]]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+    def find(cls, rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> "HotKeys":
         """Run one job to find the hot keys, or none if the rows are too few to overload a task."""
-        key_rows, partitions = rows.select(*keys), shuffle_partitions(rows.sparkSession)
+        key_rows = rows.select(*keys)
+        partitions = max(shuffle_partitions(rows.sparkSession), tasks or 0)
         shares = {} if is_small(rows) else _hot_shares(key_rows, partitions)
         hashes_by_shards = defaultdict(list)
         for key_hash, share in shares.items():
@@ -95,6 +103,7 @@ def balanced_join(
     how: str = "inner",
     profile: DataFrame | None = None,
     tasks: int | None = None,
+    bounded: bool = False,
 ) -> DataFrame:
     """The rows of ``rows.join(lookup, on, how)``, with no hot key of ``rows`` sent to one task.
 
@@ -104,6 +113,8 @@ def balanced_join(
     Text keys must have Spark's default, exact collation.
 
     A join that shuffles runs in so many ``tasks`` if given, and so does a grouping by its keys.
+    A ``bounded`` join counts the rows to choose that number, and broadcasts no more than one task's
+    share, so larger tables take more tasks and not more memory in each.
 
     The result has the columns of ``rows``, in order, then the other columns of ``lookup``.
     """
@@ -112,11 +123,14 @@ def balanced_join(
     keys = _as_list(on)
     # Of an outer or semi join, Spark can broadcast only the lookup.
     smaller = min(lookup, rows, key=estimated_bytes) if how == "inner" else lookup
-    is_broadcast = fits_broadcast(smaller)
+    is_broadcast = fits_broadcast(smaller) and (not bounded or fits_task(smaller))
+    profile = rows if profile is None else profile
+    if bounded and not is_broadcast:
+        tasks = tasks_for(profile, lookup)
     if is_small(smaller) and not is_broadcast:
         lookup = lookup.hint("merge")
     both_large = not (is_broadcast or is_small(rows))
-    hot = both_large and HotKeys.find(rows if profile is None else profile, keys)
+    hot = both_large and HotKeys.find(profile, keys, tasks)
     if hot:
         joined = hot.join(rows, lookup, how, tasks)
     else:
@@ -161,7 +175,11 @@ def _join_in_tasks(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, tasks: int | None
 ) -> DataFrame:
     if tasks:
-        rows, lookup = (side.repartition(tasks, *keys) for side in (rows, lookup))
+        lookup = lookup.repartition(tasks, *keys)
+        # Spark moves a semi or anti join ahead of its rows' repartition, which would then be a
+        # second shuffle. The rows follow the partitions of the lookup anyway.
+        if how not in ("left_semi", "left_anti"):
+            rows = rows.repartition(tasks, *keys)
     return rows.join(lookup, keys, how)
 
 

@@ -38,19 +38,24 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size * _SURELY_SMALL <= threshold or rows.count() * _ROW_BYTES <= threshold
 
 
+def fits_task(rows: DataFrame) -> bool:
+    """Whether one task may hold all these narrow rows, whatever the broadcast threshold allows."""
+    return estimated_bytes(rows) <= _ROWS_PER_TASK or rows.count() <= _ROWS_PER_TASK
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before adaptive execution merges the small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_for(rows: DataFrame) -> int:
+def tasks_for(*tables: DataFrame) -> int:
     """Count narrow rows, and return how many tasks keep each one's share of them bounded.
 
     Adaptive execution goes by compressed bytes, and so gives a task millions of such rows.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(rows.count() / _ROWS_PER_TASK))
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(sum(rows.count() for rows in tables) / _ROWS_PER_TASK))
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

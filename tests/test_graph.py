@@ -325,3 +325,21 @@ def test_links_become_distinct_edges_in_tasks_of_bounded_size(spark, monkeypatch
     graph = graph_from_tables([people], [EdgeTable("KNOWS", links, people, "one", people, "other")])
     assert graph.edges.rdd.getNumPartitions() >= 60
     assert graph.edges.count() == 300
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr("martwright.sizes._ROWS_PER_TASK", 50)
+
+
+def most_rows_in_a_file(stored) -> int:
+    return max(count for _, count in stored.groupBy(F.input_file_name()).count().collect())
+
+
+@pytest.mark.usefixtures("without_broadcast", "small_tasks")
+def test_a_reload_checks_edges_in_tasks_of_bounded_size_even_at_a_hub(spark, warehouse, layer):
+    sound = [*pairwise(range(500)), *((node, 0) for node in range(500))]
+    export = graph_of(spark, range(500), [*sound, (1, 500), (None, 1)])
+    stored = reload_graph(export.store(warehouse.layer("export")), layer)
+    assert_rows(stored.edges.select("src_id", "dst_id"), sound)
+    assert most_rows_in_a_file(stored.edges) <= 100
