@@ -343,3 +343,13 @@ def test_a_reload_checks_edges_in_tasks_of_bounded_size_even_at_a_hub(spark, war
     stored = reload_graph(export.store(warehouse.layer("export")), layer)
     assert_rows(stored.edges.select("src_id", "dst_id"), sound)
     assert most_rows_in_a_file(stored.edges) <= 100
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_deleting_more_nodes_than_a_task_holds_takes_tasks_of_bounded_size(spark, layer):
+    graph_of(spark, range(900), pairwise(range(900))).store(layer)
+    with recording_writes():
+        left, written = run_recorded(lambda: detach_delete(layer, F.col("element_id") % 3 == 0))
+    assert_rows(left.edges.select("src_id", "dst_id"), [(n, n + 1) for n in range(1, 900, 3)])
+    assert not any("BroadcastExchange" in physical_plan(rows) for rows in written)
+    assert most_rows_in_a_file(left.edges) <= 50
