@@ -9,6 +9,8 @@ from martwright.operators.graph import EdgeMatch, PropertyGraph
 from martwright.operators.ranking import first_per_group, nulls_last
 from martwright.operators.unions import union_labelled
 from martwright.plans.lodging import patterns
+from martwright.sizes import fits_task, tasks_for
+from martwright.sources.storage import measured
 from martwright.sources.warehouse import Layer
 
 BEDROOMS = 3
@@ -85,7 +87,7 @@ def _review_paths(graph: PropertyGraph, k: int) -> DataFrame:
     about = graph.match("REVIEWS").entering(graph.labelled("Listing"))
     merged = about.rows.groupBy("src_id", "dst_id").agg(F.count("*").alias("repeats"))
     carried = {name: name for name in ("place", "answer_id", *_ANSWER, "match_count")}
-    authors = authors.withColumnRenamed("subject_id", "element_id")
+    authors = measured(authors.withColumnRenamed("subject_id", "element_id"), "authors")
     found = EdgeMatch(merged, about.candidates).leaving(authors, **carried).measured().rows
     paths = "if(place = 1, repeats * match_count, 0) AS paths"
     return found.selectExpr("dst_id AS subject_id", "answer_id", *_ANSWER, "repeats", paths)
@@ -94,6 +96,9 @@ def _review_paths(graph: PropertyGraph, k: int) -> DataFrame:
 def _rank(matches: DataFrame, order: Sequence[str], k: int) -> DataFrame:
     """Give places to rows that each fill ``repeats`` places and count as ``paths`` matches."""
     counts = matches.groupBy("subject_id").agg(F.sum("paths").alias("match_count"))
+    if not fits_task(matches):
+        # By their compressed size, millions of subjects would be broadcast or sorted in few tasks.
+        counts = counts.repartition(tasks_for(matches), "subject_id").hint("merge")
     repeat = F.explode(F.sequence(F.lit(1), F.least("repeats", F.lit(k))))
     place = F.row_number().over(Window.partitionBy("subject_id").orderBy(*nulls_last(*order)))
     return (

@@ -353,3 +353,15 @@ def test_deleting_more_nodes_than_a_task_holds_takes_tasks_of_bounded_size(spark
     assert_rows(left.edges.select("src_id", "dst_id"), [(n, n + 1) for n in range(1, 900, 3)])
     assert not any("BroadcastExchange" in physical_plan(rows) for rows in written)
     assert most_rows_in_a_file(left.edges) <= 50
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_many_subjects_are_ranked_across_tasks_without_broadcasting_their_counts(spark, layer):
+    answer = "id AS answer_id", "'key' AS answer_key", "'name' AS answer_name", "-id AS price"
+    matches = spark.range(900).selectExpr("id % 300 subject_id", *answer, "1L repeats", "1L paths")
+    ranked = questions._rank(layer.replace("matches", matches), ["price"], 2)
+    ranked = ranked.select("subject_id", "place", "answer_id", "match_count")
+    places = product(range(300), [1, 2])
+    assert_rows(ranked, [(n, place, n + 900 - 300 * place, 3) for n, place in places])
+    assert "BroadcastExchange" not in physical_plan(ranked)
+    assert ranked.rdd.getNumPartitions() >= 8
