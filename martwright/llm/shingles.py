@@ -137,6 +137,8 @@ class Census:
 
         Two similar sets have at least the ``least`` of either in common. Their first common hashes,
         as many as the smaller margin, thus lie in both prefixes, and no such set is ever dropped.
+
+        The holders of shared hashes go on to buckets by document, where each is counted once.
         """
         margin = f"(least + {_MARGIN - 1}) div {_MARGIN}"
         buckets, hot = _bucket_count(wanted, f"size - least + {margin}"), self.hot
@@ -148,16 +150,19 @@ class Census:
                     holders = np.repeat(batch["doc_id"][rows].to_numpy(), sizes // 8)
                     yield _deal(data.view(np.int64).copy(), holders, hot.value, buckets)
 
-        def count_shared(parcels: pa.Table) -> pa.Table:
+        def by_holder(parcels: pa.Table) -> pa.Table:
             _, holders = _count_and_keep_shared(*_postings(parcels))
-            starts, counts = runs(holders)
-            return pa.table({"doc_id": holders[starts], "shared": counts})
+            return pa.table(_parcels(_bucket_of(holders, buckets), holders=holders))
+
+        def count_shared(parcels: pa.Table) -> pa.Table:
+            doc_ids, counts = np.unique(from_lists(parcels["holders"])[0], return_counts=True)
+            return pa.table({"doc_id": doc_ids, "shared": counts})
 
         unwanted = self.documents.select("doc_id").join(wanted, "doc_id", "left_anti")
         prefixes = self.prefixes.join(materialize(unwanted, "copies"), "doc_id", "left_anti")
         dealt = prefixes.mapInArrow(by_shingle, _PARCELS).groupBy("bucket")
-        counted = dealt.applyInArrow(count_shared, "doc_id bigint, shared bigint")
-        totals = counted.groupBy("doc_id").agg(F.sum("shared").alias("shared"))
+        shared = dealt.applyInArrow(by_holder, "bucket bigint, holders array<bigint>")
+        totals = shared.groupBy("bucket").applyInArrow(count_shared, "doc_id bigint, shared bigint")
         passed = wanted.join(totals, "doc_id").where(f"shared >= {margin}")
         return materialize(passed.drop("shared"), "screened")
 
@@ -177,7 +182,7 @@ class Census:
 
         def by_document(parcels: pa.Table) -> pa.Table:
             tokens, holders = _count_and_keep_shared(*_postings(parcels))
-            return pa.table(_parcels(_bucket_of(holders, buckets), tokens, holders))
+            return pa.table(_parcels(_bucket_of(holders, buckets), tokens=tokens, holders=holders))
 
         @F.arrow_udf("bigint")
         def bucket_of(doc_ids: pa.Array) -> pa.Array:
@@ -203,19 +208,19 @@ def _deal(tokens: np.ndarray, holders: np.ndarray, hot: pd.Series, buckets: int)
     is_hot = np.flatnonzero(places >= 0)
     bucket[is_hot] = _bucket_of(holders[is_hot], buckets)
     tokens[is_hot] = hot.to_numpy()[places[is_hot]]
-    return _parcels(bucket, tokens, holders)
+    return _parcels(bucket, tokens=tokens, holders=holders)
 
 
 def _bucket_of(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
     return (scramble(doc_ids.view(np.uint64)) % buckets).view(np.int64)
 
 
-def _parcels(bucket: np.ndarray, tokens: np.ndarray, holders: np.ndarray) -> pa.RecordBatch:
+def _parcels(bucket: np.ndarray, **postings: np.ndarray) -> pa.RecordBatch:
     """One row of postings per bucket. NumPy sorts the narrowest integers in linear time."""
     order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
     starts, lengths = runs(bucket[order])
-    lists = [as_lists(column[order], lengths) for column in (tokens, holders)]
-    return pa.record_batch([bucket[order[starts]], *lists], ["bucket", "tokens", "holders"])
+    lists = [as_lists(column[order], lengths) for column in postings.values()]
+    return pa.record_batch([bucket[order[starts]], *lists], ["bucket", *postings])
 
 
 def _postings(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:

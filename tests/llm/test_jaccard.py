@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
 from martwright.llm import jaccard, shingles
 from martwright.llm.jaccard import find_near_duplicates
@@ -142,6 +143,23 @@ def test_only_texts_with_a_possible_partner_are_shingled_again(spark, monkeypatc
     assert_rows(found.members.select("doc_id", "component_id"), expected)
 
 
+def test_the_screen_counts_each_text_once_however_many_buckets_hold_its_hashes(spark, monkeypatch):
+    dice, apply, made = random.Random(0), GroupedData.applyInArrow, []
+
+    def apply_and_note(*arguments):
+        made.append(apply(*arguments))
+        return made[-1]
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", apply_and_note)
+    monkeypatch.setattr(shingles, "_BUCKET_POSTINGS", 1000)
+    texts = [" ".join(f"w{dice.getrandbits(32)}" for _ in range(104)) for _ in range(200)]
+    docs = documents(spark, enumerate([*texts, *(f"{text} end" for text in texts[100:])]))
+    census = shingles.Census.take(docs.select("doc_id", "text"), 5, Fraction(4, 5))
+    wanted = census.documents.selectExpr("doc_id", "size", "(size * 4 + 4) div 5 AS least")
+    assert by_id(census.screen(wanted)).keys() == set(range(100, 300))
+    assert max(rows.count() for rows in made) == 200
+
+
 def test_a_pair_on_the_threshold_that_differs_in_its_least_hashes_is_linked(spark):
     texts = []
     for size in (5, 15, 20, 80, 85, 400):
