@@ -42,6 +42,13 @@ def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(changes))
 
 
+def tally(numbers: np.ndarray, size: int) -> np.ndarray:
+    """How often each number below ``size`` occurs, without the wide copy that bincount makes."""
+    counts = np.zeros(size, np.int64)
+    np.add.at(counts, numbers, 1)
+    return counts
+
+
 def narrow(numbers: np.ndarray) -> np.ndarray:
     """Integers of zero or more in the smallest type that holds them all."""
     return numbers.astype(np.min_scalar_type(numbers.max(initial=0)), copy=False)

@@ -4,17 +4,19 @@ The bounds are those of Ding and Suel, "Faster Top-k Document Retrieval Using Bl
 (2011), over blocks of rows that all terms share. Each row's norm tightens its block's bound.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 
-from martwright.llm.arrays import narrow, offsets_of, owners_of, ranges, runs
+from martwright.llm.arrays import offsets_of, owners_of, ranges, runs, spans, tally
 
 # Scores are rounded to so many decimals, so that the order of a sum never breaks a tie.
 _DECIMALS = 12
 # A long list is read after all if its term has this share of the query's greatest weight, because
 # its bound would rule out few rows. This changes the speed only.
 _HEAVY = 0.25
-# Sorting so many postings at a time keeps the temporary arrays small.
-_STEP_POSTINGS = 2**18
+# Indexing so many postings at a time keeps the temporary arrays small.
+_STEP_POSTINGS = 2**16
 
 
 class BlockMaxIndex:
@@ -22,46 +24,61 @@ class BlockMaxIndex:
 
     A term with more than ``short_list`` postings, and more than there are blocks, is common. It
     has a greatest weight per block, and its postings can be looked up by row as well.
+
+    ``weights`` may be a function that weighs a stretch of postings, which always holds whole rows.
+    They are then never all held outside the index.
     """
 
     def __init__(
         self,
         rows: np.ndarray,
         terms: np.ndarray,
-        weights: np.ndarray,
+        weights: np.ndarray | Callable[[slice], np.ndarray],
         term_count: int,
         block_rows: int = 128,
         short_list: int = 512,
     ):
         self.block_rows, self.blocks = block_rows, int(rows.max(initial=0)) // block_rows + 1
-        lengths = np.bincount(terms, minlength=term_count)
-        self._index_by_row(rows, terms, weights, lengths > max(short_list, self.blocks))
+        lengths, row_count = tally(terms, term_count), self.blocks * block_rows
+        common = lengths > max(short_list, self.blocks)
+        self.columns = np.where(common, np.cumsum(common, dtype=np.int32) - 1, -1)
+        self.maxima = np.zeros((np.count_nonzero(common), self.blocks))
         self.starts = offsets_of(lengths)
-        self._index_by_term(rows, terms, weights)
-
-    def _index_by_term(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> None:
-        self.rows, self.weights = np.empty_like(rows), np.empty_like(weights)
-        free = self.starts.copy()
-        for first in range(0, len(terms), _STEP_POSTINGS):
-            order = first + np.argsort(terms[first : first + _STEP_POSTINGS])
-            starts, counts = runs(terms[order])
-            lists = terms[order[starts]]
-            places = ranges(free[lists], counts)
-            self.rows[places], self.weights[places] = rows[order], weights[order]
-            free[lists] += counts
+        self.rows, self.weights = np.empty_like(rows), np.empty(len(rows))
+        self.row_weights = np.empty(lengths[common].sum())
+        self.row_columns = np.empty(len(self.row_weights), np.min_scalar_type(len(self.maxima)))
+        self.row_starts, self.norms = np.zeros(row_count + 1, np.int64), np.zeros(row_count)
+
+        free, row_lengths = self.starts.copy(), tally(rows, row_count)
+        bounds = offsets_of(row_lengths)
+        for step in spans(row_lengths, _STEP_POSTINGS):
+            own = slice(bounds[step.start], bounds[step.stop])
+            postings = rows[own], terms[own], weights(own) if callable(weights) else weights[own]
+            self._index_by_term(*postings, free)
+            self._index_by_row(*postings, step)
+
+    def _index_by_term(
+        self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, free: np.ndarray
+    ) -> None:
+        """Put postings at the next ``free`` places of their terms' lists."""
+        order = np.argsort(terms)
+        starts, counts = runs(terms[order])
+        lists = terms[order[starts]]
+        places = ranges(free[lists], counts)
+        self.rows[places], self.weights[places] = rows[order], weights[order]
+        free[lists] += counts
 
     def _index_by_row(
-        self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, common: np.ndarray
+        self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, step: slice
     ) -> None:
-        self.columns = np.where(common, np.cumsum(common, dtype=np.int32) - 1, -1)
-        kept, row_count = common[terms], self.blocks * self.block_rows
-        self.row_columns = narrow(self.columns[terms[kept]])
-        rows, self.row_weights = rows[kept].astype(np.int64), weights[kept]
-        self.row_starts = offsets_of(np.bincount(rows, minlength=row_count))
-        self.norms = np.sqrt(np.bincount(rows, self.row_weights**2, row_count))
-        self.maxima = np.zeros((np.count_nonzero(common), self.blocks))
-        blocks = np.floor_divide(rows, self.block_rows, out=rows)
-        np.maximum.at(self.maxima, (self.row_columns, blocks), self.row_weights)
+        """Append the common terms' postings of the next ``step`` of rows."""
+        kept, first = self.columns[terms] >= 0, self.row_starts[step.start]
+        rows, columns = rows[kept].astype(np.int64), self.columns[terms[kept]]
+        weights, places = weights[kept], slice(first, first + len(rows))
+        self.row_columns[places], self.row_weights[places] = columns, weights
+        self.row_starts[1:][step] = first + np.bincount(rows, minlength=step.stop)[step].cumsum()
+        self.norms[step] = np.sqrt(np.bincount(rows, weights**2, step.stop)[step])
+        np.maximum.at(self.maxima, (columns, rows // self.block_rows), weights)
 
     def search(
         self, terms: np.ndarray, weights: np.ndarray, k: int

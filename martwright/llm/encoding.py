@@ -2,7 +2,6 @@
 
 import os
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +11,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from martwright.llm.arrays import as_binaries, from_binaries, from_lists, offsets_of
+from martwright.llm.tasks import kept_between_tasks
 
 # Wherever a DataFrame holds token ids, it holds them as a binary of these.
 TOKEN_ID = np.dtype("<u4")
@@ -44,7 +44,7 @@ class SharedTokenizer:
 
     def encoder(self) -> "Encoder":
         """The encoder of this process, which lasts from task to task."""
-        return _encoder(self.definition.value)
+        return kept_between_tasks(Encoder, self.definition.value)
 
 
 class Encoder:
@@ -125,11 +125,6 @@ class Encoder:
         return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    return Encoder(definition)
-
-
 def _before_words(data: np.ndarray) -> np.ndarray:
     """The places of the last space or line feed before each word."""
     spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import Any, TypeVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +14,30 @@ from martwright.llm.arrays import spans
 
 MEGABYTE = 2**20
 
+Kept = TypeVar("Kept")
+
+_kept: dict[tuple[Callable, str], Any] = {}
+
+
+def kept_between_tasks(build: Callable[[str], Kept], definition: str) -> Kept:
+    """``build(definition)``, which this process keeps until something else needs the room."""
+    kept = _kept.get((build, definition))
+    if kept is None:
+        make_room()
+        kept = _kept[build, definition] = build(definition)
+    return kept
+
+
+def make_room() -> None:
+    """Drop what this process kept from earlier tasks, and hand its freed memory back.
+
+    Python workers outlive jobs, so the large objects of successive jobs would otherwise add up.
+    """
+    _kept.clear()
+    pa.default_memory_pool().release_unused()
+    # This pool is the C library's allocator, which also serves NumPy and the tokenizers.
+    pa.system_memory_pool().release_unused()
+
 
 def share_library(spark: SparkSession) -> None:
     """Let Python workers import the library from the folder that this process found it in.

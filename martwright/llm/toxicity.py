@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import as_binaries, as_lists, narrow, offsets_of, runs, slices
+from martwright.llm.arrays import as_binaries, as_lists, narrow, offsets_of, runs, slices, tally
 from martwright.llm.block_max import BlockMaxIndex
 from martwright.llm.corpus import broadcast_sample, labels_of, one_per_id, texts_of
-from martwright.llm.tasks import map_chunks, map_texts
+from martwright.llm.tasks import make_room, map_chunks, map_texts
 from martwright.llm.words import PUNCTUATION_DROPPED, Words
 from martwright.sources.storage import materialize
 
@@ -83,7 +83,7 @@ class Jury:
         self.doc_ids, self.labels, self.size = examples.doc_ids, examples.labels, voting.neighbours
         self.vocabulary = examples.vocabulary
         # The extra place at the end is that of term -1: any word outside the vocabulary.
-        holders = np.bincount(examples.terms, minlength=len(self.vocabulary) + 1)
+        holders = tally(examples.terms, len(self.vocabulary) + 1)
         idf = 1 + np.log((1 + len(self.labels)) / (1 + holders))
         self.blame = idf * (np.sqrt(_risks(examples, holders)) + _complicity(examples, holders))
         self.rarity = idf / (1 + holders)
@@ -92,9 +92,14 @@ class Jury:
     @cached_property
     def index(self) -> BlockMaxIndex:
         """The examples' vectors, which take the place of their word counts."""
-        rows, terms, _ = self._entries
-        index = BlockMaxIndex(rows, terms, self.unit_weights(*self._entries), len(self.vocabulary))
+
+        def weigh(step: slice) -> np.ndarray:
+            return self.unit_weights(*(column[step] for column in self._entries))
+
+        make_room()
+        index = BlockMaxIndex(*self._entries[:2], weigh, len(self.vocabulary))
         del self._entries
+        make_room()
         return index
 
     def unit_weights(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -144,7 +149,9 @@ class ToxicityModel:
         """
         examples = _collect_examples(texts_of(docs), labels, voting)
         votes = _cross_validated_votes(docs.sparkSession, examples, voting)
-        return cls(Jury(examples, voting), *_calibrate(votes, examples.labels))
+        model = cls(Jury(examples, voting), *_calibrate(votes, examples.labels))
+        make_room()
+        return model
 
     def judge(self, text: Column) -> Column:
         """A struct of ``score``, the chance that the whole text is toxic, and ``evidence``.

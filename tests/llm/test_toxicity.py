@@ -3,16 +3,21 @@
 import math
 import random
 import re
+import tracemalloc
+import weakref
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models
 
 from martwright.llm import block_max
 from martwright.llm.block_max import BlockMaxIndex
+from martwright.llm.encoding import SharedTokenizer
 from martwright.llm.queries import toxicity_scores
-from martwright.llm.toxicity import ToxicityModel, Voting
+from martwright.llm.toxicity import Jury, ToxicityModel, Voting, _Examples
 from martwright.llm.words import Words
 from martwright.sources.tables import ParquetFolder
 from tests.llm.support import ODD_TEXTS, by_id, documents, labels, prose
@@ -81,6 +86,34 @@ def test_an_index_built_in_steps_holds_every_posting(monkeypatch):
         assert dict(zip(found, scores)) == {row: weights[row] for row in np.flatnonzero(weights)}
 
 
+def jury_of(examples: int, words: int) -> Jury:
+    rows, terms = np.divmod(np.arange(examples * words, dtype=np.int32), words)
+    doc_ids, counts = np.arange(examples), np.ones(len(rows), np.uint8)
+    known = pd.RangeIndex(words), doc_ids, (doc_ids % 50 == 0).astype(int)
+    return Jury(_Examples(*known, rows, terms, counts), Voting())
+
+
+def test_building_an_index_takes_little_more_memory_than_the_index():
+    jury = jury_of(examples=6000, words=500)
+    tracemalloc.start()
+    try:
+        assert len(jury.index.weights) == 3_000_000
+        held, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.2 * held
+
+
+def test_a_tokenizer_lasts_from_task_to_task_until_an_index_needs_the_room(spark):
+    definition = Tokenizer(models.BPE({"a": 0}, [])).to_str()
+    tokenizer = SharedTokenizer(spark.sparkContext.broadcast(definition))
+    encoder = weakref.ref(tokenizer.encoder())
+    assert tokenizer.encoder() is encoder()
+    assert len(jury_of(examples=4, words=3).index.weights) == 12
+    assert encoder() is None
+    assert tokenizer.encoder().encode(pa.array(["aa"]), end_id=7)[0].tolist() == [0, 0, 7]
+
+
 def test_only_the_workers_build_indexes(spark, monkeypatch):
     # The insult is made up for the test.
     docs = documents(spark, [(n, f"{'grok' if n % 2 else 'nice'} day{n}") for n in range(40)])
