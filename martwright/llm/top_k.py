@@ -1,6 +1,6 @@
 """Exact top-k search by inner product over sparse integer rows, one term at a time."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,9 @@ from martwright.llm.blocks import BLOCK_ROWS, finite_vectors, merge_best, search
 
 # So many queries share one walk over a posting list; their scores still fit the processor's cache.
 _QUERIES_PER_TILE = 16
-_NO_SCORE = np.iinfo(np.int64).min
+# A list that holds this share of the rows is faster to add with its gaps filled than row by row.
+_LONG_LIST = 1 / 8
+_EVERY_ROW = slice(None)
 _TOO_LARGE = np.iinfo(np.int64).max
 
 
@@ -43,21 +45,24 @@ def top_inner_products(
 
     The job fails if the products of a query's and a candidate's weights, without their signs, add
     up to ``2**63 - 1`` or more, because that score could overflow.
+
+    Every pair is scored, so the work grows with queries times candidates. A task's memory does not.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
 
     def search(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
         _refuse_overflow(some_queries, some_candidates)
-        index, vec_ids = _Postings.of(some_candidates), some_candidates["vec_id"].to_numpy()
-        found = []
+        score_type = _score_type(some_queries, some_candidates)
+        index = _Postings.of(some_candidates, score_type).with_long_lists_filled()
+        vec_ids, found = some_candidates["vec_id"].to_numpy(), []
         for first in range(0, some_queries.num_rows, _QUERIES_PER_TILE):
             tile = some_queries.slice(first, _QUERIES_PER_TILE)
             query_ids = tile["vec_id"].to_numpy()
-            scores = _accumulate(_Postings.of(tile), index)
-            scores[query_ids[:, None] == vec_ids] = _NO_SCORE
+            scores = _accumulate(_Postings.of(tile, score_type), index)
+            scores[query_ids[:, None] == vec_ids] = _no_score(scores)
             query, row = _highest(scores, k)
-            columns = [query_ids[query], vec_ids[row], scores[query, row]]
+            columns = [query_ids[query], vec_ids[row], scores[query, row].astype(np.int64)]
             found.append(pa.table(columns, ["query_id", "vec_id", "score"]))
         return pa.concat_tables(found).combine_chunks()
 
@@ -71,15 +76,38 @@ class _Postings:
     """For each term, the numbers of the rows that hold it and their weights."""
 
     row_count: int
-    by_term: dict[int, tuple[np.ndarray, np.ndarray]]
+    score_type: type[np.integer]
+    by_term: dict[int, tuple[np.ndarray | slice, np.ndarray]]
 
     @classmethod
-    def of(cls, sparse: pa.Table) -> "_Postings":
+    def of(cls, sparse: pa.Table, score_type: type[np.integer]) -> "_Postings":
         (terms, lengths), (weights, _) = from_lists(sparse["terms"]), from_lists(sparse["weights"])
         order = np.argsort(terms, kind="stable")
         starts, _ = runs(terms[order])
-        lists = (np.split(column[order], starts[1:]) for column in (owners_of(lengths), weights))
-        return cls(sparse.num_rows, dict(zip(terms[order[starts]].tolist(), zip(*lists))))
+        columns = owners_of(lengths), weights.astype(score_type)
+        lists = zip(*(np.split(column[order], starts[1:]) for column in columns))
+        return cls(sparse.num_rows, score_type, dict(zip(terms[order[starts]].tolist(), lists)))
+
+    def with_long_lists_filled(self) -> "_Postings":
+        """The same postings, with a weight for every row and no row numbers in the long lists."""
+        long_lists = {
+            term: (_EVERY_ROW, self.filled(term))
+            for term, (_, weights) in self.by_term.items()
+            if len(weights) >= _LONG_LIST * self.row_count
+        }
+        return replace(self, by_term=self.by_term | long_lists)
+
+    def filled(self, term: int) -> np.ndarray:
+        """The term's weight in each row, which is zero where the row lacks it."""
+        (rows, weights), column = self.by_term[term], np.zeros(self.row_count, self.score_type)
+        column[rows] = weights
+        return column
+
+
+def _score_type(queries: pa.Table, candidates: pa.Table) -> type[np.integer]:
+    """32 bits if they hold every partial score, which is at most the product of two norms."""
+    greatest = _norms(queries).max() * _norms(candidates).max()
+    return np.int32 if greatest <= np.iinfo(np.int32).max / 2 else np.int64
 
 
 def _refuse_overflow(queries: pa.Table, candidates: pa.Table) -> None:
@@ -108,19 +136,26 @@ def _sizes(sparse: pa.Table, row: int) -> dict[int, int]:
 
 def _accumulate(queries: _Postings, index: _Postings) -> np.ndarray:
     """The scores of all rows for each query, added up one posting list after the other."""
-    scores = np.zeros((index.row_count, queries.row_count), np.int64)
+    scores = np.zeros((queries.row_count, index.row_count), index.score_type)
+    products = np.empty(index.row_count, index.score_type)
     for term in queries.by_term.keys() & index.by_term.keys():
         (asking, query_weights), (rows, weights) = queries.by_term[term], index.by_term[term]
-        factors = np.zeros(queries.row_count, np.int64)
-        factors[asking] = query_weights
-        scores[rows] += weights[:, None] * factors
-    return scores.T.copy()
+        if rows is _EVERY_ROW:
+            for query, factor in zip(asking.tolist(), query_weights):
+                scores[query] += np.multiply(weights, factor, out=products)
+        else:
+            scores[asking[:, None], rows] += query_weights[:, None] * weights
+    return scores
+
+
+def _no_score(scores: np.ndarray) -> int:
+    return np.iinfo(scores.dtype).min
 
 
 def _highest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The query and row of each query's ``k`` best scores, the earlier of equal rows first."""
     place = max(0, scores.shape[1] - k)
-    least = np.maximum(np.partition(scores, place, axis=1)[:, place], _NO_SCORE + 1)
+    least = np.maximum(np.partition(scores, place, axis=1)[:, place], _no_score(scores) + 1)
     query, row = np.nonzero(scores >= least[:, None])
     order = np.lexsort((row, -scores[query, row], query))
     kept = order[ranges(0, runs(query)[1]) < k]

@@ -2,13 +2,18 @@
 
 import math
 import random
+import time
+import timeit
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from martwright.llm.arrays import as_lists
 from martwright.llm.neighbours import CollisionIndex, Hashing, nearest_neighbours
 from martwright.llm.queries import nearest_embeddings
 from martwright.llm.top_k import quantize, top_inner_products
@@ -40,6 +45,16 @@ def recall(found: list, points: np.ndarray, queries: range, k: int) -> float:
     return len(true & {(row.query_id, row.vec_id) for row in found}) / len(true)
 
 
+def sparse_rows(points: np.ndarray) -> pa.Table:
+    held, lengths = np.nonzero(points), np.count_nonzero(points, axis=1)
+    lists = {"terms": as_lists(held[1], lengths), "weights": as_lists(points[held], lengths)}
+    return pa.table({"vec_id": np.arange(len(points)), **lists})
+
+
+def cpu_seconds(work) -> float:
+    return min(timeit.repeat(work, timer=time.thread_time, repeat=3, number=1))
+
+
 @pytest.mark.parametrize("k, block_rows", [(1, 1000), (5, 17), (200, 40)])
 def test_top_inner_products_equal_brute_force_despite_ties(spark, k, block_rows):
     dice = random.Random(k)
@@ -65,6 +80,37 @@ def test_top_inner_products_equal_brute_force_despite_ties(spark, k, block_rows)
     assert unscalable_steps(found) == []
 
 
+@pytest.mark.parametrize("greatest", [3, 2**13, 2**15, 2**28])
+def test_common_and_rare_terms_add_up_exactly_within_and_beyond_32_bits(spark, greatest):
+    dice = np.random.default_rng(greatest)
+    points = dice.integers(-greatest, greatest, (200, 12), endpoint=True)
+    points *= dice.random(points.shape) < np.geomspace(1, 0.02, 12)
+    points[:3] = [[greatest], [greatest], [-greatest]]
+    expected = []
+    for query, scores in enumerate((points[:20] @ points.T).tolist()):
+        others = sorted((-score, row) for row, score in enumerate(scores) if row != query)
+        expected += [(query, rank, row, -loss) for rank, (loss, row) in enumerate(others, 1)]
+    rows = spark.createDataFrame(sparse_rows(points))
+    assert_rows(top_inner_products(rows.where("vec_id < 20"), rows, 200), expected)
+
+
+def test_common_terms_are_added_much_faster_than_by_looking_up_their_rows(spark):
+    points = np.random.default_rng(0).integers(-64, 64, (8192, 64))
+    block, rows = sparse_rows(points), spark.createDataFrame(sparse_rows(points[:1]))
+    with patch("martwright.llm.top_k.search_in_blocks") as in_blocks:
+        top_inner_products(rows, rows, 5)
+    search = in_blocks.call_args.args[2]
+
+    def look_up_rows() -> None:
+        places, lists = np.arange(len(points)), points.T.copy()
+        for query in points[:256]:
+            scores = np.zeros(len(points), np.int64)
+            for factor, weights in zip(query, lists):
+                scores[places] += factor * weights
+
+    assert cpu_seconds(lambda: search(block.slice(0, 256), block)) < cpu_seconds(look_up_rows) / 2
+
+
 def test_top_inner_products_of_odd_and_empty_tables(odd_vectors):
     rows = quantize(odd_vectors)
     with pytest.raises(PythonException, match="vectors 0 and 6 could overflow"):
