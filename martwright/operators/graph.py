@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import balanced_join, narrowed_to
 from martwright.operators.ranking import luckiest, random_draws
 from martwright.operators.unions import union_all
-from martwright.sizes import fits_broadcast, tasks_for
+from martwright.sizes import bounded_scans, fits_broadcast, tasks_for
 from martwright.sources.storage import materialize, materialize_counted, measured
 from martwright.sources.warehouse import Layer
 
@@ -219,9 +219,11 @@ def detach_delete(layer: Layer, where: Column) -> PropertyGraph:
 
     The edges go first, so a stop in between leaves none dangling and a rerun finishes the job.
     """
-    left = PropertyGraph.load(layer).detach(where)
-    edges = layer.replace("edges", left.edges)
-    return PropertyGraph(layer.replace("nodes", left.nodes), edges)
+    graph = PropertyGraph.load(layer)
+    with bounded_scans(graph.nodes, graph.edges):
+        left = graph.detach(where)
+        edges = layer.replace("edges", left.edges)
+        return PropertyGraph(layer.replace("nodes", left.nodes), edges)
 
 
 def has_label(label: str) -> Column:

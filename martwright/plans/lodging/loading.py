@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.graph import PropertyGraph
 from martwright.operators.unions import union_labelled
+from martwright.sizes import bounded_scans
 from martwright.sources.tables import ParquetFolder, column_names
 from martwright.sources.warehouse import Layer
 
@@ -30,7 +31,8 @@ def read_export(spark: SparkSession, folder: str, whole_rows: bool = False) -> P
 
 def reload_graph(export: PropertyGraph, layer: Layer) -> PropertyGraph:
     """Replace the stored graph with the export's nodes and the edges between them."""
-    return export.without_dangling_edges().store(layer)
+    with bounded_scans(export.nodes, export.edges):
+        return export.without_dangling_edges().store(layer)
 
 
 def load_report(export: PropertyGraph, stored: PropertyGraph) -> DataFrame:

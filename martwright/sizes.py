@@ -2,6 +2,9 @@
 
 import math
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +18,10 @@ _ROW_BYTES = 8
 # So many narrow rows take some tens of megabytes in a sort or a hash table.
 _ROWS_PER_TASK = 500_000
 
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+# Threads share a session's settings, so they take turns at changing and restoring this one.
+_scan_tasks_lock = RLock()
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that ``rows.explain("cost")`` shows. It runs no job, and ignores filters."""
@@ -58,6 +65,29 @@ def tasks_for(*tables: DataFrame) -> int:
     return max(cores, math.ceil(sum(rows.count() for rows in tables) / _ROWS_PER_TASK))
 
 
+@contextmanager
+def bounded_scans(*tables: DataFrame) -> Iterator[None]:
+    """Let the jobs of the block read files in as many tasks as the rows of large tables call for.
+
+    Spark splits files by compressed bytes, and a task that feeds more than 200 shuffle partitions
+    holds all the rows of its split. No split gets smaller than a Parquet row group.
+    """
+    if all(map(is_small, tables)):
+        yield
+        return
+    settings, tasks = tables[0].sparkSession.conf, tasks_for(*tables)
+    with _scan_tasks_lock:
+        before = settings.get(_SCAN_TASKS, None)
+        settings.set(_SCAN_TASKS, max(tasks, int(before or 0)))
+        try:
+            yield
+        finally:
+            if before is None:
+                settings.unset(_SCAN_TASKS)
+            else:
+                settings.set(_SCAN_TASKS, before)
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     amount, unit = _BYTE_SIZE.fullmatch(threshold.strip().lower()).groups()

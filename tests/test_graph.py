@@ -22,6 +22,7 @@ from martwright.operators.ranking import random_draws
 from martwright.plans.catalog import expected_sql
 from martwright.plans.lodging import patterns, queries, questions
 from martwright.plans.lodging.loading import load_report, read_export, reload_graph
+from martwright.sizes import bounded_scans
 from martwright.sources.warehouse import Layer
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.plans import physical_plan, recording_writes, run_recorded
@@ -355,6 +356,37 @@ def test_deleting_more_nodes_than_a_task_holds_takes_tasks_of_bounded_size(spark
     assert most_rows_in_a_file(left.edges) <= 50
 
 
+@pytest.fixture
+def chain_in_many_files(spark, layer):
+    """A stored chain of 1,000 nodes, with 25 nodes or edges in each file."""
+    nodes = spark.range(1000, numPartitions=40).toDF("element_id")
+    ends = "element_id AS src_id", "element_id + 1 AS dst_id"
+    edges = nodes.selectExpr("-1 - element_id AS element_id", *ends).where("dst_id < 1000")
+    return PropertyGraph(nodes, edges).store(layer)
+
+
+@pytest.mark.usefixtures("without_broadcast", "small_tasks")
+def test_loading_and_deleting_read_in_tasks_of_bounded_size(warehouse, layer, chain_in_many_files):
+    loaded = reload_graph(chain_in_many_files, warehouse.layer("copy"))
+    assert most_rows_in_a_file(loaded.nodes) <= 50
+    left = detach_delete(layer, F.col("element_id") == 0)
+    assert most_rows_in_a_file(left.nodes) <= 50
+    assert_rows(left.edges.select("src_id", "dst_id"), pairwise(range(1, 1000)))
+
+
+@pytest.mark.usefixtures("without_broadcast", "small_tasks")
+def test_bounded_scans_restore_the_settings_even_after_a_failure(spark, chain_in_many_files):
+    graph, before = chain_in_many_files, spark.conf.getAll
+    with pytest.raises(InterruptedError), bounded_scans(graph.edges):
+        assert graph.edges.rdd.getNumPartitions() >= 20
+        outer = spark.conf.getAll
+        with bounded_scans(graph.nodes, graph.edges):
+            assert graph.nodes.rdd.getNumPartitions() == 40
+        assert spark.conf.getAll == outer
+        raise InterruptedError
+    assert spark.conf.getAll == before
+
+
 @pytest.mark.usefixtures("small_tasks")
 def test_many_subjects_are_ranked_across_tasks_without_broadcasting_their_counts(spark, layer):
     answer = "id AS answer_id", "'key' AS answer_key", "'name' AS answer_name", "-id AS price"
