@@ -4,11 +4,11 @@ The bounds are those of Ding and Suel, "Faster Top-k Document Retrieval Using Bl
 (2011), over blocks of rows that all terms share. Each row's norm tightens its block's bound.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
-from martwright.llm.arrays import offsets_of, owners_of, ranges, runs, spans, tally
+from martwright.llm.arrays import narrow, offsets_of, owners_of, ranges, runs, spans, tally
 
 # Scores are rounded to so many decimals, so that the order of a sum never breaks a tie.
 _DECIMALS = 12
@@ -17,6 +17,24 @@ _DECIMALS = 12
 _HEAVY = 0.25
 # Indexing so many postings at a time keeps the temporary arrays small.
 _STEP_POSTINGS = 2**16
+# At most this share of the postings is held ready weighed. This trades memory for speed only.
+_READY = 0.25
+
+
+def posting_steps(
+    rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, chosen: np.ndarray | None = None
+) -> Iterator[tuple[slice, tuple[np.ndarray, ...]]]:
+    """Short stretches of rows, each with its postings, or only with those of ``chosen`` rows."""
+    lengths = tally(rows, int(rows.max(initial=0)) + 1)
+    bounds = offsets_of(lengths)
+    for step in spans(lengths, _STEP_POSTINGS):
+        own = slice(bounds[step.start], bounds[step.stop])
+        kept = slice(None) if chosen is None else chosen[rows[own]]
+        yield step, (rows[own][kept], terms[own][kept], weights[own][kept])
+
+
+def _as_given(rows: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return weights
 
 
 class BlockMaxIndex:
@@ -25,37 +43,55 @@ class BlockMaxIndex:
     A term with more than ``short_list`` postings, and more than there are blocks, is common. It
     has a greatest weight per block, and its postings can be looked up by row as well.
 
-    ``weights`` may be a function that weighs a stretch of postings, which always holds whole rows.
-    They are then never all held outside the index.
+    ``weights`` may be raw ones, such as counts, from which ``weigh(rows, terms, weights)`` derives
+    the true ones as they are read. They are held in their own narrow type, and only the lists that
+    are read most have their true weights ready.
+
+    With a mask of ``chosen`` rows, the others keep their numbers and are never found.
     """
 
     def __init__(
         self,
         rows: np.ndarray,
         terms: np.ndarray,
-        weights: np.ndarray | Callable[[slice], np.ndarray],
+        weights: np.ndarray,
         term_count: int,
         block_rows: int = 128,
         short_list: int = 512,
+        weigh: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray] = _as_given,
+        chosen: np.ndarray | None = None,
     ):
         self.block_rows, self.blocks = block_rows, int(rows.max(initial=0)) // block_rows + 1
-        lengths, row_count = tally(terms, term_count), self.blocks * block_rows
+        lengths, row_count = np.zeros(term_count, np.int64), self.blocks * block_rows
+        for _, (_, some_terms, _) in posting_steps(rows, terms, weights, chosen):
+            np.add.at(lengths, some_terms, 1)
         common = lengths > max(short_list, self.blocks)
+        self.weigh, self.common_terms = weigh, np.flatnonzero(common)
         self.columns = np.where(common, np.cumsum(common, dtype=np.int32) - 1, -1)
-        self.maxima = np.zeros((np.count_nonzero(common), self.blocks))
-        self.starts = offsets_of(lengths)
-        self.rows, self.weights = np.empty_like(rows), np.empty(len(rows))
-        self.row_weights = np.empty(lengths[common].sum())
+        self.maxima = np.zeros((len(self.common_terms), self.blocks))
+        self._place_lists(lengths, common)
+        self.rows = np.empty(lengths.sum(), rows.dtype)
+        self.weights = np.empty(len(self.rows), weights.dtype)
+        self.row_weights = np.empty(lengths[common].sum(), weights.dtype)
         self.row_columns = np.empty(len(self.row_weights), np.min_scalar_type(len(self.maxima)))
         self.row_starts, self.norms = np.zeros(row_count + 1, np.int64), np.zeros(row_count)
 
-        free, row_lengths = self.starts.copy(), tally(rows, row_count)
-        bounds = offsets_of(row_lengths)
-        for step in spans(row_lengths, _STEP_POSTINGS):
-            own = slice(bounds[step.start], bounds[step.stop])
-            postings = rows[own], terms[own], weights(own) if callable(weights) else weights[own]
+        free = self.starts.copy()
+        for step, postings in posting_steps(rows, terms, weights, chosen):
             self._index_by_term(*postings, free)
             self._index_by_row(*postings, step)
+        # The rows that fill up the last block have no postings.
+        np.maximum.accumulate(self.row_starts, out=self.row_starts)
+
+    def _place_lists(self, lengths: np.ndarray, common: np.ndarray) -> None:
+        """Put the ready lists first: the longest of those that a search never puts off."""
+        lists = np.bincount(lengths[~common])
+        at_least_so_long = np.cumsum((lists * np.arange(len(lists)))[::-1])
+        ready = ~common & (lengths >= np.count_nonzero(at_least_so_long > _READY * lengths.sum()))
+        self.lengths, self.ready_weights = narrow(lengths), np.empty(lengths[ready].sum())
+        self.starts = offsets_of(lengths * ~ready)[:-1]
+        self.starts += len(self.ready_weights)
+        self.starts[ready] = offsets_of(lengths[ready])[:-1]
 
     def _index_by_term(
         self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, free: np.ndarray
@@ -67,15 +103,19 @@ class BlockMaxIndex:
         places = ranges(free[lists], counts)
         self.rows[places], self.weights[places] = rows[order], weights[order]
         free[lists] += counts
+        ready = places < len(self.ready_weights)
+        places, order = places[ready], order[ready]
+        self.ready_weights[places] = self.weigh(rows[order], terms[order], weights[order])
 
     def _index_by_row(
         self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, step: slice
     ) -> None:
         """Append the common terms' postings of the next ``step`` of rows."""
         kept, first = self.columns[terms] >= 0, self.row_starts[step.start]
-        rows, columns = rows[kept].astype(np.int64), self.columns[terms[kept]]
-        weights, places = weights[kept], slice(first, first + len(rows))
+        rows, terms, weights = rows[kept].astype(np.int64), terms[kept], weights[kept]
+        columns, places = self.columns[terms], slice(first, first + len(rows))
         self.row_columns[places], self.row_weights[places] = columns, weights
+        weights = self.weigh(rows, terms, weights)
         self.row_starts[1:][step] = first + np.bincount(rows, minlength=step.stop)[step].cumsum()
         self.norms[step] = np.sqrt(np.bincount(rows, weights**2, step.stop)[step])
         np.maximum.at(self.maxima, (columns, rows // self.block_rows), weights)
@@ -120,14 +160,24 @@ class BlockMaxIndex:
 
     def _sum_lists(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Every row's product with the given terms."""
-        lengths = self.starts[terms + 1] - self.starts[terms]
+        starts, lengths = self.starts[terms], self.lengths[terms].astype(np.int64)
+        raw = starts >= len(self.ready_weights)
+        weighed, postings = self._weigh_lists(terms[raw], lengths[raw]), ranges(starts, lengths)
+        found = weighed if raw.all() else self.ready_weights.take(postings, mode="clip")
+        found[postings >= len(self.ready_weights)] = weighed
+        found *= weights.repeat(lengths)
+        return np.bincount(self.rows.take(postings), found, len(self.norms))
+
+    def _weigh_lists(self, terms: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The true weights in the given terms' lists."""
         postings = ranges(self.starts[terms], lengths)
-        products = self.weights[postings] * weights.repeat(lengths)
-        return np.bincount(self.rows[postings], products, len(self.norms))
+        rows = self.rows.take(postings).astype(np.int64)
+        return self.weigh(rows, terms.repeat(lengths), self.weights.take(postings))
 
     def _sum_rows(self, rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
         """The given rows' products with a factor for each common term."""
         lengths = self.row_starts[rows + 1] - self.row_starts[rows]
         postings = ranges(self.row_starts[rows], lengths)
-        products = self.row_weights[postings] * factors.take(self.row_columns[postings])
-        return np.bincount(owners_of(lengths), products, len(rows))
+        columns, stored = self.row_columns.take(postings), self.row_weights.take(postings)
+        listed = self.weigh(rows.repeat(lengths), self.common_terms.take(columns), stored)
+        return np.bincount(owners_of(lengths), listed * factors.take(columns), len(rows))

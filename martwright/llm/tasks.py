@@ -39,6 +39,12 @@ def make_room() -> None:
     pa.system_memory_pool().release_unused()
 
 
+def drop_kept() -> None:
+    """:func:`make_room` if anything is kept. Otherwise it is free, so every chunk may call it."""
+    if _kept:
+        make_room()
+
+
 def share_library(spark: SparkSession) -> None:
     """Let Python workers import the library from the folder that this process found it in.
 

@@ -10,14 +10,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import Broadcast
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from martwright.llm import block_max
+from martwright.llm import block_max, toxicity
 from martwright.llm.block_max import BlockMaxIndex
 from martwright.llm.encoding import SharedTokenizer
 from martwright.llm.queries import toxicity_scores
-from martwright.llm.toxicity import Jury, ToxicityModel, Voting, _Examples
+from martwright.llm.tasks import kept_between_tasks
+from martwright.llm.toxicity import Jury, ToxicityModel, Voting, _Examples, _held_out_votes
 from martwright.llm.words import Words
 from martwright.sources.tables import ParquetFolder
 from tests.llm.support import ODD_TEXTS, by_id, documents, labels, prose
@@ -114,6 +116,71 @@ def test_a_tokenizer_lasts_from_task_to_task_until_an_index_needs_the_room(spark
     assert tokenizer.encoder().encode(pa.array(["aa"]), end_id=7)[0].tolist() == [0, 0, 7]
 
 
+def examples_from(uses: np.ndarray, toxic: np.ndarray) -> _Examples:
+    rows, terms = np.nonzero(uses)
+    entries = rows.astype(np.uint16), terms.astype(np.int32), uses[rows, terms].astype(np.uint8)
+    return _Examples(pd.RangeIndex(uses.shape[1]), np.arange(len(uses)), toxic * 1, *entries)
+
+
+def test_an_index_takes_less_memory_than_its_weights_would():
+    index = jury_of(examples=1000, words=500).index
+    held = sum(part.nbytes for part in vars(index).values() if isinstance(part, np.ndarray))
+    assert held < 8 * (len(index.weights) + len(index.row_weights))
+
+
+def test_the_lists_that_are_read_most_are_not_weighed_again():
+    uses, weighed = np.arange(100)[:, None] < np.array([10] * 40 + [100]), []
+    rows, terms = np.nonzero(uses)
+
+    def weigh(rows, terms, counts):
+        weighed.extend(terms.tolist())
+        return counts * (rows + 1) / 128
+
+    index = BlockMaxIndex(rows, terms, np.ones(len(rows), np.uint8), 41, weigh=weigh)
+    weighed.clear()
+    found, scores, _ = index.search(np.array([3, 40]), np.array([16.0, 1.0]), 6)
+    assert found.tolist() == [9, 8, 7, 6, 5, 99] and set(weighed) == {3}
+    assert (128 * scores).tolist() == [170, 153, 136, 119, 102, 100]
+
+
+def test_judging_a_fold_does_not_copy_the_examples():
+    dice, numbers = np.random.default_rng(0), np.arange(2000)
+    examples = examples_from(dice.random((2000, 10_000), np.float32) < 0.1, numbers % 49 == 0)
+    tracemalloc.start()
+    try:
+        assert len(_held_out_votes(examples, numbers % 40 == 0, Voting())) == 50
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * (examples.rows.nbytes + examples.terms.nbytes + examples.counts.nbytes)
+
+
+def test_held_out_examples_play_no_part_in_their_jury(monkeypatch):
+    monkeypatch.setattr(block_max, "_STEP_POSTINGS", 100)
+    dice, numbers = np.random.default_rng(0), np.arange(1100)
+    uses = dice.integers(1, 256, (1100, 200)) * (dice.random((1100, 200)) < 3 / np.arange(3, 203))
+    toxic, held_out = uses[:, 30] > 0, (numbers % 4 == 0) | (numbers > 1000)
+    votes = _held_out_votes(examples_from(uses, toxic), held_out, Voting())
+    others = Jury(examples_from(uses[~held_out], toxic[~held_out]), Voting())
+    own = examples_from(uses[held_out], toxic[held_out])
+    expected = others.vote(others.nearest(own.rows, own.terms, own.counts), len(own.labels))
+    assert votes.tolist() == expected.tolist() and votes.max() > 0.5
+
+
+def test_what_earlier_jobs_kept_is_gone_before_the_jury_is_loaded(spark, monkeypatch):
+    jury, kept = jury_of(examples=4, words=3), weakref.ref(kept_between_tasks(set, "earlier"))
+    kept_at_loading = []
+
+    def load(_):
+        kept_at_loading.append(kept())
+        return jury
+
+    monkeypatch.setattr(Broadcast, "value", property(load))
+    monkeypatch.setattr(toxicity, "map_texts", lambda _, judge, __: judge(pa.array(["a day"])))
+    assert len(ToxicityModel(jury, 1.0, 0.0).judge(F.col("text"))) == 1
+    assert kept_at_loading == [None]
+
+
 def test_only_the_workers_build_indexes(spark, monkeypatch):
     # The insult is made up for the test.
     docs = documents(spark, [(n, f"{'grok' if n % 2 else 'nice'} day{n}") for n in range(40)])
